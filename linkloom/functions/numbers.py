@@ -26,3 +26,8 @@ def ratio_or_zero(part: Column, whole: Column) -> Column:
 def uniform_hash(*keys: Column) -> Column:
     """A number in [0, 1) that looks random but follows from ``keys``, so retried tasks agree."""
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / float(2**53)
+
+
+def without_noise(score: Column) -> Column:
+    """A sort key under which scores tie if they differ only by the order of summation."""
+    return F.rint(score * float(2**36))

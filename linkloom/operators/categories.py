@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions import markup
+from linkloom.functions.numbers import without_noise
 from linkloom.operators.edges import slot_rows
-from linkloom.operators.rank import best_first
 from linkloom.runtime.ordering import top_per_group
 from linkloom.runtime.skew import lookup
 from linkloom.runtime.workspace import Workspace
@@ -26,7 +26,8 @@ def ranked_members(graph: DataFrame, ranking: DataFrame, work: Workspace) -> Dat
 def top_pages_per_category(members: DataFrame, k: int = 10) -> DataFrame:
     """Each category's ``k`` best members by ``place``, with its full ``n_members``."""
     sizes = members.groupBy("category").agg(F.count("*").alias("n_members"))
-    best = top_per_group(members, ["category"], best_first(), k).join(sizes, "category")
+    order = [without_noise(F.col("rank")).desc(), "title"]
+    best = top_per_group(members, ["category"], order, k).join(sizes, "category")
     return best.select("category", "place", "title", "rank", "n_members")
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions import markup
-from linkloom.functions.numbers import ratio_or_zero
+from linkloom.functions.numbers import without_noise
 from linkloom.operators.edges import slot_rows
 from linkloom.operators.flow import DAMPING, ITERATIONS, Flow, Score, check_iterations
 from linkloom.operators.rank import (
@@ -74,7 +74,7 @@ def rank_sources(state: DataFrame, work: Workspace, k: int = 3) -> DataFrame:
     totals = gifts.groupBy("title").agg(
         Score(damping=1.0).damped(F.sum("gift")).alias("rank"), F.count("*").alias("n_senders")
     )
-    best = top_per_group(gifts, ["title"], [F.desc("gift"), "sender"], k)
+    best = top_per_group(gifts, ["title"], [without_noise(F.col("gift")).desc(), "sender"], k)
     explained = best.join(totals, "title").join(senders.select("title"), "title", "semi")
     portion = (F.col("gift") / F.col("rank")).alias("portion")
     return explained.select("title", "place", "sender", "gift", portion, "n_senders")
