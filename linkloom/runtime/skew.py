@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.runtime.workspace import Workspace
+from linkloom.runtime.workspace import Workspace, shuffle_partitions
 
 SALT = "_salt"
 # A key with fewer rows than this cannot hold up a task.
@@ -39,7 +39,7 @@ class Salts:
     def find(cls, rows: DataFrame, keys: str | Sequence[str]) -> Salts:
         """Find the keys that would fill over half a partition, in one pass with a sketch."""
         keys = _names(keys)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        partitions = shuffle_partitions(rows.sparkSession)
         wanted = min(2 * partitions, MAX_HOT_KEYS)
         frequent = F.call_function(
             "approx_top_k", F.xxhash64(*keys), F.lit(wanted), F.lit(max(1000, 10 * wanted))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from linkloom.runtime import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # A loop uses every core once each gets the smaller number of rows, and adds partitions beyond
 # that so that none holds more than the larger number.
@@ -51,6 +52,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.child(shared_root(spark), f"{label}-{uuid.uuid4().hex}")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session's shuffles start with."""
+    return int(spark.conf.get(PARTITIONS_SETTING))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier ones back."""
@@ -153,6 +159,6 @@ class Workspace:
             min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS)),
             math.ceil(n_rows / MAX_PARTITION_ROWS),
         )
-        settings = {**LOOP_SETTINGS, "spark.sql.shuffle.partitions": str(partitions)}
+        settings = {**LOOP_SETTINGS, PARTITIONS_SETTING: str(partitions)}
         with session_settings(self.spark, settings):
             yield

@@ -2,26 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.rank import best_first
 from linkloom.runtime import files
 from linkloom.runtime.ordering import BLOCK, ROW, number_blocks
 from linkloom.runtime.skew import lookup
-from linkloom.runtime.workspace import Workspace
+from linkloom.runtime.workspace import Workspace, shuffle_partitions
 
 RANKING_FILE = "part-00000.txt"
+# Spark numbers files with five digits, so more of them would not sort by name.
+MAX_FILES = 100_000
 SUCCESS_MARKER = "_SUCCESS"
 SUCCESS_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
-def _sorted_lines(ranking: DataFrame) -> DataFrame:
-    others = [name for name in ranking.columns if name not in ("title", "rank")]
+def _writer(ordered: DataFrame) -> DataFrameWriter:
     line = F.concat("title", F.lit("\t"), F.col("rank").cast("string"))
     refusal = F.raise_error(F.concat_ws(" ", F.lit("no ranking line can hold"), "title"))
     checked = F.when(~line.contains("\n") & ~line.contains("\r"), line).otherwise(refusal)
-    return ranking.orderBy(*best_first(), *others).select(checked.alias("value"))
+    return ordered.select(checked).write.mode("overwrite").option("maxRecordsPerFile", 0)
 
 
 def with_copies_told_apart(ranking: DataFrame, work: Workspace) -> DataFrame:
@@ -32,16 +33,18 @@ def with_copies_told_apart(ranking: DataFrame, work: Workspace) -> DataFrame:
 def write_ranking(ranking: DataFrame, path: str, single_file: bool = True) -> None:
     """Replace the folder at ``path`` by the sorted ranking, at full precision.
 
-    The sort runs in parallel and gives files that follow one another in name order; any further
-    columns only break ties. For a single file, the file system then joins them. Where it cannot
-    (most object stores), one task has to write the file, so prefer several files there.
+    The sort runs in parallel and gives one file per shuffle partition; these follow one another in
+    name order. Any further columns only break ties. For a single file, the file system then joins
+    the parts. Where it cannot (most object stores), one task has to write the file, so prefer
+    several files there.
     """
     spark = ranking.sparkSession
-    lines = _sorted_lines(ranking)
+    order = [*best_first(), *(name for name in ranking.columns if name not in ("title", "rank"))]
     if not single_file:
-        lines.write.mode("overwrite").text(path)
+        n_files = min(max(2, shuffle_partitions(spark)), MAX_FILES)
+        _writer(ranking.repartitionByRange(n_files, *order).sortWithinPartitions(*order)).text(path)
     elif files.can_concatenate(spark, path):
-        lines.write.mode("overwrite").option(SUCCESS_OPTION, "false").text(path)
+        _writer(ranking.orderBy(*order)).option(SUCCESS_OPTION, "false").text(path)
         parts = [name for name in files.names_in(spark, path) if name.startswith("part-")]
         parts.sort(key=lambda name: int(name.split("-")[1]))
         files.concatenate(spark, path, parts, files.child(path, RANKING_FILE))
@@ -49,7 +52,7 @@ def write_ranking(ranking: DataFrame, path: str, single_file: bool = True) -> No
             files.remove_own(spark, files.child(path, name))
         files.touch(spark, files.child(path, SUCCESS_MARKER))
     else:
-        lines.coalesce(1).write.mode("overwrite").option("maxRecordsPerFile", 0).text(path)
+        _writer(ranking.orderBy(*order).coalesce(1)).text(path)
 
 
 def parse_ranking_lines(lines: DataFrame) -> DataFrame:

@@ -52,12 +52,6 @@ def as_if_large(spark, monkeypatch):
         yield
 
 
-@pytest.fixture(scope="session")
-def sample_dir():
-    """Tables that are large enough to measure the accuracy of models and estimates."""
-    return str(Path(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_SAMPLE", "sf0.01")))
-
-
 @pytest.fixture(params=DATA_SETS)
 def data_dir(request, tmp_path):
     if request.param not in BUILT:

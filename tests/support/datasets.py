@@ -78,7 +78,7 @@ def _dump_lines(chance):
         "<title>Gone</title><title></title><text>[[B]]</text>",
         "<title> </title><text />[[B]]",
         "<title>Across</title><text>[[B</text><text>C]]</text>",
-        page("Separator", "A", lead=" "),
+        page("Separator", "A", lead="\u2028"),
         page("Nested", "File:x|see [[B]] cap", "][[]", "ß_x", " éa__b ", "#top", "|", "hub|"),
         page("Nested", "File:x|see [[B]] cap", "][[]", "ß_x", " éa__b ", "#top", "|", "hub|"),
     ]
@@ -146,7 +146,7 @@ def _state_lines(chance):
     ]
     flawed = [None, "", "no tab", "\t1,,,,,A#####", "E\t \x00", "F\t-1,,,,,", "G\t1e999,,,,,"]
     flawed += ["H\t.5,,,,,", "I\t1,,,,A", "J\tNaN,,,,,", " K \t\x00\t2,,,,,,A#####B### \x1f"]
-    flawed += ["L\t1,,,,,#####C######D##########", "M\t1,,,,,A #####", *["N\t0,,,,,"] * 9]
+    flawed += ["L\t1,,,,,#####C######D##########", "M\t1,,,,,A\u2028#####", *["N\t0,,,,,"] * 9]
     return list(enumerate(regular + flawed))
 
 
@@ -154,7 +154,7 @@ def _page_graph(chance):
     scores = [0.5, 0.5, 2.25, 5e-324, 0.0, -1.0, None, math.nan, math.inf]
     rows = [(t, _some_links(chance), chance.choice(scores)) for t in [*TITLES, *["A"] * 6, "", None]]
     rows += [("Nulls", [None, "A", None, ""], 1.0), ("No list", None, 1.0), ("Line\nfeed", [], 1.0)]
-    rows += [("Bad slot", ["a#####b"], 1.0), ("Odd slots", [",,", "#a", "a# "], 1e300)] * 2
+    rows += [("Bad slot", ["a#####b"], 1.0), ("Odd slots", [",,", "#a", "a#\u2028"], 1e300)] * 2
     rows += [(f"Mirror {n}", TITLES[: 9 + n // 3], 0.15) for n in range(7)]
     rows += [(f"Chain {n}", [f"Chain {n + 1}"], 0.15) for n in range(11)]
     rows += [(f"Ring {n}", [f"Ring {(n + 1) % 3}"], 0.15) for n in range(3)]
