@@ -17,7 +17,7 @@ from linkloom.operators.edges import (
     with_both_ends,
     with_count,
 )
-from linkloom.operators.traversal import messaging
+from linkloom.operators.traversal import messaging, receiver
 from linkloom.runtime.skew import lookup
 from linkloom.runtime.workspace import Workspace
 
@@ -47,13 +47,13 @@ def _move_nodes(
         F.max(degree).alias("degree"),
         F.xxhash64(F.max("draw")).alias("draw"),
     ]
-    routes = lookup(both_ways(pairs), at_end(nodes, "dst"), "dst")
+    edges = lookup(both_ways(pairs), at_end(nodes, "dst"), "dst")
     state = nodes.withColumns({"community": F.col("id"), "draw": F.lit(seed).cast("long")})
-    with messaging(routes, nodes, 2 * work.count(pairs) + work.count(nodes), work) as inbox:
+    with messaging(edges, nodes, 2 * work.count(pairs) + work.count(nodes), work) as routes:
         for sweep in range(SWEEPS_PER_LEVEL):
             volumes = state.groupBy("community").agg(F.sum(degree).alias("volume"))
             told = lookup(state, volumes, "community") if sweep else state.withColumn("volume", degree)
-            options = inbox(told).groupBy("id", "community").agg(*tallies)
+            options = routes.join(told).groupBy(receiver(), community).agg(*tallies)
             earlier, state = state, work.cut(options.where(own | may_move).groupBy("id").agg(*choices))
             work.release(earlier)
     return work.save(state.drop("draw"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import uniform_hash
 from linkloom.operators.edges import SimpleGraph, both_ways, endpoints, neighbour_pairs, with_count
-from linkloom.operators.traversal import messaging
+from linkloom.operators.traversal import messaging, receiver
 from linkloom.runtime.workspace import Workspace
 
 DIMENSIONS = 32
@@ -36,10 +36,11 @@ def page_embeddings(
     sums = [F.sum(F.col(name) * F.col("pull")).alias(name) for name in names]
     n_neighbours = (F.count("*") - 1).alias("degree")
 
-    with messaging(both_ways(pairs), graph.pages, 2 * work.count(pairs) + graph.n_pages, work) as inbox:
+    with messaging(both_ways(pairs), graph.pages, 2 * work.count(pairs) + graph.n_pages, work) as routes:
         state = with_count(graph.pages.select("id"), endpoints(pairs), "degree").withColumns(random)
         for _ in range(SMOOTHING_STEPS):
-            state = inbox(state.withColumn("pull", pull)).groupBy("id").agg(n_neighbours, *sums)
+            heard = routes.join(state.withColumn("pull", pull))
+            state = heard.groupBy(receiver()).agg(n_neighbours, *sums)
         unit = F.array(*(F.when(degree > 0, F.col(name) / length).otherwise(0.0) for name in names))
         measured = state.withColumn("length", euclidean)
         vectors = work.cut(measured.select("id", degree, unit.alias("embedding")))

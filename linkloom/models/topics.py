@@ -39,7 +39,6 @@ def predict_topics(
             heard = seeds.union(neighbours.join(scores).select("dst", "topic", share))
             scores = heard.groupBy("src", "topic").agg(F.sum("score").alias("score"))
         guesses = work.cut(scores.groupBy(F.col("src").alias("id")).agg(likeliest.alias("guess")))
-    work.release(neighbours.rows)
 
     commonest = known.groupBy("answer").count().orderBy(F.desc("count"), "answer").first()
     fallback = F.lit(commonest["answer"] if commonest else None)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.edges import SimpleGraph, reversed_edges
 from linkloom.operators.traversal import layered, unlayered
+from linkloom.runtime.frames import empty_frame
 from linkloom.runtime.ordering import with_position
 from linkloom.runtime.skew import KeyedRows
 from linkloom.runtime.workspace import Workspace
@@ -66,7 +67,7 @@ def bridge_pages(
     drawn = graph.pages.orderBy(F.xxhash64(F.lit(seed), "title"), "title").limit(n_pivots)
     pivots = with_position(work.save(drawn), ["title"], work)
     routes = layered([graph.edges, reversed_edges(graph.edges)], "src", "dst")
-    credits, n_reached = [work.spark.createDataFrame([], "id BIGINT, value DOUBLE")], 0
+    credits, n_reached = [empty_frame(work.spark, "id BIGINT, value DOUBLE")], 0
     with work.looping(2 * (graph.n_edges + SEARCHES_PER_BATCH * graph.n_pages)):
         edges = KeyedRows.partition(routes, "src", 2 * graph.n_edges, work)
         back_edges = KeyedRows.partition(reversed_edges(routes), "src", 2 * graph.n_edges, work)
@@ -77,7 +78,6 @@ def bridge_pages(
             levels = _search(edges, layered([starts, starts], "src"), work)
             n_reached += sum(work.count(level) for level in levels[1:])
             credits += _credit(back_edges, levels, work)
-    work.release(edges.rows, back_edges.rows)
 
     totals = reduce(DataFrame.union, credits).groupBy("id").agg(F.sum("value").alias("value"))
     pages = graph.pages.join(unlayered(totals, "outward", "inward"), "id", "left").fillna(0.0)

@@ -9,14 +9,16 @@ from __future__ import annotations
 import datetime
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions import markup
 from linkloom.functions.dates import utc_week_start
 from linkloom.functions.slots import distinct_targets
 from linkloom.operators.extract import build_link_graph
-from linkloom.operators.rank import merge_duplicate_pages, rank_afresh
+from linkloom.operators.flow import SCORES_PER_LOOP
+from linkloom.operators.rank import merge_duplicate_pages, rank_versions
+from linkloom.runtime.frames import empty_frame, over_all_cores
 from linkloom.runtime.ordering import with_position, with_previous
 from linkloom.runtime.workspace import Workspace
 
@@ -30,7 +32,7 @@ EDIT_SCHEMA = (
 
 def base_graph(lines: DataFrame) -> DataFrame:
     """A dump's graph with one row per title, ready to receive edits."""
-    return merge_duplicate_pages(build_link_graph(lines)).drop("n_rows")
+    return merge_duplicate_pages(build_link_graph(over_all_cores(lines))).drop("n_rows")
 
 
 def parse_edits(feed: DataFrame) -> DataFrame:
@@ -112,20 +114,15 @@ def link_history(base: DataFrame, edits: DataFrame, work: Workspace) -> DataFram
     return periods.unionByName(unbroken, allowMissingColumns=True)
 
 
-def rank_movers(old: DataFrame, new: DataFrame, work: Workspace) -> DataFrame:
-    """Rank two versions of a graph in one loop and compare them page by page."""
-    is_new = F.col("is_new")
-    both = old.select("title", "links", F.lit(False).alias("is_new")).union(
-        new.select("title", "links", F.lit(True))
-    )
-    ranks = (
-        rank_afresh(both, work, by=["is_new"])
-        .groupBy("title")
-        .agg(
-            F.max(F.when(~is_new, F.col("rank"))).alias("old_rank"),
-            F.max(F.when(is_new, F.col("rank"))).alias("new_rank"),
-        )
-    )
+def rank_movers(base: DataFrame, latest: DataFrame, work: Workspace) -> DataFrame:
+    """Compare each page's rank in ``base`` with its rank after ``latest_edits``."""
+    replacements = latest.select("title", F.col("change_id").alias("replaced_by"))
+    edited = latest.where(~F.col("is_deleted")).select("title", "links", "change_id")
+    versions = base.join(replacements, "title", "left").unionByName(edited, allowMissingColumns=True)
+    graphs = {"old_rank": F.col("change_id").isNull(), "new_rank": F.col("replaced_by").isNull()}
+    by_title = rank_versions(versions, graphs, work).groupBy("title")
+    ranks = by_title.agg(*(F.max(name).alias(name) for name in graphs))
+
     old_rank, new_rank = F.col("old_rank"), F.col("new_rank")
     status = F.when(old_rank.isNull(), "added").when(new_rank.isNull(), "removed").otherwise("kept")
     ratio = (new_rank / old_rank).alias("ratio")
@@ -138,17 +135,28 @@ def edited_weeks(edits: DataFrame) -> list[datetime.date]:
     return sorted(week for (week,) in weeks.collect())
 
 
-def weekly_graphs(base: DataFrame, edits: DataFrame, weeks: Sequence[datetime.date]) -> DataFrame:
-    """The graph as it stood at the end of each given week, told apart by ``week_start``."""
+def weekly_ranks(
+    base: DataFrame, edits: DataFrame, weeks: Sequence[datetime.date], work: Workspace
+) -> DataFrame:
+    """The ranking of the graph as it stood at the end of each given week, by ``week_start``."""
     dated = edits.withColumn("since", utc_week_start(F.col("changed_at")))
     originals = base.select("title", "links", F.lit(False).alias("is_deleted"))
     versions = latest_edits(dated, by=["since"]).unionByName(originals, allowMissingColumns=True)
     # A title has at most one version per week here, however often it was edited.
     replaced = F.lead("since").over(Window.partitionBy("title").orderBy("since"))
-    since, until = F.col("since"), F.col("until")
-    current_in = F.filter(
-        F.lit(list(weeks)).cast("array<date>"),
-        lambda week: (since.isNull() | (since <= week)) & (until.isNull() | (week < until)),
-    )
     living = versions.withColumn("until", replaced).where(~F.col("is_deleted"))
-    return living.select(F.explode(current_in).alias("week_start"), "title", "links")
+    if len(weeks) > SCORES_PER_LOOP:
+        living = work.save(living)
+
+    def current_between(first: datetime.date, last: datetime.date) -> Column:
+        since, until = F.col("since"), F.col("until")
+        return (since.isNull() | (since <= last)) & (until.isNull() | (until > first))
+
+    history = empty_frame(work.spark, "title STRING, week_start DATE, rank DOUBLE")
+    for start in range(0, len(weeks), SCORES_PER_LOOP):
+        group = weeks[start : start + SCORES_PER_LOOP]
+        graphs = {str(week): current_between(week, week) for week in group}
+        ranks = rank_versions(living.where(current_between(min(group), max(group))), graphs, work)
+        ranks = ranks.unpivot("title", list(graphs), "week", "rank").dropna()
+        history = history.union(ranks.select("title", F.to_date("week"), "rank"))
+    return history

@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from linkloom.functions.numbers import ratio_or_zero
 from linkloom.operators.edges import (
     SimpleGraph,
+    at_end,
     both_ways,
     endpoints,
     neighbour_pairs,
     with_both_ends,
     with_count,
 )
-from linkloom.operators.traversal import messaging, repeat_while_active
-from linkloom.runtime.skew import lookup
+from linkloom.operators.traversal import messaging, receiver, repeat_while_active
+from linkloom.runtime.skew import KeyedRows, lookup
 from linkloom.runtime.workspace import Workspace
 
+TIGHTENING_STEPS = 6
+WATCHED_LEVELS = 4
+
 
 def count_triangles(pages: DataFrame, pairs: DataFrame, work: Workspace) -> DataFrame:
     """Add each page's ``degree``, ``n_triangles`` and ``clustering`` among ``neighbour_pairs``.
@@ -55,28 +59,64 @@ def triangle_clustering(graph: SimpleGraph, work: Workspace) -> DataFrame:
     return count_triangles(graph.pages, neighbour_pairs(graph, work), work).drop("id")
 
 
-def core_numbers(graph: SimpleGraph, work: Workspace) -> DataFrame:
-    """Each page's ``degree`` and exact ``core_number``.
+def _tighten_bounds(edges: DataFrame, bounds: DataFrame, n_rows: int, work: Workspace) -> DataFrame:
+    """A few steps in which every page hears from all its neighbours, so bounds can fall far.
 
-    Every page starts from its degree and keeps lowering its bound to the greatest k for which k
-    neighbours have a bound of k or more (Montresor, De Pellegrini and Miorandi, 2013). Neighbours
-    are counted per bound before the shuffle, so a hub receives a short histogram.
+    Neighbours are counted per bound before the shuffle, so a hub receives a short histogram.
     """
-    pairs = neighbour_pairs(graph, work)
-    pages = work.save(with_count(graph.pages, endpoints(pairs), "degree"))
-    own, bound = F.col("own"), F.col("bound")
-    tallies = F.count_if(~own).alias("n"), F.max(own).alias("own")
+    bound = F.col("bound")
     downwards = Window.partitionBy("id").orderBy(bound.desc())
-    support = F.sum("n").over(downwards.rowsBetween(Window.unboundedPreceding, 0))
-    lowered = F.max(F.least(bound, "support"))
-    results = lowered.alias("bound"), (lowered < F.max(F.when(own, bound))).alias("active")
+    support = F.sum("count").over(downwards.rowsBetween(Window.unboundedPreceding, 0))
+    lowered = F.max(F.least(bound, "support")).alias("bound")
+    with work.looping(n_rows):
+        routes = KeyedRows.partition(edges.withColumnRenamed("src", "id"), "id", n_rows, work)
+        for _ in range(TIGHTENING_STEPS):
+            histogram = routes.join(bounds).groupBy(receiver(), bound).count()
+            bounds = histogram.withColumn("support", support).groupBy("id").agg(lowered)
+        return work.save(bounds)
+
+
+def _follow_drops(edges: DataFrame, bounds: DataFrame, n_rows: int, work: Workspace) -> DataFrame:
+    """Let drops ripple through the graph until they die out. Only pages that dropped send.
+
+    A page counts its supporters at the ``top`` level it starts from and at the next few below. If
+    it falls through them all, it stops just beneath, which is still an upper bound.
+    """
+    own, bound, told, top = (F.col(name) for name in ("own", "bound", "told", "top"))
+    supports = {f"support_{depth}": depth for depth in range(WATCHED_LEVELS)}
+    sums = [F.max(F.when(own, top)).alias("top"), F.max(F.when(own, bound)).alias("told")]
+    for name, depth in supports.items():
+        level = F.col("dst_bound") - depth
+        news = (bound >= level).cast("long") - (told >= level).cast("long")
+        sums.append(F.sum(F.when(own, F.col(name)).otherwise(news)).alias(name))
+    lost = sum((F.col(name) < top - depth).cast("long") for name, depth in supports.items())
+    results = {"bound": top - lost, "active": top - lost < told}
+    heard, zero = own | F.col("active"), F.lit(0).cast("long")
 
-    with messaging(both_ways(pairs), pages, 2 * work.count(pairs) + graph.n_pages, work) as inbox:
+    with messaging(lookup(edges, at_end(bounds, "dst"), "dst"), bounds, n_rows, work) as routes:
 
-        def lower_bounds(state: DataFrame) -> DataFrame:
-            histogram = inbox(state).groupBy("id", "bound").agg(*tallies)
-            return histogram.withColumn("support", support).groupBy("id").agg(*results)
+        def step(state: DataFrame) -> DataFrame:
+            inbox = routes.join(state).where(heard)
+            return inbox.groupBy(receiver()).agg(*sums).withColumns(results)
 
-        start = pages.select("id", F.col("degree").alias("bound"))
-        cores = repeat_while_active(start, lower_bounds, work)
-    return pages.join(cores, "id").select("title", "degree", bound.cast("int").alias("core_number"))
+        start = {"top": bound, "told": zero, "active": F.lit(True), **dict.fromkeys(supports, zero)}
+        return repeat_while_active(bounds.withColumns(start), step, work)
+
+
+def core_numbers(graph: SimpleGraph, work: Workspace) -> DataFrame:
+    """Each page's ``degree`` and exact ``core_number``.
+
+    Every page starts from its degree and keeps lowering its bound to the greatest k for which k
+    neighbours have a bound of k or more (Montresor, De Pellegrini and Miorandi, 2013).
+    """
+    pairs = neighbour_pairs(graph, work)
+    edges, n_rows = both_ways(pairs), 2 * work.count(pairs) + graph.n_pages
+    degrees = endpoints(pairs).groupBy("id").count()
+    bounds = degrees.toDF("id", "bound")
+    while True:
+        state = _follow_drops(edges, _tighten_bounds(edges, bounds, n_rows, work), n_rows, work)
+        bounds = state.select("id", "bound")
+        if state.where(F.col("top") - F.col("bound") == WATCHED_LEVELS).isEmpty():
+            break
+    pages = graph.pages.join(degrees.toDF("id", "degree").join(bounds, "id"), "id", "left").fillna(0)
+    return pages.select("title", "degree", F.col("bound").cast("int").alias("core_number"))

@@ -9,13 +9,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.edges import SimpleGraph, with_count
-from linkloom.operators.traversal import messaging, repeat_while_active
-from linkloom.runtime.workspace import Workspace
+from linkloom.operators.traversal import messaging, receiver, repeat_while_active
+from linkloom.runtime.workspace import MAX_PARTITION_ROWS, Workspace, session_settings
 
-# 2**11 registers: a standard error of 2.3% in 2 KB per page.
-BALL_SKETCH_BITS = 11
+# 2**10 registers: a standard error of 3.3% in 1 KB per page. Small balls are almost exact.
+BALL_SKETCH_BITS = 10
 # For sizing partitions, a row with a sketch weighs about as much as this many plain rows.
-SKETCH_ROW_WEIGHT = 16
+SKETCH_ROW_WEIGHT = 24
+# A partition's sketches then fit in memory, so Spark need not sort them to merge them.
+MERGE_SETTINGS = {
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(
+        MAX_PARTITION_ROWS // SKETCH_ROW_WEIGHT
+    )
+}
 
 
 @contextmanager
@@ -46,11 +52,14 @@ def _growing_balls(
         "hops": hops,
     }
     n_rows = SKETCH_ROW_WEIGHT * (graph.n_edges + graph.n_pages)
-    with messaging(graph.edges, graph.pages, n_rows, work) as inbox:
+    with (
+        session_settings(work.spark, MERGE_SETTINGS),
+        messaging(graph.edges, graph.pages, n_rows, work) as routes,
+    ):
 
         def grow(state: DataFrame) -> DataFrame:
-            heard = inbox(state).where(own | F.col("active"))
-            merged = heard.groupBy("id").agg(F.hll_union_agg("ball").alias("ball"), *carried)
+            heard = routes.join(state).where(own | F.col("active"))
+            merged = heard.groupBy(receiver()).agg(F.hll_union_agg("ball").alias("ball"), *carried)
             return merged.withColumn("fresh", F.hll_sketch_estimate("ball")).withColumns(grown)
 
         yield start, grow
@@ -58,14 +67,18 @@ def _growing_balls(
 
 def distance_profile(graph: SimpleGraph, work: Workspace, max_hops: int = 10) -> DataFrame:
     """For 1 to ``max_hops`` clicks, ``approx_pairs``: the ordered pairs of pages that close."""
-    rows, earlier = [], None
+    pairs, earlier = [], None
     with _growing_balls(graph, work) as (state, grow):
         for hops in range(1, max_hops + 1):
             state = work.cut(grow(state), pairs=F.sum(F.col("size") - 1.0))
             work.release(earlier)
             earlier = state
-            rows.append((hops, work.measure(state, "pairs") or 0.0, graph.n_pages))
-    return work.spark.createDataFrame(rows, "hops INT, approx_pairs DOUBLE, n_pages BIGINT")
+            pairs.append(work.measure(state, "pairs") or 0.0)
+    return work.spark.range(max_hops, numPartitions=1).select(
+        (F.col("id") + 1).cast("int").alias("hops"),
+        F.lit(pairs)[F.col("id").cast("int")].alias("approx_pairs"),
+        F.lit(graph.n_pages).cast("long").alias("n_pages"),
+    )
 
 
 def harmonic_centrality(graph: SimpleGraph, work: Workspace) -> DataFrame:

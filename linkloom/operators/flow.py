@@ -23,6 +23,8 @@ RESET = 0.15
 
 # Iterations chained into one plan. It is also the most work that a lost executor can undo.
 ITERATIONS_PER_CUT = 10
+# Scores that travel together. Wider rows would outgrow what the JVM compiles well.
+SCORES_PER_LOOP = 16
 
 
 @dataclass(frozen=True)
@@ -47,34 +49,30 @@ class Flow:
     """Scores flowing along cached links. Use it inside ``Workspace.looping``.
 
     A sender row has a ``title`` and either ``links``, which share its score equally, or one
-    ``target`` with a ``weight`` out of the title's ``out_weight``. Columns named in ``by`` keep
-    separate graphs apart. A *mass* is a frame of the sums that each target received.
+    ``target`` with a ``weight`` out of the title's ``out_weight``. A *mass* is a frame of the sums
+    that each target received.
     """
 
-    def __init__(
-        self, senders: KeyedRows, scores: Sequence[Score], work: Workspace, by: Sequence[str] = ()
-    ) -> None:
-        self.senders = senders
+    def __init__(self, senders: KeyedRows, scores: Sequence[Score], work: Workspace) -> None:
+        self._senders = senders
         self._scores = scores
         self._work = work
-        self._by = list(by)
         self._damped = {score.name: score.damped(F.col(score.mass)) for score in scores}
         self._sums = [F.sum(score.name).alias(score.mass) for score in scores]
-        self._listed = "links" in senders.rows.columns
-        fraction = (
-            F.try_divide(F.lit(1.0), F.size("links"))
-            if self._listed
-            else F.col("weight") / F.col("out_weight")
-        )
+        if "links" in senders.rows.columns:
+            self._route, self._slots = F.col("links"), F.explode("links")
+            fraction = F.try_divide(F.lit(1.0), F.size("links"))
+        else:
+            self._route, self._slots = F.col("target").alias("title"), None
+            fraction = F.col("weight") / F.col("out_weight")
         self._held_shares = [(F.col(name) * fraction).alias(name) for name in self._damped]
         self._new_shares = [(value * fraction).alias(name) for name, value in self._damped.items()]
 
     def _sum_shares(self, rows: DataFrame, shares: list[Column]) -> DataFrame:
-        if self._listed:
-            sent = rows.select(*self._by, "links", *shares).withColumn("title", F.explode("links"))
-        else:
-            sent = rows.select(*self._by, F.col("target").alias("title"), *shares)
-        return sent.groupBy(*self._by, "title").agg(*self._sums)
+        sent = rows.select(self._route, *shares)
+        if self._slots is not None:
+            sent = sent.withColumn("title", self._slots)
+        return sent.groupBy("title").agg(*self._sums)
 
     def send(self, scored: DataFrame) -> DataFrame:
         """The mass sent by sender rows that carry their scores."""
@@ -84,7 +82,7 @@ class Flow:
         """The mass that many iterations later."""
         last_cut = None
         for done in range(1, iterations + 1):
-            mass = self._sum_shares(self.senders.join(mass, "left"), self._new_shares)
+            mass = self._sum_shares(self._senders.join(mass, "left"), self._new_shares)
             if done % ITERATIONS_PER_CUT == 0 and done < iterations:
                 mass = self._work.cut(mass)
                 self._work.release(last_cut)
@@ -93,7 +91,7 @@ class Flow:
 
     def receive(self, pages: DataFrame, mass: DataFrame) -> DataFrame:
         """Give ``pages`` the scores that follow from ``mass``. Other targets' mass is lost."""
-        received = pages.join(mass.hint("shuffle_hash"), [*self._by, "title"], "left")
+        received = pages.join(mass.hint("shuffle_hash"), "title", "left")
         return received.withColumns(self._damped).drop(*(score.mass for score in self._scores))
 
 
@@ -125,6 +123,4 @@ def flow_along_edges(
         senders = KeyedRows.partition(carrying, "title", n_edges, work, attach=pages)
         flow = Flow(senders, scores, work)
         mass = flow.advance(flow.send(senders.rows), iterations - 1)
-        scored = work.save(flow.receive(pages, mass))
-    work.release(senders.rows)
-    return scored
+        return work.save(flow.receive(pages, mass))

@@ -7,7 +7,7 @@ page without links. Titles are compared exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from linkloom.functions import markup
 from linkloom.operators.extract import nonempty_lines
 from linkloom.operators.flow import DAMPING, ITERATIONS, RESET, Flow, Score, check_iterations
-from linkloom.runtime.skew import KeyedRows, lookup
+from linkloom.runtime.frames import over_all_cores
+from linkloom.runtime.skew import KeyedRows
 from linkloom.runtime.workspace import Workspace
 
 
@@ -46,14 +47,12 @@ def inbound_mass(contributions: DataFrame) -> DataFrame:
     )
 
 
-def merge_duplicate_pages(graph: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def merge_duplicate_pages(graph: DataFrame) -> DataFrame:
     """One row per title, with the greatest of its lists and ``n_rows``, its number of rows.
 
     Any list beats an empty one, and the choice does not depend on row order.
     """
-    return graph.groupBy(*by, "title").agg(
-        F.max("links").alias("links"), F.count("*").alias("n_rows")
-    )
+    return graph.groupBy("title").agg(F.max("links").alias("links"), F.count("*").alias("n_rows"))
 
 
 def attach_mass(graph: DataFrame, mass: DataFrame) -> DataFrame:
@@ -73,17 +72,16 @@ def pagerank_step(state: DataFrame, damping: float = DAMPING, reset: float = RES
     return damp_ranks(attach_mass(pages, inbound_mass(rank_contributions(state))), damping, reset)
 
 
+def graph_size() -> Column:
+    """An aggregate for the rows and slots that an iteration passes over."""
+    return F.coalesce(F.sum(F.size("links") + 1), F.lit(0))
+
+
 @contextmanager
-def merged_pages(graph: DataFrame, work: Workspace, by: Sequence[str] = ()) -> Iterator[KeyedRows]:
+def merged_pages(graph: DataFrame, work: Workspace) -> Iterator[KeyedRows]:
     """Set the session up for a loop over ``graph`` and cache its pages, one row per title."""
-    size = graph.agg(F.sum(F.size("links") + 1)).first()[0] or 0
-    with work.looping(size):
-        merged = merge_duplicate_pages(graph, by).drop("n_rows")
-        pages = KeyedRows.of_aggregate(merged, [*by, "title"], work)
-        try:
-            yield pages
-        finally:
-            work.release(pages.rows)
+    with work.looping(graph.agg(graph_size()).first()[0]):
+        yield KeyedRows.of_aggregate(merge_duplicate_pages(graph).drop("n_rows"), "title", work)
 
 
 def pagerank(
@@ -92,18 +90,16 @@ def pagerank(
     iterations: int = ITERATIONS,
     damping: float = DAMPING,
     reset: float = RESET,
-    *,
     keep_links: bool = False,
-    by: Sequence[str] = (),
 ) -> DataFrame:
     """Apply ``pagerank_step`` a fixed number of times, with no test for convergence.
 
     The result is a ranking, or a state with ``keep_links``. ``state`` is read three times, so
-    save it first if it is costly. Columns named in ``by`` keep separate graphs apart.
+    save it first if it is costly.
     """
     check_iterations(iterations)
-    with merged_pages(state, work, by) as pages:
-        flow = Flow(pages, [Score("rank", damping, reset)], work, by)
+    with merged_pages(state, work) as pages:
+        flow = Flow(pages, [Score("rank", damping, reset)], work)
         ranked = flow.receive(pages.rows, flow.advance(flow.send(state), iterations - 1))
         return work.save(ranked if keep_links else ranked.drop("links"))
 
@@ -112,7 +108,7 @@ def dump_state(lines: DataFrame, work: Workspace) -> DataFrame:
     """The starting state of a dump, which is counted and parsed in a single pass."""
     line = F.col("value")
     fields = {"title": markup.page_title(line), "links": markup.link_slots(line)}
-    parsed = work.save(nonempty_lines(lines).withColumns(fields).drop("value"))
+    parsed = work.save(over_all_cores(nonempty_lines(lines)).withColumns(fields).drop("value"))
     return init_ranks(parsed.where(F.col("title") != ""), work.count(parsed))
 
 
@@ -121,13 +117,28 @@ def rank_dump(lines: DataFrame, work: Workspace) -> DataFrame:
     return pagerank(dump_state(lines.select("value"), work), work)
 
 
-def rank_afresh(graph: DataFrame, work: Workspace, by: Sequence[str] = ()) -> DataFrame:
-    """The standard ranking of a graph, or of one graph per ``by``, started from equal ranks."""
-    graph = work.save(graph.select(*by, "title", "links"))
-    if not by:
-        return pagerank(init_ranks(graph, work.count(graph)), work)
-    starts = work.save(graph.groupBy(*by).agg((1 / F.count("*")).alias("rank")))
-    return pagerank(lookup(graph, starts, by), work, by=by)
+def rank_afresh(graph: DataFrame, work: Workspace, keep_links: bool = False) -> DataFrame:
+    """The standard ranking of a graph, with every row starting at one over their number."""
+    graph = work.save(graph.select("title", "links"))
+    return pagerank(init_ranks(graph, work.count(graph)), work, keep_links=keep_links)
+
+
+def rank_versions(versions: DataFrame, graphs: Mapping[str, Column], work: Workspace) -> DataFrame:
+    """Apply ``rank_afresh`` to several graphs that share most of their rows, in one loop.
+
+    ``graphs`` names each graph and tells which rows belong to it, at most one per title. The
+    result has every row's ``title`` and its rank in each graph, null where it does not belong.
+    """
+    counts = {f"n_{name}": F.count_if(member) for name, member in graphs.items()}
+    versions = work.save(versions, size=graph_size(), **counts)
+    ones = {name: F.when(member, 1.0) for name, member in graphs.items()}
+    scores = [Score(name, DAMPING, one * RESET) for name, one in ones.items()]
+    starts = {name: one / max(work.measure(versions, f"n_{name}"), 1) for name, one in ones.items()}
+    with work.looping(work.measure(versions, "size")):
+        senders = KeyedRows.partition(versions, "title", work.count(versions), work)
+        flow = Flow(senders, scores, work)
+        mass = flow.advance(flow.send(senders.rows.withColumns(starts)), ITERATIONS - 1)
+        return work.cut(flow.receive(senders.rows, mass).select("title", *graphs))
 
 
 def project_ranks(state: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions import markup
 from linkloom.operators.extract import extract_links, extract_titles
-from linkloom.operators.rank import init_ranks, out_degrees, pagerank
+from linkloom.operators.rank import out_degrees, rank_afresh
 from linkloom.runtime.skew import lookup
 from linkloom.runtime.workspace import Workspace
 
@@ -96,6 +96,5 @@ def resolved_graph(versions: DataFrame, work: Workspace) -> DataFrame:
 
 def rank_resolved_links(lines: DataFrame, work: Workspace) -> DataFrame:
     """The standard ranking of a dump's resolved graph, with each page's ``out_degree``."""
-    graph = work.save(resolved_graph(latest_versions(lines, work), work))
-    ranked = pagerank(init_ranks(graph, work.count(graph)), work, keep_links=True)
+    ranked = rank_afresh(resolved_graph(latest_versions(lines, work), work), work, keep_links=True)
     return out_degrees(ranked).select("title", "out_degree", "rank")

@@ -14,63 +14,20 @@ from linkloom.operators.flow import (
     ITERATIONS,
     ITERATIONS_PER_CUT,
     RESET,
+    SCORES_PER_LOOP,
     Flow,
     Score,
     check_iterations,
     flow_along_edges,
 )
 from linkloom.operators.rank import merged_pages
+from linkloom.runtime.frames import empty_frame
 from linkloom.runtime.ordering import with_position
 from linkloom.runtime.skew import KeyedRows, lookup
 from linkloom.runtime.workspace import Workspace
 
-TOLERANCE = 0.001
-MAX_ITERATIONS = 500
 DAMPING_PERCENTS = (50, 70, 85, 95)
 BASE_PERCENT = 85
-# Topics ranked side by side in one loop; more would widen the rows past what Spark compiles.
-TOPICS_PER_LOOP = 16
-
-
-class NotConvergedError(RuntimeError):
-    """The ranks had not settled when the allowed iterations ran out."""
-
-
-def rank_converged(
-    graph: DataFrame,
-    work: Workspace,
-    start: DataFrame | None = None,
-    tolerance: float = TOLERANCE,
-    max_iterations: int = MAX_ITERATIONS,
-) -> tuple[DataFrame, int]:
-    """Iterate until every rank is provably within ``tolerance`` of its limit, relatively.
-
-    Returns the ranking and the iterations taken. Pages begin at their rank in the ranking
-    ``start``, if any. The limit is what a steady input of RESET per page adds up to, and the error
-    is what the last change would add up to. So once no page changes by more than ``tolerance *
-    RESET``, no page is off by more than ``tolerance`` times its own rank.
-    """
-    rank, change = Score("rank"), Score("change", reset=0.0)
-    with merged_pages(graph, work) as pages:
-        if start is None:
-            begun = pages.rows.withColumn("rank", F.lit(RESET))
-        else:
-            begun = pages.join(start.select("title", "rank"), "left").fillna(RESET, ["rank"])
-        single = Flow(pages, [rank], work)
-        state = single.receive(begun.select("title", "rank").toDF("title", "old"), single.send(begun))
-        state = state.withColumn("change", F.col("rank") - F.col("old"))
-        flow, done, earlier = Flow(pages, [rank, change], work), 1, None
-        while True:
-            state = work.cut(state.select("title", "rank", "change"), worst=F.max(F.abs("change")))
-            work.release(earlier)
-            worst = work.measure(state, "worst") or 0.0
-            if worst <= tolerance * RESET:
-                return state.drop("change"), done
-            if done >= max_iterations:
-                raise NotConvergedError(f"ranks still change by {worst} after {done} iterations")
-            steps = min(ITERATIONS_PER_CUT, max_iterations - done)
-            mass = flow.advance(flow.send(pages.join(state)), steps - 1)
-            earlier, state, done = state, flow.receive(pages.rows, mass), done + steps
 
 
 def rank_normalized(graph: DataFrame, work: Workspace, iterations: int = ITERATIONS) -> DataFrame:
@@ -134,11 +91,11 @@ def rank_by_topic(graph: DataFrame, starts: DataFrame, work: Workspace) -> DataF
     listed = starts.where(F.col("topic").isNotNull()).select("topic", "title").distinct()
     starts = work.save(lookup(listed, pages.select("title"), "title", "semi"))
     topics = with_position(starts.groupBy("topic").count(), ["topic"], work)
-    topics = work.save(topics.withColumn("lane", (F.col("position") - 1) % TOPICS_PER_LOOP))
+    topics = work.save(topics.withColumn("lane", (F.col("position") - 1) % SCORES_PER_LOOP))
 
-    rankings = [work.spark.createDataFrame([], "topic STRING, title STRING, rank DOUBLE")]
-    for first in range(0, work.count(topics), TOPICS_PER_LOOP):
-        n_lanes = min(TOPICS_PER_LOOP, work.count(topics) - first)
+    rankings = [empty_frame(work.spark, "topic STRING, title STRING, rank DOUBLE")]
+    for first in range(0, work.count(topics), SCORES_PER_LOOP):
+        n_lanes = min(SCORES_PER_LOOP, work.count(topics) - first)
         group = topics.where(F.col("position").between(first + 1, first + n_lanes))
         entries = lookup(starts, group, "topic").groupBy("title")
         entries = entries.agg(F.bit_or(F.expr("shiftleft(1, int(lane))")).alias("enters"))
@@ -149,7 +106,7 @@ def rank_by_topic(graph: DataFrame, starts: DataFrame, work: Workspace) -> DataF
         scored = flow_along_edges(work.save(begun), edges, scores, work)
         lanes = F.posexplode(F.array(*(score.name for score in scores))).alias("lane", "rank")
         reached = scored.select("title", lanes).where(F.col("rank") > 0)
-        # At most TOPICS_PER_LOOP rows are broadcast.
+        # At most SCORES_PER_LOOP rows are broadcast.
         named = reached.join(F.broadcast(group), "lane")
         rankings.append(named.select("topic", "title", F.col("rank") / F.col("count")))
     return reduce(DataFrame.union, rankings)
@@ -194,6 +151,5 @@ def hubs_and_authorities(
                 authorities = scaled(authorities)
             hubs = by_target.join(authorities).groupBy("title").agg(total)
         hubs = scaled(hubs)
-    work.release(by_source.rows, by_target.rows)
     scored = titles.join(hubs.toDF("title", "hub"), "title", "left")
     return scored.join(authorities.toDF("title", "authority"), "title", "left").fillna(0.0)

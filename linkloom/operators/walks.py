@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.numbers import uniform_hash
 from linkloom.operators.flow import DAMPING, RESET
 from linkloom.operators.rank import merged_pages
+from linkloom.operators.settling import own_and_linked
 from linkloom.operators.traversal import repeat_while_active
 from linkloom.runtime.workspace import Workspace
 
@@ -29,9 +30,8 @@ def random_walk_rank(
         "offset": uniform_hash(F.lit(seed), title, F.col("visits")),
         "per_slot": F.try_divide(walkers * DAMPING, F.size("links")),
     }
-    # Slot 0 is the page itself, which carries its visits over to the next step.
-    ways = F.array_prepend(F.when(walkers > 0, F.col("links")).otherwise(F.array()), title)
-    slots = F.posexplode(ways).alias("slot", "title")
+    # Slot 0 carries the page's visits over to the next step.
+    slots = own_and_linked(walkers > 0)
     upper, lower = (F.floor(n * F.col("per_slot") + F.col("offset")) for n in (slot, slot - 1))
     moved = F.when(slot > 0, upper - lower).otherwise(0)
     arrived = F.sum(moved)

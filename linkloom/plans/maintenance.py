@@ -9,8 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.operators import changes
-from linkloom.operators.rank import rank_afresh
-from linkloom.operators.variants import rank_converged
+from linkloom.operators.settling import rank_converged
 from linkloom.runtime import files
 from linkloom.runtime.workspace import Workspace
 from linkloom.sources.batch_table import BatchTable
@@ -96,7 +95,7 @@ def write_weekly_ranks(
     if any(week.weekday() for week in weeks):
         raise ValueError("weeks are named by their Mondays")
     with Workspace(spark) as work:
-        ranks = rank_afresh(changes.weekly_graphs(base, edits, weeks), work, by=["week_start"])
+        ranks = changes.weekly_ranks(base, edits, weeks, work)
         writer = ranks.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("week_start").parquet(path)
         # Spark leaves the old rows of a week in place if its graph has become empty.

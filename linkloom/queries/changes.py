@@ -20,10 +20,8 @@ def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "page_changes")
 
 
-def _before_and_after(data_dir: str, work: Workspace) -> tuple[DataFrame, DataFrame]:
-    base = work.save(_base(work.spark, data_dir))
-    latest = changes.latest_edits(changes.parse_edits(_feed(work.spark, data_dir)))
-    return base, changes.apply_edits(base, latest)
+def _latest_edits(spark: SparkSession, data_dir: str) -> DataFrame:
+    return changes.latest_edits(changes.parse_edits(_feed(spark, data_dir)))
 
 
 def apply_page_changes(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -44,16 +42,18 @@ def link_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def rank_movers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every page's rank before and after the edits."""
     with Workspace(spark) as work:
-        return work.keep(changes.rank_movers(*_before_and_after(data_dir, work), work))
+        base, latest = _base(spark, data_dir), _latest_edits(spark, data_dir)
+        return work.keep(changes.rank_movers(base, latest, work))
 
 
 def rerank_warm_start(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Store the dump's settled ranks, then update them for the edits instead of starting over."""
     output = output or new_folder(spark, "settled-ranks")
     with Workspace(spark) as work:
-        before, after = _before_and_after(data_dir, work)
-        maintenance.store_settled_ranks(before, output)
-        return maintenance.update_settled_ranks(after, output)
+        base = work.save(_base(spark, data_dir))
+        maintenance.store_settled_ranks(base, output)
+        edited = changes.apply_edits(base, _latest_edits(spark, data_dir))
+        return maintenance.update_settled_ranks(edited, output)
 
 
 def weekly_rank_snapshots(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.models.labels import vetted_titles
-from linkloom.operators import variants
+from linkloom.operators import settling, variants
 from linkloom.queries.inputs import dump_state, table_graph
 from linkloom.runtime.workspace import Workspace
 from linkloom.sources.tables import load_table
@@ -17,7 +17,7 @@ from linkloom.sources.tables import load_table
 def rank_converged(spark: SparkSession, data_dir: str) -> DataFrame:
     """The link table's ranks once they have settled to within 0.1%."""
     with Workspace(spark) as work:
-        ranking, iterations = variants.rank_converged(table_graph(spark, data_dir), work)
+        ranking, iterations = settling.rank_converged(table_graph(spark, data_dir), work)
         return work.keep(ranking.withColumn("rounds", F.lit(iterations)))
 
 

@@ -13,6 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.runtime.frames import estimated_bytes
 from linkloom.runtime.workspace import Workspace, shuffle_partitions
 
 SALT = "_salt"
@@ -73,9 +74,8 @@ class Salts:
 
 
 def _spark_would_broadcast(table: DataFrame) -> bool:
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(size)) <= limit
+    return estimated_bytes(table) <= limit
 
 
 def lookup(

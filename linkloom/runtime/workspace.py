@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.runtime import files
+from linkloom.runtime.frames import estimated_bytes
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
@@ -23,6 +24,10 @@ PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 2_000_000
 
+# A checkpoint inherits its plan's size estimate, which every join multiplies. Left alone, the number
+# grows until computing with it stalls the planner, so beyond this length a table is written instead.
+MAX_ESTIMATE_BITS = 2_000
+
 LOOP_SETTINGS = {
     # Re-planning between stages would undo the partitioning that a loop's tables share.
     "spark.sql.adaptive.enabled": "false",
@@ -30,6 +35,8 @@ LOOP_SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     # Deriving constraints along a chain of joins costs planning time and finds nothing new.
     "spark.sql.constraintPropagation.enabled": "false",
+    # With one group per page, the small first-level map only adds a failed probe to every row.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
 
 
@@ -118,8 +125,10 @@ class Workspace:
         return saved
 
     def cut(self, frame: DataFrame, **measures: Column) -> DataFrame:
-        """Checkpoint the state of a loop. Unlike ``save``, this keeps its partitioning."""
+        """Checkpoint the state of a loop. This is quicker than ``save`` and keeps partitioning."""
         observed, observation = _observed(frame, measures)
+        if estimated_bytes(observed).bit_length() > MAX_ESTIMATE_BITS:
+            return self.save(frame, **measures)
         saved = observed.checkpoint()
         path = saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
         self._stored[id(saved)] = _Stored(saved, path, observation.get)
@@ -152,13 +161,18 @@ class Workspace:
 
     @contextmanager
     def looping(self, n_rows: int) -> Iterator[None]:
-        """Fix the partitioning for a loop that passes over about ``n_rows`` rows per iteration."""
+        """Fix the partitioning for a loop that passes over about ``n_rows`` rows per iteration.
+
+        The settings apply to the whole session, so run one job at a time in it. Whatever the block
+        holds in cache is freed when it ends.
+        """
         cores = self.spark.sparkContext.defaultParallelism
         partitions = max(
             2,
             min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS)),
             math.ceil(n_rows / MAX_PARTITION_ROWS),
         )
-        settings = {**LOOP_SETTINGS, PARTITIONS_SETTING: str(partitions)}
-        with session_settings(self.spark, settings):
+        held_before = set(self._held)
+        with session_settings(self.spark, {**LOOP_SETTINGS, PARTITIONS_SETTING: str(partitions)}):
             yield
+        self.release(*(frame for key, frame in self._held.items() if key not in held_before))

@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.runtime import files
+from linkloom.runtime.frames import empty_frame
 from linkloom.runtime.skew import lookup
 
 BATCH = "batch"
@@ -100,7 +101,7 @@ class BatchTable:
         """
         folders = self._current_folders(before)
         if not folders:
-            return self._spark.createDataFrame([], self._schema).limit(0)
+            return empty_frame(self._spark, self._schema)
         rows = self._spark.read.schema(self._schema).parquet(*folders)
         if matching is not None:
             rows = lookup(rows, matching, matching.columns, "semi").select(*rows.columns)

@@ -5,7 +5,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from linkloom import Workspace
-from linkloom.operators import link_tables, rank, variants
+from linkloom.operators import link_tables, rank, settling, variants
 from linkloom.queries.variants import rank_converged
 from tests.support import plain
 from tests.support.datasets import page
@@ -117,19 +117,19 @@ FED_LOOP = {"A": ["B"], "B": ["A"], **{f"Feeder {n}": ["A"] for n in range(30)}}
 def test_a_good_start_settles_at_once_and_a_bad_one_in_the_end(spark, work):
     graph, exact = link_graph(spark, FED_LOOP), plain.settled_ranks(FED_LOOP)
     good = frame(spark, list(exact.items()), "title STRING, rank DOUBLE")
-    assert variants.rank_converged(graph, work, good)[1] == 1
+    assert settling.rank_converged(graph, work, good)[1] == 1
     bad = frame(spark, [("A", 500.0), ("Gone", 9.0)], "title STRING, rank DOUBLE")
-    ranking, _ = variants.rank_converged(graph, work, bad, tolerance=0.01)
+    ranking, _ = settling.rank_converged(graph, work, bad, tolerance=0.01)
     assert by_title(ranking, "rank") == pytest.approx(exact, rel=0.01)
 
 
 def test_unsettled_ranks_are_not_returned(spark, work):
-    with pytest.raises(variants.NotConvergedError):
-        variants.rank_converged(link_graph(spark, FED_LOOP), work, max_iterations=3)
+    with pytest.raises(settling.NotConvergedError):
+        settling.rank_converged(link_graph(spark, FED_LOOP), work, max_iterations=3)
 
 
 def test_more_topics_than_fit_in_one_loop(spark, work, monkeypatch):
-    monkeypatch.setattr(variants, "TOPICS_PER_LOOP", 2)
+    monkeypatch.setattr(variants, "SCORES_PER_LOOP", 2)
     graph = link_graph(spark, {"A": ["B"], "B": [], "C": []})
     starts = frame(spark, [("A", "a"), ("B", "b"), ("B", "c"), ("C", "c")], "title STRING, topic STRING")
     rows = variants.rank_by_topic(graph, starts, work).collect()

@@ -9,7 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom.runtime import ordering, skew
-from linkloom.runtime.workspace import CHECKPOINT_SETTING, Workspace, session_settings, shared_root
+from linkloom.runtime.frames import estimated_bytes
+from linkloom.runtime.workspace import (
+    CHECKPOINT_SETTING,
+    MAX_ESTIMATE_BITS,
+    Workspace,
+    session_settings,
+    shared_root,
+)
 from tests.support.plain import frame
 
 
@@ -96,3 +103,12 @@ def test_a_value_is_carried_over_blocks_without_one_but_not_into_another_group(
     assert {r.row: r.previous for r in carried.collect()} == {
         n: None if n <= 3 or n >= 380 else 3 if n <= 5 else 5 for n in range(400)
     }
+
+
+def test_a_long_loop_of_self_joins_keeps_its_size_estimate_short(spark, work):
+    state = spark.range(3)
+    with work.looping(3):
+        for _ in range(16):
+            state = work.cut(state.join(state.toDF("id"), "id"))
+            assert estimated_bytes(state).bit_length() <= MAX_ESTIMATE_BITS
+    assert work.count(state) == 3

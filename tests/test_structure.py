@@ -6,7 +6,7 @@ from fractions import Fraction
 
 import pytest
 
-from linkloom.operators import components, indexes, overlap, traversal
+from linkloom.operators import components, density, indexes, overlap, traversal
 from linkloom.queries.structure import core_numbers
 from tests.support import plain
 from tests.support.plain import by_title, frame, link_graph, numbered_graph
@@ -48,6 +48,14 @@ def test_core_numbers_match_peeling(spark, data_dir):
     assert by_title(core_numbers(spark, data_dir), "degree", "core_number") == expected
 
 
+def test_core_numbers_are_exact_when_bounds_fall_through_the_watched_levels(work, monkeypatch):
+    monkeypatch.setattr(density, "TIGHTENING_STEPS", 1)
+    monkeypatch.setattr(density, "WATCHED_LEVELS", 1)
+    edges = plain.random_edges(40, 200, seed=6)
+    found = density.core_numbers(numbered_graph(work, edges), work)
+    assert by_title(found, "core_number") == plain.core_numbers(edges)
+
+
 def test_a_long_chain_is_measured_exactly_in_few_steps(spark, work, bursts):
     edges = chain(1500)
     titles = list(edges)
