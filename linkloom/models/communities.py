@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +12,7 @@ from linkloom.operators.edges import (
     both_ways,
     endpoints,
     neighbour_pairs,
+    unordered,
     with_both_ends,
     with_count,
 )
@@ -30,31 +29,38 @@ MIN_LEVEL_GAIN = 0.05
 def _move_nodes(
     nodes: DataFrame, pairs: DataFrame, total_degree: int, seed: int, work: Workspace
 ) -> DataFrame:
-    """Let nodes repeatedly join the neighbouring ``community`` that adds most modularity."""
+    """Let nodes repeatedly join the neighbouring ``community`` that adds most modularity.
+
+    A community's ``volume`` is the sum of its members' degrees. ``draw`` is the random state that
+    picks the nodes allowed to move in a sweep.
+    """
     own, community, degree = F.col("own"), F.col("community"), F.col("degree")
-    tallies = [
+    per_option = [
         F.coalesce(F.sum("weight"), F.lit(0)).alias("weight"),
         F.max(own).alias("own"),
         F.max(F.when(own, degree).otherwise(F.col("dst_degree"))).alias("degree"),
         F.max("volume").alias("volume"),
         F.max("draw").alias("draw"),
     ]
-    others = F.col("volume") - F.when(own, degree).otherwise(0)
-    gain = F.col("weight") - others / total_degree * degree
-    may_move = uniform_hash(F.col("draw"), F.col("id")) < MOVING_SHARE
-    choices = [
+    other_members = F.col("volume") - F.when(own, degree).otherwise(0)
+    gain = F.col("weight") - other_members / total_degree * degree
+    allowed = own | (uniform_hash(F.col("draw"), F.col("id")) < MOVING_SHARE)
+    per_node = [
         F.max_by(community, F.struct(gain, own, F.xxhash64(community))).alias("community"),
         F.max(degree).alias("degree"),
         F.xxhash64(F.max("draw")).alias("draw"),
     ]
+
     edges = lookup(both_ways(pairs), at_end(nodes, "dst"), "dst")
-    state = nodes.withColumns({"community": F.col("id"), "draw": F.lit(seed).cast("long")})
+    alone = {"community": F.col("id"), "volume": degree, "draw": F.lit(seed).cast("long")}
+    told, state = nodes.withColumns(alone), None
     with messaging(edges, nodes, 2 * work.count(pairs) + work.count(nodes), work) as routes:
-        for sweep in range(SWEEPS_PER_LEVEL):
-            volumes = state.groupBy("community").agg(F.sum(degree).alias("volume"))
-            told = lookup(state, volumes, "community") if sweep else state.withColumn("volume", degree)
-            options = routes.join(told).groupBy(receiver(), community).agg(*tallies)
-            earlier, state = state, work.cut(options.where(own | may_move).groupBy("id").agg(*choices))
+        for _ in range(SWEEPS_PER_LEVEL):
+            if state is not None:
+                volumes = state.groupBy(community).agg(F.sum(degree).alias("volume"))
+                told = lookup(state, volumes, "community", save_in=work)
+            options = routes.join(told).groupBy(receiver(), community).agg(*per_option)
+            earlier, state = state, work.cut(options.where(allowed).groupBy("id").agg(*per_node))
             work.release(earlier)
     return work.save(state.drop("draw"))
 
@@ -65,28 +71,30 @@ def link_communities(graph: SimpleGraph, work: Workspace, seed: int = 0) -> Data
     Each level moves nodes between communities and then shrinks every community to one node, until
     a level gains little. With stable ids, the same graph always gives the same grouping.
     """
-    pairs = work.save(neighbour_pairs(graph, work).withColumn("weight", F.lit(1).cast("long")))
-    n_pairs = work.count(pairs)
+    pairs = neighbour_pairs(graph, work)
+    total_degree = 2 * work.count(pairs)
     nodes = work.save(with_count(graph.pages.select("id"), endpoints(pairs), "degree"))
-    members, modularity = graph.pages.select("title", "id"), 0.0
-    for level in itertools.count():
-        if not work.count(pairs):
-            break
-        moved = _move_nodes(nodes, pairs, 2 * n_pairs, seed + level, work)
-        placed = moved.select("id", "community")
-        members = work.save(lookup(members, placed, "id").select("title", "community").toDF("title", "id"))
+    pairs = pairs.withColumn("weight", F.lit(1).cast("long"))
+    members, modularity, level = graph.pages, 0.0, 0
+    while work.count(pairs):
+        moved = _move_nodes(nodes, pairs, total_degree, seed + level, work)
+        placed, as_node = moved.drop("degree"), F.col("community").alias("id")
+        members = work.save(lookup(members, placed, "id").select(as_node, "title"))
 
-        merged = moved.groupBy(F.col("community").alias("id")).agg(F.sum("degree").alias("degree"))
-        nodes = work.save(merged, expected=F.sum((F.col("degree") / (2 * n_pairs)) ** 2))
-        ends = [pick("src_community", "dst_community") for pick in (F.least, F.greatest)]
-        between = with_both_ends(pairs, placed, work).where(ends[0] != ends[1])
-        between = between.groupBy(*ends).agg(F.sum("weight")).toDF("src", "dst", "weight")
+        merged = moved.groupBy(as_node).agg(F.sum("degree").alias("degree"))
+        nodes = work.save(merged, by_chance=F.sum((F.col("degree") / total_degree) ** 2))
+        between = unordered(with_both_ends(pairs, placed, work), "src_community", "dst_community")
+        between = between.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
         pairs = work.save(between, crossing=F.sum("weight"))
 
-        inner = 1 - (work.measure(pairs, "crossing") or 0) / n_pairs
-        before, modularity = modularity, inner - work.measure(nodes, "expected")
+        inner_share = 1 - 2 * (work.measure(pairs, "crossing") or 0) / total_degree
+        before, modularity = modularity, inner_share - work.measure(nodes, "by_chance")
         if level and modularity - before < MIN_LEVEL_GAIN:
             break
-    names = members.groupBy("id").agg(F.min("title").alias("community"), F.count("*").alias("n_pages"))
+        level += 1
+
+    names = members.groupBy("id").agg(
+        F.min("title").alias("community"), F.count("*").alias("n_pages")
+    )
     named = lookup(members, names, "id")
     return named.select("title", "community", "n_pages", F.lit(modularity).alias("modularity"))

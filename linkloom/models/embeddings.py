@@ -36,7 +36,8 @@ def page_embeddings(
     sums = [F.sum(F.col(name) * F.col("pull")).alias(name) for name in names]
     n_neighbours = (F.count("*") - 1).alias("degree")
 
-    with messaging(both_ways(pairs), graph.pages, 2 * work.count(pairs) + graph.n_pages, work) as routes:
+    n_rows = 2 * work.count(pairs) + dimensions * graph.n_pages
+    with messaging(both_ways(pairs), graph.pages, n_rows, work) as routes:
         state = with_count(graph.pages.select("id"), endpoints(pairs), "degree").withColumns(random)
         for _ in range(SMOOTHING_STEPS):
             heard = routes.join(state.withColumn("pull", pull))

@@ -42,7 +42,8 @@ def spam_features(graph: SimpleGraph, labels: DataFrame, work: Workspace) -> Dat
         pages = with_count(pages, graph.edges.select(end), name)
     answer = F.col("answer")
     marks = {"spam": answer.eqNullSafe(True), "clean": answer.eqNullSafe(False), "any": F.lit(True)}
-    pages = work.save(pages.withColumns({name: mark.cast("double") for name, mark in marks.items()}))
+    amounts = {name: mark.cast("double") for name, mark in marks.items()}
+    pages = work.save(pages.withColumns(amounts))
     near = _passed_on(routes, pages, list(marks), "near")
     pages = work.save(pages.join(near, "id", "left").fillna(0.0))
     far = _passed_on(routes, pages, ["near_spam", "near_clean"], "far")
@@ -65,7 +66,7 @@ def spam_features(graph: SimpleGraph, labels: DataFrame, work: Workspace) -> Dat
 
 
 def train_spam_model(examples: DataFrame, path: str) -> bool:
-    """Fit the model and save it at ``path``. Returns False if spam or clean examples are lacking."""
+    """Fit the model and save it at ``path``. False means that one kind has no examples."""
     train = examples.where(F.col("label").isNotNull())
     if train.select("label").distinct().count() < 2:
         return False

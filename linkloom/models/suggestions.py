@@ -46,7 +46,7 @@ def _walks(edges: DataFrame, seed: int, work: Workspace) -> DataFrame:
     n_walks = F.least(width, F.lit(WALKS_PER_LINK))
     offset = F.pmod(F.xxhash64(F.lit(seed), "src", "middle"), width)
     position = (offset + F.floor(F.col("walk") * width / n_walks)) % width + 1
-    entries = lookup(steps.select(*PAIR, "against").toDF("src", "middle", "first"), widths, "middle")
+    entries = lookup(steps.toDF("src", "middle", "first"), widths, "middle")
     walks = entries.withColumn("walk", F.explode(F.sequence(F.lit(0), n_walks - 1)))
     walks = lookup(walks.withColumn("position", position), exits, ["middle", "position"])
     reason = F.col("first") * 2 + F.col("against")
@@ -91,7 +91,8 @@ def _fitted_score(candidates: DataFrame, seed: int, work: Workspace) -> Column:
         return sum(features[: len(REASONS)])
     learner = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_FIT_ITERATIONS)
     model = learner.fit(examples.withColumn("features", array_to_vector("features")))
-    return sum(feature * float(weight) for feature, weight in zip(features, model.coefficients.toArray()))
+    weights = model.coefficients.toArray().tolist()
+    return sum(feature * weight for feature, weight in zip(features, weights))
 
 
 def _suggested_pairs(graph: SimpleGraph, k: int, seed: int, work: Workspace) -> DataFrame:
@@ -108,7 +109,7 @@ def _titled(pairs: DataFrame, graph: SimpleGraph, work: Workspace) -> DataFrame:
 
 
 def suggest_links(graph: SimpleGraph, work: Workspace, k: int = 10, seed: int = 0) -> DataFrame:
-    """For every page, up to ``k`` ``suggested`` pages that it has no edge to, best ``score`` first."""
+    """For every page, up to ``k`` ``suggested`` pages that it has no edge to, by ``score``."""
     return _titled(_suggested_pairs(graph, k, seed, work), graph, work)
 
 

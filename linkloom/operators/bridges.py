@@ -20,7 +20,7 @@ SEARCHES_PER_BATCH = 32
 
 
 def _search(edges: KeyedRows, starts: DataFrame, work: Workspace) -> list[DataFrame]:
-    """One frame per distance: the pages first reached there by each ``search``, and their ``paths``."""
+    """Per distance, the pages that each ``search`` first reaches, and by how many ``paths``."""
     bit = F.expr("shiftleft(1, search)")
     level = work.cut(starts.withColumn("paths", F.lit(1.0)).repartition("src"))
     seen = level.select("src", bit.alias("seen"))
@@ -59,9 +59,9 @@ def bridge_pages(
     ``approx_paths`` counts every ordered pair of connected pages once, split evenly over its
     shortest paths. ``path_share`` divides that by the number of such pairs.
 
-    Paths are counted from and to randomly chosen pivots (Brandes, 2001). Each search credits a page
-    by how far along the path it lies, so a pivot's neighbours are not overrated (Geisberger, Sanders
-    and Schultes, 2008). The estimate is unbiased, and exact if every page is a pivot.
+    Paths are counted from and to randomly chosen pivots (Brandes, 2001). Each search credits a
+    page by how far along the path it lies, so a pivot's neighbours are not overrated (Geisberger,
+    Sanders and Schultes, 2008). The estimate is unbiased, and exact if every page is a pivot.
     """
     n_pivots = min(n_pivots, graph.n_pages)
     drawn = graph.pages.orderBy(F.xxhash64(F.lit(seed), "title"), "title").limit(n_pivots)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions import markup
 from linkloom.functions.numbers import without_noise
+from linkloom.functions.sets import set_fingerprint
 from linkloom.operators.edges import slot_rows
 from linkloom.runtime.ordering import top_per_group
 from linkloom.runtime.skew import lookup
@@ -56,14 +57,26 @@ def category_ancestors(members: DataFrame, work: Workspace) -> DataFrame:
 
 
 def category_tree_rank(members: DataFrame, work: Workspace) -> DataFrame:
-    """Roll titles and their ranks up to every category above them, each title counting once."""
-    paths = lookup(members, category_ancestors(members, work), "category")
+    """Roll titles and their ranks up to every category above them, each title counting once.
+
+    Titles that are filed in exactly the same categories are added up first and climb as one.
+    """
+    filings = members.groupBy("title").agg(
+        set_fingerprint("category").alias("filing"), F.max("rank").alias("rank")
+    )
+    bundles = filings.groupBy("filing").agg(
+        F.min("title").alias("title"), F.count("*").alias("n_titles"), F.sum("rank").alias("rank")
+    )
+    filed = lookup(members.select("title", "category"), bundles.drop("filing"), "title")
+    paths = lookup(filed, category_ancestors(members, work), "category", save_in=work)
     under = paths.groupBy("ancestor", "title").agg(
-        (F.min("steps") + 1).alias("steps"), F.max("rank").alias("rank")
+        (F.min("steps") + 1).alias("steps"),
+        F.max("n_titles").alias("n_titles"),
+        F.max("rank").alias("rank"),
     )
     return under.groupBy(F.col("ancestor").alias("category")).agg(
-        F.count_if(F.col("steps") == 1).alias("n_members"),
-        F.count("*").alias("n_under"),
+        F.sum(F.when(F.col("steps") == 1, F.col("n_titles"))).alias("n_members"),
+        F.sum("n_titles").alias("n_under"),
         F.sum("rank").alias("total_rank"),
         F.max("steps").alias("depth"),
     )

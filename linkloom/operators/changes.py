@@ -67,7 +67,7 @@ def link_differences(base: DataFrame, edits: DataFrame, work: Workspace) -> Data
     edits is ordered by many tasks.
     """
     edits = work.save(edits.drop("is_deleted").dropDuplicates(["change_id"]))
-    originals = base.join(edits.select("title").distinct(), "title", "semi").select("title", "links")
+    originals = base.join(edits.select("title").distinct(), "title", "semi")
     # The dump's version has no time, and null sorts first.
     versions = edits.unionByName(originals, allowMissingColumns=True)
     version = F.struct("change_id", distinct_targets(F.col("links")).alias("targets"))
@@ -118,7 +118,8 @@ def rank_movers(base: DataFrame, latest: DataFrame, work: Workspace) -> DataFram
     """Compare each page's rank in ``base`` with its rank after ``latest_edits``."""
     replacements = latest.select("title", F.col("change_id").alias("replaced_by"))
     edited = latest.where(~F.col("is_deleted")).select("title", "links", "change_id")
-    versions = base.join(replacements, "title", "left").unionByName(edited, allowMissingColumns=True)
+    originals = base.join(replacements, "title", "left")
+    versions = originals.unionByName(edited, allowMissingColumns=True)
     graphs = {"old_rank": F.col("change_id").isNull(), "new_rank": F.col("replaced_by").isNull()}
     by_title = rank_versions(versions, graphs, work).groupBy("title")
     ranks = by_title.agg(*(F.max(name).alias(name) for name in graphs))

@@ -53,7 +53,8 @@ def _rank(pages: DataFrame, edges: DataFrame, work: Workspace) -> DataFrame:
 
 def _rank_pages(links: DataFrame, weight: str, work: Workspace) -> DataFrame:
     edges = links.select("source", "target", weight).toDF("title", "target", "weight")
-    return _rank(_link_ends(links, F.col(weight)), edges, work).select("title", "out_weight", "rank")
+    ranked = _rank(_link_ends(links, F.col(weight)), edges, work)
+    return ranked.select("title", "out_weight", "rank")
 
 
 def rank_edge_list(links: DataFrame, work: Workspace) -> DataFrame:

@@ -118,5 +118,6 @@ def core_numbers(graph: SimpleGraph, work: Workspace) -> DataFrame:
         bounds = state.select("id", "bound")
         if state.where(F.col("top") - F.col("bound") == WATCHED_LEVELS).isEmpty():
             break
-    pages = graph.pages.join(degrees.toDF("id", "degree").join(bounds, "id"), "id", "left").fillna(0)
+    linked = degrees.toDF("id", "degree").join(bounds, "id")
+    pages = graph.pages.join(linked, "id", "left").fillna(0)
     return pages.select("title", "degree", F.col("bound").cast("int").alias("core_number"))

@@ -31,17 +31,17 @@ def _growing_balls(
     """Yield a state and a step that lets it look one click further (Boldi and Vigna, 2013).
 
     A page's *ball* is a HyperLogLog sketch of the pages that reach it within ``hops`` clicks.
-    ``size`` estimates it, and ``harmonic`` adds up its growth divided by the distance. Only balls
-    that changed are passed on.
+    ``size`` is its greatest ``estimate`` so far, and ``harmonic`` adds up its growth divided by the
+    distance. Only balls that changed are passed on.
     """
-    own = F.col("own")
-    ball = F.hll_sketch_agg("title", BALL_SKETCH_BITS).alias("ball")
-    one = F.lit(1).cast("long")
-    start = graph.pages.groupBy("id").agg(ball)
-    start = start.withColumns(
-        {"estimate": one, "size": one, "hops": F.lit(0), "harmonic": F.lit(0.0), "active": F.lit(True)}
-    )
-    carried = [F.max(F.when(own, F.col(n))).alias(n) for n in ("estimate", "size", "hops", "harmonic")]
+    own, one = F.col("own"), F.lit(1).cast("long")
+    figures = {"estimate": one, "size": one, "hops": F.lit(0), "harmonic": F.lit(0.0)}
+    balls = graph.pages.groupBy("id").agg(F.hll_sketch_agg("title", BALL_SKETCH_BITS).alias("ball"))
+    start = balls.withColumns({**figures, "active": F.lit(True)})
+
+    carried = [F.max(F.when(own, F.col(name))).alias(name) for name in figures]
+    ball = F.hll_union_agg("ball")
+    merged = [ball.alias("ball"), F.hll_sketch_estimate(ball).alias("fresh"), *carried]
     estimate, hops = F.col("fresh"), F.col("hops") + 1
     size = F.greatest(estimate, "size")
     grown = {
@@ -51,6 +51,7 @@ def _growing_balls(
         "size": size,
         "hops": hops,
     }
+    heard = own | F.col("active")
     n_rows = SKETCH_ROW_WEIGHT * (graph.n_edges + graph.n_pages)
     with (
         session_settings(work.spark, MERGE_SETTINGS),
@@ -58,9 +59,8 @@ def _growing_balls(
     ):
 
         def grow(state: DataFrame) -> DataFrame:
-            heard = routes.join(state).where(own | F.col("active"))
-            merged = heard.groupBy(receiver()).agg(F.hll_union_agg("ball").alias("ball"), *carried)
-            return merged.withColumn("fresh", F.hll_sketch_estimate("ball")).withColumns(grown)
+            inbox = routes.join(state).where(heard)
+            return inbox.groupBy(receiver()).agg(*merged).withColumns(grown)
 
         yield start, grow
 
@@ -69,7 +69,7 @@ def distance_profile(graph: SimpleGraph, work: Workspace, max_hops: int = 10) ->
     """For 1 to ``max_hops`` clicks, ``approx_pairs``: the ordered pairs of pages that close."""
     pairs, earlier = [], None
     with _growing_balls(graph, work) as (state, grow):
-        for hops in range(1, max_hops + 1):
+        for _ in range(max_hops):
             state = work.cut(grow(state), pairs=F.sum(F.col("size") - 1.0))
             work.release(earlier)
             earlier = state

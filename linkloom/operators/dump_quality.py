@@ -29,11 +29,13 @@ def classify_lines(lines: DataFrame, work: Workspace) -> DataFrame:
     n_bytes = F.coalesce(F.octet_length(line), F.lit(0))
     titled = lines.withColumn("title", F.nullif(markup.page_title(line), F.lit("")))
     facts = work.save(titled.withColumns({"flaw": flaw, "n_bytes": n_bytes}).drop("value"))
-    firsts = facts.groupBy("title").agg(F.min("line_id").alias("first"), F.count("title").alias("n"))
-    repeated = firsts.where(F.col("n") > 1).drop("n")
-    sound = F.when(F.col("line_id") > F.col("first"), "repeated_title").otherwise("ok")
+    firsts = facts.groupBy("title").agg(
+        F.min("line_id").alias("first_line_id"), F.count("title").alias("n_lines")
+    )
+    compared = lookup(facts, firsts.where(F.col("n_lines") > 1), "title", "left")
+    sound = F.when(F.col("line_id") > F.col("first_line_id"), "repeated_title").otherwise("ok")
     status = F.coalesce("flaw", sound).alias("status")
-    return lookup(facts, repeated, "title", "left").select("line_id", "file_name", status, "n_bytes")
+    return compared.select("line_id", "file_name", status, "n_bytes")
 
 
 def summarize_statuses(classified: DataFrame) -> DataFrame:
@@ -49,8 +51,8 @@ def join_split_pages(lines: DataFrame, work: Workspace) -> DataFrame:
     """One record per page-opening line, with the lines up to its closing tag joined by spaces.
 
     A record that meets another opening line or its file's end first is not ``complete``. Lines
-    outside any record are dropped. Pages that already fit on a line pass by the shuffle, and a
-    large file is ordered by many tasks.
+    outside any record are dropped. The text of a page that already fits on one line is never
+    shuffled, and a large file is ordered by many tasks.
     """
     lines = lines.select("line_id", "file_name", F.coalesce("value", F.lit("")).alias("value"))
     line_id, line = F.col("line_id"), F.col("value")
@@ -61,7 +63,8 @@ def join_split_pages(lines: DataFrame, work: Workspace) -> DataFrame:
 
     # A line with a tag tells the lines after it which record, if any, is open.
     leaves_open = F.when(opens | closes, F.struct(F.when(~closes, line_id).alias("record")))
-    tagged = lines.withColumns({"leaves_open": leaves_open, "value": F.when(~(opens & closes), line)})
+    fragment = F.when(~(opens & closes), line)
+    tagged = lines.withColumns({"leaves_open": leaves_open, "value": fragment})
     ordered = with_previous(tagged, "leaves_open", ["line_id"], work, within=["file_name"])
     record = F.when(opens, line_id).otherwise(F.col("previous.record"))
     pieces = ordered.where(line.isNotNull() & record.isNotNull())

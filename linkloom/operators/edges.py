@@ -73,10 +73,15 @@ def both_ways(edges: DataFrame) -> DataFrame:
     return edges.unionByName(reversed_edges(edges))
 
 
+def unordered(rows: DataFrame, one: str = "src", other: str = "dst") -> DataFrame:
+    """Keep the rows where two columns differ, with the lesser as ``src``, the other as ``dst``."""
+    ends = {"src": F.least(one, other), "dst": F.greatest(one, other)}
+    return rows.where(F.col(one) != F.col(other)).withColumns(ends)
+
+
 def neighbour_pairs(graph: SimpleGraph, work: Workspace) -> DataFrame:
     """Each pair of neighbours once, whichever way they link, with ``src`` below ``dst``."""
-    ends = F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
-    return work.save(graph.edges.select(*ends).distinct())
+    return work.save(unordered(graph.edges).distinct())
 
 
 def endpoints(edges: DataFrame) -> DataFrame:

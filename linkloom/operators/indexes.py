@@ -15,7 +15,7 @@ NO_PAGE = -1
 
 
 def page_degrees(graph: DataFrame, work: Workspace) -> DataFrame:
-    """Each title's distinct neighbours both ways and its missing targets; self-links don't count."""
+    """Each title's distinct neighbours both ways, itself excluded, and its missing targets."""
     titles = work.save(graph.select("title").distinct())
     known = titles.select(F.col("title").alias("target"), F.lit(True).alias("known"))
     pairs = work.save(lookup(named_targets(graph), known, "target", "left", save_in=work))
@@ -61,7 +61,8 @@ def backlink_index(
     chunks = numbered.groupBy("target", chunk_no).agg(referrers)
     totals = pairs.groupBy("target").agg(F.count("*").alias("n_referrers"))
     every_chunk = F.sequence(F.lit(1), F.ceil(F.col("n_referrers") / chunk_size).cast("int"))
-    return chunks.join(totals.withColumn("chunk_no", F.explode(every_chunk)), ["target", "chunk_no"])
+    per_chunk = totals.withColumn("chunk_no", F.explode(every_chunk))
+    return chunks.join(per_chunk, ["target", "chunk_no"])
 
 
 def encode_graph_ids(pages: DataFrame, work: Workspace) -> tuple[DataFrame, DataFrame]:

@@ -39,7 +39,7 @@ def scored_state(table: DataFrame) -> DataFrame:
 
 
 def starting_state(table: DataFrame, work: Workspace) -> DataFrame:
-    """The state of all titled rows: at ``start_rank`` where usable, else at one over their count."""
+    """All titled rows as a state: at ``start_rank`` if usable, else at one over their count."""
     graph = as_graph(table)
     score = (F.col("start_rank") if "start_rank" in graph.columns else F.lit(None)).cast("double")
     rank = F.when(is_valid_rank(score), score).alias("rank")

@@ -11,7 +11,16 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.edges import SimpleGraph, at_end, both_ways, with_both_ends, with_count
+from linkloom.functions.sets import set_fingerprint
+from linkloom.operators.edges import (
+    SimpleGraph,
+    at_end,
+    both_ways,
+    unordered,
+    with_both_ends,
+    with_count,
+)
+from linkloom.runtime.frames import over_all_cores
 from linkloom.runtime.ordering import top_per_group, with_position
 from linkloom.runtime.skew import lookup
 from linkloom.runtime.workspace import Workspace
@@ -22,10 +31,10 @@ SHORT_LIST = 200
 PAIR = ["src", "dst"]
 
 
-def _fingerprint() -> Column:
-    """An aggregate that gives equal sets the same 128 bits, whatever their row order."""
-    halves = (F.bit_xor(F.xxhash64(F.lit(seed), "item")) for seed in (1, 2))
-    return F.array(*halves).alias("fingerprint")
+def _sets(memberships: DataFrame, *aggregates: Column) -> DataFrame:
+    """The ``size`` and ``fingerprint`` of each page's set."""
+    fingerprint = set_fingerprint("item").alias("fingerprint")
+    return memberships.groupBy("id").agg(F.count("*").alias("size"), fingerprint, *aggregates)
 
 
 def _with_leader(sets: DataFrame, work: Workspace) -> DataFrame:
@@ -71,8 +80,7 @@ def _best_by_long_lists(listed: DataFrame, sets: DataFrame, k: int, work: Worksp
     offers = lookup(shared, fronts.toDF("dst", "partner"), "dst")
     best = top_per_group(offers, ["src"], [F.desc("n_shared"), "partner"], k + 1)
     pairs = lookup(sets, work.save(best.select(F.col("src").alias("leader"), "partner")), "leader")
-    ends = F.least("id", "partner").alias("src"), F.greatest("id", "partner").alias("dst")
-    return pairs.where(F.col("id") != F.col("partner")).select(*ends)
+    return unordered(pairs, "id", "partner").select(*PAIR)
 
 
 def cocited_pages(
@@ -89,16 +97,15 @@ def cocited_pages(
     cited = lookup(edges, pages.where(F.col("n_referrers") > 1).select("id").toDF("dst"), "dst")
     memberships = cited.select(F.col("dst").alias("id"), F.col("src").alias("item"))
     lengths = work.save(memberships.groupBy("item").agg(F.count("*").alias("length")))
-    memberships = work.save(lookup(memberships, lengths, "item").repartition("item"))
+    memberships = work.save(lookup(memberships, lengths, "item"))
     short = memberships.where(F.col("length") <= short_list).select("item", "id")
     long = memberships.where(F.col("length") > short_list)
 
     longest = F.max_by("item", F.struct("length", "item")).alias("longest")
-    long_sets = long.groupBy("id").agg(F.count("*").alias("size"), _fingerprint(), longest)
-    long_sets = work.save(long_sets, most=F.max("size"))
+    long_sets = work.save(_sets(long, longest), most=F.max("size"))
     long = long.select("id", "item")
 
-    votes = short.toDF("item", "src").join(short.toDF("item", "dst"), "item")
+    votes = over_all_cores(short.toDF("item", "src")).join(short.toDF("item", "dst"), "item")
     votes = votes.where(F.col("src") < F.col("dst")).select(*PAIR, F.lit(1).alias("vote"))
     if (work.measure(long_sets, "most") or 0) > 1:
         nominated = _best_by_long_lists(long, long_sets, k, work)
@@ -138,8 +145,7 @@ def similar_link_lists(
 
     size, src_size, dst_size = F.col("size"), F.col("src_size"), F.col("dst_size")
     memberships = graph.edges.toDF("id", "item")
-    sets = memberships.groupBy("id").agg(F.count("*").alias("size"), _fingerprint())
-    sets = _with_leader(work.save(sets.where(size >= min_links)), work)
+    sets = _with_leader(work.save(_sets(memberships).where(size >= min_links)), work)
     leaders = sets.where(F.col("id") == F.col("leader")).select("id", "size")
 
     distinct = work.save(lookup(memberships, leaders, "id"))
@@ -155,7 +161,8 @@ def similar_link_lists(
         "item",
     )
     smaller_first = F.array(src_size, "src") < F.array(dst_size, "dst")
-    possible = met.where(smaller_first & matches(F.least("src_room", "dst_room"), src_size, dst_size))
+    at_most = F.least("src_room", "dst_room")
+    possible = met.where(smaller_first & matches(at_most, src_size, dst_size))
     candidates = work.save(possible.select(*PAIR, src_size, dst_size).distinct())
 
     counted = candidates.join(_count_shared(candidates, distinct.drop("size"), work), PAIR)

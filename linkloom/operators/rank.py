@@ -32,7 +32,7 @@ def out_degrees(graph: DataFrame) -> DataFrame:
 
 
 def rank_contributions(state: DataFrame) -> DataFrame:
-    """One row per non-empty slot: ``title``, ``link_pos``, ``target`` and its undamped ``share``."""
+    """One row per non-empty slot: ``title``, ``link_pos``, ``target`` and undamped ``share``."""
     share = F.try_divide("rank", F.size("links")).alias("share")
     # The outer form keeps Spark from adding a filter that would compute the list a second time.
     slots = F.posexplode_outer("links").alias("link_pos", "target")

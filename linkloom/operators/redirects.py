@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.functions import markup
 from linkloom.operators.extract import extract_links, extract_titles
 from linkloom.operators.rank import out_degrees, rank_afresh
+from linkloom.runtime.frames import over_all_cores
 from linkloom.runtime.skew import lookup
 from linkloom.runtime.workspace import Workspace
 
@@ -26,7 +27,7 @@ def split_link_markup(links: DataFrame) -> DataFrame:
 def clean_link_targets(lines: DataFrame, work: Workspace) -> DataFrame:
     """Every non-empty link of a dump, split into its parts, with ``page_exists``."""
     titles = work.save(extract_titles(lines).select(F.col("title").alias("page")).distinct())
-    links = split_link_markup(extract_links(lines.select("line_id", "value"))).drop("title")
+    links = split_link_markup(extract_links(over_all_cores(lines))).drop("title")
     known = titles.withColumn("page_exists", F.lit(True))
     checked = lookup(links, known, "page", "left", save_in=work).fillna(False, ["page_exists"])
     return checked.select("line_id", "link_pos", "page", "section", "label", "page_exists")
@@ -40,7 +41,7 @@ def latest_versions(lines: DataFrame, work: Workspace) -> DataFrame:
         markup.has_redirect_mark(line).alias("marked"),
         F.array_remove(markup.link_targets(line), "").alias("links"),
     )
-    versions = extract_titles(lines).select("title", version.alias("version"))
+    versions = extract_titles(over_all_cores(lines)).select("title", version.alias("version"))
     latest = versions.groupBy("title").agg(F.max("version").alias("version"))
     first_link = F.try_element_at("version.links", F.lit(1))
     points_to = F.when(F.col("version.marked"), markup.linked_page(first_link, F.col("title")))

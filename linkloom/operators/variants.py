@@ -65,7 +65,8 @@ def damping_sweep(
         start = F.lit(1 / max(pages.rows.count(), 1))
         flow = Flow(pages, list(scores.values()), work)
         mass = flow.send(pages.rows.withColumns({score.name: start for score in scores.values()}))
-        ranks = work.cut(flow.receive(pages.rows.select("title"), flow.advance(mass, ITERATIONS - 1)))
+        mass = flow.advance(mass, ITERATIONS - 1)
+        ranks = work.cut(flow.receive(pages.rows.select("title"), mass))
     entries = [
         F.struct(F.lit(percent).alias("damping_pct"), F.col(scores[percent].name).alias("rank"))
         for percent in dict.fromkeys(percents)

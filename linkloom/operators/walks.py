@@ -22,7 +22,7 @@ def random_walk_rank(
 
     A walk goes on with probability DAMPING, along a slot chosen uniformly. Walks at the same page
     travel as a count and draw evenly spaced numbers from one random offset. Each still moves with
-    the right probabilities, the estimate varies less, and a hub's crowd costs no more than one walk.
+    the right probabilities, the estimate varies less, and a crowd at a hub is just one row.
     """
     walkers, slot, title = F.col("walkers"), F.col("slot"), F.col("title")
     # The visit count rises with every arrival, so no page uses an offset twice.

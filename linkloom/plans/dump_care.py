@@ -12,7 +12,7 @@ from linkloom.sources.text import refuse_overlap, write_lines
 
 
 def validate_dump(lines: DataFrame, quarantine: str) -> DataFrame:
-    """Copy the lines that ranking would skip or misread to ``quarantine``; return counts per file."""
+    """Copy lines that ranking would skip or misread to ``quarantine``; return counts per file."""
     refuse_overlap(lines, quarantine)
     with Workspace(lines.sparkSession) as work:
         classified = classify_lines(lines, work)

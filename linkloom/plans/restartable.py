@@ -84,9 +84,9 @@ class RestartableRanking:
                 if not done:
                     refuse_overlap(write_table(pages.rows, links_folder), self.output)
                 flow = Flow(pages, [Score("rank", self.damping, self.reset)], work)
-                for iteration in range(done + 1, last + 1):
-                    senders = graph if iteration == 1 else pages.join(self._saved_ranks(iteration - 1))
-                    self._save(flow.receive(pages.rows, flow.send(senders)), iteration)
+                for finished in range(done, last):
+                    senders = pages.join(self._saved_ranks(finished)) if finished else graph
+                    self._save(flow.receive(pages.rows, flow.send(senders)), finished + 1)
 
     def run(self) -> int:
         """Finish the run, publish the ranking and return the iteration it continued from."""

@@ -76,7 +76,7 @@ def rank_link_table(
     damping: float = DAMPING,
     reset: float = RESET,
 ) -> DataFrame:
-    """Rank a table of ``title``, ``links`` and optional ``start_rank``; write the ranks as a table."""
+    """Rank a table of ``title``, ``links`` and optional ``start_rank``, and write the ranks."""
     refuse_overlap(table, output)
     with Workspace(table.sparkSession) as work:
         ranking = pagerank(starting_state(table, work), work, iterations, damping, reset)

@@ -12,7 +12,8 @@ LINK_HISTORY = query(
                   PARTITION BY title, target ORDER BY version_no) AS run FROM version_links)
         GROUP BY title, target, run)""",
     """SELECT r.title, target,
-              (row_number() OVER (PARTITION BY r.title, target ORDER BY first_no))::INT AS period_no,
+              (row_number() OVER (
+                  PARTITION BY r.title, target ORDER BY first_no))::INT AS period_no,
               a.changed_at AS valid_from, b.changed_at AS valid_to
        FROM runs r JOIN versions a ON a.title = r.title AND a.version_no = first_no
        LEFT JOIN versions b ON b.title = r.title AND b.version_no = next_no""",

@@ -1,6 +1,6 @@
 """The results of ``crawl``, stated in DuckDB SQL."""
 
-import string
+from string import ascii_lowercase, ascii_uppercase
 
 from linkloom.queries.inputs_sql import SIGHTINGS, edge_ranking, query
 
@@ -11,11 +11,11 @@ LATEST = f"""{SIGHTINGS},
     crawled AS MATERIALIZED (SELECT title FROM latest UNION SELECT target FROM latest)"""
 
 START = "SELECT title, 1 / count(*) OVER () AS rank, 0.15::DOUBLE AS reset FROM {}"
-SITE = f"translate(split_part({{}}, '/', 1), '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
+SITE = f"translate(split_part({{}}, '/', 1), '{ascii_uppercase}', '{ascii_lowercase}')"
 
 RANK_EDGE_LIST = query(
     LATEST,
-    edge_ranking("ranked", START.format("crawled"), "SELECT title, target, 1 AS weight FROM latest"),
+    edge_ranking("ranked", START.format("crawled"), "SELECT * REPLACE (1 AS weight) FROM latest"),
     """SELECT title AS page, (SELECT count(*) FROM latest l WHERE l.title = r.title) AS out_degree,
               rank FROM ranked_10 r""",
 )

@@ -92,5 +92,5 @@ def page_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
 def backlink_index(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the sorted referrers of every link target, in chunks of 500."""
     with Workspace(spark) as work:
-        index = indexes.backlink_index(extract.build_link_graph(_lines(spark, data_dir)), work)
+        index = indexes.backlink_index(dump_state(data_dir, work), work)
         return write_table(index, output or new_folder(spark, "backlinks"))

@@ -44,7 +44,7 @@ def write_graph(spark: SparkSession, data_dir: str, output: str | None = None) -
     return graph_files.read_graph(spark, output)
 
 
-def _publish_scores(spark: SparkSession, data_dir: str, output: str, single_file: bool) -> DataFrame:
+def _publish(spark: SparkSession, data_dir: str, output: str, single_file: bool) -> DataFrame:
     scores = load_table(spark, data_dir, "page_graph").withColumnRenamed("start_rank", "rank")
     ranking = scores.where(is_finite(F.col("rank")) & graph_files.title_fits_text(F.col("title")))
     with Workspace(spark) as work:
@@ -56,10 +56,10 @@ def _publish_scores(spark: SparkSession, data_dir: str, output: str, single_file
 def write_ranking(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the link table's scores as one sorted file and read it back."""
     output = output or new_folder(spark, "ranking")
-    return _publish_scores(spark, data_dir, output, single_file=True).drop("file_no")
+    return _publish(spark, data_dir, output, single_file=True).drop("file_no")
 
 
 def write_ranking_parts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the link table's scores as several files in one order and read them back."""
     output = output or new_folder(spark, "ranking")
-    return _publish_scores(spark, data_dir, output, single_file=False)
+    return _publish(spark, data_dir, output, single_file=False)

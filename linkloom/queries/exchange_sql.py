@@ -24,6 +24,7 @@ WRITE_GRAPH_TEXT = query(
 WRITE_GRAPH = query(LINK_TABLE, "SELECT * FROM scored")
 
 WRITE_RANKING = r"""
-    SELECT row_number() OVER (ORDER BY start_rank DESC, title) AS position, title, start_rank AS rank
+    SELECT row_number() OVER (ORDER BY start_rank DESC, title) AS position, title,
+           start_rank AS rank
     FROM page_graph
     WHERE isfinite(start_rank) AND title <> '' AND NOT regexp_matches(title, '[\t\r\n]')"""

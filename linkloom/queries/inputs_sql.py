@@ -21,7 +21,9 @@ def trimmed(slots: str) -> str:
     return f"{slots}[1:coalesce(list_max({filled}), 0)]"
 
 
-def ranking(name: str, start: str, iterations: int = 10, damping: float = 0.85, by: str = "") -> str:
+def ranking(
+    name: str, start: str, iterations: int = 10, damping: float = 0.85, by: str = ""
+) -> str:
     """``name_0`` to ``name_<iterations>``: the states that follow the query ``start``.
 
     ``by`` names a column that keeps several graphs apart.

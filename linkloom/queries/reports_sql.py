@@ -4,7 +4,8 @@ from linkloom.queries.inputs_sql import CLEAN_LINKS, RANKED_DUMP, query
 
 MEMBERS = """members AS MATERIALIZED (
     SELECT DISTINCT split_part(target, '|', 1) AS category, title
-    FROM (SELECT title, unnest(links) AS target FROM dump) WHERE starts_with(target, 'Category:'))"""
+    FROM (SELECT title, unnest(links) AS target FROM dump)
+    WHERE starts_with(target, 'Category:'))"""
 
 HISTORY = "history AS MATERIALIZED ({})".format(
     " UNION ALL ".join(f"SELECT {n} AS done, title, links, rank FROM ranked_{n}" for n in range(11))
@@ -28,7 +29,8 @@ RANK_MASS_AUDIT = query(
                sum(if(fate = 'linkless', share, 0)) AS lost_linkless
         FROM fates GROUP BY round_no)""",
     """outcome AS (
-        SELECT a.done AS round_no, sum(a.rank) AS total_rank, max(abs(a.rank - b.rank)) AS max_change
+        SELECT a.done AS round_no, sum(a.rank) AS total_rank,
+               max(abs(a.rank - b.rank)) AS max_change
         FROM history a LEFT JOIN (FROM history WHERE done > 0) b
             ON a.title = b.title AND b.done = a.done - 1
         GROUP BY a.done)""",

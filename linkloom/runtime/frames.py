@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+SMALL_SCAN_BYTES = 8 * 2**20
+
 
 def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     """A frame without rows that the optimizer knows to be empty."""
@@ -17,6 +19,7 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 
 def over_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has too few splits for costly parsing, such as one of a gzip file."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 4 * scan.rdd.getNumPartitions() <= cores else scan
+    """Spread a small scan before costly parsing; Spark would read it in one or two tasks."""
+    if estimated_bytes(scan) > SMALL_SCAN_BYTES:
+        return scan
+    return scan.repartition(scan.sparkSession.sparkContext.defaultParallelism)

@@ -44,6 +44,9 @@ def number_blocks(blocks: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     sizes = blocks.groupBy(*keys).agg(F.count("*").alias("size"), F.min(ROW).alias("first"))
     before = F.coalesce(F.sum("size").over(_earlier_rows(within, BLOCK)), F.lit(0))
     shifts = sizes.select(*keys, (before - F.col("first") + 1).alias("_shift"))
+    if not within:
+        # One short row per block, and so no more rows than a stage has tasks.
+        shifts = F.broadcast(shifts)
     numbered = blocks.join(shifts, keys).withColumn("position", F.col(ROW) + F.col("_shift"))
     return numbered.drop(BLOCK, ROW, "_shift")
 

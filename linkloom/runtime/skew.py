@@ -19,7 +19,7 @@ from linkloom.runtime.workspace import Workspace, shuffle_partitions
 SALT = "_salt"
 # A key with fewer rows than this cannot hold up a task.
 MIN_HOT_ROWS = 20_000
-# Loops over tables smaller than this skip the search for hot keys.
+# Tables known to be smaller than this are not searched for hot keys.
 MIN_SEARCH_ROWS = 300_000
 MAX_HOT_KEYS = 10_000
 SALTS_PER_PARTITION = 8
@@ -37,9 +37,11 @@ class Salts:
     counts: dict[int, int] = field(default_factory=dict)
 
     @classmethod
-    def find(cls, rows: DataFrame, keys: str | Sequence[str]) -> Salts:
+    def find(cls, rows: DataFrame, keys: str | Sequence[str], n_rows: int | None = None) -> Salts:
         """Find the keys that would fill over half a partition, in one pass with a sketch."""
         keys = _names(keys)
+        if n_rows is not None and n_rows < MIN_SEARCH_ROWS:
+            return cls(keys)
         partitions = shuffle_partitions(rows.sparkSession)
         wanted = min(2 * partitions, MAX_HOT_KEYS)
         frequent = F.call_function(
@@ -61,10 +63,14 @@ class Salts:
         return F.when(key.isin(list(self.counts)), by_key[key]).otherwise(1)
 
     def deal(self, rows: DataFrame) -> DataFrame:
-        """Give each row one salt. It depends only on the row, so a retried task agrees."""
+        """Give each row one salt, which a retried task will choose again.
+
+        Floating-point columns are left out, as a recomputed sum can differ in its last bits.
+        """
         if not self.counts:
             return rows
-        return rows.withColumn(SALT, F.pmod(F.hash(*rows.columns), self._count()))
+        exact = [name for name, kind in rows.dtypes if kind not in ("float", "double")]
+        return rows.withColumn(SALT, F.pmod(F.hash(*exact), self._count()))
 
     def copy(self, table: DataFrame) -> DataFrame:
         """Repeat each row once per salt of its key."""
@@ -94,9 +100,9 @@ def lookup(
     """
     if _spark_would_broadcast(table):
         return rows.join(table, _names(keys), how)
-    if save_in is not None:
+    if save_in and not save_in.owns(rows):
         rows = save_in.save(rows)
-    salts = Salts.find(rows, keys)
+    salts = Salts.find(rows, keys, save_in.count(rows) if save_in else None)
     return salts.deal(rows).join(salts.copy(table), salts.join_keys, how).drop(SALT)
 
 
@@ -112,9 +118,9 @@ class KeyedRows:
         self._salts = salts
 
     @classmethod
-    def of_aggregate(cls, rows: DataFrame, keys: str | Sequence[str], work: Workspace) -> KeyedRows:
-        """Wrap the result of a ``groupBy(keys)``, which is already partitioned and has no skew."""
-        return cls(rows, Salts(_names(keys)), work)
+    def of_aggregate(cls, rows: DataFrame, key: str, work: Workspace) -> KeyedRows:
+        """Wrap the result of a ``groupBy(key)``, which is already partitioned and has no skew."""
+        return cls(rows, Salts([key]), work)
 
     @classmethod
     def partition(
@@ -126,7 +132,7 @@ class KeyedRows:
         attach: DataFrame | None = None,
     ) -> KeyedRows:
         """Partition about ``n_rows`` rows, adding the per-key columns of ``attach`` to each."""
-        salts = Salts.find(rows, key) if n_rows >= MIN_SEARCH_ROWS else Salts([key])
+        salts = Salts.find(rows, key, n_rows)
         rows = salts.deal(rows).repartition(*salts.join_keys)
         if attach is not None:
             rows = rows.join(salts.copy(attach).hint("shuffle_hash"), salts.join_keys)

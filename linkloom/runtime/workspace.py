@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import tempfile
+import time
 import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
@@ -24,9 +25,10 @@ PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 MIN_PARTITION_ROWS = 10_000
 MAX_PARTITION_ROWS = 2_000_000
 
-# A checkpoint inherits its plan's size estimate, which every join multiplies. Left alone, the number
-# grows until computing with it stalls the planner, so beyond this length a table is written instead.
+# A checkpoint inherits its plan's size estimate, which every join multiplies. Left alone, it grows
+# until computing with it stalls the planner, so beyond this length a table is written instead.
 MAX_ESTIMATE_BITS = 2_000
+MEASURE_WAIT_SECONDS = 10
 
 LOOP_SETTINGS = {
     # Re-planning between stages would undo the partitioning that a loop's tables share.
@@ -87,10 +89,22 @@ class _Stored:
     measures: dict[str, Any]
 
 
-def _observed(frame: DataFrame, measures: Mapping[str, Column]) -> tuple[DataFrame, Observation]:
-    observation = Observation()
-    named = [value.alias(name) for name, value in {"rows": F.count("*"), **measures}.items()]
-    return frame.observe(observation, *named), observation
+class _Measuring:
+    """A frame whose row count and other aggregates are taken while it is written."""
+
+    def __init__(self, frame: DataFrame, measures: Mapping[str, Column]) -> None:
+        self._aggregates = [F.count("*").alias("rows"), *(m.alias(n) for n, m in measures.items())]
+        self._observation = Observation()
+        self.frame = frame.observe(self._observation, *self._aggregates)
+
+    def results(self, written: DataFrame) -> dict[str, Any]:
+        """The aggregates. They arrive in an event, so they are recomputed if Spark drops it."""
+        deadline = time.monotonic() + MEASURE_WAIT_SECONDS
+        while time.monotonic() < deadline:
+            if self._observation._jo.future().isCompleted():
+                return self._observation.get
+            time.sleep(0.002)
+        return written.agg(*self._aggregates).first().asDict()
 
 
 class Workspace:
@@ -118,29 +132,33 @@ class Workspace:
     def save(self, frame: DataFrame, **measures: Column) -> DataFrame:
         """Write a Parquet table, so later plans can prune its columns and know its true size."""
         path = files.child(self._folder, uuid.uuid4().hex)
-        observed, observation = _observed(frame, measures)
-        observed.write.parquet(path)
+        measuring = _Measuring(frame, measures)
+        measuring.frame.write.parquet(path)
         saved = self.spark.read.schema(frame.schema).parquet(path)
-        self._stored[id(saved)] = _Stored(saved, path, observation.get)
+        self._stored[id(saved)] = _Stored(saved, path, measuring.results(saved))
         return saved
 
     def cut(self, frame: DataFrame, **measures: Column) -> DataFrame:
         """Checkpoint the state of a loop. This is quicker than ``save`` and keeps partitioning."""
-        observed, observation = _observed(frame, measures)
-        if estimated_bytes(observed).bit_length() > MAX_ESTIMATE_BITS:
+        measuring = _Measuring(frame, measures)
+        if estimated_bytes(measuring.frame).bit_length() > MAX_ESTIMATE_BITS:
             return self.save(frame, **measures)
-        saved = observed.checkpoint()
+        saved = measuring.frame.checkpoint()
         path = saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
-        self._stored[id(saved)] = _Stored(saved, path, observation.get)
+        self._stored[id(saved)] = _Stored(saved, path, measuring.results(saved))
         return saved
 
+    def owns(self, frame: DataFrame) -> bool:
+        """Whether ``frame`` is the very result of ``save`` or ``cut``."""
+        return id(frame) in self._stored
+
     def measure(self, frame: DataFrame, name: str) -> Any:
         """A measure that was taken when ``frame`` was saved or cut."""
         return self._stored[id(frame)].measures[name]
 
     def count(self, frame: DataFrame) -> int:
         """The number of rows; free for a frame that was saved or cut."""
-        return self.measure(frame, "rows") if id(frame) in self._stored else frame.count()
+        return self.measure(frame, "rows") if self.owns(frame) else frame.count()
 
     def hold(self, frame: DataFrame) -> DataFrame:
         """Cache a frame on the executors. Its lineage stays, so lost blocks are recomputed."""
@@ -152,7 +170,7 @@ class Workspace:
         for frame in frames:
             if id(frame) in self._held:
                 self._held.pop(id(frame)).unpersist()
-            if id(frame) in self._stored:
+            if self.owns(frame):
                 files.remove_own(self.spark, self._stored.pop(id(frame)).path)
 
     def keep(self, frame: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ INLINK_SCHEMA = (
     "target STRING, n_sightings BIGINT, n_referrers BIGINT, first_seen TIMESTAMP,"
     " last_seen TIMESTAMP"
 )
-FIRST_SEEN_SCHEMA = "source STRING, target STRING, seen_date DATE"
+LINK_SCHEMA = "source STRING, target STRING, seen_date DATE"
 GAIN_SCHEMA = "seen_date DATE, target STRING, n_new BIGINT"
 TRENDING_TARGETS = 20
 
@@ -87,7 +87,7 @@ class TrendingTargets(StreamJob):
     def __init__(self, spark: SparkSession, store: str, k: int = TRENDING_TARGETS) -> None:
         super().__init__(spark, store)
         self._k = k
-        self._first_seen = BatchTable(spark, self.folder("first-seen"), FIRST_SEEN_SCHEMA, _earliest)
+        self._first_seen = BatchTable(spark, self.folder("first-seen"), LINK_SCHEMA, _earliest)
         self._gains = BatchTable(spark, self.folder("gains"), GAIN_SCHEMA, _net_gains)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
@@ -107,5 +107,6 @@ class TrendingTargets(StreamJob):
         self._gains.write(_net_gains(corrections), batch_id)
 
     def result(self) -> DataFrame:
-        best = top_per_group(self._gains.read(), ["seen_date"], [F.desc("n_new"), "target"], self._k)
+        order = [F.desc("n_new"), "target"]
+        best = top_per_group(self._gains.read(), ["seen_date"], order, self._k)
         return best.select("seen_date", "target", "place", "n_new")

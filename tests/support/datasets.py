@@ -152,7 +152,8 @@ def _state_lines(chance):
 
 def _page_graph(chance):
     scores = [0.5, 0.5, 2.25, 5e-324, 0.0, -1.0, None, math.nan, math.inf]
-    rows = [(t, _some_links(chance), chance.choice(scores)) for t in [*TITLES, *["A"] * 6, "", None]]
+    titles = [*TITLES, *["A"] * 6, "", None]
+    rows = [(title, _some_links(chance), chance.choice(scores)) for title in titles]
     rows += [("Nulls", [None, "A", None, ""], 1.0), ("No list", None, 1.0), ("Line\nfeed", [], 1.0)]
     rows += [("Bad slot", ["a#####b"], 1.0), ("Odd slots", [",,", "#a", "a#\u2028"], 1e300)] * 2
     rows += [(f"Mirror {n}", TITLES[: 9 + n // 3], 0.15) for n in range(7)]
@@ -163,26 +164,23 @@ def _page_graph(chance):
 
 
 def _crawl_links(chance):
-    names = ["a.example/P", "A.example/Q", "b.example", "É.example/R", "é.example/R", "/S", "", None]
-    names += [*["a.example/P"] * 4, *(f"c.example/{n}" for n in range(25))]
+    names = ["a.example/P", "A.example/Q", "b.example", "É.example/R", "é.example/R", "/S"]
+    names += ["", None, *["a.example/P"] * 4, *(f"c.example/{n}" for n in range(25))]
     weights = [None, -3, 0, 1, 1, 7, 10**12]
-    rows = [
-        (n, chance.choice(names[:16]), chance.choice(names), chance.choice(weights), at(23 * (n % 4)))
-        for n in range(400)
-    ]
+    pools = names[:16], names, weights
+    rows = [(n, *map(chance.choice, pools), at(23 * (n % 4))) for n in range(400)]
     return rows + rows[::5] + [(400, "weightless.example/P", "b.example", 0, at(0))]
 
 
 def awkward_tables():
     """Every table with nulls, repeats, hot keys and text that collides with separators."""
     chance = random.Random(7)
-    answers = [("ships", "birds", None), (True, False, None), (True, False, False)]
+    titles = [*TITLES, "Nowhere"]
+    verdict = [titles, ("ships", "birds", None), (True, False, None), (True, False, False)]
     return {
         "dump_lines": _dump_lines(chance),
         "page_changes": _page_changes(chance),
-        "page_labels": [
-            (n, chance.choice([*TITLES, "Nowhere"]), *map(chance.choice, answers)) for n in range(40)
-        ],
+        "page_labels": [(n, *map(chance.choice, verdict)) for n in range(40)],
         "trusted_pages": [
             *[("A", "ships")] * 2,
             ("A", "birds"),

@@ -103,7 +103,8 @@ def test_bridges_are_exact_when_every_page_is_a_pivot(work):
     n_pairs = sum(len(plain.distances(edges, title)) - 1 for title in edges)
     found = work.keep(bridges.bridge_pages(numbered_graph(work, edges), work, n_pivots=100))
     assert by_title(found, "approx_paths") == pytest.approx(exact)
-    assert by_title(found, "path_share") == pytest.approx({t: n / n_pairs for t, n in exact.items()})
+    shares = {title: paths / n_pairs for title, paths in exact.items()}
+    assert by_title(found, "path_share") == pytest.approx(shares)
 
 
 def test_a_few_pivots_find_the_page_between_two_subjects(work):

@@ -81,7 +81,8 @@ def test_long_redirect_chains_and_loops_are_followed(spark, work):
     chain = [page(f"R{n}", f"R{n + 1}", lead="#REDIRECT ") for n in range(300)]
     loop = [page(f"L{n}", f"L{(n + 1) % 70}", lead="#REDIRECT ") for n in range(70)]
     versions = redirects.latest_versions(lines_of(spark, *chain, *loop, page("R300")), work)
-    assert by_title(redirects.resolve_redirects(versions, work), "status", "final_title", "hops") == {
+    resolved = redirects.resolve_redirects(versions, work)
+    assert by_title(resolved, "status", "final_title", "hops") == {
         **{f"R{n}": ("ok", "R300", 300 - n) for n in range(300)},
         **{f"L{n}": ("loop", None, None) for n in range(70)},
     }

@@ -41,7 +41,8 @@ def test_files_folders_and_globs_are_read_as_lines(spark, tmp_path):
     (tmp_path / "folder" / "packed.gz").write_bytes(gzip.compress(b"e\ne"))
     for name in "xyz":
         (tmp_path / f"glob-{name}").write_text(name)
-    lines = text.scan_pages(spark, f"{tmp_path}/one + only.xml,{tmp_path}/folder,{tmp_path}/glob-{{x,y}}")
+    paths = ",".join(f"{tmp_path}/{name}" for name in ("one + only.xml", "folder", "glob-{x,y}"))
+    lines = text.scan_pages(spark, paths)
     assert Counter(map(tuple, lines.collect())) == Counter(
         [("one + only.xml", value) for value in ["a", "b", "c\u2028d", "", "  "]]
         + [("packed.gz", "e"), ("packed.gz", "e"), ("glob-x", "x"), ("glob-y", "y")]
@@ -67,7 +68,12 @@ def test_the_text_form_has_a_fixed_layout_and_reads_back(spark, tmp_path):
     assert sorted(graph_files.read_graph(spark, str(tmp_path), "text").collect()) == rows
 
 
-GARBLED = [("t\tab", [], 1.0), ("A", ["C#", "D"], 1.0), ("B", ["x,,,,,y"], 1.0), ("C", [], math.inf)]
+GARBLED = [
+    ("t\tab", [], 1.0),
+    ("A", ["C#", "D"], 1.0),
+    ("B", ["x,,,,,y"], 1.0),
+    ("C", [], math.inf),
+]
 
 
 def test_parquet_keeps_what_the_text_form_would_garble(spark, tmp_path):
@@ -87,7 +93,7 @@ def test_the_text_form_fails_on_such_rows_or_sets_them_aside(spark, tmp_path):
 def test_unusable_lines_are_set_aside_with_their_status(spark, tmp_path):
     # Made-up lines, two of them deliberately corrupted.
     (tmp_path / "graph").write_text("D\t0.15,,,,,A##########\nno tab here\nE\tmuch,,,,,\n")
-    state = graph_files.read_graph(spark, str(tmp_path / "graph"), "text", str(tmp_path / "rejects"))
+    state = graph_files.read_graph(spark, f"{tmp_path}/graph", "text", f"{tmp_path}/rejects")
     assert state.collect() == [("D", ["A"], 0.15)]
     rejects = spark.read.parquet(str(tmp_path / "rejects")).select("value", "status")
     assert dict(rejects.collect()) == {"no tab here": "empty", "E\tmuch,,,,,": "malformed"}
@@ -123,7 +129,7 @@ def test_line_numbers_hold_when_a_file_is_read_in_many_splits(spark, work, tmp_p
 
 
 def test_ranking_parts_follow_one_another(spark, data_dir):
-    rows = sorted(rows_of(exchange.write_ranking_parts(spark, data_dir)), key=lambda r: r["position"])
+    rows = rows_of(exchange.write_ranking_parts(spark, data_dir).orderBy("position"))
     file_nos = [row.pop("file_no") for row in rows]
     assert file_nos == sorted(file_nos)
     assert set(file_nos) == set(range(1, len(set(file_nos)) + 1))

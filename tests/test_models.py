@@ -26,7 +26,8 @@ def verdicts(data_dir, question):
     """Each dump page's role and newest answer."""
     statement = f"""
         SELECT title, answer,
-               CASE held_out WHEN true THEN 'test' WHEN false THEN 'train' ELSE 'unlabelled' END AS role
+               CASE held_out WHEN true THEN 'test' WHEN false THEN 'train'
+                             ELSE 'unlabelled' END AS role
         FROM (SELECT DISTINCT title FROM dump) LEFT JOIN (
             SELECT title, {question} AS answer, held_out FROM page_labels WHERE answer IS NOT NULL
             QUALIFY label_id = max(label_id) OVER (PARTITION BY title)) USING (title)"""
@@ -51,10 +52,8 @@ def test_communities_are_connected_and_report_their_modularity(spark, data_dir):
 
 def test_communities_do_not_depend_on_partitioning(spark, work):
     graph = link_graph(spark, plain.random_edges(60, 150, seed=2))
-    runs = [
-        communities.link_communities(simple_graph(graph.repartition(n), work, stable_ids=True), work)
-        for n in (1, 5)
-    ]
+    numbered = [simple_graph(graph.repartition(n), work, stable_ids=True) for n in (1, 5)]
+    runs = [communities.link_communities(each, work) for each in numbered]
     assert by_title(runs[0], "community") == by_title(runs[1], "community")
 
 
@@ -106,7 +105,8 @@ def test_held_out_verdicts_do_not_reach_the_models(spark, work):
 
 def test_models_abstain_without_the_verdicts_they_need(spark, work, tmp_path):
     graph = numbered_graph(work, {"A": {"B"}, "B": set()})
-    labels = frame(spark, [(1, "A", None, True, False), (2, "B", "b", False, True)], SCHEMAS["page_labels"])
+    rows = [(1, "A", None, True, False), (2, "B", "b", False, True)]
+    labels = frame(spark, rows, SCHEMAS["page_labels"])
     predicted = topics.predict_topics(graph, labels, work)
     assert by_title(predicted, "predicted_topic") == {"A": None, "B": None}
     examples = spam.spam_features(graph, labels, work)

@@ -65,8 +65,9 @@ def test_iterations_can_be_split_between_runs_and_single_steps(work):
     assert in_stages == pytest.approx(by_title(rank.pagerank(start, work, 6), "rank"))
 
 
-SLOTS = st.lists(st.sampled_from(["A", "B", "Ｚ", "𠮷", "", "Nowhere"]), max_size=5)
-ROWS = st.lists(st.tuples(st.sampled_from(["A", "B", "Ｚ", "𠮷"]), SLOTS, st.floats(0, 9)), max_size=9)
+TITLES = ["A", "B", "Ｚ", "𠮷"]
+SLOTS = st.lists(st.sampled_from([*TITLES, "", "Nowhere"]), max_size=5)
+ROWS = st.lists(st.tuples(st.sampled_from(TITLES), SLOTS, st.floats(0, 9)), max_size=9)
 
 
 @settings(max_examples=12, deadline=None, database=None, suppress_health_check=list(HealthCheck))
@@ -131,8 +132,8 @@ def test_unsettled_ranks_are_not_returned(spark, work):
 def test_more_topics_than_fit_in_one_loop(spark, work, monkeypatch):
     monkeypatch.setattr(variants, "SCORES_PER_LOOP", 2)
     graph = link_graph(spark, {"A": ["B"], "B": [], "C": []})
-    starts = frame(spark, [("A", "a"), ("B", "b"), ("B", "c"), ("C", "c")], "title STRING, topic STRING")
+    starts = frame(spark, list(zip("ABBC", "abcc")), "title STRING, topic STRING")
     rows = variants.rank_by_topic(graph, starts, work).collect()
-    assert {(topic, title): value for topic, title, value in rows} == pytest.approx(
-        {("a", "A"): 0.15, ("a", "B"): 0.1275, ("b", "B"): 0.15, ("c", "B"): 0.075, ("c", "C"): 0.075}
+    assert {f"{topic}/{title}": value for topic, title, value in rows} == pytest.approx(
+        {"a/A": 0.15, "a/B": 0.1275, "b/B": 0.15, "c/B": 0.075, "c/C": 0.075}
     )

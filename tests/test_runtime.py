@@ -21,8 +21,9 @@ from tests.support.plain import frame
 
 
 def stored_files(spark):
-    roots = {urlsplit(root).path for root in (shared_root(spark), spark.sparkContext.getCheckpointDir())}
-    return {os.path.join(at, name) for root in roots for at, _, names in os.walk(root) for name in names}
+    roots = shared_root(spark), spark.sparkContext.getCheckpointDir()
+    folders = (folder for root in roots for folder in os.walk(urlsplit(root).path))
+    return {os.path.join(folder, name) for folder, _, names in folders for name in names}
 
 
 def skewed_rows(spark, n_rows):

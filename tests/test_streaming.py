@@ -39,7 +39,7 @@ SIGHTINGS = [
 
 @pytest.fixture
 def replay(spark, tmp_path):
-    """Run a job on two batches, with the last repeated as after a failure just before its commit."""
+    """Run a job batch by batch, repeating the last as after a failure just before its commit."""
 
     def run(job_type, table, batches, *arguments):
         inbox, store = str(tmp_path / "inbox"), tmp_path / "store"
@@ -70,7 +70,11 @@ def tuples_of(result, *columns):
 
 def test_dump_lines_are_ingested_once(replay):
     graph = replay(DumpIngest, "dump_lines", [DUMP[:2], [DUMP[2], (4, "g", None)]])
-    assert tuples_of(graph) == [(1, "f", "A", ["B", "C"]), (2, "f", "B", ["A"]), (3, "g", "C", ["A"])]
+    assert tuples_of(graph) == [
+        (1, "f", "A", ["B", "C"]),
+        (2, "f", "B", ["A"]),
+        (3, "g", "C", ["A"]),
+    ]
 
 
 def test_sightings_and_referrers_count_once(replay):

@@ -95,7 +95,8 @@ def test_the_core_is_found_when_the_busiest_page_lies_outside_it(work):
 
 def test_without_edges_the_smallest_title_is_the_core(work):
     graph = numbered_graph(work, {"B": set(), "A": set()})
-    assert by_title(components.bow_tie_regions(graph, work), "region") == {"A": "core", "B": "island"}
+    regions = components.bow_tie_regions(graph, work)
+    assert by_title(regions, "region") == {"A": "core", "B": "island"}
 
 
 @pytest.mark.parametrize("short_list", [0, 6])
@@ -109,7 +110,8 @@ def test_cocitation_is_exact_with_mirrored_and_overlapping_long_lists(work, shor
     expected = set()
     for title, own in referrers.items():
         partners = sorted((-len(own & referrers[t]), t) for t in edges if t != title)
-        expected |= {(title, t, place, -n) for place, (n, t) in enumerate(partners[:4], 1) if -n > 1}
+        best = enumerate(partners[:4], start=1)
+        expected |= {(title, other, place, -n) for place, (n, other) in best if -n > 1}
     found = overlap.cocited_pages(numbered_graph(work, edges), work, 4, short_list)
     assert sorted(found.drop("similarity").collect()) == sorted(expected)
 
