@@ -11,7 +11,7 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators.flow import DAMPING, ITERATIONS, RESET
-from linkloom.plans import corpus, saved_graph
+from linkloom.plans import corpus, dump_care, saved_graph
 from linkloom.plans.restartable import RestartableRanking
 from linkloom.runtime.session import build_session
 from linkloom.sources.graph_files import FORMATS
@@ -20,7 +20,7 @@ from linkloom.sources.text import refuse_overlap
 from linkloom.streaming.crawl import InlinkCounts, TrendingTargets
 from linkloom.streaming.edits import CurrentGraph, KeyPageAlerts, LinkDeltas, RankRefresh
 from linkloom.streaming.ingest import DumpIngest
-from linkloom.streaming.job import watch_table
+from linkloom.streaming.job import watch_table, watch_text
 
 LOGGER = logging.getLogger("linkloom")
 
@@ -72,6 +72,7 @@ ARGUMENTS = {
     "--format": {"choices": FORMATS, "default": FORMATS[0], "help": "of the saved graph"},
     "--rejects": {"help": "a folder for the rows or lines that the text form cannot take"},
     "--dump": {"help": "the Parquet table of dump lines that the edits apply to"},
+    "--text": {"action": "store_true", "help": "dump-ingest only: text files arrive, not Parquet"},
     "--interval": {"help": "keep running at this pace, e.g. '5 minutes'; default: drain and stop"},
     "--files-per-batch": {"type": int, "help": "the most files that one batch may take"},
 }
@@ -114,17 +115,25 @@ def _stream(
     inbox: str,
     store: str,
     dump: str | None,
+    text: bool,
     interval: str | None,
     files_per_batch: int | None,
 ) -> None:
     job_type, table = STREAMS[job]
+    if not text:
+        stream = watch_table(spark, inbox, table, files_per_batch)
+    elif job_type is DumpIngest:
+        stream = watch_text(spark, inbox, files_per_batch)
+    else:
+        raise ValueError(f"{job} cannot read text files")
+
     if job_type not in STARTING_FROM_A_DUMP:
-        started = job_type(spark, store)
+        ready = job_type(spark, store)
     elif dump:
-        started = job_type(spark, store, spark.read.schema(SCHEMAS["dump_lines"]).parquet(dump))
+        ready = job_type(spark, store, spark.read.schema(SCHEMAS["dump_lines"]).parquet(dump))
     else:
         raise ValueError(f"{job} needs --dump")
-    started.start(watch_table(spark, inbox, table, files_per_batch), interval).awaitTermination()
+    ready.start(stream, interval).awaitTermination()
 
 
 # Each command with what it does, the function that does it, and its arguments.
@@ -159,6 +168,11 @@ COMMANDS = {
         _rank_table,
         ("table", "output", *RANKING),
     ),
+    "import-dump": (
+        "turn a dump's files into the dump_lines table that queries read",
+        dump_care.import_dump,
+        ("inputs", "data_dir"),
+    ),
     "query": (
         "run a ready-made query and write its result as Parquet",
         _query,
@@ -167,7 +181,7 @@ COMMANDS = {
     "stream": (
         "run a streaming job, continuing where it stopped",
         _stream,
-        ("job", "inbox", "store", "--dump", "--interval", "--files-per-batch"),
+        ("job", "inbox", "store", "--dump", "--text", "--interval", "--files-per-batch"),
     ),
 }
 

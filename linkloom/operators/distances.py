@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.edges import SimpleGraph, with_count
 from linkloom.operators.traversal import messaging, receiver, repeat_while_active
-from linkloom.runtime.workspace import MAX_PARTITION_ROWS, Workspace, session_settings
+from linkloom.runtime.workspace import FULL_PARTITION_ROWS, Workspace, session_settings
 
 # 2**10 registers: a standard error of 3.3% in 1 KB per page. Small balls are almost exact.
 BALL_SKETCH_BITS = 10
@@ -19,7 +19,7 @@ SKETCH_ROW_WEIGHT = 24
 # A partition's sketches then fit in memory, so Spark need not sort them to merge them.
 MERGE_SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": str(
-        MAX_PARTITION_ROWS // SKETCH_ROW_WEIGHT
+        FULL_PARTITION_ROWS // SKETCH_ROW_WEIGHT
     )
 }
 

@@ -1,14 +1,29 @@
-"""Jobs that check and repair a dump before it is ranked."""
+"""Jobs that import, check and repair a dump before it is ranked."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.operators.dump_quality import classify_lines, join_split_pages, summarize_statuses
 from linkloom.runtime.workspace import Workspace
-from linkloom.sources.tables import write_table
-from linkloom.sources.text import refuse_overlap, write_lines
+from linkloom.sources.tables import table_path, write_table
+from linkloom.sources.text import (
+    Paths,
+    refuse_overlap,
+    scan_numbered_lines,
+    scan_pages,
+    write_lines,
+)
+
+
+def import_dump(spark: SparkSession, inputs: Paths, data_dir: str) -> DataFrame:
+    """Turn a dump's text files into the ``dump_lines`` table of a data folder."""
+    output = table_path(data_dir, "dump_lines")
+    refuse_overlap(scan_pages(spark, inputs), output)
+    with Workspace(spark) as work:
+        lines = scan_numbered_lines(inputs, work).withColumnRenamed("position", "line_id")
+        return write_table(lines.select("line_id", "file_name", "value"), output)
 
 
 def validate_dump(lines: DataFrame, quarantine: str) -> DataFrame:

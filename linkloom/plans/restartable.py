@@ -1,10 +1,10 @@
-"""The main job with its progress saved, so that a stopped run can be finished by a new process."""
+"""The main job with its progress saved, so that a new process can finish a stopped one."""
 
 from __future__ import annotations
 
 import hashlib
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,21 +13,22 @@ from linkloom.operators.flow import DAMPING, ITERATIONS, RESET, Flow, Score, che
 from linkloom.operators.rank import dump_state, merged_pages, project_ranks
 from linkloom.runtime import files
 from linkloom.runtime.workspace import Workspace, shared_root
+from linkloom.sources.graph_files import read_graph, write_graph
 from linkloom.sources.ranking_files import write_ranking
-from linkloom.sources.tables import write_table
 from linkloom.sources.text import Paths, refuse_overlap, scan_pages, split_paths
 
-LINKS = "links"
-ITERATION_PREFIX = "iteration-"
+ITERATION_MARKER = "_ITERATION-"
+FINISHED_MARKER = "_FINISHED"
 
 
-@dataclass(frozen=True)
+@dataclass
 class RestartableRanking:
-    """One run of the main job, which may take several starts to finish.
+    """The main job, saving its state as a Parquet graph after every iteration.
 
-    The run keeps a folder of its own inside ``progress_dir``, by default the session's shared
-    folder. It is named after the paths and settings, so a start with other ones never picks it up.
-    The links are saved once and the ranks after every iteration, as Parquet.
+    Saves alternate between two folders in ``progress_dir``, by default the session's shared folder,
+    so the last whole one is never touched while the next is written. A save counts once it bears
+    its iteration's marker. The folders are named after the paths and settings, so a job with other
+    ones never picks them up.
     """
 
     spark: SparkSession
@@ -38,33 +39,48 @@ class RestartableRanking:
     damping: float = DAMPING
     reset: float = RESET
     single_file: bool = True
+    _written: set[str] = field(default_factory=set, init=False, repr=False)
 
     @cached_property
-    def folder(self) -> str:
-        """Where this run saves its progress."""
+    def _stem(self) -> str:
         paths = [files.qualified(self.spark, p) for p in (*split_paths(self.inputs), self.output)]
         identity = json.dumps([paths, self.iterations, self.damping, self.reset])
         name = f"ranking-{hashlib.sha256(identity.encode()).hexdigest()[:20]}"
         return files.child(self.progress_dir or shared_root(self.spark), name)
 
-    def iteration_folder(self, iteration: int) -> str:
-        """Where the ranks after an iteration are saved."""
-        return files.child(self.folder, f"{ITERATION_PREFIX}{iteration:04d}")
+    def save_folder(self, iteration: int) -> str:
+        """Where the state after an iteration is saved."""
+        return f"{self._stem}-{'odd' if iteration % 2 else 'even'}"
+
+    def _iteration_in(self, folder: str) -> int:
+        names = files.names_in(self.spark, folder)
+        markers = [name for name in names if name.startswith(ITERATION_MARKER)]
+        if not markers or FINISHED_MARKER in names:
+            return 0
+        return int(markers[0].removeprefix(ITERATION_MARKER))
 
     def last_complete(self) -> int:
         """The last iteration whose save is whole, or 0."""
-        names = files.complete_folders(self.spark, self.folder)
-        return max((int(name.removeprefix(ITERATION_PREFIX)) for name in names), default=0)
-
-    def _saved_ranks(self, iteration: int) -> DataFrame:
-        reader = self.spark.read.schema("title STRING, rank DOUBLE")
-        return reader.parquet(self.iteration_folder(iteration))
-
-    def _save(self, ranking: DataFrame, iteration: int) -> None:
-        write_table(project_ranks(ranking), self.iteration_folder(iteration))
-        files.mark_complete(self.spark, self.iteration_folder(iteration))
-        if iteration > 1:
-            files.remove_own(self.spark, self.iteration_folder(iteration - 1))
+        return max(self._iteration_in(self.save_folder(parity)) for parity in (0, 1))
+
+    def _load(self, iteration: int) -> DataFrame:
+        return read_graph(self.spark, [self.save_folder(iteration)])
+
+    def _save(self, state: DataFrame, iteration: int) -> None:
+        folder = self.save_folder(iteration)
+        write_graph(state, folder)
+        self._written.add(folder)
+        files.touch(self.spark, files.child(folder, f"{ITERATION_MARKER}{iteration}"))
+        self._retire(iteration - 1)
+
+    def _retire(self, iteration: int) -> None:
+        """Remove a save of this object's. One of an earlier process is only marked as used up."""
+        folder = self.save_folder(iteration)
+        if folder in self._written:
+            files.remove_own(self.spark, folder)
+            self._written.remove(folder)
+        elif files.exists(self.spark, folder):
+            files.touch(self.spark, files.child(folder, FINISHED_MARKER))
 
     def advance_to(self, last: int) -> None:
         """Run and save the iterations up to ``last``. Only the first one reads the dump."""
@@ -72,28 +88,27 @@ class RestartableRanking:
         done = self.last_complete()
         if done >= last:
             return
-        links_folder = files.child(self.folder, LINKS)
         with Workspace(self.spark) as work:
             if done:
-                graph = self.spark.read.parquet(links_folder)
+                # The cached links must stay recomputable after their save has been replaced.
+                state = work.save(self._load(done))
             else:
                 lines = scan_pages(self.spark, self.inputs).select("value")
                 refuse_overlap(lines, self.output)
-                graph = dump_state(lines, work)
-            with merged_pages(graph, work) as pages:
-                if not done:
-                    refuse_overlap(write_table(pages.rows, links_folder), self.output)
+                state = dump_state(lines, work)
+            with merged_pages(state, work) as pages:
                 flow = Flow(pages, [Score("rank", self.damping, self.reset)], work)
-                for finished in range(done, last):
-                    senders = pages.join(self._saved_ranks(finished)) if finished else graph
-                    self._save(flow.receive(pages.rows, flow.send(senders)), finished + 1)
+                for iteration in range(done + 1, last + 1):
+                    self._save(flow.receive(pages.rows, flow.send(state)), iteration)
+                    state = self._load(iteration)
 
     def run(self) -> int:
-        """Finish the run, publish the ranking and return the iteration it continued from."""
+        """Finish the job, publish the ranking and return the iteration it continued from."""
         resumed_after = self.last_complete()
         self.advance_to(self.iterations)
-        write_ranking(self._saved_ranks(self.iterations), self.output, self.single_file)
-        # The ranks go first: if this is interrupted, links without ranks just mean a fresh start.
-        files.remove_own(self.spark, self.iteration_folder(self.iterations))
-        files.remove_own(self.spark, self.folder)
+        ranking = project_ranks(self._load(self.iterations))
+        refuse_overlap(ranking, self.output)
+        write_ranking(ranking, self.output, self.single_file)
+        for iteration in (self.iterations - 1, self.iterations):
+            self._retire(iteration)
         return resumed_after

@@ -44,22 +44,25 @@ def write_graph(spark: SparkSession, data_dir: str, output: str | None = None) -
     return graph_files.read_graph(spark, output)
 
 
-def _publish(spark: SparkSession, data_dir: str, output: str, single_file: bool) -> DataFrame:
-    scores = load_table(spark, data_dir, "page_graph").withColumnRenamed("start_rank", "rank")
+def _publish_scores(data_dir: str, output: str, single_file: bool, work: Workspace) -> DataFrame:
+    scores = load_table(work.spark, data_dir, "page_graph").withColumnRenamed("start_rank", "rank")
     ranking = scores.where(is_finite(F.col("rank")) & graph_files.title_fits_text(F.col("title")))
-    with Workspace(spark) as work:
-        numbered = ranking_files.with_copies_told_apart(ranking, work)
-        ranking_files.write_ranking(numbered, output, single_file)
-        return work.keep(ranking_files.load_numbered_ranking(output, work))
+    numbered = ranking_files.with_copies_told_apart(ranking, work)
+    ranking_files.write_ranking(numbered, output, single_file)
+    return ranking_files.load_numbered_ranking(output, work)
 
 
 def write_ranking(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the link table's scores as one sorted file and read it back."""
     output = output or new_folder(spark, "ranking")
-    return _publish(spark, data_dir, output, single_file=True).drop("file_no")
+    with Workspace(spark) as work:
+        lines = _publish_scores(data_dir, output, single_file=True, work=work)
+        return work.keep(lines.drop("file_name"))
 
 
 def write_ranking_parts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish the link table's scores as several files in one order and read them back."""
     output = output or new_folder(spark, "ranking")
-    return _publish(spark, data_dir, output, single_file=False)
+    with Workspace(spark) as work:
+        lines = _publish_scores(data_dir, output, single_file=False, work=work)
+        return work.keep(ranking_files.with_file_numbers(lines, work))

@@ -20,10 +20,9 @@ from linkloom.runtime.frames import estimated_bytes
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
-# A loop uses every core once each gets the smaller number of rows, and adds partitions beyond
-# that so that none holds more than the larger number.
 MIN_PARTITION_ROWS = 10_000
-MAX_PARTITION_ROWS = 2_000_000
+FULL_PARTITION_ROWS = 2_000_000
+MANY_PARTITIONS = 10_000
 
 # A checkpoint inherits its plan's size estimate, which every join multiplies. Left alone, it grows
 # until computing with it stalls the planner, so beyond this length a table is written instead.
@@ -66,6 +65,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get(PARTITIONS_SETTING))
 
 
+def loop_partitions(n_rows: int, cores: int) -> int:
+    """How many partitions suit a loop over ``n_rows`` rows.
+
+    Small inputs spread over the cores, and larger ones add full partitions. A shuffle's blocks grow
+    with the square of its partitions, so beyond MANY_PARTITIONS their size grows with their number.
+    """
+    full = math.ceil(n_rows / FULL_PARTITION_ROWS)
+    spread = min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS))
+    return max(2, spread, min(full, math.isqrt(full * MANY_PARTITIONS)))
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then put the earlier ones back."""
@@ -184,12 +194,7 @@ class Workspace:
         The settings apply to the whole session, so run one job at a time in it. Whatever the block
         holds in cache is freed when it ends.
         """
-        cores = self.spark.sparkContext.defaultParallelism
-        partitions = max(
-            2,
-            min(cores, math.ceil(n_rows / MIN_PARTITION_ROWS)),
-            math.ceil(n_rows / MAX_PARTITION_ROWS),
-        )
+        partitions = loop_partitions(n_rows, self.spark.sparkContext.defaultParallelism)
         held_before = set(self._held)
         with session_settings(self.spark, {**LOOP_SETTINGS, PARTITIONS_SETTING: str(partitions)}):
             yield

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from linkloom.operators.rank import best_first
 from linkloom.runtime import files
-from linkloom.runtime.ordering import BLOCK, ROW, number_blocks
+from linkloom.runtime.ordering import ROW
 from linkloom.runtime.skew import lookup
 from linkloom.runtime.workspace import Workspace, shuffle_partitions
+from linkloom.sources.text import scan_numbered_lines
 
 RANKING_FILE = "part-00000.txt"
 # Spark numbers files with five digits, so more of them would not sort by name.
@@ -68,12 +69,13 @@ def load_ranking(spark: SparkSession, path: str) -> DataFrame:
 
 
 def load_numbered_ranking(path: str, work: Workspace) -> DataFrame:
-    """Read a ranking with each line's ``position`` in the joined files and its ``file_no``."""
-    split = F.struct("_metadata.file_name", "_metadata.file_block_start")
-    places = {BLOCK: split, ROW: F.monotonically_increasing_id()}
-    lines = work.save(work.spark.read.text(path).withColumns(places))
-    lines = lines.withColumn("file_name", F.col(BLOCK)["file_name"])
+    """Read a ranking with each line's ``position`` in the joined files, and its ``file_name``."""
+    lines = parse_ranking_lines(scan_numbered_lines([path], work))
+    return lines.select("position", "title", "rank", "file_name")
+
+
+def with_file_numbers(lines: DataFrame, work: Workspace) -> DataFrame:
+    """Replace ``file_name`` by ``file_no``, the file's place in name order."""
     file_no = F.row_number().over(Window.orderBy("file_name"))
-    file_numbers = lines.select("file_name").distinct().withColumn("file_no", file_no)
-    numbered = lookup(number_blocks(lines), file_numbers, "file_name")
-    return parse_ranking_lines(numbered).select("position", "title", "rank", "file_no")
+    numbers = work.save(lines.select("file_name").distinct().withColumn("file_no", file_no))
+    return lookup(lines, numbers, "file_name").drop("file_name")

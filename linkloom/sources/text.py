@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.runtime import files
+from linkloom.runtime.ordering import BLOCK, ROW, number_blocks
+from linkloom.runtime.workspace import Workspace
 
 Paths = str | Sequence[str]
 
@@ -45,6 +47,20 @@ def scan_pages(spark: SparkSession, paths: Paths) -> DataFrame:
     return lines.select(source_file_name().alias("file_name"), "value")
 
 
+def scan_numbered_lines(paths: Paths, work: Workspace) -> DataFrame:
+    """Like ``scan_pages``, with each line's ``position`` in the files joined in name order.
+
+    Every split is numbered by its own task, so a large file is still read in parallel.
+    """
+    lines = work.spark.read.text(split_paths(paths), recursiveFileLookup=True).select(
+        source_file_name().alias("file_name"),
+        "value",
+        F.struct("_metadata.file_path", "_metadata.file_block_start").alias(BLOCK),
+        F.monotonically_increasing_id().alias(ROW),
+    )
+    return number_blocks(work.save(lines))
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` by text files that hold ``value``, unquoted."""
     lines.select("value").write.mode("overwrite").text(path)

@@ -5,11 +5,12 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from linkloom.runtime import files
 from linkloom.runtime.workspace import session_settings
 from linkloom.sources.tables import SCHEMAS
+from linkloom.sources.text import source_file_name
 
 # State that is never expired must not live on the executors' heaps.
 STATE_SETTINGS = {
@@ -20,14 +21,22 @@ STATE_SETTINGS = {
 }
 
 
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def watch_table(
     spark: SparkSession, path: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A stream of the Parquet files that appear under ``path``, shaped like the named table."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(path)
+    return _reader(spark, files_per_batch).schema(SCHEMAS[name]).parquet(path)
+
+
+def watch_text(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """A stream of the text files that appear under ``path``, as ``file_name`` and ``value``."""
+    lines = _reader(spark, files_per_batch).text(path)
+    return lines.select(source_file_name().alias("file_name"), "value")
 
 
 class StreamJob(ABC):

@@ -125,7 +125,7 @@ def test_line_numbers_hold_when_a_file_is_read_in_many_splits(spark, work, tmp_p
     (tmp_path / "part-0").write_text("".join(f"P{n}\t{n}\n" for n in range(1, 1001)))
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
         lines = ranking_files.load_numbered_ranking(str(tmp_path), work).collect()
-    assert sorted(lines) == [(n, f"P{n}", n, 1) for n in range(1, 1001)]
+    assert sorted(lines) == [(n, f"P{n}", n, "part-0") for n in range(1, 1001)]
 
 
 def test_ranking_parts_follow_one_another(spark, data_dir):

@@ -12,7 +12,8 @@ from linkloom.plans import dump_care, maintenance
 from linkloom.plans.corpus import rank_corpus
 from linkloom.plans.restartable import RestartableRanking
 from linkloom.queries import changes, inputs_sql
-from linkloom.sources.tables import SCHEMAS
+from linkloom.runtime.workspace import session_settings
+from linkloom.sources.tables import SCHEMAS, load_table
 from tests.support import plain
 from tests.support.compare import run_sql
 from tests.support.datasets import at, page, write_tables
@@ -101,16 +102,16 @@ def test_queries_and_streams_run_by_name(spark, tmp_path):
     assert run("stream", "rank-refresh", tmp_path / "inbox", tmp_path / "other") == 1
 
 
-@pytest.mark.parametrize("stop", [1, 3, 4])
-def test_a_restart_continues_without_the_dump_and_cleans_up(spark, tmp_path, stop):
+@pytest.mark.parametrize(("stop", "n_left_over"), [(1, 0), (2, 0), (3, 1)])
+def test_a_restart_continues_without_the_dump_and_cleans_up(spark, tmp_path, stop, n_left_over):
     progress = tmp_path / "progress"
     paths = write_dump(tmp_path, AWKWARD_PAGES), str(tmp_path / "out"), str(progress)
     stopped = RestartableRanking(spark, *paths, iterations=4)
     stopped.advance_to(stop)
-    assert len(list(progress.glob("*/iteration-*"))) == 1
+    assert len(list(progress.iterdir())) == 1
 
     # A made-up torn save, and a file that belongs to somebody else.
-    torn = Path(stopped.iteration_folder(stop + 1))
+    torn = Path(stopped.save_folder(stop + 1))
     torn.mkdir()
     (torn / "part-0.parquet").write_bytes(b"PAR1 cut off")
     (progress / "notes.txt").write_text("not the job's")
@@ -119,7 +120,40 @@ def test_a_restart_continues_without_the_dump_and_cleans_up(spark, tmp_path, sto
     assert RestartableRanking(spark, *paths, iterations=4, damping=0.5).last_complete() == 0
     assert RestartableRanking(spark, *paths, iterations=4).run() == stop
     assert published(tmp_path / "out") == expected_ranks(AWKWARD_PAGES, 4)
-    assert [path.name for path in progress.iterdir()] == ["notes.txt"]
+    assert (progress / "notes.txt").exists()
+    # A save that the second start never replaced is not its to remove, but is never used again.
+    assert len(list(progress.glob("ranking-*"))) == n_left_over
+    assert stopped.last_complete() == 0
+
+
+def test_a_job_that_stopped_before_publishing_only_publishes(spark, tmp_path):
+    paths = write_dump(tmp_path), str(tmp_path / "out")
+    RestartableRanking(spark, *paths, str(tmp_path / "progress"), iterations=2).advance_to(2)
+    Path(paths[0]).unlink()
+    assert run("rank", *paths, "--iterations", 2, "--progress-dir", tmp_path / "progress") == 0
+    assert published(tmp_path / "out") == expected_ranks(iterations=2)
+
+
+def test_dump_files_become_a_table_of_numbered_lines(spark, tmp_path):
+    lines = {name: [f"{name} {n * 7 % 300}" for n in range(300)] for name in ("a b.xml", "c.xml")}
+    (tmp_path / "dump").mkdir()
+    for name, values in lines.items():
+        (tmp_path / "dump" / name).write_text("\n".join(values))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "900"}):
+        assert run("import-dump", tmp_path / "dump", tmp_path / "data") == 0
+    expected = [(name, value) for name, values in lines.items() for value in values]
+    table = load_table(spark, str(tmp_path / "data"), "dump_lines")
+    assert sorted(table.collect()) == [(n, *line) for n, line in enumerate(expected, start=1)]
+
+
+def test_dump_files_are_ingested_as_they_arrive(spark, tmp_path):
+    inbox, store = tmp_path / "inbox", tmp_path / "store"
+    inbox.mkdir()
+    for name in "AB":
+        (inbox / f"{name}.xml").write_text(page(name, "Hub"))
+        assert run("stream", "dump-ingest", inbox, store, "--text") == 0
+    graph = spark.read.parquet(str(store / "graph"))
+    assert sorted(graph.collect()) == [("A.xml", "A", ["Hub"]), ("B.xml", "B", ["Hub"])]
 
 
 # Made-up lines, with pages deliberately split and cut off.

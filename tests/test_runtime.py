@@ -8,16 +8,18 @@ from urllib.parse import urlsplit
 import pytest
 from pyspark.sql import functions as F
 
+from linkloom.operators.settling import rank_converged
 from linkloom.runtime import ordering, skew
 from linkloom.runtime.frames import estimated_bytes
 from linkloom.runtime.workspace import (
     CHECKPOINT_SETTING,
     MAX_ESTIMATE_BITS,
     Workspace,
+    loop_partitions,
     session_settings,
     shared_root,
 )
-from tests.support.plain import frame
+from tests.support.plain import by_title, frame, link_graph, settled_ranks
 
 
 def stored_files(spark):
@@ -67,6 +69,31 @@ def test_a_cluster_must_name_a_shared_folder(master):
         shared_root(SimpleNamespace(conf={}, sparkContext=context))
 
 
+def test_loops_grow_their_partitions_with_the_graph():
+    sizes = [0, 50_000, 10**6, 10**9, 10**12]
+    assert [loop_partitions(n, cores=8) for n in sizes] == [2, 5, 8, 500, 70_710]
+
+
+def test_a_loop_survives_losing_all_cached_blocks_and_shuffle_files(spark, work, monkeypatch):
+    cut, losses = work.cut, []
+
+    def cut_and_lose_everything(state, **measures):
+        saved = cut(state, **measures)
+        environment = spark._jvm.org.apache.spark.SparkEnv.get()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        blocks = environment.blockManager().master()
+        losses.append(sum(status.rddBlocks().size() for status in blocks.getStorageStatus()))
+        for number in list(spark.sparkContext._jsc.getPersistentRDDs().keySet()):
+            blocks.removeRdd(number, True)
+        return saved
+
+    monkeypatch.setattr(work, "cut", cut_and_lose_everything)
+    lists = {"A": ["B", "C"], "B": ["A", "Nowhere"], "C": ["A"]}
+    ranking, _ = rank_converged(link_graph(spark, lists), work)
+    assert by_title(ranking, "rank") == pytest.approx(settled_ranks(lists), rel=1e-3)
+    assert len(losses) > 2 and all(losses)
+
+
 def test_hot_keys_are_spread_evenly(spark, work):
     n_rows = 2 * skew.MIN_SEARCH_ROWS
     with work.looping(n_rows), session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
