@@ -1,11 +1,13 @@
 """Shared fixtures.
 
 TEST_DATA_SETS lists the folders under TEST_DATA_DIR that whole queries are checked on. The names
-``awkward`` and ``empty`` stand for tables that the tests build themselves.
+``awkward`` and ``empty`` stand for tables that the tests build themselves and treat as if large.
 """
 
 import os
+from contextlib import contextmanager, nullcontext
 from pathlib import Path
+from typing import NamedTuple
 
 import pytest
 
@@ -16,19 +18,42 @@ from tests.support import datasets
 
 DATA_SETS = os.environ.get("TEST_DATA_SETS", "sf0.01,awkward").split(",")
 BUILT = {"awkward": datasets.awkward_tables, "empty": dict}
+LARGE_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.shuffle.partitions": "4",
+}
+
+
+@contextmanager
+def pretending_large(spark):
+    """Send tiny tables down the paths of huge ones: no broadcasts, many blocks, salted keys."""
+    with pytest.MonkeyPatch.context() as patch, session_settings(spark, LARGE_SETTINGS):
+        patch.setattr(skew, "MIN_HOT_ROWS", 2)
+        patch.setattr(skew, "MIN_SEARCH_ROWS", 0)
+        yield
+
+
+class DataSet(NamedTuple):
+    path: str
+    is_built: bool
+
+    def conditions(self, spark):
+        """The conditions under which queries run on these tables."""
+        return pretending_large(spark) if self.is_built else nullcontext()
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     settings = {
-        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-        # The tests run thousands of tiny stages, which never repay the optimizing compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         # Far from UTC, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
+        # Sessions that run side by side then share their generated code.
+        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("linkloom-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
@@ -42,22 +67,20 @@ def work(spark):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Send tiny tables down the paths of huge ones: no broadcasts, many blocks, salted keys."""
-    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 2)
-    monkeypatch.setattr(skew, "MIN_SEARCH_ROWS", 0)
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.shuffle.partitions": "4",
-    }
-    with session_settings(spark, settings):
+def as_if_large(spark):
+    with pretending_large(spark):
         yield
 
 
-@pytest.fixture(params=DATA_SETS)
-def data_dir(request, tmp_path):
-    if request.param not in BUILT:
-        return str(Path(os.environ["TEST_DATA_DIR"], request.param))
-    request.getfixturevalue("as_if_large")
-    return datasets.write_tables(tmp_path / "tables", **BUILT[request.param]())
+@pytest.fixture(scope="module", params=DATA_SETS)
+def data_set(request, tmp_path_factory):
+    if request.param in BUILT:
+        folder = tmp_path_factory.mktemp("tables")
+        return DataSet(datasets.write_tables(folder, **BUILT[request.param]()), is_built=True)
+    return DataSet(str(Path(os.environ["TEST_DATA_DIR"], request.param)), is_built=False)
+
+
+@pytest.fixture
+def data_dir(spark, data_set):
+    with data_set.conditions(spark):
+        yield data_set.path

@@ -1,6 +1,7 @@
 """Comparing a DataFrame with what DuckDB computes from the same tables."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 import duckdb
 
@@ -48,3 +49,27 @@ def stated_in_sql(module, sql_module):
         if getattr(function, "__module__", None) == module.__name__
         and hasattr(sql_module, name.upper())
     ]
+
+
+def run_side_by_side(request, spark, data_set):
+    """Run the ``query`` of each selected test in the requesting module, several at a time.
+
+    Small queries mostly wait for the planner, so this takes a fraction of the time. Each gets a
+    session of its own. Returns a finished future of the rows for each query.
+    """
+    cases = [
+        item.callspec.params
+        for item in request.session.items
+        if item.module is request.module and "query" in item.fixturenames
+    ]
+
+    def run(query):
+        session = spark.newSession()
+        for name, value in spark.conf.getAll.items():
+            if spark.conf.isModifiable(name):
+                session.conf.set(name, value)
+        return rows_of(query(session, data_set.path))
+
+    queries = dict.fromkeys(case["query"] for case in reversed(cases))
+    with data_set.conditions(spark), ThreadPoolExecutor(max_workers=4) as pool:
+        return {query: pool.submit(run, query) for query in queries}

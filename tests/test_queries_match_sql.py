@@ -4,7 +4,7 @@ from importlib import import_module
 
 import pytest
 
-from tests.support.compare import assert_same_rows, rows_of, run_sql, stated_in_sql
+from tests.support.compare import assert_same_rows, run_side_by_side, run_sql, stated_in_sql
 
 MODULES = ["dump", "ranking", "exchange", "reports", "variants", "crawl", "changes", "structure"]
 CASES = [
@@ -16,7 +16,11 @@ CASES = [
 ]
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, data_set):
+    return run_side_by_side(request, spark, data_set)
+
+
 @pytest.mark.parametrize(("query", "sql"), CASES)
-def test_query_matches_sql(spark, data_dir, query, sql):
-    expected = run_sql(sql, data_dir)
-    assert_same_rows(rows_of(query(spark, data_dir)), expected)
+def test_query_matches_sql(results, data_set, query, sql):
+    assert_same_rows(results[query].result(), run_sql(sql, data_set.path))
