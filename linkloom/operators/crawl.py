@@ -53,7 +53,7 @@ def _rank(pages: DataFrame, edges: DataFrame, work: Workspace) -> DataFrame:
 
 def _rank_pages(links: DataFrame, weight: str, work: Workspace) -> DataFrame:
     edges = links.select("source", "target", weight).toDF("title", "target", "weight")
-    ranked = _rank(_link_ends(links, F.col(weight)), edges, work)
+    ranked = _rank(_link_ends(links, F.col(weight)).drop("in_weight"), edges, work)
     return ranked.select("title", "out_weight", "rank")
 
 

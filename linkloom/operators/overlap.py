@@ -29,6 +29,12 @@ from linkloom.runtime.workspace import Workspace
 SHORT_LIST = 200
 
 PAIR = ["src", "dst"]
+SIZED_PAIR = [*PAIR, "src_size", "dst_size"]
+
+
+def _side(memberships: DataFrame, end: str) -> DataFrame:
+    """Name memberships as one end of the pairs that meet at an ``item``."""
+    return at_end(memberships, end).withColumnRenamed(f"{end}_item", "item")
 
 
 def _sets(memberships: DataFrame, *aggregates: Column) -> DataFrame:
@@ -68,9 +74,7 @@ def _best_by_long_lists(listed: DataFrame, sets: DataFrame, k: int, work: Worksp
     leaders = sets.where(F.col("id") == F.col("leader"))
     entries = lookup(listed, leaders, "id").where(F.col("item") != F.col("longest"))
     entries = work.save(entries.select("item", "id", "size").repartition("id"))
-    met = lookup(
-        entries.toDF("item", "src", "src_size"), entries.toDF("item", "dst", "dst_size"), "item"
-    )
+    met = lookup(_side(entries, "src"), _side(entries, "dst"), "item")
     met = work.save(met.where(F.col("src") <= F.col("dst")).drop("item").distinct())
     shared = _count_shared(met, listed, work).where(F.col("n_shared") > 1)
     shared = work.save(both_ways(shared).distinct())
@@ -83,6 +87,35 @@ def _best_by_long_lists(listed: DataFrame, sets: DataFrame, k: int, work: Worksp
     return unordered(pairs, "id", "partner").select(*PAIR)
 
 
+def _shared_referrers(
+    memberships: DataFrame, k: int, short_list: int, work: Workspace
+) -> DataFrame:
+    """The exact ``n_shared`` of all pairs that can be among a page's ``k`` best."""
+    lengths = work.save(memberships.groupBy("item").agg(F.count("*").alias("length")))
+    memberships = work.save(lookup(memberships, lengths, "item"))
+    is_long = F.col("length") > short_list
+    long = memberships.where(is_long).select("id", "item")
+    longest = F.max_by("item", F.struct("length", "item")).alias("longest")
+    long_sets = work.save(_sets(memberships.where(is_long), longest), most=F.max("size"))
+    long_sizes = long_sets.select("id", "size")
+
+    short = lookup(memberships.where(~is_long), long_sizes, "id", "left").fillna(0)
+    short = work.save(short.select("item", "id", "size"))
+    votes = over_all_cores(_side(short, "src")).join(_side(short, "dst"), "item")
+    votes = votes.where(F.col("src") < F.col("dst")).select(*SIZED_PAIR, F.lit(1).alias("vote"))
+    if (work.measure(long_sets, "most") or 0) > 1:
+        nominated = work.save(_best_by_long_lists(long, long_sets, k, work))
+        nominated = with_both_ends(nominated, long_sizes, work)
+        votes = votes.union(nominated.select(*SIZED_PAIR, F.lit(0)))
+
+    both_on_long_lists = (F.col("src_size") > 0) & (F.col("dst_size") > 0)
+    on_short = votes.groupBy(*SIZED_PAIR).agg(F.sum("vote").alias("n_shared"))
+    on_short = work.save(on_short.where((F.col("n_shared") > 1) | both_on_long_lists))
+    on_long = _count_shared(on_short.where(both_on_long_lists), long, work)
+    parts = on_short.select(*PAIR, "n_shared").union(on_long)
+    return parts.groupBy(*PAIR).agg(F.sum("n_shared").alias("n_shared"))
+
+
 def cocited_pages(
     graph: SimpleGraph, work: Workspace, k: int = 10, short_list: int = SHORT_LIST
 ) -> DataFrame:
@@ -92,30 +125,12 @@ def cocited_pages(
     link. Longer ones would cost the square of their length; they nominate only pairs that can
     reach a top ``k``, and their part of each count is then looked up.
     """
-    edges = graph.edges
-    pages = work.save(with_count(graph.pages, edges.select("dst"), "n_referrers"))
-    cited = lookup(edges, pages.where(F.col("n_referrers") > 1).select("id").toDF("dst"), "dst")
-    memberships = cited.select(F.col("dst").alias("id"), F.col("src").alias("item"))
-    lengths = work.save(memberships.groupBy("item").agg(F.count("*").alias("length")))
-    memberships = work.save(lookup(memberships, lengths, "item"))
-    short = memberships.where(F.col("length") <= short_list).select("item", "id")
-    long = memberships.where(F.col("length") > short_list)
+    pages = work.save(with_count(graph.pages, graph.edges.select("dst"), "n_referrers"))
+    cited_twice = pages.where(F.col("n_referrers") > 1).select("id")
+    memberships = lookup(graph.edges.toDF("item", "id"), cited_twice, "id")
+    shared = _shared_referrers(work.save(memberships), k, short_list, work)
 
-    longest = F.max_by("item", F.struct("length", "item")).alias("longest")
-    long_sets = work.save(_sets(long, longest), most=F.max("size"))
-    long = long.select("id", "item")
-
-    votes = over_all_cores(short.toDF("item", "src")).join(short.toDF("item", "dst"), "item")
-    votes = votes.where(F.col("src") < F.col("dst")).select(*PAIR, F.lit(1).alias("vote"))
-    if (work.measure(long_sets, "most") or 0) > 1:
-        nominated = _best_by_long_lists(long, long_sets, k, work)
-        votes = votes.unionByName(nominated.withColumn("vote", F.lit(0)))
-    on_short = work.save(votes.groupBy(*PAIR).agg(F.sum("vote").alias("n_shared")))
-    sized = with_both_ends(on_short.select(*PAIR), long_sets.select("id", "size"), work)
-    on_long = _count_shared(work.save(sized), long, work)
-    totals = on_short.unionByName(on_long).groupBy(*PAIR).agg(F.sum("n_shared").alias("n_shared"))
-
-    partners = both_ways(totals.where(F.col("n_shared") > 1))
+    partners = both_ways(shared.where(F.col("n_shared") > 1))
     best = work.save(top_per_group(partners, ["src"], [F.desc("n_shared"), "dst"], k))
     union = F.col("src_n_referrers") + F.col("dst_n_referrers") - F.col("n_shared")
     return with_both_ends(best, pages, work).select(
@@ -155,15 +170,11 @@ def similar_link_lists(
     placed = placed.select("item", "id", "size", (size - F.col("position") + 1).alias("room"))
     probes = work.save(placed.where(F.col("room") * bottom >= size * top))
     index = probes.where(matches(F.col("room"), size, size))
-    met = lookup(
-        at_end(probes, "dst").withColumnRenamed("dst_item", "item"),
-        at_end(index, "src").withColumnRenamed("src_item", "item"),
-        "item",
-    )
+    met = lookup(_side(probes, "dst"), _side(index, "src"), "item")
     smaller_first = F.array(src_size, "src") < F.array(dst_size, "dst")
     at_most = F.least("src_room", "dst_room")
     possible = met.where(smaller_first & matches(at_most, src_size, dst_size))
-    candidates = work.save(possible.select(*PAIR, src_size, dst_size).distinct())
+    candidates = work.save(possible.select(*SIZED_PAIR).distinct())
 
     counted = candidates.join(_count_shared(candidates, distinct.drop("size"), work), PAIR)
     near = counted.where(matches(F.col("n_shared"), src_size, dst_size))
