@@ -10,7 +10,7 @@ from linkloom.functions.numbers import without_noise
 from linkloom.functions.sets import set_fingerprint
 from linkloom.operators.edges import slot_rows
 from linkloom.runtime.ordering import top_per_group
-from linkloom.runtime.skew import lookup
+from linkloom.runtime.skew import lookup, many_to_many
 from linkloom.runtime.workspace import Workspace
 
 
@@ -51,7 +51,7 @@ def category_ancestors(members: DataFrame, work: Workspace) -> DataFrame:
         if not work.measure(known, "farthest"):
             return known
         onward = known.where(steps > 0).toDF("ancestor", "beyond", "more")
-        extended = lookup(known.where(steps == covered), onward, "ancestor")
+        extended = many_to_many(known.where(steps == covered), onward, "ancestor")
         pairs = known.union(extended.select("category", "beyond", steps + F.col("more")))
         covered, earlier = 2 * covered, known
 
@@ -68,7 +68,7 @@ def category_tree_rank(members: DataFrame, work: Workspace) -> DataFrame:
         F.min("title").alias("title"), F.count("*").alias("n_titles"), F.sum("rank").alias("rank")
     )
     filed = lookup(members.select("title", "category"), bundles.drop("filing"), "title")
-    paths = lookup(filed, category_ancestors(members, work), "category", save_in=work)
+    paths = many_to_many(work.save(filed), category_ancestors(members, work), "category")
     under = paths.groupBy("ancestor", "title").agg(
         (F.min("steps") + 1).alias("steps"),
         F.max("n_titles").alias("n_titles"),

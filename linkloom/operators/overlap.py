@@ -22,7 +22,7 @@ from linkloom.operators.edges import (
 )
 from linkloom.runtime.frames import over_all_cores
 from linkloom.runtime.ordering import top_per_group, with_position
-from linkloom.runtime.skew import lookup
+from linkloom.runtime.skew import lookup, many_to_many
 from linkloom.runtime.workspace import Workspace
 
 # The pages on a link list up to this length are compared directly.
@@ -58,7 +58,8 @@ def _count_shared(pairs: DataFrame, memberships: DataFrame, work: Workspace) ->
     smaller = F.when(src_smaller, F.col("src")).otherwise(F.col("dst"))
     larger = F.when(src_smaller, F.col("dst")).otherwise(F.col("src"))
     sides = pairs.select(*PAIR, smaller.alias("id"), larger.alias("larger"))
-    probes = lookup(sides, memberships, "id").select(*PAIR, F.col("larger").alias("id"), "item")
+    probes = many_to_many(sides, memberships, "id")
+    probes = probes.select(*PAIR, F.col("larger").alias("id"), "item")
     hits = lookup(probes, memberships, ["id", "item"], "semi", save_in=work)
     return hits.groupBy(*PAIR).agg(F.count("*").alias("n_shared"))
 
@@ -74,7 +75,7 @@ def _best_by_long_lists(listed: DataFrame, sets: DataFrame, k: int, work: Worksp
     leaders = sets.where(F.col("id") == F.col("leader"))
     entries = lookup(listed, leaders, "id").where(F.col("item") != F.col("longest"))
     entries = work.save(entries.select("item", "id", "size").repartition("id"))
-    met = lookup(_side(entries, "src"), _side(entries, "dst"), "item")
+    met = many_to_many(_side(entries, "src"), _side(entries, "dst"), "item")
     met = work.save(met.where(F.col("src") <= F.col("dst")).drop("item").distinct())
     shared = _count_shared(met, listed, work).where(F.col("n_shared") > 1)
     shared = work.save(both_ways(shared).distinct())
@@ -170,7 +171,7 @@ def similar_link_lists(
     placed = placed.select("item", "id", "size", (size - F.col("position") + 1).alias("room"))
     probes = work.save(placed.where(F.col("room") * bottom >= size * top))
     index = probes.where(matches(F.col("room"), size, size))
-    met = lookup(_side(probes, "dst"), _side(index, "src"), "item")
+    met = many_to_many(_side(probes, "dst"), _side(index, "src"), "item")
     smaller_first = F.array(src_size, "src") < F.array(dst_size, "dst")
     at_most = F.least("src_room", "dst_room")
     possible = met.where(smaller_first & matches(at_most, src_size, dst_size))
@@ -188,8 +189,8 @@ def similar_link_lists(
 def _expand_copies(matched: DataFrame, members: DataFrame, work: Workspace) -> DataFrame:
     """Turn matching pairs of leaders into the pairs of titles that they stand for."""
     members = work.save(members)
-    left = work.save(lookup(members.toDF("src", "left"), matched, "src").repartition("left"))
-    pairs = lookup(left, members.toDF("dst", "right"), "dst")
+    left = many_to_many(members.toDF("src", "left"), matched, "src").repartition("left")
+    pairs = many_to_many(work.save(left), members.toDF("dst", "right"), "dst")
     return pairs.where((F.col("src") != F.col("dst")) | (F.col("left") < F.col("right"))).select(
         F.least("left", "right").alias("title_a"),
         F.greatest("left", "right").alias("title_b"),

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +35,7 @@ class Salts:
 
     keys: list[str]
     counts: dict[int, int] = field(default_factory=dict)
+    column: str = SALT
 
     @classmethod
     def find(cls, rows: DataFrame, keys: str | Sequence[str], n_rows: int | None = None) -> Salts:
@@ -55,7 +56,7 @@ class Salts:
     @property
     def join_keys(self) -> list[str]:
         """The columns to join and partition on."""
-        return [*self.keys, SALT] if self.counts else self.keys
+        return [*self.keys, self.column] if self.counts else self.keys
 
     def _count(self) -> Column:
         key = F.xxhash64(*self.keys)
@@ -70,13 +71,13 @@ class Salts:
         if not self.counts:
             return rows
         exact = [name for name, kind in rows.dtypes if kind not in ("float", "double")]
-        return rows.withColumn(SALT, F.pmod(F.hash(*exact), self._count()))
+        return rows.withColumn(self.column, F.pmod(F.hash(*exact), self._count()))
 
     def copy(self, table: DataFrame) -> DataFrame:
         """Repeat each row once per salt of its key."""
         if not self.counts:
             return table
-        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._count() - 1)))
+        return table.withColumn(self.column, F.explode(F.sequence(F.lit(0), self._count() - 1)))
 
 
 def _spark_would_broadcast(table: DataFrame) -> bool:
@@ -106,6 +107,19 @@ def lookup(
     return salts.deal(rows).join(salts.copy(table), salts.join_keys, how).drop(SALT)
 
 
+def many_to_many(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """An inner join in which either side may have hot keys. Both are read once more to find them.
+
+    A key that is hot on both sides is split into a grid, so its output is spread as well.
+    """
+    if _spark_would_broadcast(left) or _spark_would_broadcast(right):
+        return left.join(right, key)
+    down, across = Salts.find(left, key), replace(Salts.find(right, key), column=f"{SALT}_across")
+    keys = list(dict.fromkeys(down.join_keys + across.join_keys))
+    joined = across.copy(down.deal(left)).join(down.copy(across.deal(right)), keys)
+    return joined.drop(down.column, across.column)
+
+
 class KeyedRows:
     """The large, unchanging side of a loop's join: partitioned by key once, then cached.
 

@@ -20,7 +20,7 @@ class BatchTable:
 
     ``merge`` folds stored rows into the table's current rows, for example by keeping each key's
     newest. It must accept its own output. Without it, batches are simply appended. Every few
-    batches, the merged rows are written as a snapshot that replaces the folders before it.
+    batches, the current rows are written as a snapshot that replaces the folders before it.
 
     A folder counts only once it is marked complete, and a complete batch is never written again.
     Repeating a batch after a failure is therefore safe. There must be one writer at a time.
@@ -75,7 +75,7 @@ class BatchTable:
             # A stream only commits its state for a repeated batch if that batch is evaluated.
             rows.write.format("noop").mode("append").save()
         else:
-            if self._merge and len(self._current_folders(batch_id)) > self._batches_per_snapshot:
+            if len(self._current_folders(batch_id)) > self._batches_per_snapshot:
                 self.replace(self.read(before=batch_id), batch_id - 1)
             self._store(rows, folder)
         return self._spark.read.schema(self._schema).parquet(folder)

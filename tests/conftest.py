@@ -1,7 +1,7 @@
 """Shared fixtures.
 
 TEST_DATA_SETS lists the folders under TEST_DATA_DIR that whole queries are checked on. The names
-``awkward`` and ``empty`` stand for tables that the tests build themselves and treat as if large.
+in BUILT stand for tables that the tests build themselves and treat as if they were large.
 """
 
 import os
@@ -17,7 +17,7 @@ from linkloom.runtime.workspace import session_settings
 from tests.support import datasets
 
 DATA_SETS = os.environ.get("TEST_DATA_SETS", "sf0.01,awkward").split(",")
-BUILT = {"awkward": datasets.awkward_tables, "empty": dict}
+BUILT = {"awkward": datasets.awkward_tables, "unlinked": datasets.unlinked_tables, "empty": dict}
 LARGE_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -193,3 +193,20 @@ def awkward_tables():
         "page_graph": _page_graph(chance),
         "crawl_links": _crawl_links(chance),
     }
+
+
+def unlinked_tables():
+    """Tables in which no page links to another, and whose edits delete every page."""
+    return {
+        "dump_lines": [(5, "f", page("A", "A", "x")), (6, "f", page("B")), (7, "g", None)],
+        "page_changes": [
+            (1, None, "put", at(0), at(0), None),
+            (2, "A", "delete", at(1), at(0), None),
+            (3, "B", "delete", at(200), at(0), None),
+        ],
+        "page_labels": [(1, "A", "ships", True, False), (2, "B", None, False, False)],
+        "trusted_pages": [("Nowhere", "ships"), ("A", "birds")],
+        "state_lines": [(1, "A\t0,,,,,")],
+        "page_graph": [("A", ["A"], None), ("B", None, -0.0), (None, ["A"], 1.0)],
+        "crawl_links": [(1, "s", "s", None, at(0))] * 3,
+    }

@@ -133,7 +133,7 @@ def test_ranking_parts_follow_one_another(spark, data_dir):
     file_nos = [row.pop("file_no") for row in rows]
     assert file_nos == sorted(file_nos)
     assert set(file_nos) == set(range(1, len(set(file_nos)) + 1))
-    assert not rows or file_nos[-1] > 1
+    assert len(set(file_nos)) >= min(2, len(rows))
     assert_same_rows(rows, run_sql(exchange_sql.WRITE_RANKING, data_dir))
 
 

@@ -112,6 +112,15 @@ def test_a_salted_join_equals_the_plain_one(spark, as_if_large, how):
     assert Counter(salted.collect()) == Counter(rows.join(table, "key", how).collect())
 
 
+def test_a_key_that_is_hot_on_both_sides_is_joined_by_many_tasks(spark, as_if_large):
+    left = skewed_rows(spark, 300)
+    right = skewed_rows(spark, 240).withColumnRenamed("row", "other")
+    joined = skew.many_to_many(left, right, "key")
+    assert Counter(joined.collect()) == Counter(left.join(right, "key").collect())
+    sizes = [n for _, n in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(sizes) < sum(sizes) / 2
+
+
 def test_positions_run_on_across_blocks(spark, work, as_if_large):
     rows = skewed_rows(spark, 600).fillna(-1)
     overall = ordering.with_position(rows, [F.desc("row")], work)
