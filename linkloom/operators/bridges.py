@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,20 +15,21 @@ from linkloom.runtime.workspace import Workspace
 PIVOTS = 32
 # Searches that run side by side. One integer per page records which of them have reached it.
 SEARCHES_PER_BATCH = 32
+# Credits are added up this often, so that a long chain does not make for a wide plan.
+LEVELS_PER_SUM = 8
 
 
 def _search(edges: KeyedRows, starts: DataFrame, work: Workspace) -> list[DataFrame]:
     """Per distance, the pages that each ``search`` first reaches, and by how many ``paths``."""
-    bit = F.expr("shiftleft(1, search)")
+    bit = F.expr("shiftleft(1, search)").alias("seen")
+    unseen = F.getbit(F.coalesce("seen", F.lit(0)), "search") == 0
+    arrival, paths = [F.col("dst").alias("src"), F.col("search")], F.sum("paths").alias("paths")
     level = work.cut(starts.withColumn("paths", F.lit(1.0)).repartition("src"))
-    seen = level.select("src", bit.alias("seen"))
-    levels = []
+    seen, levels = level.select("src", bit), []
     while work.count(level):
         levels.append(level)
-        arrivals = edges.join(level).groupBy(F.col("dst").alias("src"), "search")
-        arrivals = arrivals.agg(F.sum("paths").alias("paths"))
+        arrivals = edges.join(level).groupBy(*arrival).agg(paths)
         checked = arrivals.join(seen.hint("shuffle_hash"), "src", "left")
-        unseen = F.getbit(F.coalesce("seen", F.lit(0)), "search") == 0
         level = work.cut(checked.where(unseen).drop("seen"))
         marks = seen.union(level.select("src", bit)).groupBy("src")
         earlier, seen = seen, work.cut(marks.agg(F.bit_or("seen").alias("seen")))
@@ -38,16 +37,29 @@ def _search(edges: KeyedRows, starts: DataFrame, work: Workspace) -> list[DataFr
     return levels
 
 
-def _credit(back_edges: KeyedRows, levels: list[DataFrame], work: Workspace) -> list[DataFrame]:
-    """Walk back from the farthest pages, crediting each page for the paths that pass it."""
-    credits, behind = [], levels[-1].withColumn("onward", F.lit(0.0))
+def _added_up(credits: DataFrame) -> DataFrame:
+    return credits.groupBy("id").agg(F.sum("value").alias("value"))
+
+
+def _add_credits(
+    credits: DataFrame, back_edges: KeyedRows, levels: list[DataFrame], work: Workspace
+) -> DataFrame:
+    """Walk back from the farthest pages, crediting each page for the paths that pass it.
+
+    ``onward`` is what one path into a page earns from all the pages behind it.
+    """
+    onward, paths = F.col("onward"), F.col("paths")
+    arrival, total = [F.col("dst").alias("src"), F.col("search")], F.sum(onward).alias("onward")
+    behind = levels[-1].withColumn("onward", F.lit(0.0))
     for distance in range(len(levels) - 2, 0, -1):
-        per_path = F.col("onward") + 1 / (F.col("paths") * (distance + 1))
-        pulled = back_edges.join(behind.select("src", "search", per_path.alias("onward")))
-        pulled = pulled.groupBy(F.col("dst").alias("src"), "search")
-        pulled = pulled.agg(F.sum("onward").alias("onward")).hint("shuffle_hash")
+        per_path = (onward + 1 / (paths * (distance + 1))).alias("onward")
+        pulled = back_edges.join(behind.select("src", "search", per_path))
+        pulled = pulled.groupBy(*arrival).agg(total).hint("shuffle_hash")
         behind = work.cut(levels[distance].join(pulled, ["src", "search"], "left").fillna(0.0))
-        credits.append(behind.select("src", F.col("paths") * F.col("onward") * distance))
+        credits = credits.union(behind.select("src", paths * onward * distance))
+        if distance % LEVELS_PER_SUM == 0:
+            credits = work.save(_added_up(credits))
+    work.release(*levels)
     return credits
 
 
@@ -67,7 +79,7 @@ def bridge_pages(
     drawn = graph.pages.orderBy(F.xxhash64(F.lit(seed), "title"), "title").limit(n_pivots)
     pivots = with_position(work.save(drawn), ["title"], work)
     routes = layered([graph.edges, reversed_edges(graph.edges)], "src", "dst")
-    credits, n_reached = [empty_frame(work.spark, "id BIGINT, value DOUBLE")], 0
+    credits, n_reached = empty_frame(work.spark, "id BIGINT, value DOUBLE"), 0
     with work.looping(2 * (graph.n_edges + SEARCHES_PER_BATCH * graph.n_pages)):
         edges = KeyedRows.partition(routes, "src", 2 * graph.n_edges, work)
         back_edges = KeyedRows.partition(reversed_edges(routes), "src", 2 * graph.n_edges, work)
@@ -77,10 +89,10 @@ def bridge_pages(
             starts = starts.select(F.col("id").alias("src"), search.alias("search"))
             levels = _search(edges, layered([starts, starts], "src"), work)
             n_reached += sum(work.count(level) for level in levels[1:])
-            credits += _credit(back_edges, levels, work)
+            credits = _add_credits(credits, back_edges, levels, work)
 
-    totals = reduce(DataFrame.union, credits).groupBy("id").agg(F.sum("value").alias("value"))
-    pages = graph.pages.join(unlayered(totals, "outward", "inward"), "id", "left").fillna(0.0)
+    totals = unlayered(_added_up(credits), "outward", "inward")
+    pages = graph.pages.join(totals, "id", "left").fillna(0.0)
     credit = F.col("outward") + F.col("inward")
     return pages.select(
         "title",

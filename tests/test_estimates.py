@@ -98,7 +98,8 @@ def test_harmonic_centrality_is_close(spark, data_dir):
 
 
 def test_bridges_are_exact_when_every_page_is_a_pivot(work):
-    edges = {**plain.random_edges(36, 150, seed=1), "Alone": set()}
+    tail = {f"T{n}": {f"T{n + 1}"} for n in range(8)}
+    edges = {**plain.random_edges(28, 120, seed=1), **tail, "T8": {"P0"}, "Alone": set()}
     exact = plain.betweenness(edges)
     n_pairs = sum(len(plain.distances(edges, title)) - 1 for title in edges)
     found = work.keep(bridges.bridge_pages(numbered_graph(work, edges), work, n_pivots=100))
