@@ -74,14 +74,15 @@ def remove_own(spark: SparkSession, path: str) -> None:
     system.delete(location, True)
 
 
-def _without_checksums(system):
+def _underlying(system):
+    """Local disk comes wrapped in a checksum layer that cannot join files."""
     return system.getRawFileSystem() if system.getUri().getScheme() == "file" else system
 
 
 def can_concatenate(spark: SparkSession, path: str) -> bool:
     """Whether the file system can join files itself. HDFS does so without moving any data."""
     system, location = _resolve(spark, path)
-    return _without_checksums(system).hasPathCapability(location, "fs.capability.paths.concat")
+    return _underlying(system).hasPathCapability(location, "fs.capability.paths.concat")
 
 
 def concatenate(spark: SparkSession, folder: str, names: list[str], target: str) -> None:
@@ -90,7 +91,7 @@ def concatenate(spark: SparkSession, folder: str, names: list[str], target: str)
     ``target`` appears only once it is whole. Some file systems use the sources up.
     """
     system, pending = _resolve(spark, child(folder, "_joining"))
-    system = _without_checksums(system)
+    system = _underlying(system)
     path_class = _path_class(spark)
     parts = [path_class(child(folder, name)) for name in names]
     parts = [part for part in parts if system.getFileStatus(part).getLen() > 0]
