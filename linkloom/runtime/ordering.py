@@ -27,7 +27,7 @@ def _range_sorted(rows: DataFrame, order: Order) -> DataFrame:
     return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
-def _sorted_blocks(rows: DataFrame, order: Order, work: Workspace) -> DataFrame:
+def sorted_blocks(rows: DataFrame, order: Order, work: Workspace) -> DataFrame:
     """Sort into blocks and save them, because range bounds differ between evaluations."""
     places = {BLOCK: F.spark_partition_id(), ROW: F.monotonically_increasing_id()}
     return work.save(_range_sorted(rows, order).withColumns(places))
@@ -55,14 +55,14 @@ def with_position(
     rows: DataFrame, order: Order, work: Workspace, within: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``position``: the row's number from 1, overall or ``within`` non-null group keys."""
-    return number_blocks(_sorted_blocks(rows, [*within, *order], work), within)
+    return number_blocks(sorted_blocks(rows, [*within, *order], work), within)
 
 
 def with_previous(
     rows: DataFrame, value: str, order: Order, work: Workspace, within: Sequence[str]
 ) -> DataFrame:
     """Add ``previous``: the last non-null ``value`` before the row in its group, or null."""
-    blocks = _sorted_blocks(rows, [*within, *order], work)
+    blocks = sorted_blocks(rows, [*within, *order], work)
     keys = [*within, BLOCK]
     last_value = F.max_by(value, F.when(F.col(value).isNotNull(), F.col(ROW)))
     ends = blocks.groupBy(*keys).agg(last_value.alias("end"))
