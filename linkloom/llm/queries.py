@@ -2,14 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.llm.chunk_dedup import remove_repeated_chunks
+from linkloom.llm.decontamination import find_leaks, summarize_leaks
+from linkloom.llm.jaccard_join import near_duplicate_groups
+from linkloom.llm.language import fit_language_model, identify_languages
+from linkloom.llm.licenses import scan_licenses
+from linkloom.llm.packing import cut_into_pieces, pack_pieces
 from linkloom.llm.quality import COUNTS, QualityRules, judge_repetition
+from linkloom.llm.sampling import fold
 from linkloom.llm.suffix_dedup import remove_repeated_substrings
 from linkloom.llm.token_store import TokenStore, write_token_store
 from linkloom.llm.tokens import Vocabulary
+from linkloom.llm.toxicity import fit_toxicity_model, score_toxicity
 from linkloom.runtime.workspace import Workspace, new_folder
 from linkloom.sources.tables import table_path
 
@@ -57,3 +64,46 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     store = TokenStore.open(written.folder)
     stored = store.fetch(store.keys(spark))
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language, by a model that a fifth of the documents is held out from."""
+    docs, held_out = read_table(spark, data_dir, "documents"), fold(5).eqNullSafe(0)
+    identified = identify_languages(_texts(spark, data_dir), fit_language_model(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that a third of the labels is held out from."""
+    docs, held_out = _texts(spark, data_dir), fold(3).eqNullSafe(1)
+    with Workspace(spark) as work:
+        model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out), work)
+    scored = score_toxicity(docs, model, threshold=0.7)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license notices in each document, and the most restrictive of them."""
+    return scan_licenses(_texts(spark, data_dir)).drop("text")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group, where documents link by sharing 85% of their 4-word shingles."""
+    with Workspace(spark) as work:
+        return work.keep(near_duplicate_groups(_texts(spark, data_dir), work, n_words=4, percent=85))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark items, how many, and how closely."""
+    docs = _texts(spark, data_dir)
+    with Workspace(spark) as work:
+        leaks = work.keep(find_leaks(docs, read_table(spark, data_dir, "benchmark"), work))
+    return summarize_leaks(docs, leaks)
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of each document goes in sequences of 2048 tokens, with its checksum."""
+    pieces = cut_into_pieces(_texts(spark, data_dir), Vocabulary.load(spark, VOCABULARY_FILE, 0))
+    checked = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    with Workspace(spark) as work:
+        return work.keep(pack_pieces(checked, work))
