@@ -25,9 +25,9 @@ class Ftrl:
 
     alpha: float = 2.0
     beta: float = 1.0
-    l1: float = 8.0
+    l1: float = 6.0
     l2: float = 0.01
-    epochs: int = 30
+    epochs: int = 60
     batch_size: int = 16
     seed: int = 0
 

@@ -1,12 +1,14 @@
 """Toxicity scores from a sparse linear model over hashed word n-grams and skip-grams.
 
-A feature is either present in a text or not, so an insult weighs the same in a long text as in a
-short one. Features are hashed to 64 bits, and only those with a weight are stored.
+A feature says that a text has an n-gram at all, has it twice, or has it often. None is divided by
+the length, so an insult is not lost in a long text. Features are hashed to 64 bits, and only those
+with a weight are stored.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -15,31 +17,29 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import GOLDEN, find_sorted, mix, owners, pack, run_bounds, unpack
+from linkloom.llm.arrays import GOLDEN, find_sorted, mix, owners, pack, ranges, run_bounds, unpack
 from linkloom.llm.batches import Columns, Layout, annotate, id_and_bytes, ship_library, slices
 from linkloom.llm.ftrl import Ftrl, logistic
 from linkloom.llm.sampling import sample_per_label
-from linkloom.llm.words import hash_all, split_terms
+from linkloom.llm.words import Words, split_terms
 from linkloom.runtime.workspace import Workspace
 
 # The offsets of the words in each kind of feature: 1-, 2- and 3-grams, and pairs that skip words.
 SHAPES = ((0,), (0, 1), (0, 1, 2), (0, 2), (0, 3))
-# Single words also count cut down to this many characters, so that their inflections share a weight.
-STEM_CHARS = 4
+# Single words also count cut down to these lengths, so that their inflections can share a weight.
+STEM_BYTES = range(4, 11)
+# A repeated n-gram is frequent if it occurs once in so many words.
+FREQUENT_EVERY = 200
 FILTER_BITS = 22
 MIN_TOXIC_EXAMPLES = 2
 MAX_CANDIDATES = 2**19
-# The 0.5% point of the chi-squared distribution with one degree of freedom.
-MIN_EVIDENCE = 7.88
+# The 0.1% point of the chi-squared distribution with one degree of freedom.
+MIN_EVIDENCE = 10.83
 
 
-def _feature_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each kind of feature, the text and the hash of every occurrence."""
-    words = split_terms(texts)
-    terms, text = words.vocabulary.to_pylist(), owners(words.bounds)
-    stems = [term.decode(errors="replace")[:STEM_CHARS].encode() for term in terms]
-    yield text, mix(hash_all(stems))[words.codes]
-    symbols = hash_all(terms)[words.codes]
+def _occurrences(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each kind of n-gram, the text and the hash of every occurrence."""
+    text, symbols = owners(words.bounds), words.hashes()
     for shape, salt in zip(SHAPES, mix(np.arange(len(SHAPES)))):
         n_starts = max(0, len(symbols) - shape[-1])
         hashes = np.full(n_starts, salt)
@@ -49,28 +49,45 @@ def _feature_hashes(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         whole = text[:n_starts] == text[shape[-1] :]
         yield text[:n_starts][whole], hashes[whole]
 
+    letters, entries = unpack(words.vocabulary)
+    codes, stems = words.codes, np.zeros(len(words.vocabulary), np.uint64)
+    for n_bytes in range(1, STEM_BYTES.stop):
+        stems = mix(stems + letters.take(entries[:-1] + n_bytes - 1, mode="clip"))
+        if n_bytes in STEM_BYTES:
+            longer = np.flatnonzero((np.diff(entries) > n_bytes)[codes])
+            text, codes = text[longer], codes[longer]
+            yield text, stems[codes]
+
 
-def _distinct(found: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-    texts, features = map(np.concatenate, zip(*found))
-    order = np.lexsort((features, texts))
-    firsts = order[run_bounds(texts[order], features[order])[:-1]]
-    return texts[firsts], features[firsts]
+def _graded(found: Iterable[tuple], words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Turn occurrences into features: an n-gram is present, is repeated, or is frequent too."""
+    texts, hashes = map(np.concatenate, zip(*found))
+    order = np.argsort(hashes + mix(texts))
+    runs = run_bounds(texts[order], hashes[order])
+    texts, hashes, counts = texts[order[runs[:-1]]], hashes[order[runs[:-1]]], np.diff(runs)
+    frequent = (counts > 1) & (counts * FREQUENT_EVERY >= np.diff(words.bounds)[texts])
+    n_grades = 1 + (counts > 1) + frequent
+    grades = ranges(0, n_grades).astype(np.uint64)
+    return np.repeat(texts, n_grades), np.repeat(hashes, n_grades) ^ grades
 
 
 def all_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of a text's number and a feature's hash, in order."""
-    return _distinct(list(_feature_hashes(texts)))
+    """The distinct pairs of a text's number and a feature's hash."""
+    words = split_terms(texts)
+    return _graded(_occurrences(words), words)
 
 
 def known_features(known: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Those pairs of ``all_features`` whose hash is in the sorted array ``known``."""
-    maybe, found = np.zeros(2**FILTER_BITS, bool), []
+    """Those pairs of ``all_features`` whose hash is in the sorted array ``known``, in order."""
+    words, maybe, found = split_terms(texts), np.zeros(2**FILTER_BITS, bool), []
     maybe[known >> 64 - FILTER_BITS] = True
-    for text, hashes in _feature_hashes(texts):
+    for text, hashes in _occurrences(words):
         likely = np.flatnonzero(maybe.take((hashes >> 64 - FILTER_BITS).view(np.int64)))
-        hits = likely[find_sorted(known, hashes[likely])[0]]
-        found.append((text[hits], hashes[hits]))
-    return _distinct(found)
+        found.append((text[likely], hashes[likely]))
+    text, hashes = _graded(found, words)
+    hits = find_sorted(known, hashes)[0]
+    hits = hits[np.lexsort((hashes[hits], text[hits]))]
+    return text[hits], hashes[hits]
 
 
 @dataclass(frozen=True)
@@ -141,38 +158,48 @@ def _encoded(admitted: np.ndarray, texts: pa.Array) -> Columns:
     return {"features": pack(columns, np.searchsorted(text, np.arange(len(texts) + 1)))}
 
 
-def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """The distinct ``text`` and ``label`` of a sample of the labelled documents."""
+def _class_sizes(saved: DataFrame, work: Workspace) -> tuple[int, int]:
+    return work.measure(saved, "toxic"), work.count(saved) - work.measure(saved, "toxic")
+
+
+def _examples(
+    docs: DataFrame, labels: DataFrame, max_examples: int, work: Workspace
+) -> tuple[DataFrame, float]:
+    """A sample's distinct ``text`` and ``label``, and the log-odds by which it overrates toxicity."""
     label = F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("label")
-    verdicts = labels.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(label)
+    n_toxic = F.count_if(F.col("label") == 1)
+    verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(label)
+    verdicts = work.save(verdicts, toxic=n_toxic)
+    rates = [min(1, max_examples / 2 / max(n, 1)) for n in _class_sizes(verdicts, work)]
     # At most max_examples short rows.
     chosen = F.broadcast(sample_per_label(verdicts, max_examples))
     examples = id_and_bytes(docs).join(chosen, "doc_id").groupBy("doc_id", "label")
     examples = examples.agg(F.min("text").alias("text")).drop("doc_id")
-    return examples.repartition(docs.sparkSession.sparkContext.defaultParallelism, "text").distinct()
+    examples = examples.repartition(work.spark.sparkContext.defaultParallelism, "text").distinct()
+    return work.save(examples, toxic=n_toxic), math.log(rates[0] / rates[1])
 
 
 def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     work: Workspace,
-    max_examples: int = 16_000,
+    max_examples: int = 8000,
     max_features: int = 2**14,
     learner: Ftrl = Ftrl(),
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` documents that ``labels`` (doc_id, toxic) marks.
 
-    Up to half of them are of each class. Executors count and extract the features, and the learner
-    sees only the ``max_features`` most telling ones, which also bounds the model.
+    Up to half of them are of each class, and the intercept makes up for that. Executors count and
+    extract the features. The learner sees only the ``max_features`` most telling ones, which also
+    bounds the model.
 
     Null labels teach nothing. A document with several labels is toxic if any says so, one with
     several texts stands for the least of them, and copies count once. Without examples of both
     classes no feature is learned; without any, every score is 0.5.
     """
     ship_library(docs.sparkSession)
-    examples = work.save(_examples(docs, labels, max_examples), toxic=F.count_if(F.col("label") == 1))
-    n_toxic = work.measure(examples, "toxic")
-    admitted = _admitted_features(examples, n_toxic, work.count(examples) - n_toxic, max_features)
+    examples, overrating = _examples(docs, labels, max_examples, work)
+    admitted = _admitted_features(examples, *_class_sizes(examples, work), max_features)
     encoded = annotate(examples, partial(_encoded, admitted), "features binary")
     table = encoded.select("features", "label").toArrow()
     work.release(examples)
@@ -180,7 +207,8 @@ def fit_toxicity_model(
     table = table.sort_by([("features", "ascending"), ("label", "ascending")])
     features, bounds = unpack(table["features"], np.int32)
     weights, intercept = learner.fit(features, bounds, table["label"].to_numpy(), len(admitted))
-    return ToxicityModel(admitted[weights != 0], weights[weights != 0].astype(np.float32), intercept)
+    used = weights != 0
+    return ToxicityModel(admitted[used], weights[used].astype(np.float32), intercept - overrating)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
