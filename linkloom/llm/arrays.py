@@ -95,6 +95,11 @@ def unpack(blobs: pa.Array | pa.ChunkedArray, dtype=np.uint8) -> tuple[np.ndarra
     return flat.view(dtype), (offsets - offsets[0]) // np.dtype(dtype).itemsize
 
 
+def byte_strings(blobs: pa.Array) -> list[bytes]:
+    """A binary column as a list. This way is several times faster than ``to_pylist``."""
+    return blobs.cast(pa.large_binary()).to_numpy(zero_copy_only=False).tolist()
+
+
 def pack(flat: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """A binary column with one value per run."""
     buffers = [None, pa.py_buffer(bounds * flat.itemsize), pa.py_buffer(np.ascontiguousarray(flat))]

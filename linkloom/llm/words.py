@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from xxhash import xxh3_64_intdigest
 
-from linkloom.llm.arrays import bounds_of, pack, unpack
+from linkloom.llm.arrays import bounds_of, byte_strings, pack, unpack
 
 WHITESPACE = b" \t\n\v\f\r"
 PUNCTUATION = string.punctuation.encode()
@@ -32,7 +32,7 @@ class Words:
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash for each word that, unlike its code, is the same in every slice."""
-        return hash_all(self.vocabulary.to_pylist())[self.codes]
+        return hash_all(byte_strings(self.vocabulary))[self.codes]
 
 
 def hash_all(values: list[bytes]) -> np.ndarray:
@@ -77,7 +77,7 @@ def split_terms(texts: pa.Array) -> Words:
     words = _split(_without_typography(data).lower(), bounds, WHITESPACE + PUNCTUATION)
     folded = [
         term if term.isascii() else term.decode(errors="replace").casefold().encode()
-        for term in words.vocabulary.to_pylist()
+        for term in byte_strings(words.vocabulary)
     ]
     encoded = pa.array(folded, pa.large_binary()).dictionary_encode()
     codes = encoded.indices.to_numpy().astype(np.intp)[words.codes]
