@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
@@ -15,11 +16,10 @@ from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from linkloom.llm.arrays import pack, unpack
+from linkloom.llm.arrays import byte_strings, pack, unpack
 from linkloom.llm.words import split_words
 
 MAX_CACHED_WORDS = 1_000_000
-WORDS_PER_CALL = 256
 
 # The text handling of lower-casing word tokenizers. Under it no token reaches across white space,
 # or from a letter into the punctuation after it.
@@ -33,7 +33,11 @@ WORD_SPLITTERS = [
     {"type": "Split", "pattern": {"Regex": WORD_PATTERN}, "behavior": "Removed", "invert": True},
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
-_PLAIN_WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([!-/:-@]*)")
+# The lower-case letters of ASCII and Latin-1, in UTF-8.
+_PLAIN_WORD = re.compile(rb"[a-z]*(?:\xc3[\x9f-\xb6\xb8-\xbf][a-z]*)*")
+# A byte-level model sees each invisible byte as a character from U+0100 on.
+_INVISIBLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_STAND_INS = [256 + _INVISIBLE.index(byte) if byte in _INVISIBLE else byte for byte in range(256)]
 
 
 def _works_word_by_word(settings: dict) -> bool:
@@ -45,10 +49,19 @@ def _works_word_by_word(settings: dict) -> bool:
     )
 
 
-def _stem_and_ending(word: bytes) -> tuple[bytes, bytes]:
-    """Let ``Word,`` share its entry with ``word``. Anything less plain stays in one piece."""
-    plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
-    return (plain[1].lower().encode(), plain[2].encode()) if plain else (word, b"")
+def _with_fewer_forms(texts: pa.Array) -> pa.Array:
+    """Rewrite `` Word,`` as `` word ,``, which has the same ids, so that fewer words are distinct.
+
+    A capital stays if a combining mark may follow it; their UTF-8 forms start with 0xCC or more.
+    """
+    data, bounds = unpack(texts)
+    data = data.copy()
+    capitals = np.flatnonzero(data[1:-1] - ord("A") < 26) + 1
+    capitals = capitals[(data[capitals - 1] <= ord(" ")) & (data[capitals + 1] < 0xCC)]
+    data[capitals] += ord("a") - ord("A")
+    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    marks = marks[data[marks - 1] - ord("a") < 26]
+    return pack(np.insert(data, marks, ord(" ")), bounds + np.searchsorted(marks, bounds))
 
 
 class _Encoder:
@@ -64,34 +77,39 @@ class _Encoder:
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        if self._by_word:
-            words = split_words(texts)
-            entries = pa.array(self._entries(words.vocabulary.to_pylist()), pa.large_binary())
-            ids, word_bounds = unpack(entries.take(words.codes), np.uint32)
-            return ids, word_bounds[words.bounds]
-        decoded = [text.decode(errors="replace") for text in texts.to_pylist()]
-        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-        entries = [np.array(encoding.ids, np.uint32).tobytes() for encoding in encodings]
-        return unpack(pa.array(entries, pa.large_binary()), np.uint32)
+        if not self._by_word:
+            return unpack(pa.array(self._encode_whole(byte_strings(texts))), np.uint32)
+        words = split_words(_with_fewer_forms(texts))
+        entries = pa.array(self._entries(byte_strings(words.vocabulary)), pa.large_binary())
+        ids, word_bounds = unpack(entries.take(words.codes), np.uint32)
+        return ids, word_bounds[words.bounds]
 
     def _entries(self, words: list[bytes]) -> list[bytes]:
         known = self._known
         if len(known) > MAX_CACHED_WORDS:
             known.clear()
         entries = list(map(known.get, words))
-        new = {at: _stem_and_ending(words[at]) for at, ids in enumerate(entries) if ids is None}
-        parts = list({part for pair in new.values() for part in pair if part not in known})
-        for start in range(0, len(parts), WORDS_PER_CALL):
-            self._learn(parts[start : start + WORDS_PER_CALL])
-        for at, (stem, ending) in new.items():
-            entries[at] = known[words[at]] = known[stem] + known[ending]
+        new = [at for at, ids in enumerate(entries) if ids is None]
+        self._learn([words[at] for at in new])
+        for at in new:
+            entries[at] = known[words[at]]
         return entries
 
     def _learn(self, words: list[bytes]) -> None:
-        decoded = [word.decode(errors="replace") for word in words]
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        self._known.update(zip(words, pack(np.array(encoding.ids, np.uint32), bounds).to_pylist()))
+        """Plain lower-case words need no normalizing or splitting, and go straight to the model."""
+        tokenize, others = self._tokenizer.model.tokenize, []
+        for word in words:
+            if _PLAIN_WORD.fullmatch(word):
+                tokens = tokenize(word.decode("latin-1").translate(_STAND_INS))
+                self._known[word] = array("I", [token.id for token in tokens]).tobytes()
+            else:
+                others.append(word)
+        self._known.update(zip(others, self._encode_whole(others)))
+
+    def _encode_whole(self, texts: list[bytes]) -> list[bytes]:
+        decoded = [text.decode(errors="replace") for text in texts]
+        encodings = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
+        return [array("I", encoding.ids).tobytes() for encoding in encodings]
 
 
 @lru_cache(maxsize=1)
