@@ -58,6 +58,14 @@ class Block:
         """The rows whose texts hold the given offsets of ``data``."""
         return np.searchsorted(self.bounds, offsets, "right") - 1
 
+    def merge(self, starts: np.ndarray, ends: np.ndarray) -> Spans:
+        """Join the spans of ``data`` that overlap or touch within one text."""
+        # Moving each text on by its row number keeps the spans of neighbours apart.
+        row = self.row_at(starts)
+        starts, ends = merge_spans(starts + row, ends + row)
+        row = np.searchsorted(self.bounds + np.arange(len(self.bounds)), starts, "right") - 1
+        return starts - row, ends - row
+
 
 class Grouping:
     """Values grouped by key, for aggregating them in NumPy."""
@@ -131,12 +139,8 @@ class Blocks:
 
 
 def _without_spans(block: Block, starts: np.ndarray, ends: np.ndarray) -> dict:
-    # Moving each document on by its row number keeps the spans of neighbours from joining.
-    row, numbers = block.row_at(starts), np.arange(len(block.bounds))
-    starts, ends = merge_spans(starts + row, ends + row)
-    span_bounds = np.searchsorted(starts, block.bounds + numbers)
-    row = np.repeat(numbers[:-1], np.diff(span_bounds))
-    starts, ends = starts - row, ends - row
+    starts, ends = block.merge(starts, ends)
+    span_bounds, origins = np.searchsorted(starts, block.bounds), block.bounds[block.row_at(starts)]
     edges = np.concatenate([[0], np.column_stack([starts, ends]).ravel(), [len(block.data)]])
     stays = np.repeat(np.arange(len(edges) - 1) % 2 == 0, np.diff(edges))
     n_bytes, n_removed = np.diff(block.bounds), run_sums(ends - starts, span_bounds)
@@ -144,7 +148,7 @@ def _without_spans(block: Block, starts: np.ndarray, ends: np.ndarray) -> dict:
         "text": pack(block.data[stays], bounds_of(n_bytes - n_removed)),
         "n_bytes": n_bytes,
         "n_removed": n_removed,
-        "removed": nest(span_bounds, start=starts - block.bounds[row], end=ends - block.bounds[row]),
+        "removed": nest(span_bounds, start=starts - origins, end=ends - origins),
     }
 
 

@@ -14,6 +14,7 @@ substrings. Equal windows have equal anchors, so the index can be sharded by anc
 
 from __future__ import annotations
 
+import itertools
 import math
 from dataclasses import dataclass
 
@@ -124,22 +125,25 @@ class _Search:
         return starts, ends, np.repeat(shards, n_passages)
 
     def passages(self, block: Block, notes: pa.Table) -> dict:
-        """A block's passages. Later copies within it go without their text, to any shard."""
+        """A block's passages, each sent to the index once.
+
+        Copies in its later documents are joined up and go without their text, to any shard.
+        """
         starts, ends, shards = self._routed_spans(block, notes)
-        data, ids = block.data.tobytes(), block.ids[block.row_at(starts)]
-        texts, owners = [], {}
-        for start, end, doc_id in zip(starts.tolist(), ends.tolist(), ids.tolist()):
-            text = data[start:end]
-            texts.append(text if owners.setdefault(text, doc_id) == doc_id else b"")
-        is_copy = np.array([not text for text in texts], bool)
+        data, ids, owners = block.data.tobytes(), block.ids[block.row_at(starts)], {}
+        texts = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+        first = np.array(list(map(owners.setdefault, texts, ids.tolist())), np.int64) == ids
+        texts, shards = list(itertools.compress(texts, first)), shards[first]
         shards = np.where(shards == BY_WINDOW, self._shards(hash_all(texts)), shards)
+        copy_starts, copy_ends = block.merge(starts[~first], ends[~first])
+        starts = np.append(starts[first], copy_starts)
         return {
-            "shard": np.where(is_copy, self._shards(mix(ids)), shards),
+            "shard": np.append(shards, self._shards(mix(copy_starts + (block.number << 32)))),
             "block": np.full(len(starts), block.number),
-            "doc_id": ids,
+            "doc_id": block.ids[block.row_at(starts)],
             "start": starts,
-            "end": ends,
-            "passage": texts,
+            "end": np.append(ends[first], copy_ends),
+            "passage": texts + [b""] * len(copy_starts),
         }
 
     def repeats(self, shard: pa.Table) -> dict:
