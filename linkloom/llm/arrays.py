@@ -22,6 +22,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed ^ (mixed >> 31)
 
 
+def top_bits(hashes: np.ndarray, n_bits: int) -> np.ndarray:
+    """The cell of each 64-bit hash in a table of ``2 ** n_bits``."""
+    return (hashes >> (64 - n_bits)).view(np.int64)
+
+
 def bounds_of(lengths) -> np.ndarray:
     """The bounds of consecutive runs of the given lengths."""
     bounds = np.zeros(len(lengths) + 1, np.int64)

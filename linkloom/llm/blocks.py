@@ -15,13 +15,16 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linkloom.llm.arrays import bounds_of, merge_spans, nest, pack, run_bounds, run_sums, unpack
 from linkloom.llm.batches import Layout, quoted, ship_library, text_bytes
+from linkloom.runtime.skew import Salts
 
+# What a row weighs besides its text.
+ROW_BYTES = 32
 MIN_BLOCK_BYTES = 2**18
 BLOCK_BYTES = 4 * 2**20
 MAX_BLOCK_BYTES = 32 * 2**20
@@ -100,14 +103,21 @@ class Blocks:
     def of(cls, docs: DataFrame) -> Blocks:
         """Measure a corpus and deal it out. Other columns ride along in the struct ``rest``."""
         ship_library(docs.sparkSession)
-        # Rows weigh something even if their texts are empty.
-        n_bytes = docs.agg(F.sum(F.length(text_bytes()) + 32)).first()[0] or 0
+        n_rows, n_bytes = docs.agg(F.count("*"), F.sum(F.length(text_bytes()))).first()
+        n_bytes = (n_bytes or 0) + ROW_BYTES * n_rows
         count = block_count(n_bytes, docs.sparkSession.sparkContext.defaultParallelism)
         doc_id, text = F.col("doc_id").cast("long"), text_bytes().alias("text")
-        block = F.pmod(F.xxhash64(doc_id, text), F.lit(count)).cast("int").alias("block")
         others = docs.drop("doc_id", "text", *CUT_COLUMNS).columns
         rest = [F.struct(*map(quoted, others)).alias("rest")] if others else []
-        return cls(docs.select(block, doc_id, text, *rest), count, n_bytes)
+
+        def dealt_by(*columns: Column) -> DataFrame:
+            block = F.pmod(F.xxhash64(*columns), F.lit(count)).cast("int").alias("block")
+            return docs.select(block, doc_id, text, *rest)
+
+        if Salts.find(docs.select("doc_id"), "doc_id", n_rows).counts:
+            # Very many rows may be identical. Only their numbers differ, and these must be fixed.
+            return cls(dealt_by(F.monotonically_increasing_id()).checkpoint(), count, n_bytes)
+        return cls(dealt_by(doc_id, text), count, n_bytes)
 
     def apply(
         self, notes: DataFrame, visit: Callable[[Block, pa.Table], Mapping], layout: Layout
@@ -213,9 +223,14 @@ class Census:
         sent = blocks.rows.groupBy("block").applyInArrow(send, reports.spark)
         return sent.groupBy("bucket").applyInArrow(reply, answers.spark)
 
-    def answers(self, notes: pa.Table) -> tuple[np.ndarray, Arrays]:
-        """The keys that a block got an answer for, sorted, and the answers."""
-        return self._unpacked(notes.sort_by("bucket"), self.answered)
+    def answers_for(self, reported: Grouping, notes: pa.Table) -> tuple[np.ndarray, Arrays]:
+        """Of the occurrences behind a block's report: which have an answer, and what it is."""
+        keys, answers = self._unpacked(notes.sort_by("bucket"), self.answered)
+        numbers = np.full(len(reported.keys), -1)
+        numbers[np.searchsorted(reported.keys, keys)] = np.arange(len(keys))
+        numbers = reported.expand(numbers)
+        answered = np.flatnonzero(numbers >= 0)
+        return answered, {name: answers[name][numbers[answered]] for name in self.answered}
 
     def _packed(self, blocks: np.ndarray, keys: np.ndarray, values: Arrays, fields: Fields) -> dict:
         buckets = keys >> self._bucket_shift
@@ -236,4 +251,5 @@ class Census:
 
 
 def _packed_layout(fields: Fields) -> Layout:
-    return Layout(", ".join(["block int, bucket int, keys binary", *(f"{n} binary" for n in fields)]))
+    packed = ", ".join(f"{name} binary" for name in ("keys", *fields))
+    return Layout(f"block int, bucket int, {packed}")

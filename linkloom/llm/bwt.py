@@ -84,7 +84,7 @@ def common_prefixes(transform: np.ndarray, threshold: int) -> np.ndarray:
 
 
 def least_among_equals(symbols: np.ndarray, values: np.ndarray, length: int) -> np.ndarray:
-    """For each position, the least value at any position that starts the same ``length`` symbols."""
+    """For each position, the least value at any that starts the same ``length`` symbols."""
     suffixes = suffix_array(symbols, length)
     firsts = np.flatnonzero(common_prefixes(symbols[suffixes - 1], length) < length)
     least = np.empty_like(values)

@@ -67,15 +67,16 @@ def closest_end(pattern: Sequence[int], text: Sequence[int]) -> tuple[int, int]:
     places: dict[int, int] = {}
     for at, symbol in enumerate(pattern):
         places[symbol] = places.get(symbol, 0) | 1 << at
-    everything, last_row = (1 << len(pattern)) - 1, 1 << len(pattern) - 1
+    everything, last_row = (1 << len(pattern)) - 1, 1 << (len(pattern) - 1)
     up, down, distance = everything, 0, len(pattern)
     best = distance, 0
     for end, symbol in enumerate(text, 1):
         equal = places.get(symbol, 0)
-        level = ((equal & up) + up ^ up) | equal | down
+        level = (((equal & up) + up) ^ up) | equal | down
         rises, falls = down | ~(level | up), up & level
         distance += bool(rises & last_row) - bool(falls & last_row)
-        up, down = (falls << 1 | ~(level | rises << 1)) & everything, rises << 1 & level & everything
+        rises, falls = rises << 1, falls << 1
+        up, down = (falls | ~(level | rises)) & everything, rises & level & everything
         if distance < best[0]:
             best = distance, end
     return best

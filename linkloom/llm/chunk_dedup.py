@@ -75,10 +75,10 @@ def _judge(digests: Grouping, facts: Arrays) -> tuple[np.ndarray, Arrays]:
 
 def _repeats(census: Census, radius: int, min_bytes: int, block: Block, notes: pa.Table) -> Spans:
     bounds, rows, digests = _chunks(block, radius)
-    owner = digests.reduce(np.minimum, block.ids[rows])
-    elsewhere, answers = census.answers(notes)
-    owner[np.searchsorted(digests.keys, elsewhere)] = answers["owner"]
-    repeated = digests.expand(owner) < block.ids[rows]
+    owners = digests.expand(digests.reduce(np.minimum, block.ids[rows]))
+    owned_elsewhere, answers = census.answers_for(digests, notes)
+    owners[owned_elsewhere] = answers["owner"]
+    repeated = owners < block.ids[rows]
     runs = run_bounds(rows, repeated)
     starts, ends = bounds[runs[:-1]], bounds[runs[1:]]
     chosen = repeated[runs[:-1]] & (ends - starts >= min_bytes)

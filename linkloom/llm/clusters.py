@@ -29,7 +29,8 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
         lowest = nodes.select(F.col("doc_id").alias("parent"), least)
         raised = lookup(edges, lowest, "parent", save_in=work).select(child, least.alias("parent"))
         raised = work.save(raised.distinct())
-        paired = lookup(raised, raised.groupBy(child).agg(F.min(parent).alias("least")), "child", save_in=work)
+        lowest = raised.groupBy(child).agg(F.min(parent).alias("least"))
+        paired = lookup(raised, lowest, "child", save_in=work)
         moved = paired.select(F.when(parent == least, child).otherwise(parent), least)
         earlier, edges = edges, work.save(moved.toDF("child", "parent").distinct())
         work.release(earlier, nodes, raised)

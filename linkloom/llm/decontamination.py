@@ -9,16 +9,18 @@ than the allowed edits could explain are skipped, which loses nothing.
 from __future__ import annotations
 
 import math
+import warnings
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import GOLDEN, bounds_of, merge_spans, owners, ranges
+from linkloom.llm.arrays import GOLDEN, bounds_of, merge_spans, owners, ranges, top_bits
 from linkloom.llm.batches import Columns, annotate, text_bytes
 from linkloom.llm.cgk import WalkHasher, closest_end
 from linkloom.llm.words import split_terms
@@ -29,7 +31,9 @@ FILTER_BITS = 22
 KEYS_PER_PASS = 2**16
 RECALL_TRIALS = 200
 REPETITIONS = (8, 16, 32, 64, 128, 256, 512)
-BLOCK_BYTES = 4 * 2**20
+BLOCK_BYTES = 8 * 2**20
+# What an item counts for in a block besides its text. This also bounds the keys of a block.
+ITEM_BYTES = 256
 
 LEAK = "item_id long, n_edits int, start long, end long"
 
@@ -85,7 +89,7 @@ class _SizeClass:
 def _cells(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The filter cells of all words and of all pairs of neighbours."""
     pairs = symbols[:-1] * GOLDEN + symbols[1:]
-    return tuple((hashes >> 64 - FILTER_BITS).view(np.int64) for hashes in (symbols, pairs))
+    return top_bits(symbols, FILTER_BITS), top_bits(pairs, FILTER_BITS)
 
 
 class BenchmarkIndex:
@@ -144,6 +148,8 @@ class BenchmarkIndex:
             recall = len(np.unique(trial[planted[trial] == item])) / RECALL_TRIALS
             if recall >= self._tolerance.recall:
                 break
+        else:
+            warnings.warn(f"items of {width} words reach a recall of only {recall}", stacklevel=2)
         return replace(table, recall=recall)
 
     def _foreign(self, symbols: np.ndarray) -> list[np.ndarray]:
@@ -169,20 +175,29 @@ class BenchmarkIndex:
             found = text, low // stride, low % stride - text, high % stride - text
             yield from zip(*(column.tolist() for column in found))
 
+    def _verified(self, item: int, region: list[int]) -> tuple[int, int, int] | None:
+        """The edits, first word and last word of the item's closest occurrence, if it is close."""
+        pattern = self._item(item)
+        n_edits, end = closest_end(pattern, region)
+        if n_edits > self._tolerance.edits(len(pattern)):
+            return None
+        nearby = region[max(0, end - len(pattern) - n_edits) : end]
+        return n_edits, end - closest_end(pattern[::-1], nearby[::-1])[1], end - 1
+
     def search(self, texts: pa.Array) -> Columns:
-        """The column ``leaks``: for each text, the closest occurrence of each item that it holds."""
+        """The column ``leaks``: for each text, the closest occurrence of each item in it."""
         words = split_terms(texts)
-        symbols, found = words.hashes(), [{} for _ in range(len(texts))]
+        symbols, occurrences = words.hashes(), defaultdict(list)
         for text, item, low, high in self._suspects(symbols, words.bounds):
-            pattern, region = self._item(item), symbols[low:high].tolist()
-            n_edits, end = closest_end(pattern, region)
-            known = found[text].get(item)
-            if n_edits <= self._tolerance.edits(len(pattern)) and not (known and known[1] <= n_edits):
-                nearby = region[max(0, end - len(pattern) - n_edits) : end]
-                first = low + end - closest_end(pattern[::-1], nearby[::-1])[1]
-                span = np.array([words.starts[first], words.ends[low + end - 1]])
-                found[text][item] = self._ids[item], n_edits, *(span - words.text_bounds[text]).tolist()
-        return {"leaks": [[own[item] for item in sorted(own)] for own in found]}
+            if verified := self._verified(item, symbols[low:high].tolist()):
+                n_edits, first, last = verified
+                origin = words.text_bounds[text]
+                start, end = words.starts[low + first] - origin, words.ends[low + last] - origin
+                occurrences[text, item].append((n_edits, int(start), int(end)))
+        leaks = [[] for _ in range(len(texts))]
+        for (text, item), found in sorted(occurrences.items()):
+            leaks[text].append((self._ids[item], *min(found)))
+        return {"leaks": leaks}
 
 
 def _plausible_windows(
@@ -206,7 +221,7 @@ def _plausible_windows(
 def _item_blocks(benchmark: DataFrame, block_bytes: int, work: Workspace) -> Iterator[pa.Table]:
     """The distinct items in blocks of about ``block_bytes``, fetched one at a time."""
     items = benchmark.select(F.col("item_id").cast("long"), text_bytes().alias("text")).distinct()
-    items = work.save(items, n_bytes=F.sum(F.length("text") + 8))
+    items = work.save(items, n_bytes=F.sum(F.length("text") + ITEM_BYTES))
     n_blocks = max(1, math.ceil((work.measure(items, "n_bytes") or 0) / block_bytes))
     for block in range(n_blocks):
         yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block).toArrow()
@@ -221,7 +236,7 @@ def _leaks_of_block(docs: DataFrame, index: BenchmarkIndex, work: Workspace) ->
     return leaks
 
 
-def _row_key():
+def _row_key() -> Column:
     """Tells rows apart that share a ``doc_id`` or lack one."""
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash")).alias("row_key")
 

@@ -61,5 +61,6 @@ class Ftrl:
             chosen = order[first : first + self.batch_size]
             sizes = bounds[chosen + 1] - bounds[chosen]
             used, columns = np.unique(features[ranges(bounds[chosen], sizes)], return_inverse=True)
-            batches.append((used, columns, np.repeat(np.arange(len(chosen)), sizes), labels[chosen]))
+            rows = np.repeat(np.arange(len(chosen)), sizes)
+            batches.append((used, columns, rows, labels[chosen]))
         return batches

@@ -45,6 +45,7 @@ SETS = (
     "doc_id long, n_shingles long, n_shared long, digest binary, tiles array<long>,"
     " signature binary, shared binary"
 )
+PROFILE = ("n_shared", "digest", "tiles", "signature", "shared")
 MEMBER = ("set_id", "component_id", "n_shingles", "n_shared", "signature")
 
 
@@ -87,33 +88,33 @@ class _Shingling:
         home = shingles.reduce(np.minimum, facts["block"].astype(np.uint32) << 8 | facts["row"])
         return shingles.expand(n_docs > 1), {"level": level, "home": home}
 
+    def _profile(self, size: int, shared: np.ndarray, answers: Arrays) -> dict:
+        """What the join needs of one set, given its shared shingles and the answers for them."""
+        min_overlap = -(-size * self.percent // 100)
+        prefix = np.argsort(answers["level"], kind="stable")[: len(shared) - min_overlap + 1]
+        homes = set(answers["home"][prefix].tolist())
+        bands = range(min_overlap.bit_length(), size.bit_length() + 1)
+        return {
+            "n_shared": len(shared),
+            # A set with shingles of its own equals no other.
+            "digest": xxh3_128_digest(shared.tobytes()) if len(shared) == size else None,
+            "tiles": [home * N_BANDS + band for home in homes for band in bands],
+            "signature": signature(shared, size),
+            "shared": shared.tobytes(),
+        }
+
     def describe(self, block: Block, notes: pa.Table) -> dict:
-        """The columns of SETS. All but the first two are null for a set without a partner."""
+        """The columns of SETS. Those of PROFILE are null for a set that cannot have a partner."""
         hashes, bounds = shingle_sets(block.texts, self.n_words)
-        shingles = Grouping(self.census.keys(hashes))
-        keys, answers = self.census.answers(notes)
-        answer = np.full(len(shingles.keys), -1)
-        answer[np.searchsorted(shingles.keys, keys)] = np.arange(len(keys))
-        answer = shingles.expand(answer)
-        shared = np.flatnonzero(answer >= 0)
-        hashes, (levels, homes) = hashes[shared], (answers[n][answer[shared]] for n in ANSWERED)
-        sizes, bounds = np.diff(bounds), np.searchsorted(shared, bounds)
-        min_overlaps = -(-sizes * self.percent // 100)
-
-        names = "n_shared", "digest", "tiles", "signature", "shared"
-        described = [[None] * len(names)] * len(sizes)
-        has_id = np.asarray(block.rows["doc_id"].is_valid())
-        for row in np.flatnonzero(has_id & (sizes > 0) & (np.diff(bounds) >= min_overlaps)):
-            own, size, overlap = slice(*bounds[row : row + 2]), int(sizes[row]), int(min_overlaps[row])
-            members = hashes[own]
-            prefix = np.argsort(levels[own], kind="stable")[: len(members) - overlap + 1]
-            bands = range(overlap.bit_length(), size.bit_length() + 1)
-            tiles = [home * N_BANDS + b for home in set(homes[own][prefix].tolist()) for b in bands]
-            # A set with shingles of its own equals no other, so its digest must not either.
-            unique = b"" if len(members) == size else f"{block.number} {row}".encode()
-            digest = xxh3_128_digest(members.tobytes() + unique)
-            described[row] = len(members), digest, tiles, signature(members, size), members.tobytes()
-        columns = {name: [values[at] for values in described] for at, name in enumerate(names)}
+        shared, answers = self.census.answers_for(Grouping(self.census.keys(hashes)), notes)
+        sizes, hashes, bounds = np.diff(bounds), hashes[shared], np.searchsorted(shared, bounds)
+        hopeful = (sizes > 0) & (100 * np.diff(bounds) >= self.percent * sizes)
+        profiles = [{}] * len(sizes)
+        for row in np.flatnonzero(hopeful & np.asarray(block.rows["doc_id"].is_valid())):
+            own = slice(bounds[row], bounds[row + 1])
+            own_answers = {name: values[own] for name, values in answers.items()}
+            profiles[row] = self._profile(int(sizes[row]), hashes[own], own_answers)
+        columns = {name: [profile.get(name) for profile in profiles] for name in PROFILE}
         return columns | {"doc_id": block.rows["doc_id"], "n_shingles": sizes}
 
 
@@ -170,7 +171,8 @@ class _Join:
 
     def components(self) -> DataFrame:
         """The ``component_id`` of every ``doc_id`` that has a link."""
-        sets, work = self.sets, self.work
+        digest = F.coalesce("digest", F.col("set_id").cast("string").cast("binary"))
+        sets, work = self.sets.withColumn("digest", digest), self.work
         first = F.min("set_id").alias("set_id"), F.min_by("doc_id", "set_id").alias("component_id")
         originals = work.save(sets.groupBy("digest").agg(*first))
         copies = lookup(sets.select("doc_id", "digest"), originals, "digest")
@@ -187,8 +189,8 @@ class _Join:
             return found
         crowded = members.where(is_crowded).withColumnRenamed("component_id", "doc_id")
         crowded = lookup(crowded, found, "doc_id", "left")
-        crowded = work.save(crowded.withColumn("component_id", F.coalesce("component_id", "doc_id")))
-        return connected_components(found.union(self._remaining_links(crowded)), work)
+        crowded = crowded.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        return connected_components(found.union(self._remaining_links(work.save(crowded))), work)
 
 
 def near_duplicate_groups(
@@ -223,7 +225,7 @@ def near_duplicate_groups(
 def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     """Of each of the ``near_duplicate_groups``, one unchanged row with the least ``doc_id``.
 
-    Among rows that share that id, the one with the greatest text stays. Rows without an id all stay.
+    Of rows that share that id, the one with the greatest text stays. Rows without an id all stay.
     """
     doc_id = F.col("doc_id")
     leaders = groups.where(doc_id == F.col("component_id")).groupBy("doc_id").count()

@@ -6,6 +6,7 @@ letters. So that many positions advance at once, a text is read in overlapping *
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,10 +30,12 @@ _SYMBOLS = np.array(list(bytes(range(256)).lower()))
 _IS_LETTER = np.array([*(byte >= 0x80 or chr(byte).isalpha() for byte in range(256)), False])
 _LETTER = regex.compile(r"\p{L}")
 
-SCHEMA = "lang_pred string, score double, languages array<struct<lang: string, probability: double>>"
+SCHEMA = "lang_pred string, score double, languages array<struct<lang string, probability double>>"
 
 
-def _lanes(data: np.ndarray, bounds: np.ndarray, texts: np.ndarray, starts: np.ndarray, width: int):
+def _lanes(
+    data: np.ndarray, bounds: np.ndarray, texts: np.ndarray, starts: np.ndarray, width: int
+) -> np.ndarray:
     """One column of symbols per lane, reading on from ``starts`` within the given texts."""
     places = starts + np.arange(width)[:, None]
     inside = (places >= bounds[texts]) & (places < bounds[texts + 1])
@@ -68,7 +71,7 @@ class LanguageModel:
         network.train(draw_batch, n_steps if len(languages) > 1 else 0, LEARNING_RATE)
         return cls(languages, network)
 
-    def _passes(self, texts: pa.Array):
+    def _passes(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
         """Batches of lanes: their texts, their symbols, and the probabilities at each position."""
         data, bounds = unpack(texts)
         n_lanes = -(-np.diff(bounds) // LANE_BYTES)
@@ -121,13 +124,15 @@ def fit_language_model(
     give the same model, however they are partitioned.
     """
     text = text_bytes()
-    start = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.greatest(F.length(text) - EXCERPT_BYTES, F.lit(1)))
+    n_starts = F.greatest(F.length(text) - EXCERPT_BYTES, F.lit(1))
+    start = F.pmod(F.xxhash64("doc_id", F.lit(seed)), n_starts)
     excerpt = F.substring(text, start.cast("int") + 1, EXCERPT_BYTES).alias("excerpt")
     usable = docs.where(F.col("text").rlike(r"\p{L}"))
     examples = usable.select("doc_id", F.col("lang").cast("string").alias("label"), excerpt)
     sample = sample_per_label(examples, max_examples).toArrow()
     sample = sample.sort_by([("label", "ascending"), ("excerpt", "ascending")])
-    return LanguageModel.train(sample["excerpt"], sample["label"].to_pylist(), n_units, n_steps, seed)
+    texts, labels = sample["excerpt"], sample["label"].to_pylist()
+    return LanguageModel.train(texts, labels, n_units, n_steps, seed)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

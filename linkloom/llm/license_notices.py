@@ -26,7 +26,7 @@ _NAMED = [
     ("ISC", "permissive", ["the {ISC} License"]),
     ("BSD-2-Clause", "permissive", ["the {BSD 2}-Clause License"]),
     ("BSD-3-Clause", "permissive", ["the {BSD 3}-Clause License"]),
-    ("Apache-2.0", "permissive", ["the {Apache} License, Version {2}.0", "the {Apache 2}.0 License"]),
+    ("Apache-2.0", "permissive", ["the {Apache} License, Version {2}.0", "{Apache 2}.0"]),
     ("MPL-2.0", "copyleft", ["the {Mozilla} Public License, Version {2}.0"]),
     ("GPL-2.0", "copyleft", ["the GNU {General Public} License, version {2}", "the {GPLv2}"]),
     ("GPL-3.0", "copyleft", ["the GNU {General Public} License, version {3}", "the {GPLv3}"]),
@@ -79,7 +79,9 @@ _ISC_GRANT = (
     " without {fee} is hereby granted, provided that the above copyright notice and this permission"
     " notice appear in all copies."
 )
-_MPL_HEADER = "This Source Code Form is subject to the terms of the {Mozilla} Public License, v. {2}.0."
+_MPL_HEADER = (
+    "This Source Code Form is subject to the terms of the {Mozilla} Public License, v. {2}.0."
+)
 _UNLICENSE = "This is free and {unencumbered} software released into the public domain."
 
 NOTICES = (

@@ -19,9 +19,10 @@ from linkloom.llm.license_notices import CATEGORIES, NOTICES, Notice
 from linkloom.llm.patience import align
 from linkloom.llm.words import Words, split_terms
 
-# On each side of a key word, a notice may take this many times its template's words, and a few more.
+# On each side of a key word, a notice may take this many times its template's words, plus a few.
 STRETCH, SLACK_WORDS = 1.5, 2
 
+SUMMARY = ("license", "category", "coverage")
 SCHEMA = (
     "license string, category string, coverage double, notices array<struct<"
     "license: string, category: string, coverage: double, start: long, end: long>>"
@@ -53,14 +54,12 @@ class _Template:
 
 
 class _Scan:
-    """The words of a slice of texts, with the places of all words that any template has."""
+    """The words of a slice of texts, with the codes of the templates' words; -1 if absent."""
 
     def __init__(self, words: Words, terms: list[bytes]) -> None:
         self._words = words
         codes = pc.index_in(pa.array(terms, pa.large_binary()), words.vocabulary).fill_null(-1)
         self._codes = dict(zip(terms, codes.to_pylist()))
-        # The last entry serves the code -1 of words that the texts lack.
-        self._counts = np.bincount(words.codes, minlength=len(words.vocabulary) + 1)
         self._places: dict[int, list[int]] = {-1: []}
 
     def _places_of(self, code: int) -> list[int]:
@@ -71,11 +70,12 @@ class _Scan:
     def _regions(self, template: _Template, wanted: list[int], n_needed: int) -> set[tuple]:
         """The surroundings of words that no match can do without.
 
-        That is the rarest required word or, if none is required, one more than may be missing.
+        That is the longest required word or, if none is required, one more than may be missing.
         """
-        rarest = sorted(template.required or range(len(wanted)), key=lambda at: self._counts[wanted[at]])
+        choice = sorted(template.required) or range(len(wanted))
+        longest = sorted(choice, key=lambda at: -len(template.terms[at]))
         bounds, regions = self._words.bounds, set()
-        for at in rarest[: 1 if template.required else len(wanted) - n_needed + 1]:
+        for at in longest[: 1 if template.required else len(wanted) - n_needed + 1]:
             before, after = (int(STRETCH * n) + SLACK_WORDS for n in (at, len(wanted) - at - 1))
             for place in self._places_of(wanted[at]):
                 text = int(bounds.searchsorted(place, "right")) - 1
@@ -87,7 +87,8 @@ class _Scan:
         """Every match of one template, with the number of its text."""
         wanted = [self._codes[term] for term in template.terms]
         n_needed = next(n for n in range(1, len(wanted) + 1) if n / len(wanted) >= min_coverage)
-        if np.count_nonzero(self._counts[wanted]) < n_needed:
+        present = np.array(wanted) >= 0
+        if present.sum() < n_needed or not present[list(template.required)].all():
             return
         for text, low, high in self._regions(template, wanted, n_needed):
             region = self._words.codes[low:high].tolist()
@@ -95,8 +96,8 @@ class _Scan:
                 continue
             pairs = align(region, wanted)
             if len(pairs) >= n_needed and template.required <= {at for _, at in pairs}:
-                first, last = low + pairs[0][0], low + pairs[-1][0]
-                yield text, _Match(len(pairs), len(pairs) / len(wanted), first, last, template.notice)
+                span = low + pairs[0][0], low + pairs[-1][0]
+                yield text, _Match(len(pairs), len(pairs) / len(wanted), *span, template.notice)
 
 
 def _best_of_overlapping(matches: list[_Match]) -> list[_Match]:
@@ -135,7 +136,7 @@ def _scan(templates: list[_Template], min_coverage: float, texts: pa.Array) -> C
         max(own, key=lambda notice: CATEGORIES.index(notice["category"]), default={"coverage": 0.0})
         for own in notices
     ]
-    summary = {name: [n.get(name) for n in strictest] for name in ("license", "category", "coverage")}
+    summary = {name: [notice.get(name) for notice in strictest] for name in SUMMARY}
     return summary | {"notices": notices}
 
 

@@ -116,7 +116,7 @@ def _matched(blocks: DataFrame) -> DataFrame:
 
 
 def _settled(matched: DataFrame, capacity: int) -> DataFrame:
-    """Give the placed pieces their ``offset``, and leave one row per gap with what remains of it."""
+    """Give the placed pieces their ``offset``, and leave one row with what remains of each gap."""
     size, room, is_piece = F.col("size"), F.col("room"), F.col("piece_id").isNotNull()
     alone = F.when(F.col("sequence_id").isNull(), F.col("piece_id"))
     order = Window.partitionBy("sequence_id", alone).orderBy(F.asc_nulls_last("piece_id"))

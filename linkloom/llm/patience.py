@@ -25,11 +25,12 @@ def longest_increasing(pairs: list[Pair]) -> list[Pair]:
 
 
 def _anchors(text: Sequence[Hashable], template: Sequence[Hashable]) -> list[Pair]:
-    """Words unique to both sides, in one order. Failing that, the rarest common word's first use."""
+    """Words unique to both sides, in one order; or else the first use of the rarest common word."""
     in_text, in_template = Counter(text), Counter(template)
-    places = {word: at for at, word in enumerate(template) if in_template[word] == in_text[word] == 1}
-    if places:
-        return longest_increasing([(at, places[word]) for at, word in enumerate(text) if word in places])
+    places = {word: at for at, word in enumerate(template) if in_template[word] == 1}
+    unique = [(at, places[w]) for at, w in enumerate(text) if in_text[w] == 1 and w in places]
+    if unique:
+        return longest_increasing(unique)
     common = [word for word in in_template if word in in_text]
     if not common:
         return []

@@ -63,7 +63,8 @@ class PerfectHash:
 
     def to_bytes(self) -> bytes:
         """The number of levels, their sizes and their bits, as little-endian 64-bit words."""
-        return len(self._sizes).to_bytes(8, "little") + self._sizes.tobytes() + self._words.tobytes()
+        n_levels = len(self._sizes).to_bytes(8, "little")
+        return n_levels + self._sizes.tobytes() + self._words.tobytes()
 
     @classmethod
     def from_bytes(cls, data: bytes) -> PerfectHash:

@@ -68,16 +68,18 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that a fifth of the documents is held out from."""
-    docs, held_out = read_table(spark, data_dir, "documents"), fold(5).eqNullSafe(0)
-    identified = identify_languages(_texts(spark, data_dir), fit_language_model(docs.where(~held_out)))
+    held_out = fold(5).eqNullSafe(0)
+    model = fit_language_model(read_table(spark, data_dir, "documents").where(~held_out))
+    identified = identify_languages(_texts(spark, data_dir), model)
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity, by a model that a third of the labels is held out from."""
     docs, held_out = _texts(spark, data_dir), fold(3).eqNullSafe(1)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
     with Workspace(spark) as work:
-        model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~held_out), work)
+        model = fit_toxicity_model(docs, labels, work)
     scored = score_toxicity(docs, model, threshold=0.7)
     return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
@@ -90,7 +92,8 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group, where documents link by sharing 85% of their 4-word shingles."""
     with Workspace(spark) as work:
-        return work.keep(near_duplicate_groups(_texts(spark, data_dir), work, n_words=4, percent=85))
+        groups = near_duplicate_groups(_texts(spark, data_dir), work, n_words=4, percent=85)
+        return work.keep(groups)
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

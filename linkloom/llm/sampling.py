@@ -20,7 +20,7 @@ def sample_per_label(rows: DataFrame, max_rows: int) -> DataFrame:
     """At most ``max_rows`` rows, drawn by ``doc_id``, with an equal quota for each ``label``.
 
     A label with fewer rows than its quota keeps them all, and no quota is below one. Rows without a
-    label are left out. The rows are thinned before the shuffle, so little more than the sample moves.
+    label are left out. Rows are thinned before the shuffle, so little more than the sample moves.
     """
     rows = rows.where(F.col("label").isNotNull())
     counts = dict(rows.groupBy("label").count().take(MAX_LABELS + 1))
@@ -32,4 +32,5 @@ def sample_per_label(rows: DataFrame, max_rows: int) -> DataFrame:
     rates = [(1.2 * quota + 20) / count for count in counts.values()]
     rate = F.map_from_arrays(F.lit(list(counts)), F.lit(rates))[F.col("label")]
     draw = uniform_hash(F.col("doc_id"))
-    return top_per_group(rows.where(draw < rate), ["label"], [draw, *rows.columns], quota).drop("place")
+    drawn = top_per_group(rows.where(draw < rate), ["label"], [draw, *rows.columns], quota)
+    return drawn.drop("place")

@@ -22,16 +22,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from linkloom.llm.arrays import (
-    GOLDEN,
-    bounds_of,
-    find_sorted,
-    mix,
-    ranges,
-    run_bounds,
-    sliding,
-    unpack,
-)
+from linkloom.llm.arrays import GOLDEN, bounds_of, mix, ranges, run_bounds, sliding, unpack
 from linkloom.llm.batches import Layout
 from linkloom.llm.blocks import Arrays, Block, Blocks, Census, Grouping, Spans
 from linkloom.llm.bwt import least_among_equals
@@ -109,13 +100,9 @@ class _Search:
     def _routed_spans(self, block: Block, notes: pa.Table) -> tuple[np.ndarray, ...]:
         """The start, end and shard of each passage of a block, in text order."""
         starts, sizes, anchors = self._anchor_runs(block)
-        shared, answers = self.census.answers(notes)
-        answer = np.full(len(anchors.keys), -1)
-        answer[find_sorted(anchors.keys, shared)[1]] = np.arange(len(shared))
-        answer = anchors.expand(answer)
-        starts, sizes, shards = starts[answer >= 0], sizes[answer >= 0], answer[answer >= 0]
-        shards = answers["shard"][shards]
-
+        shared, answers = self.census.answers_for(anchors, notes)
+        starts, sizes, shards = starts[shared], sizes[shared], answers["shard"]
+        # Runs that follow each other without a gap have the same distance to their running total.
         joined = run_bounds(shards, starts - bounds_of(sizes)[:-1])
         n_windows = np.diff(bounds_of(sizes)[joined])
         starts, shards = starts[joined[:-1]], shards[joined[:-1]]

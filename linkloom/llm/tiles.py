@@ -36,7 +36,7 @@ def _common_width(signatures: pa.ChunkedArray) -> np.ndarray:
 class Tile:
     """Sets that are compared with each other, and what is known about which belong together.
 
-    Its rows have ``n_shingles``, ``n_shared`` (those that any other document has), the ``signature``
+    Its rows have ``n_shingles``, ``n_shared`` (those that any other document has), a ``signature``
     of the latter, and a ``component_id`` that is equal for sets already known to be connected.
     """
 

@@ -19,6 +19,7 @@ from __future__ import annotations
 import itertools
 import json
 import math
+import re
 import uuid
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
@@ -49,7 +50,8 @@ TOKENS_PER_BATCH = 2**20
 
 
 def _locate(folder: str, name: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(files.child(folder, name).removeprefix("file:"))
+    uri = files.child(folder, name).removeprefix("file:")
+    return fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", uri))
 
 
 def _create(folder: str, name: str) -> pa.NativeFile:
@@ -136,6 +138,7 @@ class TokenStore:
             for batch in batches:
                 yield from shared.value._read(batch, documents)
 
+        stretch = F.expr(f"offset div {TOKENS_PER_BATCH}")
         copy = F.coalesce("copy", F.lit(0)) if "copy" in keys.columns else F.lit(0)
         return (
             keys.select(F.col("doc_id").cast("long"), copy.cast("long").alias("copy"))
@@ -143,7 +146,7 @@ class TokenStore:
             .groupBy("part")
             .applyInArrow(probe, places.spark)
             # These short rows stand for long reads, so their partitions must not be merged.
-            .repartition(shuffle_partitions(spark), "shard", F.expr(f"offset div {TOKENS_PER_BATCH}"))
+            .repartition(shuffle_partitions(spark), "shard", stretch)
             .sortWithinPartitions("shard", "offset")
             .mapInArrow(read, documents.spark)
         )

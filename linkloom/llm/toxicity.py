@@ -17,7 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import GOLDEN, find_sorted, mix, owners, pack, ranges, run_bounds, unpack
+from linkloom.llm.arrays import (
+    GOLDEN,
+    find_sorted,
+    mix,
+    owners,
+    pack,
+    ranges,
+    run_bounds,
+    top_bits,
+    unpack,
+)
 from linkloom.llm.batches import Columns, Layout, annotate, id_and_bytes, ship_library, slices
 from linkloom.llm.ftrl import Ftrl, logistic
 from linkloom.llm.sampling import sample_per_label
@@ -80,9 +90,9 @@ def all_features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def known_features(known: np.ndarray, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Those pairs of ``all_features`` whose hash is in the sorted array ``known``, in order."""
     words, maybe, found = split_terms(texts), np.zeros(2**FILTER_BITS, bool), []
-    maybe[known >> 64 - FILTER_BITS] = True
+    maybe[top_bits(known, FILTER_BITS)] = True
     for text, hashes in _occurrences(words):
-        likely = np.flatnonzero(maybe.take((hashes >> 64 - FILTER_BITS).view(np.int64)))
+        likely = np.flatnonzero(maybe.take(top_bits(hashes, FILTER_BITS)))
         found.append((text[likely], hashes[likely]))
     text, hashes = _graded(found, words)
     hits = find_sorted(known, hashes)[0]
@@ -165,7 +175,7 @@ def _class_sizes(saved: DataFrame, work: Workspace) -> tuple[int, int]:
 def _examples(
     docs: DataFrame, labels: DataFrame, max_examples: int, work: Workspace
 ) -> tuple[DataFrame, float]:
-    """A sample's distinct ``text`` and ``label``, and the log-odds by which it overrates toxicity."""
+    """A sample's distinct ``text`` and ``label``, and the log-odds by which it is too toxic."""
     label = F.max((F.col("toxic").cast("int") > 0).cast("int")).alias("label")
     n_toxic = F.count_if(F.col("label") == 1)
     verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg(label)

@@ -22,8 +22,8 @@ ODD_TEXTS = [
     "12 34 %% <>",
     "x",
     "\x00 nul\x00byte \x1c\x1f",
-    "non breaking line\u0085next　wide",
-    "İSTANBUL ΟΔΟΣ. Straße, É ́e J̌ ǰ",
+    "non\u00a0breaking\u2028line\u0085next\u3000wide",
+    "İSTANBUL ΟΔΟΣ. Straße, E\u0301 \u0301e J\u030c ǰ",
     "🙂 日本語のテキスト。",
     "It's DON'T we'll, 'tis a'. x,'s <|endoftext|> a<|endoftext|>. <|ENDOFTEXT|> end.<",
 ]
@@ -31,8 +31,8 @@ ODD_TEXTS = [
 
 def words(n_words, seed, language="aa"):
     """Random words, among which no run of several repeats by chance."""
-    chance = random.Random(f"{seed} {language}")
-    return ["".join(chance.choices(SYLLABLES[language], k=chance.randint(2, 4))) for _ in range(n_words)]
+    chance, syllables = random.Random(f"{seed} {language}"), SYLLABLES[language]
+    return ["".join(chance.choices(syllables, k=chance.randint(2, 4))) for _ in range(n_words)]
 
 
 def prose(n_words, seed, language="aa"):

@@ -4,6 +4,7 @@ import itertools
 
 import numpy as np
 
+from linkloom.llm.blocks import Blocks
 from linkloom.llm.chunk_dedup import GEAR, chunk_bounds, gear_hashes, remove_repeated_chunks
 from tests.llm.corpora import awkward_rows, documents, in_any_order, prose
 
@@ -46,7 +47,8 @@ def brute_force(rows):
 def test_repeated_passages_go_and_everything_else_stays(spark, many_blocks):
     passages = [prose(51, f"passage {n}") for n in range(100)]
     hosts = [(n, f"{prose(n % 40, n)} {passages[n % 100]} {prose(30, -n - 1)}") for n in range(300)]
-    rows = [*hosts, (400, hosts[0][1]), (401, f"{prose(40, 401)} {passages[0][:60]}"), *awkward_rows()]
+    copy, short_quote = hosts[0][1], f"{prose(40, 401)} {passages[0][:60]}"
+    rows = [*hosts, (400, copy), (401, short_quote), *awkward_rows()]
     result = remove_repeated_chunks(documents(spark, rows, "block", "removed")).collect()
     found = [(row.doc_id, row.text, row.n_removed) for row in result]
     assert in_any_order(found) == in_any_order(brute_force(rows))
@@ -57,5 +59,13 @@ def test_repeated_passages_go_and_everything_else_stays(spark, many_blocks):
     assert removed[400] == len(hosts[0][1])
 
 
+def test_a_crowd_of_identical_rows_is_spread_over_all_blocks(spark, many_blocks, as_if_large):
+    text = prose(60, 1)
+    docs = documents(spark, [(1, text), *[(None, text)] * 300])
+    assert max(n for _, n in Blocks.of(docs).rows.groupBy("block").count().collect()) < 100
+    kept = remove_repeated_chunks(docs).select("doc_id", "text").collect()
+    assert in_any_order(kept) == [(1, text), *[(None, "")] * 300]
+
+
 def test_an_empty_corpus_gives_no_rows(spark):
     assert remove_repeated_chunks(documents(spark, [])).collect() == []

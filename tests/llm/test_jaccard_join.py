@@ -20,8 +20,7 @@ def brute_force(rows, n_words, percent):
     sets = [(doc_id, shingles(text)) for doc_id, text in rows]
     groups = {doc_id: {doc_id} for doc_id, _ in rows}
     for (one, a), (other, b) in itertools.combinations(sets, 2):
-        shared = len(a & b)
-        if shared and None not in (one, other) and 100 * shared >= percent * (len(a) + len(b) - shared):
+        if a & b and None not in (one, other) and 100 * len(a & b) >= percent * len(a | b):
             merged = groups[one] | groups[other]
             groups.update(dict.fromkeys(merged, merged))
     return [(doc_id, len(own), min(groups[doc_id])) for doc_id, own in sets]
@@ -34,7 +33,7 @@ def similar_rows():
         *(" ".join(chain[at : at + 100]) for at in range(0, 200, 7)),
         *(edited(prose(20 + 9 * n, n), copy, copy) for n in range(15) for copy in range(4)),
         *(" ".join(exact[:n]) for n in (23, 20, 16)),
-        *("Two words", "two\tWORDS\n", "two words more", "ÄRGER", "ärger", "a a a a a a", "a a a a a"),
+        *("Two words", "two\tWORDS\n", "two words more", "ÄRGER", "ärger", "a " * 6, "a " * 5),
     ]
     random.Random(0).shuffle(texts)
     return [*enumerate(texts), *awkward_rows()]
@@ -62,4 +61,5 @@ def test_a_chain_and_a_star_become_two_components(spark, work):
     chain = random.Random(0).sample(range(12), 12)
     links = [*itertools.pairwise(chain), *((500, n) for n in range(100, 200)), (7, 7)]
     found = connected_components(frame(spark, links, "a long, b long"), work)
-    assert dict(found.collect()) == dict.fromkeys(chain, 0) | dict.fromkeys([*range(100, 200), 500], 100)
+    star = dict.fromkeys([*range(100, 200), 500], 100)
+    assert dict(found.collect()) == dict.fromkeys(chain, 0) | star

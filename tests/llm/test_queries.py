@@ -9,7 +9,7 @@ from linkloom.llm import queries, queries_sql
 from tests.llm.corpora import data_folder, table_column
 from tests.support.compare import assert_same_rows, rows_of, stated_in_sql
 
-CASES = [pytest.param(query, sql, id=name) for name, query, sql in stated_in_sql(queries, queries_sql)]
+CASES = [pytest.param(*case, id=name) for name, *case in stated_in_sql(queries, queries_sql)]
 
 
 @pytest.mark.parametrize(("query", "sql"), CASES)
@@ -22,7 +22,8 @@ def test_query_matches_sql(spark, query, sql):
 
 
 def test_languages_of_held_out_documents_are_right(spark):
-    rows, truth = queries.document_languages(spark, data_folder()).collect(), table_column("documents", "lang")
+    truth = table_column("documents", "lang")
+    rows = queries.document_languages(spark, data_folder()).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 5 == 0) for row in rows)
     right = [row.lang_pred == truth[row.doc_id] for row in rows if row.held_out]
     assert sum(right) >= 0.97 * len(right)

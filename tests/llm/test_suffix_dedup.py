@@ -31,7 +31,7 @@ def test_keys_too_wide_to_carry_their_position_are_sorted_too():
 
 
 def brute_force(rows, length):
-    texts = [(doc_id, 2**63 if doc_id is None else doc_id, (text or "").encode()) for doc_id, text in rows]
+    texts = [(n, 2**63 if n is None else n, (text or "").encode()) for n, text in rows]
     owners = {}
     for _, rank, text in sorted(texts, key=lambda row: row[1]):
         for at in range(len(text) - length + 1):
@@ -66,7 +66,7 @@ def test_removal_matches_brute_force(spark, many_blocks, length, crowded_load):
     docs = documents(spark, rows, "block", "rest", "n_removed", "a.b")
     result = remove_repeated_substrings(docs, length, crowded_load).collect()
     assert {(row.block, row.rest, row["a.b"]) for row in result} == {("block", "rest", "a.b")}
-    found = [(r.doc_id, r.text, r.n_bytes, r.n_removed, list(map(tuple, r.removed))) for r in result]
+    found = [(r.doc_id, r.text, r.n_bytes, r.n_removed, [*map(tuple, r.removed)]) for r in result]
     assert in_any_order(found) == in_any_order(brute_force(rows, length))
 
 

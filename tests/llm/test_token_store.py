@@ -16,7 +16,8 @@ from tests.llm.corpora import ODD_TEXTS, awkward_rows, documents, in_any_order,
 from tests.support.plain import frame
 
 WORD_FILE = "word_bpe_49k.json"
-FRAGMENTS = [*"aAsSJÉàéíßÿÞ×÷İΣ1 \n\x1c\xa0.,'<>|-̸́語", "'ll", "<|endoftext|>", "endoftext"]
+CHARACTERS = "aAsSJÉàéíßÿÞ×÷İΣ1 \n\x1c\xa0.,'<>|-\u0301\u0338語"
+FRAGMENTS = [*CHARACTERS, "'ll", "<|endoftext|>", "endoftext"]
 
 
 @pytest.mark.parametrize("name", [WORD_FILE, "byte_bpe_50k.json"])

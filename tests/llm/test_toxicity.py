@@ -16,7 +16,8 @@ LABELS = "doc_id long, toxic int"
 def test_the_learner_gives_weight_only_to_telling_features():
     present = np.random.default_rng(0).random((600, 200)) < 0.05
     labels = present[:, :3].any(axis=1)
-    weights, intercept = Ftrl().fit(present.nonzero()[1], bounds_of(present.sum(axis=1)), labels, 200)
+    features, bounds = present.nonzero()[1], bounds_of(present.sum(axis=1))
+    weights, intercept = Ftrl().fit(features, bounds, labels, 200)
     assert ((present @ weights + intercept > 0) == labels).all()
     assert weights[:3].min() > 5
     assert np.count_nonzero(weights) < 20
@@ -34,15 +35,16 @@ def test_features_stay_within_their_text_and_are_found_again():
 def example(n):
     """A text and its label. Two of the words are harmless unless one follows the other closely."""
     filler = prose(1, f"filler {n}")
-    middle = [f"Grumbl{filler}!", f"wug {filler} blick", f"blick {filler} wug", "wug", "blick"][n % 5]
-    return f"{prose(20, n)} {middle} {prose(20, -n - 1)}", int(n % 5 < 2)
+    middles = [f"Grumbl{filler}!", f"wug {filler} blick", f"blick {filler} wug", "wug", "blick"]
+    return f"{prose(20, n)} {middles[n % 5]} {prose(20, -n - 1)}", int(n % 5 < 2)
 
 
 def test_stems_and_skip_grams_are_learned_and_found_anywhere(spark, work):
     texts, labels = zip(*map(example, range(500)))
     buried = (600, f"{prose(30_000, 'host')} wug nu blick")
     docs = documents(spark, [*enumerate(texts), buried, *awkward_rows()], "score", "label")
-    verdicts = [*enumerate(labels[:400]), (0, 0), (2, None), (None, 1), (9000, 0), (9102, 0), (7777, 1)]
+    odd_verdicts = [(0, 0), (2, None), (None, 1), (9000, 0), (9102, 0), (7777, 1)]
+    verdicts = [*enumerate(labels[:400]), *odd_verdicts]
     model = fit_toxicity_model(docs, frame(spark, verdicts, LABELS), work, max_examples=300)
     assert len(model.weights) < 50
 
