@@ -2,10 +2,14 @@
 
 Each stage is a function of the session, the documents that the stage before kept, and the data
 folder. All but the last return the columns that they were given. An empty table passes through.
+
+As a script, it takes a data folder and the path of the Parquet table of sequences to write.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +18,10 @@ from linkloom.llm.chunk_dedup import remove_repeated_chunks
 from linkloom.llm.decontamination import drop_contaminated, find_leaks
 from linkloom.llm.jaccard_join import keep_one_per_group, near_duplicate_groups
 from linkloom.llm.language import fit_language_model, keep_identified
-from linkloom.llm.packing import cut_into_pieces, pack_pieces
+from linkloom.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces
 from linkloom.llm.queries import VOCABULARY_FILE, read_table
 from linkloom.llm.tokens import Vocabulary
+from linkloom.runtime.session import build_session
 from linkloom.runtime.workspace import Workspace, new_folder
 from linkloom.sources.tables import write_table
 
@@ -33,7 +38,7 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least ``doc_id`` of each group that shares 80% of its 5-word shingles.
 
-    Of repeated rows one stays. Rows without a ``doc_id`` or without words are in no group, and stay.
+    Of repeated rows one stays. Rows without a ``doc_id`` or without words all stay.
     """
     with Workspace(spark) as work:
         groups = work.keep(near_duplicate_groups(docs, work))
@@ -98,3 +103,12 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             earlier, docs = docs, work.save(stage(spark, docs, sf_dir))
             work.release(earlier)
         return last_stage(spark, docs, sf_dir)
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn documents into packed training sequences.")
+    parser.add_argument("data_dir", help="a folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="where to write the table of sequences")
+    options = parser.parse_args()
+    placed = run(build_session("corpus-pipeline"), options.data_dir)
+    assemble_sequences(placed).write.parquet(options.output)
