@@ -8,9 +8,17 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.functions.numbers import ratio_or_zero
 from linkloom.operators.edges import SimpleGraph, with_count
-from linkloom.operators.traversal import messaging, receiver, repeat_while_active
-from linkloom.runtime.workspace import FULL_PARTITION_ROWS, Workspace, session_settings
+from linkloom.operators.traversal import (
+    doubled,
+    least_values,
+    messaging,
+    receiver,
+    repeat_while_active,
+)
+from linkloom.runtime.skew import lookup
+from linkloom.runtime.workspace import FULL_PARTITION_ROWS, Workspace
 
 # 2**10 registers: a standard error of 3.3% in 1 KB per page. Small balls are almost exact.
 BALL_SKETCH_BITS = 10
@@ -22,57 +30,71 @@ MERGE_SETTINGS = {
         FULL_PARTITION_ROWS // SKETCH_ROW_WEIGHT
     )
 }
+# After this many bursts only chains are left, and balls go on along shortcuts. These double in
+# length every few bursts, and so never exceed a twelfth of the distance covered.
+BURSTS_OF_SINGLE_CLICKS = 6
+BURSTS_PER_DOUBLING = 2
 
 
-@contextmanager
-def _growing_balls(
-    graph: SimpleGraph, work: Workspace
-) -> Iterator[tuple[DataFrame, Callable[[DataFrame], DataFrame]]]:
-    """Yield a state and a step that lets it look one click further (Boldi and Vigna, 2013).
+def _first_balls(graph: SimpleGraph) -> DataFrame:
+    """The state in which each page knows only itself.
 
-    A page's *ball* is a HyperLogLog sketch of the pages that reach it within ``hops`` clicks.
-    ``size`` is its greatest ``estimate`` so far, and ``harmonic`` adds up its growth divided by the
-    distance. Only balls that changed are passed on.
+    A page's *ball* is a HyperLogLog sketch of the pages found to reach it (Boldi and Vigna, 2013).
+    ``size`` is its greatest ``estimate`` so far, ``gain`` and ``distance`` describe its last
+    growth, and ``harmonic`` adds up each gain divided by its distance.
     """
-    own, one = F.col("own"), F.lit(1).cast("long")
-    figures = {"estimate": one, "size": one, "hops": F.lit(0), "harmonic": F.lit(0.0)}
     balls = graph.pages.groupBy("id").agg(F.hll_sketch_agg("title", BALL_SKETCH_BITS).alias("ball"))
-    start = balls.withColumns({**figures, "active": F.lit(True)})
+    counts = dict.fromkeys(("estimate", "size", "gain"), F.lit(1).cast("long"))
+    sums = dict.fromkeys(("distance", "harmonic"), F.lit(0.0))
+    return balls.withColumns({**counts, **sums, "active": F.lit(True)})
+
+
+@contextmanager
+def _growing_balls(
+    edges: DataFrame, ids: DataFrame, n_rows: int, work: Workspace
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Yield a step that passes the balls that changed along edges of a given ``length``.
 
+    With single clicks, all news of a step is equally far away. Among shortcuts it is taken to be as
+    far as the mean of what was heard, in which large gains and above all long edges prevail.
+    """
+    own, figures = F.col("own"), ("estimate", "size", "distance", "harmonic")
     carried = [F.max(F.when(own, F.col(name))).alias(name) for name in figures]
+    weight = F.when(~own, F.greatest("gain", F.lit(1)) * F.pow("length", 4))
+    far = F.sum(weight) / F.sum(weight / (F.col("distance") + F.col("length")))
     ball = F.hll_union_agg("ball")
-    merged = [ball.alias("ball"), F.hll_sketch_estimate(ball).alias("fresh"), *carried]
-    estimate, hops = F.col("fresh"), F.col("hops") + 1
-    size = F.greatest(estimate, "size")
+    merged = [ball.alias("ball"), F.hll_sketch_estimate(ball).alias("fresh"), far.alias("far")]
+    changed, size = F.col("fresh") != F.col("estimate"), F.greatest("fresh", "size")
+    gain = size - F.col("size")
     grown = {
-        "active": estimate != F.col("estimate"),
-        "harmonic": F.col("harmonic") + (size - F.col("size")) / hops,
-        "estimate": estimate,
+        "active": changed,
+        "harmonic": F.col("harmonic") + ratio_or_zero(gain, F.col("far")),
+        "distance": F.coalesce(F.when(changed, F.col("far")), "distance"),
+        "estimate": F.col("fresh"),
         "size": size,
-        "hops": hops,
+        "gain": gain,
     }
     heard = own | F.col("active")
-    n_rows = SKETCH_ROW_WEIGHT * (graph.n_edges + graph.n_pages)
-    with (
-        session_settings(work.spark, MERGE_SETTINGS),
-        messaging(graph.edges, graph.pages, n_rows, work) as routes,
-    ):
+    with messaging(edges, ids, SKETCH_ROW_WEIGHT * n_rows, work, MERGE_SETTINGS) as routes:
 
         def grow(state: DataFrame) -> DataFrame:
             inbox = routes.join(state).where(heard)
-            return inbox.groupBy(receiver()).agg(*merged).withColumns(grown)
+            return inbox.groupBy(receiver()).agg(*merged, *carried).withColumns(grown)
+
+        yield grow
+
 
-        yield start, grow
+def _clicks(graph: SimpleGraph) -> DataFrame:
+    return graph.edges.withColumn("length", F.lit(1).cast("long"))
 
 
 def distance_profile(graph: SimpleGraph, work: Workspace, max_hops: int = 10) -> DataFrame:
     """For 1 to ``max_hops`` clicks, ``approx_pairs``: the ordered pairs of pages that close."""
-    pairs, earlier = [], None
-    with _growing_balls(graph, work) as (state, grow):
+    pairs, state = [], _first_balls(graph)
+    with _growing_balls(_clicks(graph), graph.pages, graph.n_edges + graph.n_pages, work) as grow:
         for _ in range(max_hops):
-            state = work.cut(grow(state), pairs=F.sum(F.col("size") - 1.0))
+            earlier, state = state, work.cut(grow(state), pairs=F.sum(F.col("size") - 1.0))
             work.release(earlier)
-            earlier = state
             pairs.append(work.measure(state, "pairs") or 0.0)
     return work.spark.range(max_hops, numPartitions=1).select(
         (F.col("id") + 1).cast("int").alias("hops"),
@@ -81,11 +103,34 @@ def distance_profile(graph: SimpleGraph, work: Workspace, max_hops: int = 10) ->
     )
 
 
+def _finish_along_chains(graph: SimpleGraph, state: DataFrame, work: Workspace) -> DataFrame:
+    """Set aside the pages that no growing ball can reach, and take the rest on in long strides."""
+    growing = state.where("active").withColumn("value", F.lit(0))
+    routes = graph.edges.withColumn("length", F.lit(0))
+    ahead = least_values(routes, growing, graph.n_edges, work, shortcuts_after=1)
+    ahead = work.save(ahead.select("id"))
+    settled = work.save(state.select("id", "harmonic").join(ahead, "id", "anti"))
+    state = state.join(ahead, "id", "semi")
+    edges = work.save(lookup(_clicks(graph), ahead.toDF("src"), "src", "semi"))
+    shortcuts = doubled(edges, work)
+    while True:
+        if work.count(shortcuts):
+            shortcuts = doubled(shortcuts, work)
+            edges = work.save(edges.unionByName(shortcuts))
+        with _growing_balls(edges, ahead, work.count(edges) + work.count(ahead), work) as grow:
+            earlier, state = state, repeat_while_active(state, grow, work, BURSTS_PER_DOUBLING)
+        work.release(earlier)
+        if not work.measure(state, "active"):
+            return settled.union(state.select("id", "harmonic"))
+
+
 def harmonic_centrality(graph: SimpleGraph, work: Workspace) -> DataFrame:
     """Each page's ``approx_centrality``: the sum of 1/distance over all pages that reach it."""
-    with _growing_balls(graph, work) as (start, grow):
-        grown = repeat_while_active(start, grow, work).select("id", "harmonic")
-    pages = with_count(graph.pages, graph.edges.select("dst"), "in_pages").join(grown, "id")
+    with _growing_balls(_clicks(graph), graph.pages, graph.n_edges + graph.n_pages, work) as grow:
+        grown = repeat_while_active(_first_balls(graph), grow, work, BURSTS_OF_SINGLE_CLICKS)
+    if work.measure(grown, "active"):
+        grown = _finish_along_chains(graph, grown, work)
+    pages = with_count(graph.pages, graph.edges.select("dst"), "in_pages")
     # Direct referrers are counted exactly, which bounds the estimate from below.
     centrality = F.greatest("harmonic", "in_pages").alias("approx_centrality")
-    return pages.select("title", "in_pages", centrality)
+    return pages.join(grown.select("id", "harmonic"), "id").select("title", "in_pages", centrality)

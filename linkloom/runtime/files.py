@@ -79,10 +79,20 @@ def _underlying(system):
     return system.getRawFileSystem() if system.getUri().getScheme() == "file" else system
 
 
+def runs_locally(spark: SparkSession) -> bool:
+    """Whether the application and its tasks share one process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def can_concatenate(spark: SparkSession, path: str) -> bool:
-    """Whether the file system can join files itself. HDFS does so without moving any data."""
+    """Whether the file system can join files itself. HDFS does so without moving any data.
+
+    A mounted folder would copy them through this process, which only suits a local session.
+    """
     system, location = _resolve(spark, path)
-    return _underlying(system).hasPathCapability(location, "fs.capability.paths.concat")
+    if system.getUri().getScheme() == "file":
+        return runs_locally(spark)
+    return system.hasPathCapability(location, "fs.capability.paths.concat")
 
 
 def concatenate(spark: SparkSession, folder: str, names: list[str], target: str) -> None:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SMALL_SCAN_BYTES = 8 * 2**20
@@ -13,6 +13,11 @@ def empty_frame(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).select(F.inline(F.array().cast(f"array<struct<{schema}>>"))).limit(0)
 
 
+def fenced(value: Column) -> Column:
+    """A value that tasks compute once per row: the optimizer neither copies nor folds it."""
+    return F.explode(F.array(value))
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The size that Spark's planner assumes for a frame."""
     return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

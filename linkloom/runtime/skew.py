@@ -23,12 +23,27 @@ MIN_HOT_ROWS = 20_000
 MIN_SEARCH_ROWS = 300_000
 MAX_HOT_KEYS = 10_000
 SALTS_PER_PARTITION = 8
+SKETCHES_PER_MERGE = 64
 
 
 def _names(keys: str | Sequence[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+def frequent_values(rows: DataFrame, value: Column, k: int) -> DataFrame:
+    """Estimated counts ``n`` of the commonest of a non-null ``value``, and under null, of all rows.
+
+    A count falls short by at most about one ``k``-th of all rows. Each task keeps one sketch, and
+    sketches are merged in bounded groups, so no task receives one from every other.
+    """
+    top = F.call_function("approx_top_k", value, F.lit(k), F.lit(max(1000, 10 * k)))
+    everything = F.struct(F.lit(None).alias("item"), F.count("*").alias("count"))
+    grouped = rows.withColumn("_merge", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+    merged = grouped.groupBy("_merge").agg(F.concat(top, F.array(everything)).alias("counts"))
+    counts = merged.select(F.inline("counts").alias("value", "n"))
+    return counts.groupBy("value").agg(F.sum("n").alias("n"))
+
+
 @dataclass(frozen=True)
 class Salts:
     """The number of salts for each hot key, by the key's hash."""
@@ -45,13 +60,11 @@ class Salts:
             return cls(keys)
         partitions = shuffle_partitions(rows.sparkSession)
         wanted = min(2 * partitions, MAX_HOT_KEYS)
-        frequent = F.call_function(
-            "approx_top_k", F.xxhash64(*keys), F.lit(wanted), F.lit(max(1000, 10 * wanted))
-        )
-        total, top = rows.agg(F.count("*"), frequent).first()
-        least = max(MIN_HOT_ROWS, total / wanted)
-        salts = SALTS_PER_PARTITION * partitions
-        return cls(keys, {key: math.ceil(salts * n / total) for key, n in top if n >= least})
+        counts = frequent_values(rows, F.xxhash64(*keys), wanted).where(F.col("n") >= MIN_HOT_ROWS)
+        top = dict(counts.orderBy(F.desc("n"), "value").take(wanted + 1))
+        total, salts = top.pop(None, 0), SALTS_PER_PARTITION * partitions
+        hot = {key: n for key, n in top.items() if n * wanted >= total}
+        return cls(keys, {key: math.ceil(salts * n / total) for key, n in hot.items()})
 
     @property
     def join_keys(self) -> list[str]:
@@ -146,8 +159,9 @@ class KeyedRows:
         attach: DataFrame | None = None,
     ) -> KeyedRows:
         """Partition about ``n_rows`` rows, adding the per-key columns of ``attach`` to each."""
+        rows = work.adopt(rows)
         salts = Salts.find(rows, key, n_rows)
-        rows = salts.deal(rows).repartition(*salts.join_keys)
+        rows = salts.deal(rows).repartition(shuffle_partitions(rows.sparkSession), *salts.join_keys)
         if attach is not None:
             rows = rows.join(salts.copy(attach).hint("shuffle_hash"), salts.join_keys)
         return cls(rows, salts, work)

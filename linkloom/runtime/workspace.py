@@ -38,6 +38,8 @@ LOOP_SETTINGS = {
     "spark.sql.constraintPropagation.enabled": "false",
     # With one group per page, the small first-level map only adds a failed probe to every row.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # Loops have sessions of their own, which would otherwise compile the same classes again.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
@@ -46,7 +48,7 @@ def shared_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
-        if context.master.split("[")[0] != "local":
+        if not files.runs_locally(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="linkloom-"))
         return context.getCheckpointDir()
@@ -92,11 +94,27 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+def _session_like(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session that shares the caches of ``spark``, with its settings and some more."""
+    session = spark.newSession()
+    own = session._jsparkSession.sessionState().conf()
+    for name, value in {**spark.conf.getAll, **settings}.items():
+        own.setConfString(name, value)
+    return session
+
+
+def _in_session(frame: DataFrame, spark: SparkSession) -> DataFrame:
+    """The same plan, to be run under another session's settings."""
+    if frame.sparkSession is spark:
+        return frame
+    datasets = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(spark._jsparkSession, frame._jdf.logicalPlan()), spark)
+
+
 @dataclass(frozen=True)
 class _Stored:
     frame: DataFrame
     path: str
-    measures: dict[str, Any]
 
 
 class _Measuring:
@@ -127,7 +145,9 @@ class Workspace:
 
     def __init__(self, spark: SparkSession) -> None:
         self.spark = spark
+        self._session = spark
         self._folder = new_folder(spark, "scratch")
+        self._measured: dict[int, tuple[DataFrame, dict[str, Any]]] = {}
         self._stored: dict[int, _Stored] = {}
         self._held: dict[int, DataFrame] = {}
 
@@ -142,38 +162,51 @@ class Workspace:
     def save(self, frame: DataFrame, **measures: Column) -> DataFrame:
         """Write a Parquet table, so later plans can prune its columns and know its true size."""
         path = files.child(self._folder, uuid.uuid4().hex)
-        measuring = _Measuring(frame, measures)
+        measuring = _Measuring(self.adopt(frame), measures)
         measuring.frame.write.parquet(path)
         saved = self.spark.read.schema(frame.schema).parquet(path)
-        self._stored[id(saved)] = _Stored(saved, path, measuring.results(saved))
-        return saved
+        self._stored[id(saved)] = _Stored(saved, path)
+        return self.note(saved, **measuring.results(saved))
 
     def cut(self, frame: DataFrame, **measures: Column) -> DataFrame:
         """Checkpoint the state of a loop. This is quicker than ``save`` and keeps partitioning."""
-        measuring = _Measuring(frame, measures)
+        measuring = _Measuring(self.adopt(frame), measures)
         if estimated_bytes(measuring.frame).bit_length() > MAX_ESTIMATE_BITS:
             return self.save(frame, **measures)
-        saved = measuring.frame.checkpoint()
+        saved = _in_session(measuring.frame.checkpoint(), self.spark)
         path = saved._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
-        self._stored[id(saved)] = _Stored(saved, path, measuring.results(saved))
-        return saved
+        self._stored[id(saved)] = _Stored(saved, path)
+        return self.note(saved, **measuring.results(saved))
+
+    def adopt(self, frame: DataFrame) -> DataFrame:
+        """The frame under the settings of the loop that is running, if one is."""
+        return _in_session(frame, self._session)
+
+    def note(self, frame: DataFrame, **measures: Any) -> DataFrame:
+        """Record measures of ``frame`` that are known already."""
+        self._measured[id(frame)] = frame, measures
+        return frame
 
     def owns(self, frame: DataFrame) -> bool:
         """Whether ``frame`` is the very result of ``save`` or ``cut``."""
         return id(frame) in self._stored
 
-    def measure(self, frame: DataFrame, name: str) -> Any:
-        """A measure that was taken when ``frame`` was saved or cut."""
-        return self._stored[id(frame)].measures[name]
+    def measure(self, frame: DataFrame, name: str, otherwise: Column | None = None) -> Any:
+        """A measure that was saved, cut or noted with ``frame``, or else the given aggregate."""
+        _, known = self._measured.get(id(frame), (None, {}))
+        if name in known or otherwise is None:
+            return known[name]
+        return frame.agg(otherwise).first()[0]
 
     def count(self, frame: DataFrame) -> int:
         """The number of rows; free for a frame that was saved or cut."""
-        return self.measure(frame, "rows") if self.owns(frame) else frame.count()
+        return self.measure(frame, "rows", F.count("*"))
 
     def hold(self, frame: DataFrame) -> DataFrame:
         """Cache a frame on the executors. Its lineage stays, so lost blocks are recomputed."""
-        self._held[id(frame)] = frame.persist()
-        return frame
+        held = self.adopt(frame).persist()
+        self._held[id(held)] = held
+        return held
 
     def release(self, *frames: DataFrame | None) -> None:
         """Free frames early. Frames that this workspace does not own are left alone."""
@@ -181,21 +214,26 @@ class Workspace:
             if id(frame) in self._held:
                 self._held.pop(id(frame)).unpersist()
             if self.owns(frame):
+                del self._measured[id(frame)]
                 files.remove_own(self.spark, self._stored.pop(id(frame)).path)
 
     def keep(self, frame: DataFrame) -> DataFrame:
         """Checkpoint a result so that it outlives the workspace."""
-        return frame.checkpoint()
+        return _in_session(self.adopt(frame).checkpoint(), self.spark)
 
     @contextmanager
-    def looping(self, n_rows: int) -> Iterator[None]:
+    def looping(self, n_rows: int, settings: Mapping[str, str] | None = None) -> Iterator[None]:
         """Fix the partitioning for a loop that passes over about ``n_rows`` rows per iteration.
 
-        The settings apply to the whole session, so run one job at a time in it. Whatever the block
-        holds in cache is freed when it ends.
+        What the block saves, cuts or holds runs in a session of its own, so other queries of the
+        caller's session are not affected. Whatever it holds in cache is freed when it ends.
         """
         partitions = loop_partitions(n_rows, self.spark.sparkContext.defaultParallelism)
-        held_before = set(self._held)
-        with session_settings(self.spark, {**LOOP_SETTINGS, PARTITIONS_SETTING: str(partitions)}):
+        settings = {**LOOP_SETTINGS, PARTITIONS_SETTING: str(partitions), **(settings or {})}
+        held_before, outer = set(self._held), self._session
+        self._session = _session_like(self.spark, settings)
+        try:
             yield
+        finally:
+            self._session = outer
         self.release(*(frame for key, frame in self._held.items() if key not in held_before))

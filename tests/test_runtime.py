@@ -16,7 +16,6 @@ from linkloom.runtime.workspace import (
     MAX_ESTIMATE_BITS,
     Workspace,
     loop_partitions,
-    session_settings,
     shared_root,
 )
 from tests.support.plain import by_title, frame, link_graph, settled_ranks
@@ -38,8 +37,8 @@ def skewed_rows(spark, n_rows):
 def test_a_failed_job_leaves_no_data_cache_or_settings_behind(spark):
     before, settings = stored_files(spark), spark.conf.getAll
     with pytest.raises(ZeroDivisionError), Workspace(spark) as work, work.looping(10**9):
-        assert int(spark.conf.get("spark.sql.shuffle.partitions")) >= 500
         held = work.hold(work.cut(work.save(spark.range(5))))
+        assert int(held.sparkSession.conf.get("spark.sql.shuffle.partitions")) >= 500
         assert held.count() == 5 and stored_files(spark) > before
         raise ZeroDivisionError
     assert stored_files(spark) <= before
@@ -47,6 +46,15 @@ def test_a_failed_job_leaves_no_data_cache_or_settings_behind(spark):
     assert spark.conf.getAll == settings
 
 
+def test_a_loop_leaves_the_callers_settings_alone(spark, work):
+    settings = spark.conf.getAll
+    with work.looping(1):
+        counted = work.cut(spark.range(9).groupBy(F.col("id") % 4).count())
+        assert spark.conf.getAll == settings
+    assert counted._jdf.rdd().getNumPartitions() == 2
+    assert counted.sparkSession is spark
+
+
 def test_a_kept_result_outlives_its_workspace(spark):
     with Workspace(spark) as work:
         saved = work.save(spark.range(5), total=F.sum("id"))
@@ -96,13 +104,20 @@ def test_a_loop_survives_losing_all_cached_blocks_and_shuffle_files(spark, work,
 
 def test_hot_keys_are_spread_evenly(spark, work):
     n_rows = 2 * skew.MIN_SEARCH_ROWS
-    with work.looping(n_rows), session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+    with work.looping(n_rows, {"spark.sql.shuffle.partitions": "16"}):
         keyed = skew.KeyedRows.partition(skewed_rows(spark, n_rows), "key", n_rows, work)
         sizes = [n for _, n in keyed.rows.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == n_rows
     assert max(sizes) < 2 * n_rows / 16
 
 
+def test_the_sketches_of_many_tasks_are_merged_in_groups(spark, monkeypatch):
+    monkeypatch.setattr(skew, "SKETCHES_PER_MERGE", 2)
+    counts = skew.frequent_values(skewed_rows(spark, 3000).dropna(), F.col("key"), 4)
+    assert "SinglePartition" not in counts._jdf.queryExecution().executedPlan().toString()
+    assert dict(counts.where("n > 100").collect()) == {None: 2500, 0: 1000}
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_join_equals_the_plain_one(spark, as_if_large, how):
     rows = skewed_rows(spark, 300)
