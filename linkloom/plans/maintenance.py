@@ -13,7 +13,7 @@ from linkloom.operators.settling import rank_converged
 from linkloom.runtime import files
 from linkloom.runtime.workspace import Workspace
 from linkloom.sources.batch_table import BatchTable
-from linkloom.sources.tables import equal_spans, write_once, write_table
+from linkloom.sources.tables import equal_spans, replace_table, write_once, write_table
 
 RERANK_TOLERANCE = 0.01
 HISTORY_SCHEMA = "title STRING, rank DOUBLE, week_start DATE"
@@ -78,7 +78,7 @@ def update_settled_ranks(
         ranking, iterations = rank_converged(work.save(graph), work, stored, tolerance)
         known = stored.select("title", F.lit(False).alias("is_new"))
         updated = ranking.join(known, "title", "left").fillna(True, ["is_new"])
-        return write_table(work.save(updated.withColumn("rounds", F.lit(iterations))), path)
+        return replace_table(updated.withColumn("rounds", F.lit(iterations)), path)
 
 
 def write_weekly_ranks(

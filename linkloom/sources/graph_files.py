@@ -12,8 +12,16 @@ from pyspark.sql import functions as F
 from linkloom.functions.markup import text_after
 from linkloom.functions.numbers import is_finite, is_valid_rank
 from linkloom.functions.slots import drop_trailing_empty
+from linkloom.runtime.frames import fenced
 from linkloom.sources.tables import write_table
-from linkloom.sources.text import Paths, refuse_overlap, scan_pages, split_paths, write_lines
+from linkloom.sources.text import (
+    Paths,
+    refuse_overlap,
+    refuse_rows,
+    scan_pages,
+    split_paths,
+    write_lines,
+)
 
 # The text form: title, tab, rank, RANK_END, then each slot followed by SLOT_END.
 RANK_END = ",,,,,"
@@ -49,12 +57,13 @@ def _state_line() -> Column:
 def split_state_lines(lines: DataFrame) -> DataFrame:
     """Add ``status`` (ok, empty or malformed) and, where ok, ``title``, ``rank``, ``link_text``."""
     line, rest, title, rank = (F.col(name) for name in ("value", "rest", "title", "rank"))
+    number = fenced(F.regexp_extract(rest, RANK_PATTERN, 1).try_cast("double"))
     fields = lines.withColumns(
         {
             "title": F.substring_index(line, "\t", 1),
             "rest": F.btrim(text_after(line, "\t"), F.lit(PADDING)),
         }
-    ).withColumn("rank", F.regexp_extract(rest, RANK_PATTERN, 1).try_cast("double"))
+    ).withColumn("rank", number)
     status = (
         F.when(rest.isNull() | (rest == "") | (title == ""), "empty")
         .when(is_finite(rank), "ok")
@@ -117,7 +126,7 @@ def write_graph(
     """Save a state, replacing an earlier save.
 
     Rows that the text form would garble go to the table ``rejects``. Without one, such a row
-    fails the write.
+    fails the write before the earlier save is touched.
     """
     _check_format(format)
     state = state.select(*STATE_COLUMNS)
@@ -127,6 +136,5 @@ def write_graph(
         write_table(state.where(~row_fits_text()), rejects)
         write_lines(state.where(row_fits_text()).select(_state_line().alias("value")), path)
     else:
-        refusal = F.raise_error(F.concat_ws(" ", F.lit("the text form would garble"), "title"))
-        line = F.when(row_fits_text(), _state_line()).otherwise(refusal)
-        write_lines(state.select(line.alias("value")), path)
+        refuse_rows(state.where(~row_fits_text()), "the text form would garble")
+        write_lines(state.select(_state_line().alias("value")), path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.rank import best_first
@@ -10,7 +10,7 @@ from linkloom.runtime import files
 from linkloom.runtime.ordering import ROW
 from linkloom.runtime.skew import lookup
 from linkloom.runtime.workspace import Workspace, shuffle_partitions
-from linkloom.sources.text import scan_numbered_lines
+from linkloom.sources.text import line_writer, refuse_rows, scan_numbered_lines
 
 RANKING_FILE = "part-00000.txt"
 # Spark numbers files with five digits, so more of them would not sort by name.
@@ -19,13 +19,6 @@ SUCCESS_MARKER = "_SUCCESS"
 SUCCESS_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
-def _writer(ordered: DataFrame) -> DataFrameWriter:
-    line = F.concat("title", F.lit("\t"), F.col("rank").cast("string"))
-    refusal = F.raise_error(F.concat_ws(" ", F.lit("no ranking line can hold"), "title"))
-    checked = F.when(~line.contains("\n") & ~line.contains("\r"), line).otherwise(refusal)
-    return ordered.select(checked).write.mode("overwrite").option("maxRecordsPerFile", 0)
-
-
 def with_copies_told_apart(ranking: DataFrame, work: Workspace) -> DataFrame:
     """Number the rows, so that a sort can spread many identical ones over several tasks."""
     return work.save(ranking.select("title", "rank", F.monotonically_increasing_id().alias(ROW)))
@@ -36,16 +29,22 @@ def write_ranking(ranking: DataFrame, path: str, single_file: bool = True) -> No
 
     The sort runs in parallel and gives one file per shuffle partition; these follow one another in
     name order. Any further columns only break ties. For a single file, the file system then joins
-    the parts. Where it cannot (most object stores), one task has to write the file, so prefer
-    several files there.
+    the parts. Where it cannot (most object stores), one task streams the sorted parts into the
+    file, so prefer several files there. A row that no line can hold fails the write before an
+    earlier ranking is touched.
     """
-    spark = ranking.sparkSession
+    spark, title = ranking.sparkSession, F.col("title")
+    line = F.concat(title, F.lit("\t"), F.col("rank").cast("string"))
+    unfit = title.isNull() | F.col("rank").isNull() | title.contains("\n") | title.contains("\r")
+    refuse_rows(ranking.where(unfit), "no ranking line can hold")
     order = [*best_first(), *(name for name in ranking.columns if name not in ("title", "rank"))]
     if not single_file:
         n_files = min(max(2, shuffle_partitions(spark)), MAX_FILES)
-        _writer(ranking.repartitionByRange(n_files, *order).sortWithinPartitions(*order)).text(path)
+        parts = ranking.repartitionByRange(n_files, *order).sortWithinPartitions(*order)
+        line_writer(parts, line).text(path)
     elif files.can_concatenate(spark, path):
-        _writer(ranking.orderBy(*order)).option(SUCCESS_OPTION, "false").text(path)
+        writer = line_writer(ranking.orderBy(*order), line, to_be_joined=True)
+        writer.option(SUCCESS_OPTION, "false").text(path)
         parts = [name for name in files.names_in(spark, path) if name.startswith("part-")]
         parts.sort(key=lambda name: int(name.split("-")[1]))
         files.concatenate(spark, path, parts, files.child(path, RANKING_FILE))
@@ -53,7 +52,9 @@ def write_ranking(ranking: DataFrame, path: str, single_file: bool = True) -> No
             files.remove_own(spark, files.child(path, name))
         files.touch(spark, files.child(path, SUCCESS_MARKER))
     else:
-        _writer(ranking.orderBy(*order).coalesce(1)).text(path)
+        with Workspace(spark) as work:
+            # Without the checkpoint, the one task would do the sorting too.
+            line_writer(work.cut(ranking.orderBy(*order)).coalesce(1), line).text(path)
 
 
 def parse_ranking_lines(lines: DataFrame) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,17 @@ def write_table(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Replace a table by rows that may derive from it, so that one whole copy always exists.
+
+    The rows go to a new folder beside the table first. It stays if the replacement fails.
+    """
+    spare = f"{path.rstrip('/')}.new-{uuid.uuid4().hex}"
+    replaced = write_table(write_table(rows, spare), path)
+    files.remove_own(rows.sparkSession, spare)
+    return replaced
+
+
 def write_once(rows: DataFrame, path: str) -> DataFrame:
     """Write a table unless an earlier start finished writing it, and return the stored rows."""
     spark = rows.sparkSession

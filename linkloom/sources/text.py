@@ -5,14 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.runtime import files
+from linkloom.runtime.frames import fenced
 from linkloom.runtime.ordering import BLOCK, ROW, number_blocks
 from linkloom.runtime.workspace import Workspace
 
 Paths = str | Sequence[str]
+BYTE_ORDER_MARK = "\ufeff"
+# Spark's increasing ids start anew at a multiple of this in every partition.
+IDS_PER_PARTITION = 2**33
 
 
 def split_paths(paths: Paths) -> list[str]:
@@ -41,7 +45,7 @@ def scan_pages(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read files, folders and globs as ``file_name`` and ``value``, one row per line.
 
     LF, CRLF and CR all end a line, and compressed files are unpacked by their extension. A path
-    that matches nothing raises an error.
+    that matches nothing raises an error. A file's byte-order mark is not part of its first line.
     """
     lines = spark.read.text(split_paths(paths), recursiveFileLookup=True)
     return lines.select(source_file_name().alias("file_name"), "value")
@@ -61,9 +65,28 @@ def scan_numbered_lines(paths: Paths, work: Workspace) -> DataFrame:
     return number_blocks(work.save(lines))
 
 
+def line_writer(rows: DataFrame, line: Column, to_be_joined: bool = False) -> DataFrameWriter:
+    """A writer of one file of lines per partition, which replaces what is there.
+
+    Readers drop a byte-order mark at the start of a file. A file whose first line itself starts
+    with U+FEFF therefore gets a mark in front. Of files ``to_be_joined``, only the first can.
+    """
+    number = F.col(ROW) if to_be_joined else F.col(ROW) % IDS_PER_PARTITION
+    mark = F.when((number == 0) & F.col("value").startswith(BYTE_ORDER_MARK), BYTE_ORDER_MARK)
+    lines = rows.select(fenced(line).alias("value"))
+    lines = lines.withColumn(ROW, F.monotonically_increasing_id())
+    marked = lines.select(F.concat_ws("", mark, "value"))
+    return marked.write.mode("overwrite").option("maxRecordsPerFile", 0)
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Replace the folder at ``path`` by text files that hold ``value``, unquoted."""
-    lines.select("value").write.mode("overwrite").text(path)
+    line_writer(lines, F.col("value")).text(path)
+
+
+def refuse_rows(unfit: DataFrame, reason: str) -> None:
+    """Fail with ``reason`` and a ``title`` if there is any row, before anything is overwritten."""
+    unfit.select(F.raise_error(F.concat_ws(" ", F.lit(reason), "title"))).collect()
 
 
 def refuse_overlap(source: DataFrame, *outputs: str | None) -> None:
