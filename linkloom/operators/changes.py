@@ -20,6 +20,7 @@ from linkloom.operators.flow import SCORES_PER_LOOP
 from linkloom.operators.rank import merge_duplicate_pages, rank_versions
 from linkloom.runtime.frames import empty_frame, over_all_cores
 from linkloom.runtime.ordering import with_position, with_previous
+from linkloom.runtime.skew import lookup
 from linkloom.runtime.workspace import Workspace
 
 PUT = "put"
@@ -84,6 +85,22 @@ def link_differences(base: DataFrame, edits: DataFrame, work: Workspace) -> Data
     )
 
 
+def neighbouring_edits(history: DataFrame, arrived: DataFrame, work: Workspace) -> DataFrame:
+    """The edits of ``history`` that it takes to compare ``arrived`` ones with their neighbours.
+
+    Per title, these are the edits from its first to its last arrival, and the nearest on either
+    side. They are found on the key columns alone, and each task passes on only its own nearest.
+    """
+    key = F.struct(*CHANGE_ORDER)
+    spans = arrived.groupBy("title").agg(F.min(key).alias("low"), F.max(key).alias("high"))
+    keys = lookup(history.select("title", *CHANGE_ORDER), work.save(spans), "title")
+    before, after = key < F.col("low"), key > F.col("high")
+    inside = F.when(~before & ~after, F.col("change_id"))
+    nearest = F.coalesce(F.max(F.when(before, key)), F.min(key))["change_id"].alias("change_id")
+    wanted = keys.groupBy("title", before, inside).agg(nearest).select("change_id")
+    return lookup(history, work.save(wanted), "change_id", "semi")
+
+
 def link_deltas(differences: DataFrame) -> DataFrame:
     """One row per edit and ``target`` of ``link_differences``; ``delta`` is added or removed."""
     edit = ["change_id", "title", "changed_at"]

@@ -2,25 +2,44 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.runtime import files
 from linkloom.runtime.frames import empty_frame
-from linkloom.runtime.skew import lookup
 
-BATCH = "batch"
-SNAPSHOT = "snapshot"
-BATCHES_PER_SNAPSHOT = 8
+BATCH, MERGED, SNAPSHOT = "batch", "merged", "snapshot"
+FOLDERS_PER_MERGE = 8
+
+
+class _Folder(NamedTuple):
+    """A folder that stands for the batches from ``first`` to ``last``, after ``tier`` merges."""
+
+    name: str
+    last: int
+    first: int
+    tier: int
+
+    @classmethod
+    def named(cls, name: str) -> _Folder:
+        kind, last, *span = name.split("-")
+        implied = {BATCH: (last, 0), SNAPSHOT: (-1, -1)}
+        return cls(name, int(last), *map(int, implied.get(kind, span)))
+
+    @classmethod
+    def new(cls, kind: str, last: int, *span: int) -> _Folder:
+        return cls.named("-".join([kind, f"{last:010d}", *map(str, span)]))
 
 
 class BatchTable:
     """Stores each batch in a folder of its own, so an update costs only the size of the batch.
 
     ``merge`` folds stored rows into the table's current rows, for example by keeping each key's
-    newest. It must accept its own output. Without it, batches are simply appended. Every few
-    batches, the current rows are written as a snapshot that replaces the folders before it.
+    newest. It must accept its own output. Without it, batches are simply appended. Folders of one
+    tier are merged into one of the next, so a row is rewritten only a logarithmic number of times.
 
     A folder counts only once it is marked complete, and a complete batch is never written again.
     Repeating a batch after a failure is therefore safe. There must be one writer at a time.
@@ -32,77 +51,88 @@ class BatchTable:
         path: str,
         schema: str,
         merge: Callable[[DataFrame], DataFrame] | None = None,
-        batches_per_snapshot: int = BATCHES_PER_SNAPSHOT,
+        folders_per_merge: int = FOLDERS_PER_MERGE,
     ) -> None:
         self._spark = spark
         self._path = path
         self._schema = schema
         self._merge = merge
-        self._batches_per_snapshot = batches_per_snapshot
-        self._written: list[str] = []
-
-    def _folder(self, kind: str, number: int) -> str:
-        return files.child(self._path, f"{kind}-{number:010d}")
-
-    def _complete(self, before: int | None = None) -> dict[str, list[int]]:
-        found = {BATCH: [], SNAPSHOT: []}
-        for name in files.complete_folders(self._spark, self._path):
-            kind, _, number = name.partition("-")
-            if kind in found and (before is None or int(number) < before):
-                found[kind].append(int(number))
-        return found
-
-    def _current_folders(self, before: int | None) -> list[str]:
-        found = self._complete(before)
-        newest = max(found[SNAPSHOT], default=-1)
-        snapshot = [self._folder(SNAPSHOT, newest)] if found[SNAPSHOT] else []
-        return snapshot + [self._folder(BATCH, n) for n in found[BATCH] if n > newest]
-
-    def _store(self, rows: DataFrame, folder: str) -> None:
-        rows.write.mode("overwrite").parquet(folder)
-        files.mark_complete(self._spark, folder)
-        self._written.append(folder)
+        self._folders_per_merge = folders_per_merge
+        self._written: set[str] = set()
+
+    def _location(self, folder: _Folder) -> str:
+        return files.child(self._path, folder.name)
+
+    def _complete(self) -> list[_Folder]:
+        names = files.complete_folders(self._spark, self._path)
+        return [_Folder.named(n) for n in names if n.partition("-")[0] in (BATCH, MERGED, SNAPSHOT)]
+
+    def _current(self, before: int | None = None) -> list[_Folder]:
+        """The fewest folders that hold every batch once, newest first."""
+        current, limit = [], math.inf if before is None else before
+        for folder in sorted(self._complete(), key=lambda folder: (-folder.last, folder.first)):
+            if folder.last < limit:
+                current.append(folder)
+                limit = folder.first
+        return current
+
+    def _stored(self, folders: list[_Folder]) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*map(self._location, folders))
+
+    def _merged(self, folders: list[_Folder]) -> DataFrame:
+        return self._merge(self._stored(folders)) if self._merge else self._stored(folders)
+
+    def _store(self, rows: DataFrame, folder: _Folder) -> None:
+        rows.write.mode("overwrite").parquet(self._location(folder))
+        files.mark_complete(self._spark, self._location(folder))
+        self._written.add(self._location(folder))
+
+    def _retire(self) -> None:
+        """Remove the folders that this object wrote and an earlier merge or snapshot replaced."""
+        for location in self._written.intersection(self.superseded()):
+            files.remove_own(self._spark, location)
+            self._written.remove(location)
+
+    def _compact(self, before: int) -> None:
+        while True:
+            newest = self._current(before)[: self._folders_per_merge]
+            if len(newest) < self._folders_per_merge or newest[0].tier != newest[-1].tier:
+                return
+            if newest[0].tier == 0:
+                self._retire()
+            merged = _Folder.new(MERGED, newest[0].last, newest[-1].first, newest[0].tier + 1)
+            self._store(self._merged(newest), merged)
+
+    def superseded(self) -> list[str]:
+        """The folders that are no longer read. The table removes only those that it wrote."""
+        return sorted(map(self._location, set(self._complete()) - set(self._current())))
 
     def next_batch_id(self) -> int:
         """The number after the last complete batch."""
-        found = self._complete()
-        return max(found[BATCH] + found[SNAPSHOT], default=-1) + 1
+        return max((folder.last for folder in self._complete()), default=-1) + 1
 
     def write(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Store a batch unless it is already there, and return its rows as stored."""
-        folder = self._folder(BATCH, batch_id)
-        if files.is_complete(self._spark, folder):
+        folder = _Folder.new(BATCH, batch_id)
+        if files.is_complete(self._spark, self._location(folder)):
             # A stream only commits its state for a repeated batch if that batch is evaluated.
             rows.write.format("noop").mode("append").save()
         else:
-            if len(self._current_folders(batch_id)) > self._batches_per_snapshot:
-                self.replace(self.read(before=batch_id), batch_id - 1)
+            self._compact(batch_id)
             self._store(rows, folder)
-        return self._spark.read.schema(self._schema).parquet(folder)
+        return self._stored([folder])
 
     def replace(self, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the whole table as of a batch, in one step as seen by readers.
 
-        The folders replaced now stay until the next time, for readers that are under way. Older
-        ones are removed if this object wrote them.
-        """
-        folder = self._folder(SNAPSHOT, batch_id)
-        if files.is_complete(self._spark, folder):
-            return
-        for outdated in set(self._written) - set(self._current_folders(None)):
-            files.remove_own(self._spark, outdated)
-            self._written.remove(outdated)
-        self._store(rows, folder)
-
-    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or the rows as they were ``before`` a batch.
-
-        ``matching`` holds distinct keys. Only their rows are returned, and only those are merged.
+        The folders replaced now stay until the next time, for readers that are under way.
         """
-        folders = self._current_folders(before)
-        if not folders:
-            return empty_frame(self._spark, self._schema)
-        rows = self._spark.read.schema(self._schema).parquet(*folders)
-        if matching is not None:
-            rows = lookup(rows, matching, matching.columns, "semi").select(*rows.columns)
-        return self._merge(rows) if self._merge else rows
+        folder = _Folder.new(SNAPSHOT, batch_id)
+        if not files.is_complete(self._spark, self._location(folder)):
+            self._retire()
+            self._store(rows, folder)
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were ``before`` the newest batch."""
+        folders = self._current(before)
+        return self._merged(folders) if folders else empty_frame(self._spark, self._schema)

@@ -16,7 +16,6 @@ INLINK_SCHEMA = (
     "target STRING, n_sightings BIGINT, n_referrers BIGINT, first_seen TIMESTAMP,"
     " last_seen TIMESTAMP"
 )
-LINK_SCHEMA = "source STRING, target STRING, seen_date DATE"
 GAIN_SCHEMA = "seen_date DATE, target STRING, n_new BIGINT"
 TRENDING_TARGETS = 20
 
@@ -68,10 +67,6 @@ class InlinkCounts(StreamJob):
         return self._counts.read()
 
 
-def _earliest(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("source", "target").agg(F.min("seen_date").alias("seen_date"))
-
-
 def _net_gains(gains: DataFrame) -> DataFrame:
     totals = gains.groupBy("seen_date", "target").agg(F.sum("n_new").alias("n_new"))
     return totals.where(F.col("n_new") != 0)
@@ -81,26 +76,34 @@ class TrendingTargets(StreamJob):
     """Tracks the targets that gain the most new referrers on each UTC date.
 
     A link is new on the date it was first seen. When a late row moves that date back, the earlier
-    date gains the link and the later one loses it.
+    date gains the link and the later one loses it. Each link's dates are keyed stream state, so a
+    batch touches only its own links.
     """
 
     def __init__(self, spark: SparkSession, store: str, k: int = TRENDING_TARGETS) -> None:
         super().__init__(spark, store)
         self._k = k
-        self._first_seen = BatchTable(spark, self.folder("first-seen"), LINK_SCHEMA, _earliest)
         self._gains = BatchTable(spark, self.folder("gains"), GAIN_SCHEMA, _net_gains)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         links = usable_sightings(stream).where(F.col("source") != F.col("target"))
-        dated = links.select("source", "target", utc_date(F.col("seen_at")).alias("seen_date"))
-        return dated.writeStream.foreachBatch(self.update)
-
-    def update(self, links: DataFrame, batch_id: int) -> None:
-        """Record a batch's links and correct the daily gains."""
-        pair, date, old_date = ["source", "target"], F.col("seen_date"), F.col("old_date")
-        arrived = self._first_seen.write(_earliest(links), batch_id)
-        known = self._first_seen.read(before=batch_id, matching=arrived.select(*pair))
-        compared = arrived.join(known.toDF(*pair, "old_date"), pair, "left")
+        pair, date = ["source", "target"], F.col("seen_date")
+        dated = links.select(*pair, utc_date(F.col("seen_at")).alias("seen_date")).dropna()
+        # In a stream this is the time of the batch, and it stays the same if the batch is repeated.
+        now = F.current_timestamp()
+        arrivals = dated.dropDuplicates().withColumn("entry", F.struct(date, now.alias("at")))
+        changed = arrivals.groupBy(*pair).agg(F.collect_list("entry").alias("dates"))
+        earlier = F.filter("dates", lambda entry: entry["at"] != now)
+        compared = changed.select(
+            "target",
+            F.array_min("dates.seen_date").alias("seen_date"),
+            F.array_min(earlier["seen_date"]).alias("old_date"),
+        )
+        return compared.writeStream.outputMode("update").foreachBatch(self.update)
+
+    def update(self, compared: DataFrame, batch_id: int) -> None:
+        """Correct the daily gains, given the first date of some links now and before the batch."""
+        date, old_date = F.col("seen_date"), F.col("old_date")
         moved = compared.where(old_date.isNull() | (date < old_date))
         entries = F.stack(F.lit(2), date, F.lit(1), old_date, F.lit(-1)).alias("seen_date", "n_new")
         corrections = moved.select("target", entries).where(date.isNotNull())

@@ -64,10 +64,10 @@ class LinkDeltas(StreamJob):
     def update(self, edits: DataFrame, batch_id: int) -> None:
         """Store a batch's versions, and log them and their successors."""
         arrived = self._versions.write(edits, batch_id)
-        history = self._versions.read(matching=arrived.select("title").distinct())
         new_ids = arrived.select(F.col("change_id").alias("new_id")).distinct()
         with Workspace(self.spark) as work:
-            differences = changes.link_differences(self._base, history, work)
+            around = changes.neighbouring_edits(self._versions.read(), arrived, work)
+            differences = changes.link_differences(self._base, around, work)
             involved = differences.withColumn("new_id", F.explode(F.array("change_id", "follows")))
             affected = involved.join(new_ids, "new_id", "semi")
             stamped = affected.withColumn("batch_id", F.lit(batch_id).cast("long"))

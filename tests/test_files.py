@@ -83,9 +83,9 @@ def test_parquet_keeps_what_the_text_form_would_garble(spark, tmp_path):
 
 def test_the_text_form_fails_on_such_rows_or_sets_them_aside(spark, tmp_path):
     state = frame(spark, [*GARBLED, ("Fine", [], 1.0)], STATE)
+    graph_files.write_graph(state, str(tmp_path / "graph"), "text", str(tmp_path / "rejects"))
     with pytest.raises(PySparkException, match="would garble"):
         graph_files.write_graph(state, str(tmp_path / "graph"), "text")
-    graph_files.write_graph(state, str(tmp_path / "graph"), "text", str(tmp_path / "rejects"))
     assert content_of(tmp_path / "graph") == "Fine\t1.0,,,,,\n"
     assert sorted(spark.read.parquet(str(tmp_path / "rejects")).collect()) == sorted(GARBLED)
 
@@ -116,9 +116,36 @@ def test_a_ranking_replaces_the_folder_with_exact_sorted_lines(
     assert sorted(ranking_files.load_ranking(spark, str(tmp_path)).collect()) == sorted(rows)
 
 
-def test_a_title_with_a_line_break_cannot_be_published(spark, tmp_path):
+@pytest.mark.parametrize("single_file", [True, False])
+def test_a_leading_byte_order_mark_stays_part_of_a_title(spark, tmp_path, as_if_large, single_file):
+    state = frame(spark, [(f"\ufeff{n}", [], float(n)) for n in range(12)], STATE)
+    graph, ranking = str(tmp_path / "graph"), str(tmp_path / "ranking")
+    graph_files.write_graph(state, graph, "text")
+    ranking_files.write_ranking(graph_files.read_graph(spark, graph, "text"), ranking, single_file)
+    found = ranking_files.load_ranking(spark, ranking)
+    assert sorted(found.collect()) == sorted(state.drop("links").collect())
+
+
+def test_the_task_that_writes_one_file_does_not_sort(spark, tmp_path, as_if_large, monkeypatch):
+    plans = []
+
+    def recording_writer(rows, line):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return text.line_writer(rows, line)
+
+    monkeypatch.setattr(files, "can_concatenate", lambda *_: False)
+    monkeypatch.setattr(ranking_files, "line_writer", recording_writer)
+    ranking = spark.range(500).selectExpr("'P' AS title", "double(id) AS rank")
+    ranking_files.write_ranking(ranking, str(tmp_path))
+    assert "Coalesce 1" in plans[0] and "Sort" not in plans[0]
+    assert content_of(tmp_path) == "".join(f"P\t{n}.0\n" for n in reversed(range(500)))
+
+
+def test_a_title_with_a_line_break_is_refused_and_the_earlier_ranking_stays(spark, tmp_path):
+    ranking_files.write_ranking(frame(spark, [("a", 1.0)], RANKING), str(tmp_path))
     with pytest.raises(PySparkException, match="no ranking line can hold"):
         ranking_files.write_ranking(frame(spark, [("a\nb", 1.0)], RANKING), str(tmp_path))
+    assert content_of(tmp_path) == "a\t1.0\n"
 
 
 def test_line_numbers_hold_when_a_file_is_read_in_many_splits(spark, work, tmp_path):
@@ -141,7 +168,7 @@ def totals_table(spark, path):
     def add_up(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
-    return BatchTable(spark, str(path), "key STRING, n BIGINT", add_up, batches_per_snapshot=2)
+    return BatchTable(spark, str(path), "key STRING, n BIGINT", add_up, folders_per_merge=2)
 
 
 def test_batches_count_once_through_repeats_and_snapshots(spark, tmp_path):
@@ -155,6 +182,16 @@ def test_batches_count_once_through_repeats_and_snapshots(spark, tmp_path):
     assert len(list(tmp_path.iterdir())) < 8
 
 
+def test_old_batches_are_not_rewritten_and_other_runs_folders_are_only_reported(spark, tmp_path):
+    for batch_id in range(7):
+        table = totals_table(spark, tmp_path)
+        table.write(frame(spark, [("a", 1)], "key STRING, n BIGINT"), batch_id)
+    in_use = {path.name for path in tmp_path.iterdir() if str(path) not in table.superseded()}
+    assert in_use == {"merged-0000000003-0-2", "merged-0000000005-4-1", "batch-0000000006"}
+    assert len(table.superseded()) == 8
+    assert table.read().collect() == [("a", 7)]
+
+
 def test_a_torn_batch_is_ignored_and_written_again(spark, tmp_path):
     one = frame(spark, [("a", 1)], "key STRING, n BIGINT")
     for batch_id in range(2):

@@ -4,6 +4,7 @@ import datetime
 
 import pytest
 
+from linkloom.operators import changes
 from linkloom.runtime import files
 from linkloom.sources.tables import SCHEMAS
 from linkloom.streaming.crawl import InlinkCounts, TrendingTargets
@@ -91,7 +92,7 @@ def test_a_late_sighting_moves_its_link_to_an_earlier_date(replay):
     assert tuples_of(replay(TrendingTargets, "crawl_links", SIGHTINGS)) == TRENDS
 
 
-def test_a_failure_between_two_tables_of_a_batch_loses_nothing(spark, tmp_path, monkeypatch):
+def test_a_failure_just_before_a_batch_is_complete_loses_nothing(spark, tmp_path, monkeypatch):
     inbox, store = str(tmp_path / "inbox"), str(tmp_path / "store")
     for batch in SIGHTINGS:
         frame(spark, batch, SCHEMAS["crawl_links"]).coalesce(1).write.mode("append").parquet(inbox)
@@ -131,6 +132,34 @@ def test_a_late_edit_corrects_the_log_of_its_successor(replay, dump):
     ]
 
 
+def test_versions_compared_per_batch_do_not_grow_with_history(spark, dump, tmp_path, monkeypatch):
+    compared, link_differences = [], changes.link_differences
+
+    def recording(base, edits, work):
+        compared.append(edits.count())
+        return link_differences(base, edits, work)
+
+    monkeypatch.setattr(changes, "link_differences", recording)
+    job = LinkDeltas(spark, str(tmp_path), dump)
+    for batch_id in range(5):
+        feed = [put(n, "Hot", n, f"T{n}") for n in range(20 * batch_id, 20 * batch_id + 20)]
+        job.update(changes.parse_edits(frame(spark, feed, SCHEMAS["page_changes"])), batch_id)
+    assert compared == [20, 21, 21, 21, 21]
+    assert job.result().count() == 199
+
+
+def test_the_links_touched_per_batch_do_not_grow_with_history(spark, tmp_path):
+    inbox, job = str(tmp_path / "inbox"), TrendingTargets(spark, str(tmp_path / "store"))
+    for first in range(0, 40, 10):
+        rows = [(n, f"s{n}", "Hub", 1, at(1)) for n in range(first + 10)]
+        frame(spark, rows, SCHEMAS["crawl_links"]).coalesce(1).write.mode("append").parquet(inbox)
+    query = job.start(watch_table(spark, inbox, "crawl_links", 1))
+    query.awaitTermination()
+    operators = [operator for batch in query.recentProgress for operator in batch.stateOperators]
+    assert [operator.numRowsUpdated for operator in operators] == [10] * 8
+    assert tuples_of(job.result(), "n_new") == [(40,)]
+
+
 def test_the_published_ranking_is_that_of_the_final_graph(replay, dump):
     final = [("A", ["B", "D"], 1 / 3), ("B", ["A"], 1 / 3), ("D", [], 1 / 3)]
     ranking = replay(RankRefresh, "page_changes", EDITS, dump)
