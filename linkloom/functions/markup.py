@@ -27,6 +27,12 @@ def page_title(line: Column) -> Column:
     return F.try_element_at(F.regexp_extract_all(line, F.lit(TITLE_PATTERN)), F.lit(-1))
 
 
+def usable_title(line: Column) -> Column:
+    """Generate the line's title, or no row if it is no page. A filter would search twice."""
+    last = F.slice(F.regexp_extract_all(line, F.lit(TITLE_PATTERN)), -1, 1)
+    return F.explode(F.array_remove(last, ""))
+
+
 def text_blocks(line: Column) -> Column:
     """The line's text blocks, each starting right after ``<text``."""
     return F.regexp_extract_all(line, F.lit(TEXT_PATTERN))

@@ -25,11 +25,11 @@ def latest_links(sightings: DataFrame, work: Workspace) -> DataFrame:
     fetch = ["source", "seen_at"]
     usable = usable_sightings(sightings)
     latest = usable.groupBy("source").agg(F.max("seen_at").alias("seen_at"))
-    distinct = usable.select("link_id", *fetch, "target", "weight").distinct()
-    links = distinct.groupBy(*fetch, "target").agg(
+    current = lookup(usable.select("link_id", *fetch, "target", "weight"), latest, fetch, "semi")
+    links = current.distinct().groupBy(*fetch, "target").agg(
         F.count("*").alias("n_links"), F.sum(F.greatest("weight", F.lit(0))).alias("weight")
     )
-    return work.save(lookup(links, latest, fetch, "semi", save_in=work).drop("seen_at"))
+    return work.save(links.drop("seen_at"))
 
 
 def _link_ends(links: DataFrame, weight: Column) -> DataFrame:

@@ -28,7 +28,7 @@ def count_pages(lines: DataFrame) -> DataFrame:
 
 def extract_titles(lines: DataFrame) -> DataFrame:
     """Add ``title`` and drop the lines that have none."""
-    return lines.withColumn("title", markup.page_title(F.col("value"))).where(F.col("title") != "")
+    return lines.withColumn("title", markup.usable_title(F.col("value")))
 
 
 def extract_text_blocks(lines: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, NumericType, StringType
 
 from linkloom.functions.numbers import is_valid_rank
 from linkloom.functions.slots import tidy_links
+from linkloom.operators.rank import graph_size
 from linkloom.runtime.workspace import Workspace
 
 
@@ -42,6 +43,6 @@ def starting_state(table: DataFrame, work: Workspace) -> DataFrame:
     """All titled rows as a state: at ``start_rank`` if usable, else at one over their count."""
     graph = as_graph(table)
     score = (F.col("start_rank") if "start_rank" in graph.columns else F.lit(None)).cast("double")
-    rank = F.when(is_valid_rank(score), score).alias("rank")
-    state = work.save(graph.select("title", "links", rank))
-    return state.withColumn("rank", F.coalesce("rank", F.lit(1.0 / max(work.count(state), 1))))
+    n_rows, size = table.where(F.col("title") != "").agg(F.count("*"), graph_size()).first()
+    rank = F.when(is_valid_rank(score), score).otherwise(1.0 / max(n_rows, 1)).alias("rank")
+    return work.note(graph.select("title", "links", rank), size=size)

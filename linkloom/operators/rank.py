@@ -7,7 +7,7 @@ page without links. Titles are compared exactly.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Window
@@ -80,7 +80,7 @@ def graph_size() -> Column:
 @contextmanager
 def merged_pages(graph: DataFrame, work: Workspace) -> Iterator[KeyedRows]:
     """Set the session up for a loop over ``graph`` and cache its pages, one row per title."""
-    with work.looping(graph.agg(graph_size()).first()[0]):
+    with work.looping(work.measure(graph, "size", graph_size())):
         yield KeyedRows.of_aggregate(merge_duplicate_pages(graph).drop("n_rows"), "title", work)
 
 
@@ -91,25 +91,28 @@ def pagerank(
     damping: float = DAMPING,
     reset: float = RESET,
     keep_links: bool = False,
+    store: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """Apply ``pagerank_step`` a fixed number of times, with no test for convergence.
 
-    The result is a ranking, or a state with ``keep_links``. ``state`` is read three times, so
-    save it first if it is costly.
+    The result is a ranking, or a state with ``keep_links``. It is written by ``store``, by default
+    into the workspace. ``state`` is read twice, and once more unless its ``size`` is known.
     """
     check_iterations(iterations)
     with merged_pages(state, work) as pages:
         flow = Flow(pages, [Score("rank", damping, reset)], work)
         ranked = flow.receive(pages.rows, flow.advance(flow.send(state), iterations - 1))
-        return work.save(ranked if keep_links else ranked.drop("links"))
+        return (store or work.save)(ranked if keep_links else ranked.drop("links"))
 
 
 def dump_state(lines: DataFrame, work: Workspace) -> DataFrame:
     """The starting state of a dump, which is counted and parsed in a single pass."""
     line = F.col("value")
     fields = {"title": markup.page_title(line), "links": markup.link_slots(line)}
-    parsed = work.save(over_all_cores(nonempty_lines(lines)).withColumns(fields).drop("value"))
-    return init_ranks(parsed.where(F.col("title") != ""), work.count(parsed))
+    parsed = over_all_cores(nonempty_lines(lines)).withColumns(fields).drop("value")
+    parsed = work.save(parsed, size=graph_size())
+    state = init_ranks(parsed.where(F.col("title") != ""), work.count(parsed))
+    return work.note(state, size=work.measure(parsed, "size"))
 
 
 def rank_dump(lines: DataFrame, work: Workspace) -> DataFrame:
@@ -119,8 +122,9 @@ def rank_dump(lines: DataFrame, work: Workspace) -> DataFrame:
 
 def rank_afresh(graph: DataFrame, work: Workspace, keep_links: bool = False) -> DataFrame:
     """The standard ranking of a graph, with every row starting at one over their number."""
-    graph = work.save(graph.select("title", "links"))
-    return pagerank(init_ranks(graph, work.count(graph)), work, keep_links=keep_links)
+    graph = work.save(graph.select("title", "links"), size=graph_size())
+    state = work.note(init_ranks(graph, work.count(graph)), size=work.measure(graph, "size"))
+    return pagerank(state, work, keep_links=keep_links)
 
 
 def rank_versions(versions: DataFrame, graphs: Mapping[str, Column], work: Workspace) -> DataFrame:

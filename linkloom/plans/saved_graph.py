@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators.flow import DAMPING, ITERATIONS, RESET
 from linkloom.operators.link_tables import starting_state
-from linkloom.operators.rank import pagerank, pagerank_step
+from linkloom.operators.rank import graph_size, pagerank, pagerank_step
+from linkloom.runtime import files
 from linkloom.runtime.workspace import Workspace
 from linkloom.sources.graph_files import read_graph
 from linkloom.sources.ranking_files import load_ranking, with_copies_told_apart, write_ranking
@@ -26,7 +27,10 @@ def step_saved_graph(
     """Advance a saved graph by one iteration, save the new state as Parquet and return it."""
     state = read_graph(spark, graph, format, rejects)
     refuse_overlap(state, output)
-    return write_table(pagerank_step(state, damping, reset), output)
+    with Workspace(spark) as work:
+        # A step reads its state twice, and text is too costly to parse twice.
+        state = work.save(state) if format == "text" else state
+        return write_table(pagerank_step(state, damping, reset), output)
 
 
 def resume_saved_ranking(
@@ -48,7 +52,8 @@ def resume_saved_ranking(
     refuse_overlap(state, output)
     with Workspace(spark) as work:
         if done < iterations:
-            ranking = pagerank(work.save(state), work, iterations - done, damping, reset)
+            state = work.save(state, size=graph_size())
+            ranking = pagerank(state, work, iterations - done, damping, reset)
         else:
             ranking = with_copies_told_apart(state, work)
         write_ranking(ranking, output, single_file)
@@ -76,8 +81,18 @@ def rank_link_table(
     damping: float = DAMPING,
     reset: float = RESET,
 ) -> DataFrame:
-    """Rank a table of ``title``, ``links`` and optional ``start_rank``, and write the ranks."""
+    """Rank a table of ``title``, ``links`` and optional ``start_rank``, and write the ranks.
+
+    A new output is written straight from the loop. An earlier one is replaced only once the ranks
+    have been computed.
+    """
+    spark = table.sparkSession
     refuse_overlap(table, output)
-    with Workspace(table.sparkSession) as work:
-        ranking = pagerank(starting_state(table, work), work, iterations, damping, reset)
-        return write_table(ranking, output)
+    with Workspace(spark) as work:
+
+        def publish(ranking: DataFrame) -> DataFrame:
+            replacing = files.exists(spark, output)
+            return write_table(work.save(ranking) if replacing else ranking, output)
+
+        state = starting_state(table, work)
+        return work.adopt(pagerank(state, work, iterations, damping, reset, store=publish))

@@ -7,9 +7,13 @@ from pyspark.sql import functions as F
 
 from linkloom.operators import extract, rank
 from linkloom.operators.flow import Flow, Score
+from linkloom.plans.saved_graph import rank_link_table
 from linkloom.queries import dump, estimates
 from linkloom.queries.inputs import table_state
 from linkloom.runtime.ordering import top_per_group
+from linkloom.runtime.workspace import Workspace
+from linkloom.sources.graph_files import read_graph
+from linkloom.sources.tables import load_table
 from linkloom.sources.text import scan_pages
 from tests.support import datasets
 
@@ -27,6 +31,18 @@ def test_parsing_a_dump_needs_no_shuffle_and_no_python(spark, tmp_path):
     (tmp_path / "dump").write_text(datasets.page("A", "B"))
     plan = plan_of(extract.build_link_graph(scan_pages(spark, str(tmp_path))))
     assert "Exchange" not in plan and "Python" not in plan
+    assert plan.count("<title>") == 1
+
+
+def test_a_saved_rank_is_parsed_once(spark, tmp_path):
+    (tmp_path / "graph").write_text("A\t1.0,,,,,B#####")
+    assert plan_of(read_graph(spark, str(tmp_path), "text")).count("regexp_extract") == 1
+
+
+def test_a_link_table_is_ranked_without_a_scratch_copy(spark, tables, tmp_path, monkeypatch):
+    monkeypatch.delattr(Workspace, "save")
+    ranks = rank_link_table(load_table(spark, tables, "page_graph"), str(tmp_path / "ranks"))
+    assert ranks.count() > 0 and ranks.sparkSession is spark
 
 
 def test_counting_pages_reads_one_column_and_filters_in_the_scan(spark, tables):
