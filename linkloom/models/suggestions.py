@@ -1,105 +1,136 @@
-"""Links that pages lack, proposed by short random walks and ordered by a learned score."""
+"""Links that pages lack: each page's exact best few, under a score that every edge counts in.
+
+Leaving direction aside, each neighbour that two pages share adds one over its own number of
+neighbours (Zhou, Lü and Zhang, 2009). The suggested page gets a bonus if it links back, and its
+*appeal*: the square root of the share of all pages that link to it.
+
+Hubs are not expanded into pairs. Each list of neighbours, and the list of all pages, is read in
+order of appeal and only as deep as it takes to prove that nobody further down could win (Fagin,
+Lotem and Naor, 2003). Scores are added as whole numbers, so the order cannot break a tie.
+"""
 
 from __future__ import annotations
 
-from dataclasses import replace
+from dataclasses import dataclass, replace
+from functools import reduce
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.numbers import uniform_hash
-from linkloom.operators.edges import SimpleGraph, reversed_edges, with_both_ends, with_count
+from linkloom.operators.edges import (
+    SimpleGraph,
+    both_ways,
+    neighbour_pairs,
+    with_both_ends,
+    with_count,
+)
 from linkloom.runtime.ordering import top_per_group, with_position
-from linkloom.runtime.skew import lookup
+from linkloom.runtime.skew import lookup, many_to_many
 from linkloom.runtime.workspace import Workspace
 
-WALKS_PER_LINK = 24
-# The share of edges that the features do not see, so that the score can be fitted to find them.
-PRACTICE_SHARE = 0.04
-# Almost no candidate is a practice edge, so a small share of the others is enough to fit against.
-COUNTEREXAMPLE_SHARE = 0.02
-REGULARIZATION = 0.001
-MAX_FIT_ITERATIONS = 20
+LINK_BACK_BONUS = 0.15
 MIN_EDGES_TO_HIDE = 5
+FIRST_DEPTH, DEEPENING = 32, 16
+ONE = 2**32
+# Added to the score of a pair that is linked already, which keeps it below 0.
+LINKED = -(2**62)
 
 PAIR = ["src", "dst"]
-# Why a pair is looked at. The first four are two-step walks, each step with or against a link.
-REASONS = ("onward", "same_target", "same_referrer", "backward", "links_back", "popular")
-LINKED, PRACTICE = len(REASONS), len(REASONS) + 1
 
 
-def _walks(edges: DataFrame, seed: int, work: Workspace) -> DataFrame:
-    """Cross every edge both ways, then go on along WALKS_PER_LINK evenly spaced edges.
+@dataclass(frozen=True)
+class _Search:
+    """The sorted lists of a graph.
 
-    The cost per edge is fixed, however many neighbours the middle page has. A walk counts for less
-    the more choices it had.
+    ``pages`` have an ``appeal`` and a ``position`` by it. ``lists`` has a row for each neighbour
+    ``id`` of each ``middle`` page: its ``position`` there, and the list's ``width`` and ``weight``.
     """
-    steps = edges.withColumn("against", F.lit(0)).unionByName(
-        reversed_edges(edges).withColumn("against", F.lit(1))
-    )
-    exits = with_position(steps, ["against", "dst"], work, within=["src"])
-    exits = work.save(exits.select(F.col("src").alias("middle"), "position", "dst", "against"))
-    widths = work.save(exits.groupBy("middle").agg(F.count("*").alias("width")))
-    width = F.col("width")
-    n_walks = F.least(width, F.lit(WALKS_PER_LINK))
-    offset = F.pmod(F.xxhash64(F.lit(seed), "src", "middle"), width)
-    position = (offset + F.floor(F.col("walk") * width / n_walks)) % width + 1
-    entries = lookup(steps.toDF("src", "middle", "first"), widths, "middle")
-    walks = entries.withColumn("walk", F.explode(F.sequence(F.lit(0), n_walks - 1)))
-    walks = lookup(walks.withColumn("position", position), exits, ["middle", "position"])
-    reason = F.col("first") * 2 + F.col("against")
-    return walks.select(*PAIR, reason.alias("reason"), (1 / width).alias("strength"))
-
-
-def _candidates(graph: SimpleGraph, k: int, seed: int, work: Workspace) -> DataFrame:
-    """Pairs without a visible edge, with one column per reason, ``in_pages`` and ``practice``."""
-    for_practice = uniform_hash(F.lit(seed), F.col("src"), F.col("dst")) < PRACTICE_SHARE
-    visible = graph.edges.where(~for_practice)
-    demand = work.save(with_count(graph.pages.select("id"), visible.select("dst"), "in_pages"))
-    popular = [row["id"] for row in demand.orderBy(F.desc("in_pages"), "id").take(k)]
-    everyone = graph.pages.select("id", F.explode(F.lit(popular).cast("array<bigint>")))
-    reason, one = F.col("reason"), F.lit(1.0)
-    hints = (
-        _walks(visible, seed, work)
-        .union(visible.select("dst", "src", F.lit(REASONS.index("links_back")), one))
-        .union(everyone.select("*", F.lit(REASONS.index("popular")), one))
-        .union(graph.edges.select(*PAIR, F.when(for_practice, PRACTICE).otherwise(LINKED), one))
-    )
-    strengths = [
-        F.sum(F.when(reason == index, F.col("strength")).otherwise(0.0)).alias(name)
-        for index, name in enumerate(REASONS)
-    ]
-    pairs = hints.where(F.col("src") != F.col("dst")).groupBy(*PAIR)
-    pairs = pairs.agg(*strengths, F.min(reason).alias("first"), F.max(reason).alias("last"))
-    open_pairs = pairs.where((F.col("first") < LINKED) & (F.col("last") != LINKED))
-    open_pairs = open_pairs.select(*PAIR, *REASONS, (F.col("last") == PRACTICE).alias("practice"))
-    return lookup(work.save(open_pairs), demand.toDF("dst", "in_pages"), "dst")
-
-
-def _fitted_score(candidates: DataFrame, seed: int, work: Workspace) -> Column:
-    """Weigh the features by how well they find the practice edges, or evenly if there are none."""
-    fame = F.log1p("in_pages")
-    features = [*(F.sqrt(name) for name in REASONS), fame, fame * fame]
-    drawn = uniform_hash(F.lit(seed + 1), F.col("src"), F.col("dst")) < COUNTEREXAMPLE_SHARE
-    examples = candidates.where(F.col("practice") | drawn).select(
-        F.array(*features).alias("features"), F.col("practice").cast("double").alias("label")
-    )
-    examples = work.save(examples, found=F.count_if(F.col("label") > 0))
-    if not 0 < work.measure(examples, "found") < work.count(examples):
-        return sum(features[: len(REASONS)])
-    learner = LogisticRegression(regParam=REGULARIZATION, maxIter=MAX_FIT_ITERATIONS)
-    model = learner.fit(examples.withColumn("features", array_to_vector("features")))
-    weights = model.coefficients.toArray().tolist()
-    return sum(feature * weight for feature, weight in zip(features, weights))
-
-
-def _suggested_pairs(graph: SimpleGraph, k: int, seed: int, work: Workspace) -> DataFrame:
-    candidates = _candidates(graph, k, seed, work)
-    score = _fitted_score(candidates, seed, work).alias("score")
-    scored = candidates.where(~F.col("practice")).select(*PAIR, score)
-    return work.save(top_per_group(scored, ["src"], [F.desc("score"), "dst"], k))
+
+    graph: SimpleGraph
+    pages: DataFrame
+    lists: DataFrame
+    k: int
+    work: Workspace
+
+    @classmethod
+    def prepare(cls, graph: SimpleGraph, k: int, work: Workspace) -> _Search:
+        cited = with_count(graph.pages.select("id"), graph.edges.select("dst"), "in_pages")
+        appeal = F.floor(ONE * F.sqrt(F.col("in_pages") / graph.n_pages)).alias("appeal")
+        order = [F.desc("appeal"), "id"]
+        pages = work.save(with_position(cited.select("id", appeal), order, work))
+        members = both_ways(neighbour_pairs(graph, work)).toDF("middle", "id")
+        widths = members.groupBy("middle").agg(F.count("*").alias("width"))
+        lists = lookup(members, pages.drop("position"), "id")
+        lists = with_position(lists, order, work, within=["middle"])
+        lists = lookup(lists.drop("appeal"), work.save(widths), "middle")
+        lists = lists.withColumn("weight", F.floor(ONE / F.col("width"))).repartition("id")
+        return cls(graph, pages, work.save(lists), k, work)
+
+    def _best(self, pairs: DataFrame) -> DataFrame:
+        order = [F.desc("score"), "dst"]
+        return top_per_group(pairs.select(*PAIR, "score"), ["src"], order, self.k)
+
+    def _seen(self, waiting: DataFrame, depth: int) -> DataFrame:
+        """The unlinked pairs that the heads of the lists show, with the ``score`` known so far."""
+        edges, is_head = self.graph.edges, F.col("position") <= depth
+        entries = self.lists.select(F.col("id").alias("src"), "middle", "weight")
+        heads = self.lists.where(is_head).select("middle", F.col("id").alias("dst"))
+        walks = many_to_many(lookup(entries, waiting, "src", "semi"), heads, "middle")
+        position = F.explode(F.sequence(F.lit(1), F.lit(min(depth, self.graph.n_pages))))
+        offered = waiting.select("src", position.alias("n")).select("src", F.col("n").cast("long"))
+        popular = lookup(offered.toDF("src", "position"), self.pages.where(is_head), "position")
+        direct = edges.select(*PAIR, F.lit(LINKED))
+        direct = direct.union(edges.select("dst", "src", F.lit(int(LINK_BACK_BONUS * ONE))))
+        hints = (
+            walks.select(*PAIR, "weight")
+            .union(popular.select("src", "id", F.lit(0)))
+            .union(lookup(direct, waiting, "src", "semi"))
+        )
+        pairs = hints.where("src != dst").groupBy(*PAIR).agg(F.sum("weight").alias("score"))
+        unread = self.lists.where(~is_head).groupBy("id").agg(F.sum("weight").alias("unread"))
+        targets = self.pages.join(unread, "id", "left").select("id", "appeal", "unread").fillna(0)
+        targets = self.work.save(targets.withColumnRenamed("id", "dst"))
+        pairs = lookup(pairs.where("score >= 0"), targets, "dst", save_in=self.work)
+        return self.work.save(pairs.selectExpr(*PAIR, "score + appeal AS score", "unread"))
+
+    def read_to(self, waiting: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
+        """The best pairs of the ``waiting`` pages for which this depth suffices, and the others.
+
+        A page's ``slack`` is the most that the unread tails of its lists could add to any score.
+        """
+        work, is_last = self.work, F.col("place") == self.k
+        long_lists = self.lists.where(F.col("width") > depth).withColumnRenamed("id", "src")
+        slacks = work.save(long_lists.groupBy("src").agg(F.sum("weight").alias("slack")))
+        seen = self._seen(waiting, depth)
+        leading = work.save(self._best(seen))
+        bars = leading.where(is_last).select("src", F.col("score").alias("bar")).join(slacks, "src")
+        rivals = lookup(seen, bars, "src").where("score + least(slack, unread) > bar")
+        contenders = leading.drop("place").union(rivals.select(*PAIR, "score"))
+        contenders = work.save(contenders.distinct())
+
+        tails = self.lists.where(F.col("position") > depth).select("id", "middle", "weight")
+        missed = many_to_many(contenders, tails.withColumnRenamed("id", "dst"), "dst")
+        missed = missed.join(long_lists, ["src", "middle"], "semi").select(*PAIR, "weight")
+        exact = contenders.union(missed).groupBy(*PAIR).agg(F.sum("score").alias("score"))
+        best = work.save(self._best(exact))
+
+        unseen = self.pages.where(F.col("position") == depth + 1).first()
+        if unseen is None:
+            return best, waiting.limit(0)
+        lasts = best.where(is_last).join(slacks, "src", "left").fillna(0)
+        proven = lasts.where(F.col("score") >= F.col("slack") + unseen["appeal"])
+        waiting = work.save(waiting.join(proven, "src", "anti"))
+        return best.join(waiting, "src", "anti"), waiting
+
+
+def _suggested_pairs(graph: SimpleGraph, k: int, work: Workspace) -> DataFrame:
+    search, found = _Search.prepare(graph, k, work), []
+    waiting, depth = graph.pages.select(F.col("id").alias("src")), FIRST_DEPTH
+    while not found or work.count(waiting):
+        proven, waiting = search.read_to(waiting, depth)
+        found.append(proven)
+        depth *= DEEPENING
+    return work.save(reduce(DataFrame.union, found).withColumn("score", F.col("score") / ONE))
 
 
 def _titled(pairs: DataFrame, graph: SimpleGraph, work: Workspace) -> DataFrame:
@@ -108,14 +139,12 @@ def _titled(pairs: DataFrame, graph: SimpleGraph, work: Workspace) -> DataFrame:
     return with_both_ends(pairs, graph.pages, work).select(*titles, "place", "score", *extra)
 
 
-def suggest_links(graph: SimpleGraph, work: Workspace, k: int = 10, seed: int = 0) -> DataFrame:
+def suggest_links(graph: SimpleGraph, work: Workspace, k: int = 10) -> DataFrame:
     """For every page, up to ``k`` ``suggested`` pages that it has no edge to, by ``score``."""
-    return _titled(_suggested_pairs(graph, k, seed, work), graph, work)
+    return _titled(_suggested_pairs(graph, k, work), graph, work)
 
 
-def evaluate_suggestions(
-    graph: SimpleGraph, work: Workspace, k: int = 10, seed: int = 0
-) -> DataFrame:
+def evaluate_suggestions(graph: SimpleGraph, work: Workspace, k: int = 10) -> DataFrame:
     """``suggest_links`` with one edge of each well-linked page hidden; ``was_hidden`` marks finds.
 
     The hidden edge is the one whose target follows the page's own title, wrapping around.
@@ -126,5 +155,5 @@ def evaluate_suggestions(
     remaining = work.save(graph.edges.join(hidden, PAIR, "anti"))
     seen = replace(graph, edges=remaining, n_edges=work.count(remaining))
     marks = hidden.withColumn("was_hidden", F.lit(True))
-    marked = _suggested_pairs(seen, k, seed, work).join(marks, PAIR, "left").fillna(False)
+    marked = _suggested_pairs(seen, k, work).join(marks, PAIR, "left").fillna(False)
     return _titled(marked, graph, work)

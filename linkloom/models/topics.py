@@ -8,19 +8,38 @@ from pyspark.sql import functions as F
 from linkloom.models.labels import with_roles
 from linkloom.operators.edges import SimpleGraph, both_ways, neighbour_pairs
 from linkloom.operators.flow import DAMPING
-from linkloom.runtime.skew import KeyedRows
+from linkloom.operators.traversal import least_values
+from linkloom.runtime.ordering import with_position
+from linkloom.runtime.skew import KeyedRows, lookup
 from linkloom.runtime.workspace import Workspace
 
 SPREADING_STEPS = 4
 
 
+def _carried_on(guesses: DataFrame, routes: DataFrame, work: Workspace) -> DataFrame:
+    """Give every other connected page the ``guess`` of the nearest page that has one."""
+    onward = work.save(lookup(routes, guesses.select("id").toDF("dst"), "dst", "anti"))
+    if not work.count(onward):
+        return guesses
+    topics = work.save(with_position(guesses.select("guess").distinct(), ["guess"], work))
+    # With every link as long as there are topics, the remainder of a distance names its topic.
+    n_topics, number = work.count(topics), (F.col("position") - 1).alias("value")
+    seeds = lookup(guesses, topics, "guess").select("id", number)
+    onward, n_onward = onward.withColumn("length", F.lit(n_topics)), work.count(onward)
+    nearest = least_values(onward, seeds, n_onward + work.count(guesses), work)
+    numbered = nearest.select("id", (F.col("value") % n_topics + 1).alias("position"))
+    return lookup(numbered, topics, "position").select("id", "guess")
+
+
 def predict_topics(
     graph: SimpleGraph, labels: DataFrame, work: Workspace, steps: int = SPREADING_STEPS
 ) -> DataFrame:
     """Each page's ``role`` and ``predicted_topic``.
 
     Train pages emit their topic, and every page divides what it holds among its neighbours, so a
-    hub says little about each. A page that nothing reaches gets the commonest train topic.
+    hub says little about each. Pages more than ``steps`` links from every train page, however far,
+    take the topic of the nearest page that was reached. Only an island without a train verdict gets
+    the commonest train topic.
     """
     pages = work.save(with_roles(graph.pages, labels, "topic"))
     known = pages.where(F.col("answer").isNotNull())
@@ -40,6 +59,7 @@ def predict_topics(
             scores = heard.groupBy("src", "topic").agg(F.sum("score").alias("score"))
         guesses = work.cut(scores.groupBy(F.col("src").alias("id")).agg(likeliest.alias("guess")))
 
+    guesses = _carried_on(guesses, routes, work)
     commonest = known.groupBy("answer").count().orderBy(F.desc("count"), "answer").first()
     fallback = F.lit(commonest["answer"] if commonest else None)
     predicted = F.coalesce("guess", fallback).alias("predicted_topic")

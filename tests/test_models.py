@@ -82,6 +82,16 @@ def test_topics_of_held_out_pages_are_predicted(spark, data_dir):
     assert len(hits) < MIN_TEST_PAGES or sum(hits) > 0.85 * len(hits)
 
 
+def test_a_topic_reaches_the_far_end_of_a_chain(spark, work):
+    chain = {f"C{n}": {f"C{n + 1}"} for n in range(49)} | {"C49": set()}
+    graph = numbered_graph(work, chain | {"S1": {"S2"}, "S2": set(), "Island": set()})
+    reviewed = {"C0": "birds", "S1": "ships", "S2": "ships"}
+    rows = [(n, title, topic, None, False) for n, (title, topic) in enumerate(reviewed.items())]
+    predicted = topics.predict_topics(graph, frame(spark, rows, SCHEMAS["page_labels"]), work)
+    expected = dict.fromkeys(chain, "birds") | dict.fromkeys(["S1", "S2", "Island"], "ships")
+    assert by_title(predicted, "predicted_topic") == expected
+
+
 def test_held_out_verdicts_do_not_reach_the_models(spark, work):
     graph = numbered_graph(work, plain.random_edges(30, 70, seed=4))
     rows = [(n, f"P{n}", "ab"[n % 2], n % 2 == 0, n % 3 == 0) for n in range(24)]
@@ -134,7 +144,29 @@ def test_suggestions_are_new_links_and_recover_hidden_ones(spark, data_dir):
     assert len(hidden) < MIN_HIDDEN_EDGES or found > 0.25 * len(hidden)
 
 
-def test_a_tiny_graph_gets_suggestions_without_fitting(work):
+def test_suggestions_are_the_exact_best_however_little_of_a_list_is_read_first(work, monkeypatch):
+    monkeypatch.setattr(suggestions, "FIRST_DEPTH", 5)
+    monkeypatch.setattr(suggestions, "DEEPENING", 5)
+    edges = plain.random_edges(100, 250, seed=7)
+    edges |= {"Hub": set(sorted(edges)[:70]), "Island": set()}
+    both, graph = plain.neighbours(edges), numbered_graph(work, edges)
+    in_pages = {title: sum(title in targets for targets in edges.values()) for title in edges}
+
+    def score(title, other):
+        shared = sum(1 / len(both[middle]) for middle in both[title] & both[other])
+        bonus = suggestions.LINK_BACK_BONUS * (title in edges[other])
+        return shared + bonus + math.sqrt(in_pages[other] / len(edges))
+
+    found = defaultdict(list)
+    for row in suggestions.suggest_links(graph, work, k=3).orderBy("place").collect():
+        assert row.score == pytest.approx(score(row.title, row.suggested))
+        found[row.title].append(row.score)
+    for title, targets in edges.items():
+        scores = [score(title, other) for other in edges.keys() - targets - {title}]
+        assert found[title] == pytest.approx(sorted(scores, reverse=True)[:3])
+
+
+def test_a_tiny_graph_gets_all_missing_links_suggested(work):
     graph = numbered_graph(work, {"A": {"B"}, "B": {"C"}, "C": set()}, stable_ids=True)
     pairs = suggestions.suggest_links(graph, work).select("title", "suggested")
     assert sorted(pairs.collect()) == [("A", "C"), ("B", "A"), ("C", "A"), ("C", "B")]
