@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import math
+from statistics import NormalDist
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,33 +15,43 @@ from linkloom.runtime.ordering import with_position
 from linkloom.runtime.skew import KeyedRows
 from linkloom.runtime.workspace import Workspace
 
-PIVOTS = 32
-# Searches that run side by side. One integer per page records which of them have reached it.
-SEARCHES_PER_BATCH = 32
+ERROR = 0.05
+CONFIDENCE = 0.95
+FIRST_PIVOTS = 160
+# Searches that run side by side. One bit each records which of them have reached a page.
+SEARCHES_PER_BATCH = 256
+# These bits are written out this often. In between, the levels themselves stand in for them.
+LEVELS_PER_CUT = 2
 # Credits are added up this often, so that a long chain does not make for a wide plan.
 LEVELS_PER_SUM = 8
 
 
 def _search(edges: KeyedRows, starts: DataFrame, work: Workspace) -> list[DataFrame]:
     """Per distance, the pages that each ``search`` first reaches, and by how many ``paths``."""
-    bit = F.expr("shiftleft(1, search)").alias("seen")
-    unseen = F.getbit(F.coalesce("seen", F.lit(0)), "search") == 0
+    words, word = [f"seen_{n}" for n in range(SEARCHES_PER_BATCH // 64)], F.expr("int(search / 64)")
+    bit = F.expr("shiftleft(1L, search % 64)")
+    bits = [F.when(word == n, bit).otherwise(0).alias(name) for n, name in enumerate(words)]
+    unseen = F.coalesce(F.array(*words)[word], F.lit(0)).bitwiseAND(bit) == 0
     arrival, paths = [F.col("dst").alias("src"), F.col("search")], F.sum("paths").alias("paths")
-    level = work.cut(starts.withColumn("paths", F.lit(1.0)).repartition("src"))
-    seen, levels = level.select("src", bit), []
+    level = work.cut(starts.withColumn("paths", F.lit(1.0)))
+    seen, levels, last_cut = level.select("src", *bits), [], None
     while work.count(level):
         levels.append(level)
+        marks = seen.groupBy("src").agg(*(F.bit_or(name).alias(name) for name in words))
+        if len(levels) % LEVELS_PER_CUT == 0:
+            seen = marks = work.cut(marks)
+            work.release(last_cut)
+            last_cut = marks
         arrivals = edges.join(level).groupBy(*arrival).agg(paths)
-        checked = arrivals.join(seen.hint("shuffle_hash"), "src", "left")
-        level = work.cut(checked.where(unseen).drop("seen"))
-        marks = seen.union(level.select("src", bit)).groupBy("src")
-        earlier, seen = seen, work.cut(marks.agg(F.bit_or("seen").alias("seen")))
-        work.release(earlier)
+        checked = arrivals.join(marks.hint("shuffle_hash"), "src", "left")
+        level = work.cut(checked.where(unseen).drop(*words))
+        seen = seen.union(level.select("src", *bits))
+    work.release(last_cut)
     return levels
 
 
 def _added_up(credits: DataFrame) -> DataFrame:
-    return credits.groupBy("id").agg(F.sum("value").alias("value"))
+    return credits.groupBy("id").agg(F.sum("value").alias("value"), F.sum("square").alias("square"))
 
 
 def _add_credits(
@@ -56,46 +69,71 @@ def _add_credits(
         pulled = back_edges.join(behind.select("src", "search", per_path))
         pulled = pulled.groupBy(*arrival).agg(total).hint("shuffle_hash")
         behind = work.cut(levels[distance].join(pulled, ["src", "search"], "left").fillna(0.0))
-        credits = credits.union(behind.select("src", paths * onward * distance))
+        credit = paths * onward * distance
+        credits = credits.union(behind.select("src", credit, credit * credit))
         if distance % LEVELS_PER_SUM == 0:
             credits = work.save(_added_up(credits))
     work.release(*levels)
     return credits
 
 
+def _spreads(credits: DataFrame, n_pivots: int) -> DataFrame:
+    """Per page, ``spread``: at least the standard deviation of what one pivot credits to it."""
+    variance = (F.col("square") - F.col("value") ** 2 / n_pivots) / max(n_pivots - 1, 1)
+    deviations = credits.select("id", F.sqrt(F.greatest(variance, F.lit(0.0))).alias("value"))
+    both = unlayered(deviations, "outward", "inward").fillna(0.0)
+    return both.select("id", (F.col("outward") + F.col("inward")).alias("spread"))
+
+
 def bridge_pages(
-    graph: SimpleGraph, work: Workspace, n_pivots: int = PIVOTS, seed: int = 0
+    graph: SimpleGraph,
+    work: Workspace,
+    error: float = ERROR,
+    confidence: float = CONFIDENCE,
+    first_pivots: int = FIRST_PIVOTS,
+    seed: int = 0,
 ) -> DataFrame:
     """Estimate for each page how many shortest paths between other pages pass through it.
 
     ``approx_paths`` counts every ordered pair of connected pages once, split evenly over its
-    shortest paths. ``path_share`` divides that by the number of such pairs.
+    shortest paths. ``path_share`` divides that by the number of such pairs, and ``share_error``
+    is the half-width of its confidence interval, which for most pages is far below ``error``.
 
     Paths are counted from and to randomly chosen pivots (Brandes, 2001). Each search credits a
     page by how far along the path it lies, so a pivot's neighbours are not overrated (Geisberger,
-    Sanders and Schultes, 2008). The estimate is unbiased, and exact if every page is a pivot.
+    Sanders and Schultes, 2008). After ``first_pivots``, more are drawn until, by the normal
+    approximation, even the page whose credits vary most has its share within ``error`` with the
+    given ``confidence``. With an ``error`` of 0 every page is a pivot, and the result is exact.
     """
-    n_pivots = min(n_pivots, graph.n_pages)
-    drawn = graph.pages.orderBy(F.xxhash64(F.lit(seed), "title"), "title").limit(n_pivots)
-    pivots = with_position(work.save(drawn), ["title"], work)
+    pivots = with_position(graph.pages, [F.xxhash64(F.lit(seed), "title"), "title"], work)
     routes = layered([graph.edges, reversed_edges(graph.edges)], "src", "dst")
-    credits, n_reached = empty_frame(work.spark, "id BIGINT, value DOUBLE"), 0
-    with work.looping(2 * (graph.n_edges + SEARCHES_PER_BATCH * graph.n_pages)):
+    credits = empty_frame(work.spark, "id BIGINT, value DOUBLE, square DOUBLE")
+    margin = NormalDist().inv_cdf((1 + confidence) / 2)
+    n_pivots, n_reached, n_wanted = 0, 0, first_pivots if error else graph.n_pages
+    with work.looping(2 * (graph.n_edges + FIRST_PIVOTS * graph.n_pages)):
         edges = KeyedRows.partition(routes, "src", 2 * graph.n_edges, work)
         back_edges = KeyedRows.partition(reversed_edges(routes), "src", 2 * graph.n_edges, work)
-        for first in range(1, n_pivots + 1, SEARCHES_PER_BATCH):
-            search = (F.col("position") - first).cast("int")
-            starts = pivots.where(search.between(0, SEARCHES_PER_BATCH - 1))
-            starts = starts.select(F.col("id").alias("src"), search.alias("search"))
+        while (n_new := min(n_wanted, graph.n_pages, n_pivots + SEARCHES_PER_BATCH) - n_pivots) > 0:
+            search = F.col("position") - n_pivots - 1
+            starts = pivots.where(search.between(0, n_new - 1))
+            starts = starts.select(F.col("id").alias("src"), search.cast("int").alias("search"))
             levels = _search(edges, layered([starts, starts], "src"), work)
+            n_pivots += n_new
             n_reached += sum(work.count(level) for level in levels[1:])
-            credits = _add_credits(credits, back_edges, levels, work)
-
-    totals = unlayered(_added_up(credits), "outward", "inward")
+            credits = work.save(_added_up(_add_credits(credits, back_edges, levels, work)))
+            if error and n_reached:
+                widest = _spreads(credits, n_pivots).agg(F.max("spread")).first()[0] or 0.0
+                n_wanted = math.ceil((margin * widest / (n_reached / 2 / n_pivots) / error) ** 2)
+                # A batch costs its steps however small it is, so one that is needed gets a reserve.
+                n_wanted += n_wanted // 4 if n_wanted > n_pivots else 0
+
+    totals = unlayered(credits, "outward", "inward").join(_spreads(credits, max(n_pivots, 1)), "id")
     pages = graph.pages.join(totals, "id", "left").fillna(0.0)
-    credit = F.col("outward") + F.col("inward")
+    credit, n_pairs = F.col("outward") + F.col("inward"), max(n_reached / 2, 1)
+    doubt = margin * math.sqrt(n_pivots * (1 - n_pivots / max(graph.n_pages, 1)))
     return pages.select(
         "title",
         (credit * (graph.n_pages / max(n_pivots, 1))).alias("approx_paths"),
-        (credit / max(n_reached / 2, 1)).alias("path_share"),
+        (credit / n_pairs).alias("path_share"),
+        (F.col("spread") * (doubt / n_pairs)).alias("share_error"),
     )

@@ -142,6 +142,23 @@ def betweenness(edges):
     }
 
 
+def betweenness_by_accumulation(edges):
+    """The same as ``betweenness``, fast enough for thousands of pages, and the connected pairs."""
+    totals, n_pairs = Counter(), 0
+    for source in edges:
+        far = distances(edges, source)
+        steps = [(a, b) for a in far for b in edges[a] if far[b] == far[a] + 1]
+        paths, behind = Counter({source: 1}), Counter()
+        for a, b in steps:
+            paths[b] += paths[a]
+        for a, b in reversed(steps):
+            behind[a] += paths[a] / paths[b] * (1 + behind[b])
+        del behind[source]
+        totals.update(behind)
+        n_pairs += len(far) - 1
+    return totals, n_pairs
+
+
 def modularity(edges, community):
     """The modularity of a grouping, ignoring direction."""
     both = neighbours(edges)

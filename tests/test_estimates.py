@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from linkloom.operators import bridges, sketches, walks
+from linkloom.operators import bridges, distances, sketches, walks
 from linkloom.queries import estimates, inputs_sql
 from tests.support import plain
 from tests.support.compare import run_sql
@@ -97,12 +97,40 @@ def test_harmonic_centrality_is_close(spark, data_dir):
     assert by_title(found, "approx_centrality") == pytest.approx(exact, rel=0.15, abs=0)
 
 
+def test_harmonic_centrality_crosses_a_long_chain_in_few_steps_over_few_edges(work, monkeypatch):
+    edges = plain.random_edges(100, 9000, seed=2) | {f"T{n}": {f"T{n + 1}"} for n in range(1000)}
+    edges["P0"].add("T0")
+    edges["T1000"] = set()
+    sources, growing_balls = [], distances._growing_balls
+
+    def recording(routes, *arguments):
+        sources.append(routes.select("src").distinct().count())
+        return growing_balls(routes, *arguments)
+
+    monkeypatch.setattr(distances, "_growing_balls", recording)
+    found = distances.harmonic_centrality(numbered_graph(work, edges), work)
+    exact = Counter()
+    for source in edges:
+        exact.update({title: 1 / n for title, n in plain.distances(edges, source).items() if n})
+    assert by_title(found, "approx_centrality") == pytest.approx(exact, rel=0.1)
+    assert len(sources) <= 8
+    assert max(sources[1:]) <= 1000
+
+
+def test_bridge_shares_are_within_their_stated_error(spark, data_dir):
+    edges = plain.table_edges(data_dir)
+    paths, n_pairs = plain.betweenness_by_accumulation(edges)
+    shares = by_title(estimates.bridge_pages(spark, data_dir), "path_share")
+    exact = {title: paths[title] / max(n_pairs, 1) for title in edges}
+    assert shares == pytest.approx(exact, abs=bridges.ERROR)
+
+
 def test_bridges_are_exact_when_every_page_is_a_pivot(work):
     tail = {f"T{n}": {f"T{n + 1}"} for n in range(8)}
     edges = {**plain.random_edges(28, 120, seed=1), **tail, "T8": {"P0"}, "Alone": set()}
     exact = plain.betweenness(edges)
     n_pairs = sum(len(plain.distances(edges, title)) - 1 for title in edges)
-    found = work.keep(bridges.bridge_pages(numbered_graph(work, edges), work, n_pivots=100))
+    found = work.keep(bridges.bridge_pages(numbered_graph(work, edges), work, error=0))
     assert by_title(found, "approx_paths") == pytest.approx(exact)
     shares = {title: paths / n_pairs for title, paths in exact.items()}
     assert by_title(found, "path_share") == pytest.approx(shares)
@@ -115,6 +143,7 @@ def test_a_few_pivots_find_the_page_between_two_subjects(work):
             edges[side + title] = {side + target for target in targets}
     for title in edges["Bridge"]:
         edges[title].add("Bridge")
-    shares = by_title(bridges.bridge_pages(numbered_graph(work, edges), work, 12), "path_share")
+    found = bridges.bridge_pages(numbered_graph(work, edges), work, error=1, first_pivots=12)
+    shares = by_title(found, "path_share")
     assert max(shares, key=shares.get) == "Bridge"
     assert shares["Bridge"] == pytest.approx(2 * 40 * 40 / (81 * 80), rel=0.1)
