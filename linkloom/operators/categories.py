@@ -2,17 +2,27 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions import markup
 from linkloom.functions.numbers import without_noise
 from linkloom.functions.sets import set_fingerprint
 from linkloom.operators.edges import slot_rows
-from linkloom.runtime.ordering import top_per_group
+from linkloom.operators.traversal import (
+    BURSTS_BEFORE_SHORTCUTS,
+    doubled,
+    messaging,
+    receiver,
+    repeat_while_active,
+)
+from linkloom.runtime.ordering import top_per_group, with_position
 from linkloom.runtime.skew import lookup, many_to_many
 from linkloom.runtime.workspace import Workspace
 
+# For sizing partitions: about how many words pass between a category and a parent in a step.
+WORDS_PER_EDGE = 16
+
 
 def ranked_members(graph: DataFrame, ranking: DataFrame, work: Workspace) -> DataFrame:
     """The distinct pairs of a ``category`` and a ``title`` filed under it, with its ``rank``."""
@@ -32,51 +42,113 @@ def top_pages_per_category(members: DataFrame, k: int = 10) -> DataFrame:
     return best.select("category", "place", "title", "rank", "n_members")
 
 
-def category_ancestors(members: DataFrame, work: Workspace) -> DataFrame:
-    """Each ``category`` with itself and every ``ancestor``, at the fewest ``steps`` up.
+def _bit() -> Column:
+    return F.expr("shiftleft(1L, int(bundle % 64))")
+
+
+def _word() -> Column:
+    return F.expr("bundle div 64").alias("word")
+
+
+def _packed(pairs: DataFrame) -> DataFrame:
+    """Turn rows of a category ``id``, a ``bundle`` and its ``depth`` into words of 64 bundles."""
+    bits = F.bit_or(_bit()).alias("under"), F.max("depth").alias("depth")
+    return pairs.groupBy("id", _word()).agg(*bits)
+
 
-    Only categories take part, not their pages. Each pass doubles the distance covered: the pairs
-    exactly that far apart are extended by all known pairs. Loops end because only new pairs can
-    be that far apart.
+def _climb(filed: DataFrame, parents: DataFrame, n_rows: int, work: Workspace) -> DataFrame:
+    """Pass the bundles ``under`` each category on to its parents, a word at a time.
+
+    Only words that gained ``fresh`` bits are sent, and ``depth`` is the step of the last gain.
     """
-    steps = F.col("steps")
-    selves = members.select("category").distinct().select("category", "category", F.lit(0))
-    nested = members.where(F.col("title").startswith(markup.CATEGORY_PREFIX))
-    pairs = selves.union(nested.select("title", "category", F.lit(1)))
-    pairs, covered, earlier = pairs.toDF("category", "ancestor", "steps"), 1, None
+    own, under = F.col("own"), F.col("under")
+    fresh = F.bit_or(under).bitwiseXOR(F.bit_or(F.when(own, under).otherwise(0)))
+    kept, heard = (F.max(F.when(side, F.col("depth"))) for side in (own, ~own))
+    results = {
+        "under": F.bit_or(under),
+        "fresh": fresh,
+        "active": fresh != 0,
+        "depth": F.when(fresh != 0, heard + 1).otherwise(kept),
+    }
+    with messaging(parents, filed.select("id").distinct(), n_rows, work) as routes:
+
+        def step(state: DataFrame) -> DataFrame:
+            inbox = routes.join(state).where(own | F.col("active")).groupBy(receiver(), "word")
+            return inbox.agg(*(value.alias(name) for name, value in results.items()))
+
+        start = _packed(filed).withColumn("active", F.lit(True))
+        return repeat_while_active(start, step, work, BURSTS_BEFORE_SHORTCUTS)
+
+
+def _climb_chains(near: DataFrame, parents: DataFrame, work: Workspace) -> DataFrame:
+    """Finish a climb that drags on, along shortcuts that double in length with every pass.
+
+    Shortcuts arrive out of turn, so from here on each bundle keeps its own ``depth`` in each
+    category. Only pairs whose depth has just fallen go on along the direct edges.
+    """
+    bundle = F.explode(F.sequence(F.col("word") * 64, F.col("word") * 64 + 63)).alias("bundle")
+    front = near.where("active").select("id", bundle, "depth", "fresh")
+    front = front.where(F.col("fresh").bitwiseAND(_bit()) != 0).drop("fresh")
+    known = work.save(front.withColumn("active", F.lit(True)))
+    reached, shortcuts = near.select("id", "word", "under"), parents
+    first_depth = near.agg(F.max("depth")).first()[0]
+    least = F.min("depth")
+    fell = ~least.eqNullSafe(F.min(F.when(~F.col("active"), F.col("depth"))))
+
+    def moved(pairs: DataFrame, edges: DataFrame) -> DataFrame:
+        ahead = many_to_many(pairs, edges.withColumnRenamed("src", "id"), "id")
+        depth = (F.col("depth") + F.col("length")).alias("depth")
+        return ahead.select(receiver(), "bundle", depth, _word())
+
     while True:
-        shortest = pairs.groupBy("category", "ancestor").agg(F.min(steps).alias("steps"))
-        known = work.save(shortest, farthest=F.count_if(steps == covered))
+        shortcuts = doubled(shortcuts, work)
+        offers = moved(known.where("active"), parents).union(moved(known, shortcuts))
+        offers = offers.join(reached, ["id", "word"], "left").fillna(0, ["under"])
+        offers = offers.where(F.col("under").bitwiseAND(_bit()) == 0)
+        pairs = known.withColumn("active", F.lit(False))
+        pairs = pairs.union(offers.select("id", "bundle", "depth", F.lit(True)))
+        best = pairs.groupBy("id", "bundle").agg(least.alias("depth"), fell.alias("active"))
+        earlier, known = known, work.save(best, active=F.count_if("active"))
         work.release(earlier)
-        if not work.measure(known, "farthest"):
-            return known
-        onward = known.where(steps > 0).toDF("ancestor", "beyond", "more")
-        extended = many_to_many(known.where(steps == covered), onward, "ancestor")
-        pairs = known.union(extended.select("category", "beyond", steps + F.col("more")))
-        covered, earlier = 2 * covered, known
+        if not work.measure(known, "active"):
+            return _packed(known.where(F.col("depth") > first_depth))
 
 
 def category_tree_rank(members: DataFrame, work: Workspace) -> DataFrame:
     """Roll titles and their ranks up to every category above them, each title counting once.
 
-    Titles that are filed in exactly the same categories are added up first and climb as one.
+    Titles that are filed in exactly the same categories are added up first and climb as one
+    *bundle*. A category holds the bundles under it as bits, so loops and several parents cost one
+    bit per pair, and bundles of one category are numbered side by side.
     """
     filings = members.groupBy("title").agg(
-        set_fingerprint("category").alias("filing"), F.max("rank").alias("rank")
+        set_fingerprint("category").alias("filing"),
+        F.min(F.xxhash64("category")).alias("near"),
+        F.max("rank").alias("rank"),
     )
-    bundles = filings.groupBy("filing").agg(
+    bundles = filings.groupBy("filing", "near").agg(
         F.min("title").alias("title"), F.count("*").alias("n_titles"), F.sum("rank").alias("rank")
     )
-    filed = lookup(members.select("title", "category"), bundles.drop("filing"), "title")
-    paths = many_to_many(work.save(filed), category_ancestors(members, work), "category")
-    under = paths.groupBy("ancestor", "title").agg(
-        (F.min("steps") + 1).alias("steps"),
-        F.max("n_titles").alias("n_titles"),
-        F.max("rank").alias("rank"),
-    )
-    return under.groupBy(F.col("ancestor").alias("category")).agg(
-        F.sum(F.when(F.col("steps") == 1, F.col("n_titles"))).alias("n_members"),
+    bundles = with_position(bundles.drop("filing"), ["near", "title"], work)
+    bundles = work.save(bundles.withColumnRenamed("position", "bundle"))
+    filed = lookup(members.select("title", "category"), bundles.select("title", "bundle"), "title")
+    filed = work.save(filed.select("category", "bundle", F.lit(1)).toDF("id", "bundle", "depth"))
+    categories = work.save(members.groupBy("category").agg(F.count("*").alias("n_members")))
+    nested = members.where(F.col("title").startswith(markup.CATEGORY_PREFIX))
+    parents = work.save(nested.select("title", "category", F.lit(1)).toDF("src", "dst", "length"))
+
+    state = _climb(filed, parents, work.count(filed) + WORDS_PER_EDGE * work.count(parents), work)
+    words = state.select("id", "word", "under", "depth")
+    if work.measure(state, "active"):
+        words = words.union(_climb_chains(state, parents, work))
+
+    entry = F.struct(_bit().alias("bit"), "n_titles", "rank")
+    contents = bundles.groupBy(_word()).agg(F.collect_list(entry).alias("bundles"))
+    rows = lookup(words, work.save(contents), "word").select("*", F.inline("bundles"))
+    under = rows.where(F.col("under").bitwiseAND(F.col("bit")) != 0)
+    totals = under.groupBy(F.col("id").alias("category")).agg(
         F.sum("n_titles").alias("n_under"),
         F.sum("rank").alias("total_rank"),
-        F.max("steps").alias("depth"),
+        F.max("depth").alias("depth"),
     )
+    return categories.join(totals, "category")

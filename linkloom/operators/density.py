@@ -15,12 +15,14 @@ from linkloom.operators.edges import (
     with_both_ends,
     with_count,
 )
-from linkloom.operators.traversal import messaging, receiver, repeat_while_active
+from linkloom.operators.traversal import least_values, messaging, receiver, repeat_while_active
 from linkloom.runtime.skew import KeyedRows, lookup
 from linkloom.runtime.workspace import Workspace
 
 TIGHTENING_STEPS = 6
 WATCHED_LEVELS = 4
+# Drops that outlast this many bursts are crawling along chains.
+BURSTS_BEFORE_UNRAVELLING = 3
 
 
 def count_triangles(pages: DataFrame, pairs: DataFrame, work: Workspace) -> DataFrame:
@@ -77,7 +79,7 @@ def _tighten_bounds(edges: DataFrame, bounds: DataFrame, n_rows: int, work: Work
 
 
 def _follow_drops(edges: DataFrame, bounds: DataFrame, n_rows: int, work: Workspace) -> DataFrame:
-    """Let drops ripple through the graph until they die out. Only pages that dropped send.
+    """Let drops ripple through the graph for a while. Only pages that dropped send.
 
     A page counts its supporters at the ``top`` level it starts from and at the next few below. If
     it falls through them all, it stops just beneath, which is still an upper bound.
@@ -100,7 +102,26 @@ def _follow_drops(edges: DataFrame, bounds: DataFrame, n_rows: int, work: Worksp
             return inbox.groupBy(receiver()).agg(*sums).withColumns(results)
 
         start = {"top": bound, "told": zero, "active": F.lit(True), **dict.fromkeys(supports, zero)}
-        return repeat_while_active(bounds.withColumns(start), step, work)
+        return repeat_while_active(bounds.withColumns(start), step, work, BURSTS_BEFORE_UNRAVELLING)
+
+
+def _unravel(edges: DataFrame, bounds: DataFrame, work: Workspace) -> DataFrame:
+    """Lower whole chains at once, in a logarithmic number of steps that read only the chains.
+
+    A page without a supporter to spare drops as soon as a neighbour with the same bound does. So
+    all such pages drop that can be reached through their like from one that lacks support now.
+    """
+    ends = with_both_ends(edges, bounds, work)
+    supports = work.save(ends.where(F.col("src_bound") >= F.col("dst_bound")))
+    counted = with_count(bounds, supports.select("dst"), "support")
+    shaky = work.save(counted.where(F.col("support") <= F.col("bound")))
+    level = supports.where(F.col("src_bound") == F.col("dst_bound")).select("src", "dst")
+    threads = with_both_ends(level, shaky.select("id"), work).withColumn("length", F.lit(0))
+    threads = work.save(threads)
+    failing = shaky.where(F.col("support") < F.col("bound")).withColumn("value", F.lit(1))
+    fallen = least_values(threads, failing, work.count(threads), work, shortcuts_after=1)
+    drops = bounds.join(fallen, "id", "left")
+    return work.save(drops.fillna(0).select("id", (F.col("bound") - F.col("value")).alias("bound")))
 
 
 def core_numbers(graph: SimpleGraph, work: Workspace) -> DataFrame:
@@ -116,7 +137,9 @@ def core_numbers(graph: SimpleGraph, work: Workspace) -> DataFrame:
     while True:
         state = _follow_drops(edges, _tighten_bounds(edges, bounds, n_rows, work), n_rows, work)
         bounds = state.select("id", "bound")
-        if state.where(F.col("top") - F.col("bound") == WATCHED_LEVELS).isEmpty():
+        if work.measure(state, "active"):
+            bounds = _unravel(edges, bounds, work)
+        elif state.where(F.col("top") - F.col("bound") == WATCHED_LEVELS).isEmpty():
             break
     linked = degrees.toDF("id", "degree").join(bounds, "id")
     pages = graph.pages.join(linked, "id", "left").fillna(0)

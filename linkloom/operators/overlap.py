@@ -27,6 +27,8 @@ from linkloom.runtime.workspace import Workspace
 
 # The pages on a link list up to this length are compared directly.
 SHORT_LIST = 200
+# How many likely partners are tried first, for each place to fill. This does not affect the result.
+TRIALS_PER_PLACE = 4
 
 PAIR = ["src", "dst"]
 SIZED_PAIR = [*PAIR, "src_size", "dst_size"]
@@ -64,19 +66,52 @@ def _count_shared(pairs: DataFrame, memberships: DataFrame, work: Workspace) ->
     return hits.groupBy(*PAIR).agg(F.count("*").alias("n_shared"))
 
 
+def _with_bar(leaders: DataFrame, listed: DataFrame, k: int, work: Workspace) -> DataFrame:
+    """Add ``bar``: a count that each set's ``k`` best partners are known to reach, 2 at least.
+
+    It comes from the sets next to it in the order of signatures, which tend to be much like it.
+    """
+    lined_up = with_position(leaders, ["signature", "id"], work).select("id", "size", "position")
+    position = F.col("src_position")
+    following = F.explode(F.sequence(position + 1, position + TRIALS_PER_PLACE * k))
+    trials = at_end(lined_up, "src").withColumn("dst_position", following)
+    trials = work.save(trials.join(at_end(lined_up, "dst"), "dst_position").select(*SIZED_PAIR))
+    counted = both_ways(work.save(_count_shared(trials, listed, work)))
+    last = top_per_group(counted, ["src"], [F.desc("n_shared")], k).where(F.col("place") == k)
+    bars = leaders.join(last.select(F.col("src").alias("id"), "n_shared"), "id", "left")
+    return work.save(bars.withColumn("bar", F.greatest("n_shared", F.lit(2))).drop("n_shared"))
+
+
+def _contenders(leaders: DataFrame, listed: DataFrame, k: int, work: Workspace) -> DataFrame:
+    """The pairs of sets, each set with itself too, that could share enough to pass a ``bar``.
+
+    Lists are taken shortest first. Two sets that share ``bar`` lists meet on one after which both
+    have ``room`` for the rest, so the longest lists stay out of the join. A bit that only one
+    ``signature`` has stands for a list that only one set is on, which rules out most other pairs.
+    """
+    entries = lookup(listed, _with_bar(leaders, listed.drop("length"), k, work), "id")
+    entries = with_position(entries, ["length", "item"], work, within=["id"])
+    room = (F.col("size") - F.col("position") + 1).alias("room")
+    entries = entries.select("item", "id", "size", "signature", "bar", room).where("room > 1")
+    entries = work.save(entries.repartition("id"))
+    met = many_to_many(_side(entries.where("room >= bar"), "src"), _side(entries, "dst"), "item")
+    differing = F.bit_count(F.col("src_signature").bitwiseXOR(F.col("dst_signature")))
+    at_most = F.least("dst_room", (F.col("src_size") + F.col("dst_size") - differing) / 2)
+    sides = [F.struct(F.col(end).alias("id"), F.col(f"{end}_size").alias("size")) for end in PAIR]
+    low, high = F.least(*sides), F.greatest(*sides)
+    met = met.where(at_most >= F.col("src_bar")).select(low.id, high.id, low["size"], high["size"])
+    return work.save(met.toDF(*SIZED_PAIR).distinct())
+
+
 def _best_by_long_lists(listed: DataFrame, sets: DataFrame, k: int, work: Workspace) -> DataFrame:
     """Pairs that include each page's ``k`` best partners as judged by long lists alone.
 
     Pages on the same long lists are interchangeable but for their titles, so only one of them is
-    compared and only the first few can win. Partners share two lists or more, so they meet on a
-    list that is the longest of neither, and each page's longest list can stay out of the join.
+    compared and only the first few can win.
     """
     sets = _with_leader(sets.where(F.col("size") > 1), work)
-    leaders = sets.where(F.col("id") == F.col("leader"))
-    entries = lookup(listed, leaders, "id").where(F.col("item") != F.col("longest"))
-    entries = work.save(entries.select("item", "id", "size").repartition("id"))
-    met = many_to_many(_side(entries, "src"), _side(entries, "dst"), "item")
-    met = work.save(met.where(F.col("src") <= F.col("dst")).drop("item").distinct())
+    leaders = sets.where(F.col("id") == F.col("leader")).drop("leader")
+    met, listed = _contenders(leaders, listed, k, work), listed.drop("length")
     shared = _count_shared(met, listed, work).where(F.col("n_shared") > 1)
     shared = work.save(both_ways(shared).distinct())
 
@@ -92,12 +127,14 @@ def _shared_referrers(
     memberships: DataFrame, k: int, short_list: int, work: Workspace
 ) -> DataFrame:
     """The exact ``n_shared`` of all pairs that can be among a page's ``k`` best."""
-    lengths = work.save(memberships.groupBy("item").agg(F.count("*").alias("length")))
+    lengths = memberships.groupBy("item").agg(F.count("*").alias("length"))
+    # The 64 longest lists, which make the most pairs, never share a bit of a signature.
+    lengths = work.save(with_position(lengths, [F.desc("length"), "item"], work))
     memberships = work.save(lookup(memberships, lengths, "item"))
     is_long = F.col("length") > short_list
-    long = memberships.where(is_long).select("id", "item")
-    longest = F.max_by("item", F.struct("length", "item")).alias("longest")
-    long_sets = work.save(_sets(memberships.where(is_long), longest), most=F.max("size"))
+    long = memberships.where(is_long).select("id", "item", "length")
+    signature = F.bit_or(F.expr("shiftleft(1L, int(position % 64))")).alias("signature")
+    long_sets = work.save(_sets(long, signature), most=F.max("size"))
     long_sizes = long_sets.select("id", "size")
 
     short = lookup(memberships.where(~is_long), long_sizes, "id", "left").fillna(0)
@@ -112,7 +149,7 @@ def _shared_referrers(
     both_on_long_lists = (F.col("src_size") > 0) & (F.col("dst_size") > 0)
     on_short = votes.groupBy(*SIZED_PAIR).agg(F.sum("vote").alias("n_shared"))
     on_short = work.save(on_short.where((F.col("n_shared") > 1) | both_on_long_lists))
-    on_long = _count_shared(on_short.where(both_on_long_lists), long, work)
+    on_long = _count_shared(on_short.where(both_on_long_lists), long.drop("length"), work)
     parts = on_short.select(*PAIR, "n_shared").union(on_long)
     return parts.groupBy(*PAIR).agg(F.sum("n_shared").alias("n_shared"))
 

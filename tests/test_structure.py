@@ -6,7 +6,7 @@ from fractions import Fraction
 
 import pytest
 
-from linkloom.operators import components, density, indexes, overlap, traversal
+from linkloom.operators import categories, components, density, indexes, overlap, traversal
 from linkloom.queries.structure import core_numbers
 from tests.support import plain
 from tests.support.plain import by_title, frame, link_graph, numbered_graph
@@ -56,6 +56,42 @@ def test_core_numbers_are_exact_when_bounds_fall_through_the_watched_levels(work
     assert by_title(found, "core_number") == plain.core_numbers(edges)
 
 
+def test_a_long_tail_is_peeled_in_few_steps(work, bursts):
+    edges = plain.random_edges(40, 400, seed=3) | chain(1000) | ring(100, "R")
+    edges["P0"] |= {"N0", "R0"}
+    found = density.core_numbers(numbered_graph(work, edges), work)
+    assert by_title(found, "core_number") == plain.core_numbers(edges)
+    assert 0 < len(bursts) * traversal.STEPS_PER_BURST < 100
+
+
+def tangled_categories():
+    chance, names = random.Random(0), [f"Category:{n}" for n in range(2000)]
+    return {name: set(chance.sample(names, 3)) for name in names}
+
+
+def chained_categories():
+    parents = ring(400, "Category:")
+    names = list(parents)
+    parents[names[50]].add(names[120])
+    return parents | {f"P{n}": {names[n % 3], names[200 + n % 2]} for n in range(20)}
+
+
+@pytest.mark.parametrize("shape", [tangled_categories, chained_categories])
+def test_categories_roll_up_through_loops_and_chains(spark, work, shape):
+    parents = shape()
+    ranks = {title: 1.0 + n % 7 for n, title in enumerate(parents)}
+    expected = {}
+    for title, own in parents.items():
+        for category, far in plain.distances(parents, *own).items():
+            n_members, n_under, total, depth = expected.get(category, (0, 0, 0, 0))
+            totals = n_members + (far == 0), n_under + 1, total + ranks[title]
+            expected[category] = (*totals, max(depth, far + 1))
+    rows = [(title, category, ranks[title]) for title, own in parents.items() for category in own]
+    members = frame(spark, rows, "title STRING, category STRING, rank DOUBLE")
+    found = categories.category_tree_rank(work.save(members), work)
+    assert {row[0]: row[1:] for row in found.collect()} == expected
+
+
 def test_a_long_chain_is_measured_exactly_in_few_steps(spark, work, bursts):
     edges = chain(1500)
     titles = list(edges)
@@ -99,6 +135,32 @@ def test_without_edges_the_smallest_title_is_the_core(work):
     assert by_title(regions, "region") == {"A": "core", "B": "island"}
 
 
+def most_cocited(edges, k):
+    referrers = {title: {t for t in edges if title in edges[t]} for title in edges}
+    expected = set()
+    for title, own in referrers.items():
+        partners = sorted((-len(own & referrers[t]), t) for t in edges if t != title)
+        best = enumerate(partners[:k], start=1)
+        expected |= {(title, other, place, -n) for place, (n, other) in best if -n > 1}
+    return sorted(expected)
+
+
+def test_cocitation_stores_few_pairs_where_many_long_lists_overlap(work, monkeypatch):
+    chance, edges = random.Random(1), {f"P{n}": set() for n in range(1000)}
+    edges |= {f"List{n}": set(chance.sample(sorted(edges), 300)) for n in range(16)}
+    stored, contenders = [], overlap._contenders
+
+    def recording(*arguments):
+        stored.append(contenders(*arguments))
+        return stored[-1]
+
+    monkeypatch.setattr(overlap, "_contenders", recording)
+    found = overlap.cocited_pages(numbered_graph(work, edges), work, 4)
+    assert sorted(found.drop("similarity").collect()) == most_cocited(edges, 4)
+    # Over 300,000 pairs of pages meet on some list.
+    assert work.count(stored[0]) < 80_000
+
+
 @pytest.mark.parametrize("short_list", [0, 6])
 def test_cocitation_is_exact_with_mirrored_and_overlapping_long_lists(work, short_list):
     chance = random.Random(5)
@@ -106,14 +168,8 @@ def test_cocitation_is_exact_with_mirrored_and_overlapping_long_lists(work, shor
     titles = sorted(edges)
     edges.update({f"Mirror{n}": set(titles[5:]) for n in range(2)})
     edges.update({f"List{n}": set(chance.sample(titles, 25)) for n in range(3)})
-    referrers = {title: {t for t in edges if title in edges[t]} for title in edges}
-    expected = set()
-    for title, own in referrers.items():
-        partners = sorted((-len(own & referrers[t]), t) for t in edges if t != title)
-        best = enumerate(partners[:4], start=1)
-        expected |= {(title, other, place, -n) for place, (n, other) in best if -n > 1}
     found = overlap.cocited_pages(numbered_graph(work, edges), work, 4, short_list)
-    assert sorted(found.drop("similarity").collect()) == sorted(expected)
+    assert sorted(found.drop("similarity").collect()) == most_cocited(edges, 4)
 
 
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2)])
