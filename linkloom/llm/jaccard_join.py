@@ -16,6 +16,7 @@ Shingles are compared by 64-bit hashes, and whole sets by 128-bit digests.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,6 +46,8 @@ SETS = (
     "doc_id long, n_shingles long, n_shared long, digest binary, tiles array<long>,"
     " signature binary, shared binary"
 )
+SUSPECTS = "cluster long, set_id long, component_id long"
+LINKS = "doc_id long, other_id long, similarity double"
 PROFILE = ("n_shared", "digest", "tiles", "signature", "shared")
 MEMBER = ("set_id", "component_id", "n_shingles", "n_shared", "signature")
 
@@ -118,79 +121,118 @@ class _Shingling:
         return columns | {"doc_id": block.rows["doc_id"], "n_shingles": sizes}
 
 
-@dataclass(frozen=True)
+def _describe_sets(docs: DataFrame, n_words: int, percent: int, work: Workspace) -> DataFrame:
+    """One row of SETS per document, with a ``set_id``."""
+    if n_words < 1 or not 0 < percent <= 100:
+        raise ValueError("n_words must be positive, and percent from 1 to 100")
+    blocks = Blocks.of(docs.select("doc_id", "text"))
+    shingling = _Shingling(n_words, percent, Census(blocks.count, REPORTED, ANSWERED, coarse=True))
+    counts = shingling.census.take(blocks, shingling.report, shingling.judge)
+    sets = blocks.apply(counts, shingling.describe, Layout(SETS))
+    return work.save(sets.withColumn("set_id", F.monotonically_increasing_id()))
+
+
+def _grid(strip: Column, n_partners: Column) -> Column:
+    """The cells in which a strip of a tile meets each of the first so many strips."""
+    partners = F.sequence(F.lit(0), n_partners - 1)
+    return F.transform(partners, lambda n: F.array(F.least(strip, n), F.greatest(strip, n)))
+
+
 class _Join:
-    """The steps from the saved sets to the links between them."""
+    """The sets that may have partners, placed in their tiles.
 
-    sets: DataFrame
-    percent: int
-    cell_sets: int
-    work: Workspace
+    ``copies`` pairs each of them with the least ``doc_id`` of an equal set, which stands for all.
+    """
+
+    def __init__(self, sets: DataFrame, percent: int, cell_sets: int, work: Workspace) -> None:
+        self._percent, self._cell_sets, self._work = percent, cell_sets, work
+        digest = F.coalesce("digest", F.col("set_id").cast("string").cast("binary"))
+        self._sets = sets = sets.where(F.col("n_shared").isNotNull()).withColumn("digest", digest)
+        first = F.min_by("set_id", "doc_id").alias("set_id"), F.min("doc_id").alias("component_id")
+        originals = work.save(sets.groupBy("digest").agg(*first))
+        copies = lookup(sets.select("doc_id", "digest"), originals, "digest")
+        self.copies = copies.select("doc_id", "component_id").where("doc_id != component_id")
+
+        members = sets.join(originals.drop("digest"), "set_id")
+        members = work.save(members.select(F.explode("tiles").alias("tile"), *MEMBER))
+        tiles = members.groupBy("tile").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
+        tiles = tiles.withColumn("n_cells", self._n_cells(F.col("n_sets")))
+        tiles = work.save(tiles, crowded=F.count_if(F.col("n_cells") > 1))
+        self._any_crowded = work.measure(tiles, "crowded") > 0
+        self._members = lookup(members, tiles, "tile", save_in=work)
 
     def _n_cells(self, n_sets: Column) -> Column:
         """How many cells it takes to bound both the sets in each and their shingles."""
         fitting = F.expr(f"shiftright({CELL_SHINGLES}L, int(tile % {N_BANDS}))")
-        return F.ceil(n_sets / F.least(F.greatest(fitting, F.lit(2)), F.lit(self.cell_sets)))
+        return F.ceil(n_sets / F.least(F.greatest(fitting, F.lit(2)), F.lit(self._cell_sets)))
 
-    def _links(self, members: DataFrame, cells: Column) -> DataFrame:
+    def _links(self, members: DataFrame, cells: Column, find: Callable[[Tile], dict]) -> DataFrame:
         """Join each cell of each tile by signatures, then each distinct cluster exactly."""
-        percent = self.percent
-        suspects = Layout("cluster long, set_id long, component_id long")
-        links = Layout("doc_id long, other_id long")
+        percent, suspects, links = self._percent, Layout(SUSPECTS), Layout(LINKS)
         clustered = (
             members.select("tile", F.explode(cells).alias("cell"), *MEMBER)
             .groupBy("tile", "cell")
             .applyInArrow(lambda t: suspects.table(**Tile(t, percent).suspects()), suspects.spark)
             .distinct()
         )
-        arrays = self.sets.drop("digest", "tiles")
         return (
-            lookup(clustered, arrays, "set_id", save_in=self.work)
+            lookup(clustered, self._sets.drop("digest", "tiles"), "set_id", save_in=self._work)
             .groupBy("cluster")
-            .applyInArrow(lambda t: links.table(**Tile(t, percent).links()), links.spark)
+            .applyInArrow(lambda t: links.table(**find(Tile(t, percent))), links.spark)
         )
 
-    def _random_cells(self) -> Column:
-        """One cell for a small tile. A crowded one is dealt out twice, so its cells interlock."""
-        n_cells = self._n_cells(F.col("n_sets"))
+    def all_links(self) -> DataFrame:
+        """Every link between two different sets."""
+        n_cells = F.col("n_cells")
+        cells = _grid(F.pmod(F.xxhash64("set_id"), n_cells), n_cells)
+        return self._links(self._members, cells, Tile.all_links)
+
+    def _first_links(self) -> DataFrame:
+        """Join each small tile whole. A crowded one is dealt out twice, so its cells interlock."""
+        n_cells = F.col("n_cells")
         one, other = (F.pmod(F.xxhash64(F.lit(deal), "tile", "set_id"), n_cells) for deal in (0, 1))
-        return F.when(n_cells == 1, F.array(one)).otherwise(F.array(one, other + n_cells))
+        cells = F.when(n_cells == 1, F.array(one)).otherwise(F.array(one, other + n_cells))
+        return self._links(self._members, cells, Tile.spanning_links).drop("similarity")
 
-    def _remaining_links(self, crowded: DataFrame) -> DataFrame:
-        """Join all that lies outside a tile's largest component with everything in the tile."""
+    def _remaining_links(self, found: DataFrame) -> DataFrame:
+        """Join all that lies outside a crowded tile's largest component with the whole tile."""
+        crowded = self._members.where("n_cells > 1").withColumnRenamed("component_id", "doc_id")
+        crowded = lookup(crowded, found, "doc_id", "left")
+        crowded = crowded.withColumn("component_id", F.coalesce("component_id", "doc_id"))
+        crowded = self._work.save(crowded)
         groups = crowded.groupBy("tile", "component_id").count()
         largest = groups.groupBy("tile").agg(F.max(F.struct("count", "component_id")).alias("main"))
-        members = lookup(crowded, self.work.save(largest), "tile", save_in=self.work)
+        members = lookup(crowded, self._work.save(largest), "tile", save_in=self._work)
+
         n_main = self._n_cells(F.col("main.count"))
         n_rest = self._n_cells(F.col("n_sets") - F.col("main.count"))
         in_main, draw = F.col("component_id") == F.col("main.component_id"), F.xxhash64("set_id")
         strip = F.when(in_main, n_rest + F.pmod(draw, n_main)).otherwise(F.pmod(draw, n_rest))
-        partners = F.sequence(F.lit(0), F.when(in_main, n_rest).otherwise(n_rest + n_main) - 1)
-        cells = F.transform(partners, lambda p: F.array(F.least(strip, p), F.greatest(strip, p)))
-        return self._links(members.where(n_rest > 0), cells)
+        cells = _grid(strip, F.when(in_main, n_rest).otherwise(n_rest + n_main))
+        return self._links(members.where(n_rest > 0), cells, Tile.spanning_links).drop("similarity")
 
     def components(self) -> DataFrame:
         """The ``component_id`` of every ``doc_id`` that has a link."""
-        digest = F.coalesce("digest", F.col("set_id").cast("string").cast("binary"))
-        sets, work = self.sets.withColumn("digest", digest), self.work
-        first = F.min("set_id").alias("set_id"), F.min_by("doc_id", "set_id").alias("component_id")
-        originals = work.save(sets.groupBy("digest").agg(*first))
-        copies = lookup(sets.select("doc_id", "digest"), originals, "digest")
-        members = sets.join(originals.drop("digest"), "set_id")
-        members = work.save(members.select(F.explode("tiles").alias("tile"), *MEMBER))
-        tiles = members.groupBy("tile").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
-        is_crowded = self._n_cells(F.col("n_sets")) > 1
-        tiles = work.save(tiles, crowded=F.count_if(is_crowded))
-        members = lookup(members, tiles, "tile", save_in=work)
-
-        links = self._links(members, self._random_cells())
-        found = connected_components(links.union(copies.select("doc_id", "component_id")), work)
-        if not work.measure(tiles, "crowded"):
-            return found
-        crowded = members.where(is_crowded).withColumnRenamed("component_id", "doc_id")
-        crowded = lookup(crowded, found, "doc_id", "left")
-        crowded = crowded.withColumn("component_id", F.coalesce("component_id", "doc_id"))
-        return connected_components(found.union(self._remaining_links(work.save(crowded))), work)
+        found = connected_components(self._first_links().union(self.copies), self._work)
+        if self._any_crowded:
+            return connected_components(found.union(self._remaining_links(found)), self._work)
+        return found
+
+
+def similar_pairs(
+    docs: DataFrame,
+    work: Workspace,
+    n_words: int = 5,
+    percent: int = 80,
+    cell_sets: int = CELL_SETS,
+) -> DataFrame:
+    """The links behind ``near_duplicate_groups``: ``doc_id`` > ``other_id``, and ``similarity``.
+
+    A document whose set equals an earlier one's is paired with that alone, at a similarity of 1.
+    Between different sets no pair is missing, so their number can grow with the square of a group.
+    """
+    join = _Join(_describe_sets(docs, n_words, percent, work), percent, cell_sets, work)
+    return join.all_links().union(join.copies.withColumn("similarity", F.lit(1.0))).distinct()
 
 
 def near_duplicate_groups(
@@ -210,14 +252,8 @@ def near_duplicate_groups(
     A text without words, a null one too, has an empty set and links with nothing. Rows that share a
     ``doc_id`` share their component. A row without one links with nothing and gets null.
     """
-    if n_words < 1 or not 0 < percent <= 100:
-        raise ValueError("n_words must be positive, and percent from 1 to 100")
-    blocks = Blocks.of(docs.select("doc_id", "text"))
-    shingling = _Shingling(n_words, percent, Census(blocks.count, REPORTED, ANSWERED, coarse=True))
-    counts = shingling.census.take(blocks, shingling.report, shingling.judge)
-    sets = blocks.apply(counts, shingling.describe, Layout(SETS))
-    sets = work.save(sets.withColumn("set_id", F.monotonically_increasing_id()))
-    found = _Join(sets.where(F.col("n_shared").isNotNull()), percent, cell_sets, work).components()
+    sets = _describe_sets(docs, n_words, percent, work)
+    found = _Join(sets, percent, cell_sets, work).components()
     grouped = sets.select("doc_id", "n_shingles").join(found, "doc_id", "left")
     return grouped.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 

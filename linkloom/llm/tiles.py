@@ -8,6 +8,7 @@ the overlap from above (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -81,20 +82,43 @@ class Tile:
             "component_id": self._rows["component_id"].to_numpy()[involved],
         }
 
-    def links(self) -> dict:
-        """Links that connect all that can be connected, by intersecting the ``shared`` arrays.
+    @cached_property
+    def _sets(self) -> list[np.ndarray]:
+        shingles, bounds = unpack(self._rows["shared"], np.uint64)
+        return np.split(shingles, bounds[1:-1])
+
+    def _overlap(self, one: int, other: int) -> int:
+        """The exact size of an intersection, from the sorted arrays in the column ``shared``."""
+        own, theirs = self._sets[one], self._sets[other]
+        return np.count_nonzero(own.take(own.searchsorted(theirs), mode="clip") == theirs)
+
+    def _described(self, found: list[tuple[int, int, int]]) -> dict:
+        ones, others, overlaps = np.array(found, np.int64).reshape(-1, 3).T
+        ids = self._rows["doc_id"].to_numpy()
+        return {
+            "doc_id": np.maximum(ids[ones], ids[others]),
+            "other_id": np.minimum(ids[ones], ids[others]),
+            "similarity": overlaps / (self._sizes[ones] + self._sizes[others] - overlaps),
+        }
+
+    def all_links(self) -> dict:
+        """Every pair of sets that is similar enough."""
+        pairs = ((one, other) for one, others in self._candidates() for other in others)
+        counted = ((one, other, self._overlap(one, other)) for one, other in pairs)
+        return self._described([(*pair, n) for *pair, n in counted if self._suffices(n, *pair)])
+
+    def spanning_links(self) -> dict:
+        """Enough links to connect all that can be connected.
 
         Sets that are connected already are not compared, so a group of n near copies takes about n
         intersections.
         """
-        shingles, bounds = unpack(self._rows["shared"], np.uint64)
-        sets, ids, links = np.split(shingles, bounds[1:-1]), self._rows["doc_id"].to_pylist(), []
+        found = []
         for one, others in self._candidates():
             while len(others):
                 other, others = others[0], others[1:]
-                nearest = sets[one].take(sets[one].searchsorted(sets[other]), mode="clip")
-                if self._suffices(np.count_nonzero(nearest == sets[other]), one, other):
-                    links.append((ids[one], ids[other]))
+                if self._suffices(overlap := self._overlap(one, other), one, other):
+                    found.append((one, other, overlap))
                     self._groups[self._groups == self._groups[other]] = self._groups[one]
                     others = others[self._groups[others] != self._groups[one]]
-        return {"doc_id": [one for one, _ in links], "other_id": [other for _, other in links]}
+        return self._described(found)

@@ -6,18 +6,19 @@ import random
 import pytest
 
 from linkloom.llm.clusters import connected_components
-from linkloom.llm.jaccard_join import keep_one_per_group, near_duplicate_groups
+from linkloom.llm.jaccard_join import keep_one_per_group, near_duplicate_groups, similar_pairs
 from tests.llm.corpora import awkward_rows, documents, edited, in_any_order, prose, words
 from tests.support.plain import frame
 
 
-def brute_force(rows, n_words, percent):
-    def shingles(text):
-        split = (text or "").encode().lower().split()
-        starts = range(max(len(split) - n_words + 1, 1)) if split else []
-        return {tuple(split[at : at + n_words]) for at in starts}
+def shingles(text, n_words):
+    split = (text or "").encode().lower().split()
+    starts = range(max(len(split) - n_words + 1, 1)) if split else []
+    return frozenset(tuple(split[at : at + n_words]) for at in starts)
+
 
-    sets = [(doc_id, shingles(text)) for doc_id, text in rows]
+def brute_force(rows, n_words, percent):
+    sets = [(doc_id, shingles(text, n_words)) for doc_id, text in rows]
     groups = {doc_id: {doc_id} for doc_id, _ in rows}
     for (one, a), (other, b) in itertools.combinations(sets, 2):
         if a & b and None not in (one, other) and 100 * len(a & b) >= percent * len(a | b):
@@ -53,6 +54,18 @@ def test_groups_match_brute_force(spark, work, many_blocks, n_words, percent, ce
     assert in_any_order(kept.select("doc_id").collect()) == in_any_order([*leaders, *[(None,)] * 3])
 
 
+def test_no_pair_of_different_sets_is_missed(spark, work, many_blocks):
+    rows, originals, expected = similar_rows()[: -len(awkward_rows())], {}, []
+    for doc_id, text in rows:
+        if (original := originals.setdefault(shingles(text, 5), doc_id)) != doc_id:
+            expected.append((doc_id, original, 1.0))
+    for (a, one), (b, other) in itertools.combinations(originals.items(), 2):
+        if 5 * len(a & b) >= 4 * len(a | b):
+            expected.append((other, one, len(a & b) / len(a | b)))
+    found = similar_pairs(documents(spark, rows), work, cell_sets=8)
+    assert sorted(found.collect()) == sorted(expected)
+
+
 def test_an_empty_corpus_has_no_groups(spark, work):
     assert near_duplicate_groups(documents(spark, []), work).collect() == []
 
