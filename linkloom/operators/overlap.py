@@ -134,7 +134,7 @@ def _shared_referrers(
     is_long = F.col("length") > short_list
     long = memberships.where(is_long).select("id", "item", "length")
     signature = F.bit_or(F.expr("shiftleft(1L, int(position % 64))")).alias("signature")
-    long_sets = work.save(_sets(long, signature), most=F.max("size"))
+    long_sets = work.save(_sets(memberships.where(is_long), signature), most=F.max("size"))
     long_sizes = long_sets.select("id", "size")
 
     short = lookup(memberships.where(~is_long), long_sizes, "id", "left").fillna(0)
