@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.dates import utc_date
 from linkloom.operators.crawl import usable_sightings
+from linkloom.runtime.skew import frequent_values
 
 # 2**14 registers: a standard error of 0.8% in about 8 KB. Small sets take a few bytes per member.
 REFERRER_SKETCH_BITS = 14
@@ -38,14 +39,14 @@ def heavy_link_targets(sightings: DataFrame, share: float = HEAVY_SHARE) -> Data
     """Every target with at least ``share`` of all rows, and none with less than half of that.
 
     Each task keeps one frequent-items sketch, sized so that a count is off by less than a quarter
-    of ``share``. Targets are never shuffled.
+    of ``share``. Only sketches and their counts are shuffled.
     """
-    wanted, tracked = math.ceil(2 / share), math.ceil(12 / share)
-    frequent = F.call_function("approx_top_k", F.col("target"), F.lit(wanted), F.lit(tracked))
-    summary = sightings.where(F.col("target") != "").agg(
-        frequent.alias("frequent"), F.count("*").alias("n_total")
-    )
-    targets = summary.select(F.inline("frequent").alias("target", "approx_links"), "n_total")
+    target = F.col("target")
+    counts = frequent_values(sightings.where(target != ""), target, math.ceil(6 / share))
+    # The count of all rows is the greatest, and no more targets than this can be heavy.
+    top = counts.orderBy(F.desc("n"), "value").limit(math.ceil(2 / share) + 1)
+    top = top.select("*", F.max("n").over(Window.partitionBy())).dropna()
+    targets = top.toDF("target", "approx_links", "n_total")
     return targets.where(F.col("approx_links") >= 0.75 * share * F.col("n_total"))
 
 

@@ -70,5 +70,7 @@ def test_top_lists_are_cut_before_they_are_gathered(spark, tables):
     assert re.search(r"Exchange .*\n.*WindowGroupLimit .*Partial", per_group)
 
 
-def test_heavy_targets_are_found_without_shuffling_targets(spark, tables):
-    assert "hashpartitioning" not in plan_of(estimates.heavy_link_targets(spark, tables))
+def test_heavy_targets_are_found_from_sketches_that_many_tasks_merge(spark, tables):
+    plan = plan_of(estimates.heavy_link_targets(spark, tables))
+    assert "partial_approx_top_k" in plan.rpartition("Exchange")[2]
+    assert "SinglePartition" not in plan
