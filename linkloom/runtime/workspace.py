@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import math
-import tempfile
 import time
 import uuid
 from collections.abc import Iterator, Mapping
@@ -50,7 +49,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         if not files.runs_locally(spark):
             raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="linkloom-"))
+        # Inside Spark's own scratch folder, which Spark clears when the application ends.
+        context.setCheckpointDir(files.child(context._temp_dir, "linkloom"))
         return context.getCheckpointDir()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
