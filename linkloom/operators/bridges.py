@@ -5,14 +5,14 @@ from __future__ import annotations
 import math
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.edges import SimpleGraph, reversed_edges
-from linkloom.operators.traversal import layered, unlayered
+from linkloom.operators.edges import SimpleGraph, reversed_edges, with_both_ends
+from linkloom.operators.traversal import layered, least_values, sums_along, unlayered
 from linkloom.runtime.frames import empty_frame
 from linkloom.runtime.ordering import with_position
-from linkloom.runtime.skew import KeyedRows
+from linkloom.runtime.skew import KeyedRows, lookup
 from linkloom.runtime.workspace import Workspace
 
 ERROR = 0.05
@@ -20,63 +20,147 @@ CONFIDENCE = 0.95
 FIRST_PIVOTS = 160
 # Searches that run side by side. One bit each records which of them have reached a page.
 SEARCHES_PER_BATCH = 256
+SEEN = [f"seen_{word}" for word in range(SEARCHES_PER_BATCH // 64)]
 # These bits are written out this often. In between, the levels themselves stand in for them.
 LEVELS_PER_CUT = 2
-# Credits are added up this often, so that a long chain does not make for a wide plan.
+# Credits are added up this often, so that many levels do not make for a wide plan.
 LEVELS_PER_SUM = 8
+# Searches that last longer are crawling along chains, and are finished in another way.
+LEVELS_BEFORE_DOUBLING = 32
 
 
-def _search(edges: KeyedRows, starts: DataFrame, work: Workspace) -> list[DataFrame]:
-    """Per distance, the pages that each ``search`` first reaches, and by how many ``paths``."""
-    words, word = [f"seen_{n}" for n in range(SEARCHES_PER_BATCH // 64)], F.expr("int(search / 64)")
-    bit = F.expr("shiftleft(1L, search % 64)")
-    bits = [F.when(word == n, bit).otherwise(0).alias(name) for n, name in enumerate(words)]
-    unseen = F.coalesce(F.array(*words)[word], F.lit(0)).bitwiseAND(bit) == 0
+def _bit() -> Column:
+    return F.expr("shiftleft(1L, search % 64)")
+
+
+def _unseen() -> Column:
+    """Whether the page whose SEEN columns a row has is new to the row's ``search``."""
+    word = F.array(*SEEN)[F.expr("int(search / 64)")]
+    return F.coalesce(word, F.lit(0)).bitwiseAND(_bit()) == 0
+
+
+def _search(
+    edges: KeyedRows, starts: DataFrame, work: Workspace
+) -> tuple[list[DataFrame], DataFrame | None]:
+    """Per distance, the pages that each ``search`` first reaches, and by how many ``paths``.
+
+    If the searches are still under way after many levels, what they have seen is returned as well.
+    """
+    word = F.expr("search div 64")
+    bits = [F.when(word == n, _bit()).otherwise(0).alias(name) for n, name in enumerate(SEEN)]
     arrival, paths = [F.col("dst").alias("src"), F.col("search")], F.sum("paths").alias("paths")
     level = work.cut(starts.withColumn("paths", F.lit(1.0)))
     seen, levels, last_cut = level.select("src", *bits), [], None
     while work.count(level):
         levels.append(level)
-        marks = seen.groupBy("src").agg(*(F.bit_or(name).alias(name) for name in words))
+        marks = seen.groupBy("src").agg(*(F.bit_or(name).alias(name) for name in SEEN))
+        if len(levels) == LEVELS_BEFORE_DOUBLING:
+            return levels, work.save(marks)
         if len(levels) % LEVELS_PER_CUT == 0:
             seen = marks = work.cut(marks)
             work.release(last_cut)
             last_cut = marks
         arrivals = edges.join(level).groupBy(*arrival).agg(paths)
         checked = arrivals.join(marks.hint("shuffle_hash"), "src", "left")
-        level = work.cut(checked.where(unseen).drop(*words))
+        level = work.cut(checked.where(_unseen()).drop(*SEEN))
         seen = seen.union(level.select("src", *bits))
     work.release(last_cut)
-    return levels
+    return levels, None
+
+
+def _visit(end: str) -> Column:
+    """One id for a page within a search."""
+    return (F.col(end) * SEARCHES_PER_BATCH + F.col("search")).alias(end)
+
+
+def _edges_ahead(edges: DataFrame, front: DataFrame, seen: DataFrame, work: Workspace) -> DataFrame:
+    """Between visits, the edges that the searches at ``front`` may still take."""
+    searches = F.lit([search for (search,) in front.select("search").distinct().collect()])
+    ahead = lookup(edges, seen.withColumnRenamed("src", "dst"), "dst", "left")
+    ahead = ahead.withColumn("search", F.explode(searches)).where(_unseen())
+    ways = work.save(ahead.select("src", "dst", F.lit(0).alias("length")).distinct())
+    starts = front.select(F.col("src").alias("id"), F.lit(0).alias("value")).distinct()
+    region = least_values(ways, starts, work.count(ways), work, shortcuts_after=1)
+    ahead = lookup(ahead, work.save(region.select(F.col("id").alias("src"))), "src", "semi")
+    return work.save(ahead.select(_visit("src"), _visit("dst"), F.lit(1).alias("length")))
+
+
+def _finish_along_chains(
+    edges: DataFrame, front: DataFrame, distance: int, work: Workspace
+) -> DataFrame:
+    """The ``distance``, ``paths`` and ``onward`` of the last level and of all pages beyond it.
+
+    Level by level, a chain would cost a step per link. Here distances come first, which fixes the
+    edges of shortest paths, and then sums run along those. All three double their reach each pass.
+    """
+    starts = front.select(_visit("src").alias("id"), "paths", F.lit(distance).alias("value"))
+    far = work.save(least_values(edges, starts, work.count(edges), work, shortcuts_after=1))
+    tight = with_both_ends(edges, far, work).where(F.col("dst_value") == F.col("src_value") + 1)
+    tight = work.save(tight.select("src", "dst"))
+    visits = far.toDF("id", "distance")
+    known = visits.join(starts, "id", "left").selectExpr("id", "paths AS value").fillna(0.0)
+    visits = visits.join(sums_along(tight, known, work).toDF("id", "paths"), "id")
+    per_path = 1 / (F.col("paths") * F.col("distance"))
+    earned = sums_along(reversed_edges(tight), visits.withColumn("value", per_path), work)
+    return work.save(
+        visits.join(earned, "id").select(
+            F.expr(f"id div {SEARCHES_PER_BATCH}").alias("src"),
+            (F.col("id") % SEARCHES_PER_BATCH).cast("int").alias("search"),
+            "distance",
+            "paths",
+            (F.col("value") - per_path).alias("onward"),
+        )
+    )
 
 
 def _added_up(credits: DataFrame) -> DataFrame:
     return credits.groupBy("id").agg(F.sum("value").alias("value"), F.sum("square").alias("square"))
 
 
+def _credits_of(visits: DataFrame, distance: int | Column) -> DataFrame:
+    credit = F.col("paths") * F.col("onward") * distance
+    return visits.select("src", credit, credit * credit)
+
+
 def _add_credits(
     credits: DataFrame, back_edges: KeyedRows, levels: list[DataFrame], work: Workspace
 ) -> DataFrame:
-    """Walk back from the farthest pages, crediting each page for the paths that pass it.
+    """Walk back from the last level, crediting each page before it for the paths that pass it.
 
-    ``onward`` is what one path into a page earns from all the pages behind it.
+    ``onward``, which the last level brings along, is what one path into a page earns from all the
+    pages behind it.
     """
     onward, paths = F.col("onward"), F.col("paths")
     arrival, total = [F.col("dst").alias("src"), F.col("search")], F.sum(onward).alias("onward")
-    behind = levels[-1].withColumn("onward", F.lit(0.0))
+    behind = levels[-1]
     for distance in range(len(levels) - 2, 0, -1):
         per_path = (onward + 1 / (paths * (distance + 1))).alias("onward")
         pulled = back_edges.join(behind.select("src", "search", per_path))
         pulled = pulled.groupBy(*arrival).agg(total).hint("shuffle_hash")
         behind = work.cut(levels[distance].join(pulled, ["src", "search"], "left").fillna(0.0))
-        credit = paths * onward * distance
-        credits = credits.union(behind.select("src", credit, credit * credit))
+        credits = credits.union(_credits_of(behind, distance))
         if distance % LEVELS_PER_SUM == 0:
             credits = work.save(_added_up(credits))
-    work.release(*levels)
     return credits
 
 
+def _run_batch(
+    credits: DataFrame, edges: KeyedRows, back_edges: KeyedRows, starts: DataFrame, work: Workspace
+) -> tuple[DataFrame, int]:
+    """Add the credits of some searches, and count the other pages that they reach."""
+    (*inner, front), seen = _search(edges, starts, work)
+    last, n_outer = front.withColumn("onward", F.lit(0.0)), work.count(front)
+    if seen is not None:
+        ahead = _edges_ahead(edges.rows.select("src", "dst"), front, seen, work)
+        outer = _finish_along_chains(ahead, front, len(inner), work)
+        credits = credits.union(_credits_of(outer, F.col("distance")))
+        last, n_outer = outer.where(F.col("distance") == len(inner)), work.count(outer)
+    sizes = [*map(work.count, inner), n_outer]
+    credits = work.save(_added_up(_add_credits(credits, back_edges, [*inner, last], work)))
+    work.release(*inner, front)
+    return credits, sum(sizes[1:])
+
+
 def _spreads(credits: DataFrame, n_pivots: int) -> DataFrame:
     """Per page, ``spread``: at least the standard deviation of what one pivot credits to it."""
     variance = (F.col("square") - F.col("value") ** 2 / n_pivots) / max(n_pivots - 1, 1)
@@ -117,10 +201,9 @@ def bridge_pages(
             search = F.col("position") - n_pivots - 1
             starts = pivots.where(search.between(0, n_new - 1))
             starts = starts.select(F.col("id").alias("src"), search.cast("int").alias("search"))
-            levels = _search(edges, layered([starts, starts], "src"), work)
-            n_pivots += n_new
-            n_reached += sum(work.count(level) for level in levels[1:])
-            credits = work.save(_added_up(_add_credits(credits, back_edges, levels, work)))
+            starts = layered([starts, starts], "src")
+            credits, n_more = _run_batch(credits, edges, back_edges, starts, work)
+            n_pivots, n_reached = n_pivots + n_new, n_reached + n_more
             if error and n_reached:
                 widest = _spreads(credits, n_pivots).agg(F.max("spread")).first()[0] or 0.0
                 n_wanted = math.ceil((margin * widest / (n_reached / 2 / n_pivots) / error) ** 2)

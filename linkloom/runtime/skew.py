@@ -107,12 +107,12 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows``, whose keys may be skewed, to a ``table`` with few rows per key.
 
-    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. A table within the session's broadcast
-    limit is left for Spark to broadcast. Beyond the limit, ``rows`` is read once more to find its
+    ``how`` is ``inner``, ``left``, ``semi`` or ``anti``. If either side is within the session's
+    broadcast limit, the join is left to Spark. Otherwise ``rows`` is read once more to find its
     hot keys; pass ``save_in`` if it is costly to recompute. Identical rows get the same salt, so
     aggregate copies first.
     """
-    if _spark_would_broadcast(table):
+    if _spark_would_broadcast(table) or _spark_would_broadcast(rows):
         return rows.join(table, _names(keys), how)
     if save_in and not save_in.owns(rows):
         rows = save_in.save(rows)

@@ -125,7 +125,9 @@ def test_bridge_shares_are_within_their_stated_error(spark, data_dir):
     assert shares == pytest.approx(exact, abs=bridges.ERROR)
 
 
-def test_bridges_are_exact_when_every_page_is_a_pivot(work):
+@pytest.mark.parametrize("n_levels", [4, bridges.LEVELS_BEFORE_DOUBLING])
+def test_bridges_are_exact_when_every_page_is_a_pivot(work, monkeypatch, n_levels):
+    monkeypatch.setattr(bridges, "LEVELS_BEFORE_DOUBLING", n_levels)
     tail = {f"T{n}": {f"T{n + 1}"} for n in range(8)}
     edges = {**plain.random_edges(28, 120, seed=1), **tail, "T8": {"P0"}, "Alone": set()}
     exact = plain.betweenness(edges)
