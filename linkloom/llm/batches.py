@@ -65,7 +65,7 @@ def _converted(values: Any, kind: pa.DataType) -> pa.Array:
 
 def text_bytes() -> Column:
     """``text`` as UTF-8 bytes, empty if it is null."""
-    return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
+    return F.coalesce(F.col("text").cast("string").cast("binary"), F.lit(b""))
 
 
 def id_and_bytes(docs: DataFrame) -> DataFrame:

@@ -55,6 +55,17 @@ def window_anchors(text: bytes, length: int) -> np.ndarray:
     return sliding(np.minimum, hashes, length - width + 1)
 
 
+def _without_copies(
+    block: Block, starts: np.ndarray, ends: np.ndarray, shards: np.ndarray
+) -> tuple[tuple[np.ndarray, ...], list[bytes], Spans]:
+    """The passages that no earlier document of the block has, their texts, and the other spans."""
+    data, ids, owners = block.data.tobytes(), block.ids[block.row_at(starts)], {}
+    texts = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+    first = np.array(list(map(owners.setdefault, texts, ids.tolist())), np.int64) == ids
+    passages = starts[first], ends[first], shards[first]
+    return passages, list(itertools.compress(texts, first)), (starts[~first], ends[~first])
+
+
 @dataclass(frozen=True)
 class _Search:
     """The steps of one search, as tasks run them."""
@@ -103,33 +114,36 @@ class _Search:
         shared, answers = self.census.answers_for(anchors, notes)
         starts, sizes, shards = starts[shared], sizes[shared], answers["shard"]
         # Runs that follow each other without a gap have the same distance to their running total.
-        joined = run_bounds(shards, starts - bounds_of(sizes)[:-1])
-        n_windows = np.diff(bounds_of(sizes)[joined])
+        # Those of crowded anchors stay apart: the shorter they are, the more of them are copies.
+        totals = bounds_of(sizes)
+        joined = run_bounds(shards, np.where(shards == BY_WINDOW, starts, starts - totals[:-1]))
         starts, shards = starts[joined[:-1]], shards[joined[:-1]]
-        n_passages = np.where(shards == BY_WINDOW, n_windows, 1)
-        starts = ranges(starts, n_passages)
-        ends = starts + np.repeat(n_windows // n_passages, n_passages) + self.length - 1
-        return starts, ends, np.repeat(shards, n_passages)
+        return starts, starts + np.diff(totals[joined]) + self.length - 1, shards
+
+    def _split_crowded(
+        self, starts: np.ndarray, ends: np.ndarray, shards: np.ndarray
+    ) -> tuple[np.ndarray, ...]:
+        """Replace each passage of a crowded anchor by its windows."""
+        n_parts = np.where(shards == BY_WINDOW, ends - starts - self.length + 1, 1)
+        return ranges(starts, n_parts), ranges(ends - n_parts + 1, n_parts), shards.repeat(n_parts)
 
     def passages(self, block: Block, notes: pa.Table) -> dict:
-        """A block's passages, each sent to the index once.
+        """A block's passages, each sent to the index for the first document that holds it.
 
-        Copies in its later documents are joined up and go without their text, to any shard.
+        Copies in the block's later documents are joined up and go without their text, to any shard.
         """
-        starts, ends, shards = self._routed_spans(block, notes)
-        data, ids, owners = block.data.tobytes(), block.ids[block.row_at(starts)], {}
-        texts = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-        first = np.array(list(map(owners.setdefault, texts, ids.tolist())), np.int64) == ids
-        texts, shards = list(itertools.compress(texts, first)), shards[first]
+        passages, _, whole_copies = _without_copies(block, *self._routed_spans(block, notes))
+        passages, texts, window_copies = _without_copies(block, *self._split_crowded(*passages))
+        starts, ends, shards = passages
         shards = np.where(shards == BY_WINDOW, self._shards(hash_all(texts)), shards)
-        copy_starts, copy_ends = block.merge(starts[~first], ends[~first])
-        starts = np.append(starts[first], copy_starts)
+        copy_starts, copy_ends = block.merge(*map(np.append, whole_copies, window_copies))
+        starts = np.append(starts, copy_starts)
         return {
             "shard": np.append(shards, self._shards(mix(copy_starts + (block.number << 32)))),
             "block": np.full(len(starts), block.number),
             "doc_id": block.ids[block.row_at(starts)],
             "start": starts,
-            "end": np.append(ends[first], copy_ends),
+            "end": np.append(ends, copy_ends),
             "passage": texts + [b""] * len(copy_starts),
         }
 
