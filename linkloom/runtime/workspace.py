@@ -37,9 +37,11 @@ LOOP_SETTINGS = {
     "spark.sql.constraintPropagation.enabled": "false",
     # With one group per page, the small first-level map only adds a failed probe to every row.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
-    # Loops have sessions of their own, which would otherwise compile the same classes again.
-    "spark.sql.artifact.isolation.enabled": "false",
 }
+# Sessions made for one block of a job would otherwise each compile the same classes again.
+SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
+# Spark then frees the shuffle files behind a saved table at once, not at some later collection.
+PROMPT_CLEANUP = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -98,7 +100,7 @@ def _session_like(spark: SparkSession, settings: Mapping[str, str]) -> SparkSess
     """A new session that shares the caches of ``spark``, with its settings and some more."""
     session = spark.newSession()
     own = session._jsparkSession.sessionState().conf()
-    for name, value in {**spark.conf.getAll, **settings}.items():
+    for name, value in {**spark.conf.getAll, **SHARED_CODE, **settings}.items():
         own.setConfString(name, value)
     return session
 
@@ -179,7 +181,7 @@ class Workspace:
         return self.note(saved, **measuring.results(saved))
 
     def adopt(self, frame: DataFrame) -> DataFrame:
-        """The frame under the settings of the loop that is running, if one is."""
+        """The frame under the settings of the block that is running, if one is."""
         return _in_session(frame, self._session)
 
     def note(self, frame: DataFrame, **measures: Any) -> DataFrame:
@@ -221,19 +223,27 @@ class Workspace:
         """Checkpoint a result so that it outlives the workspace."""
         return _in_session(self.adopt(frame).checkpoint(), self.spark)
 
+    @contextmanager
+    def configured(self, settings: Mapping[str, str]) -> Iterator[None]:
+        """Apply SQL settings to what a block saves, cuts or holds.
+
+        That runs in a session of its own, so other queries of the caller's are not affected.
+        """
+        outer, self._session = self._session, _session_like(self._session, settings)
+        try:
+            yield
+        finally:
+            self._session = outer
+
     @contextmanager
     def looping(self, n_rows: int, settings: Mapping[str, str] | None = None) -> Iterator[None]:
         """Fix the partitioning for a loop that passes over about ``n_rows`` rows per iteration.
 
-        What the block saves, cuts or holds runs in a session of its own, so other queries of the
-        caller's session are not affected. Whatever it holds in cache is freed when it ends.
+        Whatever the block holds in cache is freed when it ends.
         """
         partitions = loop_partitions(n_rows, self.spark.sparkContext.defaultParallelism)
         settings = {**LOOP_SETTINGS, PARTITIONS_SETTING: str(partitions), **(settings or {})}
-        held_before, outer = set(self._held), self._session
-        self._session = _session_like(self.spark, settings)
-        try:
+        held_before = set(self._held)
+        with self.configured(settings):
             yield
-        finally:
-            self._session = outer
         self.release(*(frame for key, frame in self._held.items() if key not in held_before))
