@@ -19,7 +19,8 @@ from tokenizers import Tokenizer
 from linkloom.llm.arrays import byte_strings, pack, unpack
 from linkloom.llm.words import split_words
 
-MAX_CACHED_WORDS = 1_000_000
+# About 100 MB for each Python worker.
+MAX_CACHED_WORDS = 650_000
 
 # The text handling of lower-casing word tokenizers. Under it no token reaches across white space,
 # or from a letter into the punctuation after it.
@@ -86,8 +87,9 @@ class _Encoder:
 
     def _entries(self, words: list[bytes]) -> list[bytes]:
         known = self._known
-        if len(known) > MAX_CACHED_WORDS:
-            known.clear()
+        # The newest entries go first, as common words turn up early.
+        while len(known) > MAX_CACHED_WORDS:
+            known.popitem()
         entries = list(map(known.get, words))
         new = [at for at, ids in enumerate(entries) if ids is None]
         self._learn([words[at] for at in new])
