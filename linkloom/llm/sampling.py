@@ -17,7 +17,7 @@ def fold(n_folds: int) -> Column:
 
 
 def sample_per_label(rows: DataFrame, max_rows: int) -> DataFrame:
-    """At most ``max_rows`` rows, drawn by ``doc_id``, with an equal quota for each ``label``.
+    """At most ``max_rows`` distinct rows, drawn by hash, with an equal quota for each ``label``.
 
     A label with fewer rows than its quota keeps them all, and no quota is below one. Rows without a
     label are left out. Rows are thinned before the shuffle, so little more than the sample moves.
@@ -31,6 +31,5 @@ def sample_per_label(rows: DataFrame, max_rows: int) -> DataFrame:
     quota = max(1, max_rows // len(counts))
     rates = [(1.2 * quota + 20) / count for count in counts.values()]
     rate = F.map_from_arrays(F.lit(list(counts)), F.lit(rates))[F.col("label")]
-    draw = uniform_hash(F.col("doc_id"))
-    drawn = top_per_group(rows.where(draw < rate), ["label"], [draw, *rows.columns], quota)
-    return drawn.drop("place")
+    draw = uniform_hash(*map(F.col, rows.columns))
+    return top_per_group(rows.where(draw < rate).distinct(), ["label"], [draw], quota).drop("place")
