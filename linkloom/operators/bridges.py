@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+from functools import reduce
 from statistics import NormalDist
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.edges import SimpleGraph, reversed_edges, with_both_ends
-from linkloom.operators.traversal import layered, least_values, sums_along, unlayered
+from linkloom.operators.traversal import layered, least_values, sums_along
 from linkloom.runtime.frames import empty_frame
 from linkloom.runtime.ordering import with_position
 from linkloom.runtime.skew import KeyedRows, lookup
@@ -23,8 +24,6 @@ SEARCHES_PER_BATCH = 256
 SEEN = [f"seen_{word}" for word in range(SEARCHES_PER_BATCH // 64)]
 # These bits are written out this often. In between, the levels themselves stand in for them.
 LEVELS_PER_CUT = 2
-# Credits are added up this often, so that many levels do not make for a wide plan.
-LEVELS_PER_SUM = 8
 # Searches that last longer are crawling along chains, and are finished in another way.
 LEVELS_BEFORE_DOUBLING = 32
 
@@ -113,60 +112,58 @@ def _finish_along_chains(
     )
 
 
-def _added_up(credits: DataFrame) -> DataFrame:
-    return credits.groupBy("id").agg(F.sum("value").alias("value"), F.sum("square").alias("square"))
-
-
 def _credits_of(visits: DataFrame, distance: int | Column) -> DataFrame:
     credit = F.col("paths") * F.col("onward") * distance
-    return visits.select("src", credit, credit * credit)
+    return visits.select(F.expr("src div 2").alias("id"), "search", credit.alias("credit"))
 
 
-def _add_credits(
-    credits: DataFrame, back_edges: KeyedRows, levels: list[DataFrame], work: Workspace
-) -> DataFrame:
-    """Walk back from the last level, crediting each page before it for the paths that pass it.
+def _walk_back(back_edges: KeyedRows, levels: list[DataFrame], work: Workspace) -> list[DataFrame]:
+    """Give ``onward`` to the levels between the first and the last, which brings its own along.
 
-    ``onward``, which the last level brings along, is what one path into a page earns from all the
-    pages behind it.
+    It is what one path into a page earns from all the pages behind it.
     """
     onward, paths = F.col("onward"), F.col("paths")
     arrival, total = [F.col("dst").alias("src"), F.col("search")], F.sum(onward).alias("onward")
-    behind = levels[-1]
+    behind, walked = levels[-1], []
     for distance in range(len(levels) - 2, 0, -1):
         per_path = (onward + 1 / (paths * (distance + 1))).alias("onward")
         pulled = back_edges.join(behind.select("src", "search", per_path))
         pulled = pulled.groupBy(*arrival).agg(total).hint("shuffle_hash")
         behind = work.cut(levels[distance].join(pulled, ["src", "search"], "left").fillna(0.0))
-        credits = credits.union(_credits_of(behind, distance))
-        if distance % LEVELS_PER_SUM == 0:
-            credits = work.save(_added_up(credits))
-    return credits
+        walked.insert(0, behind)
+    return walked
 
 
 def _run_batch(
-    credits: DataFrame, edges: KeyedRows, back_edges: KeyedRows, starts: DataFrame, work: Workspace
+    totals: DataFrame, edges: KeyedRows, back_edges: KeyedRows, pivots: DataFrame, work: Workspace
 ) -> tuple[DataFrame, int]:
-    """Add the credits of some searches, and count the other pages that they reach."""
-    (*inner, front), seen = _search(edges, starts, work)
-    last, n_outer = front.withColumn("onward", F.lit(0.0)), work.count(front)
+    """Search from and to some pivots. Returns the new totals, and how many pages were reached.
+
+    A page's totals are the sum of each pivot's ``credit`` to it, and that of its ``square``.
+    """
+    (*inner, front), seen = _search(edges, layered([pivots, pivots], "src"), work)
+    outer = last = front.withColumns({"onward": F.lit(0.0), "distance": F.lit(len(inner))})
+    sizes = [*map(work.count, inner), work.count(front)]
     if seen is not None:
         ahead = _edges_ahead(edges.rows.select("src", "dst"), front, seen, work)
         outer = _finish_along_chains(ahead, front, len(inner), work)
-        credits = credits.union(_credits_of(outer, F.col("distance")))
-        last, n_outer = outer.where(F.col("distance") == len(inner)), work.count(outer)
-    sizes = [*map(work.count, inner), n_outer]
-    credits = work.save(_added_up(_add_credits(credits, back_edges, [*inner, last], work)))
-    work.release(*inner, front)
-    return credits, sum(sizes[1:])
+        last, sizes[-1] = outer.where(F.col("distance") == len(inner)), work.count(outer)
+    walked = _walk_back(back_edges, [*inner, last], work)
+    credits = [_credits_of(level, distance) for distance, level in enumerate(walked, 1)]
+    credits = reduce(DataFrame.union, credits, _credits_of(outer, F.col("distance")))
+
+    credit = F.sum("credit")
+    by_pivot = credits.groupBy("id", "search").agg(credit, credit * credit).drop("search")
+    sums = credit.alias("credit"), F.sum("square").alias("square")
+    totals = work.save(totals.union(by_pivot).groupBy("id").agg(*sums))
+    work.release(*inner, front, outer, *walked)
+    return totals, sum(sizes[1:])
 
 
-def _spreads(credits: DataFrame, n_pivots: int) -> DataFrame:
-    """Per page, ``spread``: at least the standard deviation of what one pivot credits to it."""
-    variance = (F.col("square") - F.col("value") ** 2 / n_pivots) / max(n_pivots - 1, 1)
-    deviations = credits.select("id", F.sqrt(F.greatest(variance, F.lit(0.0))).alias("value"))
-    both = unlayered(deviations, "outward", "inward").fillna(0.0)
-    return both.select("id", (F.col("outward") + F.col("inward")).alias("spread"))
+def _spread(n_pivots: int) -> Column:
+    """The standard deviation of what one pivot credits to a page."""
+    variance = (F.col("square") - F.col("credit") ** 2 / max(n_pivots, 1)) / max(n_pivots - 1, 1)
+    return F.sqrt(F.greatest(variance, F.lit(0.0)))
 
 
 def bridge_pages(
@@ -191,7 +188,7 @@ def bridge_pages(
     """
     pivots = with_position(graph.pages, [F.xxhash64(F.lit(seed), "title"), "title"], work)
     routes = layered([graph.edges, reversed_edges(graph.edges)], "src", "dst")
-    credits = empty_frame(work.spark, "id BIGINT, value DOUBLE, square DOUBLE")
+    totals = empty_frame(work.spark, "id BIGINT, credit DOUBLE, square DOUBLE")
     margin = NormalDist().inv_cdf((1 + confidence) / 2)
     n_pivots, n_reached, n_wanted = 0, 0, first_pivots if error else graph.n_pages
     with work.looping(2 * (graph.n_edges + FIRST_PIVOTS * graph.n_pages)):
@@ -201,22 +198,20 @@ def bridge_pages(
             search = F.col("position") - n_pivots - 1
             starts = pivots.where(search.between(0, n_new - 1))
             starts = starts.select(F.col("id").alias("src"), search.cast("int").alias("search"))
-            starts = layered([starts, starts], "src")
-            credits, n_more = _run_batch(credits, edges, back_edges, starts, work)
+            totals, n_more = _run_batch(totals, edges, back_edges, starts, work)
             n_pivots, n_reached = n_pivots + n_new, n_reached + n_more
             if error and n_reached:
-                widest = _spreads(credits, n_pivots).agg(F.max("spread")).first()[0] or 0.0
+                widest = totals.agg(F.max(_spread(n_pivots))).first()[0]
                 n_wanted = math.ceil((margin * widest / (n_reached / 2 / n_pivots) / error) ** 2)
                 # A batch costs its steps however small it is, so one that is needed gets a reserve.
                 n_wanted += n_wanted // 4 if n_wanted > n_pivots else 0
 
-    totals = unlayered(credits, "outward", "inward").join(_spreads(credits, max(n_pivots, 1)), "id")
-    pages = graph.pages.join(totals, "id", "left").fillna(0.0)
-    credit, n_pairs = F.col("outward") + F.col("inward"), max(n_reached / 2, 1)
+    credit, n_pairs = F.col("credit"), max(n_reached / 2, 1)
     doubt = margin * math.sqrt(n_pivots * (1 - n_pivots / max(graph.n_pages, 1)))
+    pages = graph.pages.join(totals, "id", "left").fillna(0.0)
     return pages.select(
         "title",
         (credit * (graph.n_pages / max(n_pivots, 1))).alias("approx_paths"),
         (credit / n_pairs).alias("path_share"),
-        (F.col("spread") * (doubt / n_pairs)).alias("share_error"),
+        (_spread(n_pivots) * (doubt / n_pairs)).alias("share_error"),
     )

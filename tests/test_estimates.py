@@ -123,6 +123,7 @@ def test_bridge_shares_are_within_their_stated_error(spark, data_dir):
     shares = by_title(estimates.bridge_pages(spark, data_dir), "path_share")
     exact = {title: paths[title] / max(n_pairs, 1) for title in edges}
     assert shares == pytest.approx(exact, abs=bridges.ERROR)
+    assert sum(abs(shares[title] - exact[title]) for title in edges) <= 0.2 * sum(exact.values())
 
 
 @pytest.mark.parametrize("n_levels", [4, bridges.LEVELS_BEFORE_DOUBLING])
