@@ -76,7 +76,7 @@ def sequences_needed(pieces: np.ndarray, gaps: np.ndarray) -> int:
 
 
 def _counts_by_size(state: DataFrame, capacity: int) -> np.ndarray:
-    """The counts of pieces and of gaps by size. At most two rows per size reach the driver."""
+    """The counts of pieces and of gaps by size. At most two rows per size are collected."""
     counts = np.zeros((2, capacity + 1), np.int64)
     for is_gap, size, n in state.groupBy(F.col("piece_id").isNull(), "size").count().collect():
         counts[int(is_gap), size] = n
