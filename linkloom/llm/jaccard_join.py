@@ -26,14 +26,14 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from linkloom.llm.arrays import GOLDEN, bounds_of, mix, owners, ranges, run_bounds
-from linkloom.llm.batches import Layout
+from linkloom.llm.batches import Layout, quoted
 from linkloom.llm.blocks import Arrays, Block, Blocks, Census, Grouping
 from linkloom.llm.clusters import connected_components
 from linkloom.llm.tiles import Tile, signature
 from linkloom.llm.words import split_words
 from linkloom.runtime.ordering import top_per_group
 from linkloom.runtime.skew import lookup
-from linkloom.runtime.workspace import Workspace
+from linkloom.runtime.workspace import PROMPT_CLEANUP, Workspace
 
 CELL_SETS = 1024
 CELL_SHINGLES = 2**22
@@ -129,7 +129,8 @@ def _describe_sets(docs: DataFrame, n_words: int, percent: int, work: Workspace)
     shingling = _Shingling(n_words, percent, Census(blocks.count, REPORTED, ANSWERED, coarse=True))
     counts = shingling.census.take(blocks, shingling.report, shingling.judge)
     sets = blocks.apply(counts, shingling.describe, Layout(SETS))
-    return work.save(sets.withColumn("set_id", F.monotonically_increasing_id()))
+    with work.configured(PROMPT_CLEANUP):
+        return work.save(sets.withColumn("set_id", F.monotonically_increasing_id()))
 
 
 def _grid(strip: Column, n_partners: Column) -> Column:
@@ -264,9 +265,10 @@ def keep_one_per_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     Of rows that share that id, the one with the greatest text stays. Rows without an id all stay.
     """
     doc_id = F.col("doc_id")
-    leaders = groups.where(doc_id == F.col("component_id")).groupBy("doc_id").count()
-    kept = docs.join(leaders.select("doc_id"), "doc_id", "semi")
-    if not leaders.where(F.col("count") > 1).isEmpty():
-        rows = kept.select("doc_id", "text", F.struct("*").alias("document"))
-        kept = top_per_group(rows, ["doc_id"], [F.desc("text")], 1).select("document.*")
-    return docs.where(doc_id.isNull()).unionByName(kept)
+    leads = doc_id == F.col("component_id")
+    kept = docs.join(groups.where(~leads), "doc_id", "anti").select(*map(quoted, docs.columns))
+    if groups.where(leads).groupBy("doc_id").count().where(F.col("count") > 1).isEmpty():
+        return kept
+    rows = kept.where(doc_id.isNotNull()).select("doc_id", "text", F.struct("*").alias("document"))
+    single = top_per_group(rows, ["doc_id"], [F.desc("text")], 1).select("document.*")
+    return docs.where(doc_id.isNull()).union(single)
