@@ -13,6 +13,10 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows the building of long plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # So does describing each plan at length for a web page that is off.
+    "spark.sql.ui.explainMode": "simple",
+    # Loops run in sessions of their own, which then share their generated code with this one.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 

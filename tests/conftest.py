@@ -49,11 +49,8 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
-        "spark.sql.ui.explainMode": "simple",
         # Far from UTC, to show that no result depends on the session's zone.
         "spark.sql.session.timeZone": "Pacific/Auckland",
-        # Sessions that run side by side then share their generated code.
-        "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("linkloom-tests", "local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
