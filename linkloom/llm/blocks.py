@@ -65,7 +65,10 @@ class Block:
         """Join the spans of ``data`` that overlap or touch within one text."""
         # Moving each text on by its row number keeps the spans of neighbours apart.
         row = self.row_at(starts)
-        starts, ends = merge_spans(starts + row, ends + row)
+        return self.moved_back(*merge_spans(starts + row, ends + row))
+
+    def moved_back(self, starts: np.ndarray, ends: np.ndarray) -> Spans:
+        """The spans of ``data`` behind spans that were each moved on by their row number."""
         row = np.searchsorted(self.bounds + np.arange(len(self.bounds)), starts, "right") - 1
         return starts - row, ends - row
 

@@ -14,7 +14,6 @@ substrings. Equal windows have equal anchors, so the index can be sharded by anc
 
 from __future__ import annotations
 
-import itertools
 import math
 from dataclasses import dataclass
 
@@ -22,9 +21,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from linkloom.llm.arrays import GOLDEN, bounds_of, mix, ranges, run_bounds, sliding, unpack
+from linkloom.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    merge_spans,
+    mix,
+    ranges,
+    run_bounds,
+    sliding,
+    unpack,
+)
 from linkloom.llm.batches import Layout
-from linkloom.llm.blocks import Arrays, Block, Blocks, Census, Grouping, Spans
+from linkloom.llm.blocks import LAST_ID, Arrays, Block, Blocks, Census, Grouping, Spans
 from linkloom.llm.bwt import least_among_equals
 from linkloom.llm.words import hash_all
 from linkloom.runtime.workspace import shuffle_partitions
@@ -55,15 +63,14 @@ def window_anchors(text: bytes, length: int) -> np.ndarray:
     return sliding(np.minimum, hashes, length - width + 1)
 
 
-def _without_copies(
-    block: Block, starts: np.ndarray, ends: np.ndarray, shards: np.ndarray
-) -> tuple[tuple[np.ndarray, ...], list[bytes], Spans]:
-    """The passages that no earlier document of the block has, their texts, and the other spans."""
-    data, ids, owners = block.data.tobytes(), block.ids[block.row_at(starts)], {}
-    texts = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
-    first = np.array(list(map(owners.setdefault, texts, ids.tolist())), np.int64) == ids
-    passages = starts[first], ends[first], shards[first]
-    return passages, list(itertools.compress(texts, first)), (starts[~first], ends[~first])
+def _find_originals(block: Block, spans: Spans) -> tuple[np.ndarray, np.ndarray]:
+    """Number some spans by their text, and mark those that no earlier document has among them."""
+    data, numbers = block.data.tobytes(), {}
+    texts = (data[start:end] for start, end in zip(*map(memoryview, spans)))
+    codes = np.fromiter((numbers.setdefault(text, len(numbers)) for text in texts), np.int64)
+    ids, owners = block.ids[block.row_at(spans[0])], np.full(len(numbers), LAST_ID)
+    np.minimum.at(owners, codes, ids)
+    return codes, owners[codes] == ids
 
 
 @dataclass(frozen=True)
@@ -120,23 +127,38 @@ class _Search:
         starts, shards = starts[joined[:-1]], shards[joined[:-1]]
         return starts, starts + np.diff(totals[joined]) + self.length - 1, shards
 
-    def _split_crowded(
-        self, starts: np.ndarray, ends: np.ndarray, shards: np.ndarray
-    ) -> tuple[np.ndarray, ...]:
-        """Replace each passage of a crowded anchor by its windows."""
-        n_parts = np.where(shards == BY_WINDOW, ends - starts - self.length + 1, 1)
-        return ranges(starts, n_parts), ranges(ends - n_parts + 1, n_parts), shards.repeat(n_parts)
+    def _windows(self, block: Block, starts: np.ndarray, ends: np.ndarray) -> tuple[Spans, Spans]:
+        """Cut passages into windows: those that are the block's first, and those that are copies.
+
+        Equal windows of one text stand or fall together. Where they overlap they make one span, so
+        a periodic text of any length gives no more spans than its period has bytes.
+        """
+        starts = ranges(starts, ends - starts - self.length + 1)
+        codes, original = _find_originals(block, (starts, starts + self.length))
+        copies = starts[~original]
+        # Spans are moved apart by code and by row, so that only equal windows of one text merge.
+        stride, starts = len(block.data) + len(block.bounds), starts[original]
+        moved = codes[original] * stride + block.row_at(starts) + starts
+        starts, ends = (edges % stride for edges in merge_spans(moved, moved + self.length))
+        return block.moved_back(starts, ends), block.merge(copies, copies + self.length)
 
     def passages(self, block: Block, notes: pa.Table) -> dict:
         """A block's passages, each sent to the index for the first document that holds it.
 
         Copies in the block's later documents are joined up and go without their text, to any shard.
         """
-        passages, _, whole_copies = _without_copies(block, *self._routed_spans(block, notes))
-        passages, texts, window_copies = _without_copies(block, *self._split_crowded(*passages))
-        starts, ends, shards = passages
-        shards = np.where(shards == BY_WINDOW, self._shards(hash_all(texts)), shards)
-        copy_starts, copy_ends = block.merge(*map(np.append, whole_copies, window_copies))
+        starts, ends, shards = self._routed_spans(block, notes)
+        _, original = _find_originals(block, (starts, ends))
+        crowded, whole = original & (shards == BY_WINDOW), original & (shards != BY_WINDOW)
+        windows, window_copies = self._windows(block, starts[crowded], ends[crowded])
+        copies = starts[~original], ends[~original]
+        copy_starts, copy_ends = block.merge(*map(np.append, copies, window_copies))
+
+        data, starts, ends = block.data.tobytes(), starts[whole], ends[whole]
+        texts = [data[start:end] for start, end in zip(starts.tolist(), ends.tolist())]
+        window_texts = [data[start : start + self.length] for start in windows[0].tolist()]
+        shards = np.append(shards[whole], self._shards(hash_all(window_texts)))
+        starts, ends = map(np.append, (starts, ends), windows)
         starts = np.append(starts, copy_starts)
         return {
             "shard": np.append(shards, self._shards(mix(copy_starts + (block.number << 32)))),
@@ -144,7 +166,7 @@ class _Search:
             "doc_id": block.ids[block.row_at(starts)],
             "start": starts,
             "end": np.append(ends, copy_ends),
-            "passage": texts + [b""] * len(copy_starts),
+            "passage": texts + window_texts + [b""] * len(copy_starts),
         }
 
     def repeats(self, shard: pa.Table) -> dict:
@@ -158,13 +180,16 @@ class _Search:
         data, bounds = unpack(distinct.dictionary)
         span_bounds, firsts, lasts = self._repeated_windows(data, bounds, owners)
 
-        is_copy = (ids > owners[codes]) | (np.diff(bounds)[codes] == 0)
+        sizes = np.diff(bounds)[codes]
+        is_copy = (ids > owners[codes]) | (sizes == 0)
         n_spans = np.where(is_copy, 0, np.diff(span_bounds)[codes])
         row, span = np.repeat(np.arange(len(ids)), n_spans), ranges(span_bounds[codes], n_spans)
+        # Counted from the end, as one window may stand for a longer span.
+        tails = sizes[row] - lasts[span] - self.length
         return {
             "block": np.concatenate([blocks[is_copy], blocks[row]]),
             "start": np.concatenate([starts[is_copy], starts[row] + firsts[span]]),
-            "end": np.concatenate([ends[is_copy], starts[row] + lasts[span] + self.length]),
+            "end": np.concatenate([ends[is_copy], ends[row] - tails]),
         }
 
     def _repeated_windows(

@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from linkloom.llm import bwt
+from linkloom.llm.blocks import Blocks
 from linkloom.llm.suffix_dedup import remove_repeated_substrings
 from tests.llm.corpora import awkward_rows, documents, edited, in_any_order, prose
 
@@ -70,6 +71,28 @@ def test_removal_matches_brute_force(spark, many_blocks, length, crowded_load):
     assert in_any_order(found) == in_any_order(brute_force(rows, length))
 
 
+def test_a_long_periodic_text_is_indexed_once_per_distinct_window(spark, many_blocks, monkeypatch):
+    sent, apply = [], Blocks.apply
+
+    def recording(*arguments):
+        sent.append(apply(*arguments))
+        return sent[-1]
+
+    monkeypatch.setattr(Blocks, "apply", recording)
+    rows = [
+        (1, "abc" * 17),
+        (2, f"<{'abc' * 40_000}|{'=' * 70_000}>"),
+        *[(3, "=" * 500)] * 2,
+        (4, f"{'bca' * 9000} {prose(20, 4)} {'=' * 49} {'cab' * 20}"),
+        *[(5, "xy" * 400)] * 2,
+        (6, "yx" * 25),
+    ]
+    result = remove_repeated_substrings(documents(spark, rows), crowded_load=4).collect()
+    found = [(r.doc_id, r.text, r.n_bytes, r.n_removed, [*map(tuple, r.removed)]) for r in result]
+    assert in_any_order(found) == in_any_order(brute_force(rows, 50))
+    assert sent[0].count() < 300
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]])
 def test_a_corpus_without_text_loses_nothing(spark, rows):
     result = remove_repeated_substrings(documents(spark, rows))
