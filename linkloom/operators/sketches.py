@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.dates import utc_date
 from linkloom.operators.crawl import usable_sightings
-from linkloom.runtime.skew import frequent_values
+from linkloom.runtime.skew import SKETCHES_PER_MERGE, frequent_values
 
 # 2**14 registers: a standard error of 0.8% in about 8 KB. Small sets take a few bytes per member.
 REFERRER_SKETCH_BITS = 14
 HEAVY_SHARE = 0.001
 QUANTILES_PER_MILLE = (100, 250, 500, 750, 900, 990, 999)
-# A quantile's position is off by at most the row count divided by this.
-QUANTILE_ACCURACY = 20_000
+# A quantile's position is then within 0.01% of the row count at 99% confidence, in under 1 MB.
+QUANTILE_SKETCH_SIZE = 2**15
 
 
 def daily_referrer_sketches(sightings: DataFrame) -> DataFrame:
@@ -51,11 +51,17 @@ def heavy_link_targets(sightings: DataFrame, share: float = HEAVY_SHARE) -> Data
 
 
 def rank_quantiles(ranking: DataFrame, per_mille: Sequence[int] = QUANTILES_PER_MILLE) -> DataFrame:
-    """The ``rank`` at about each ``per_mille`` of the ascending order, found without a sort."""
-    fractions = [value / 1000 for value in per_mille]
-    summary = ranking.agg(
-        F.percentile_approx("rank", fractions, QUANTILE_ACCURACY).alias("ranks"),
-        F.count("rank").alias("n_ranks"),
-    )
-    cuts = F.inline(F.arrays_zip(F.lit(list(per_mille)), "ranks")).alias("per_mille", "rank")
-    return summary.select(cuts, "n_ranks")
+    """The ``rank`` at about each ``per_mille`` of the ascending order, found without a sort.
+
+    Each task keeps one KLL sketch, and sketches are merged in a tree, so no task receives one from
+    every other. A sketch thins its values at random, so runs can differ within its error.
+    """
+    sketch = F.kll_sketch_agg_double("rank", QUANTILE_SKETCH_SIZE).alias("sketch")
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE).alias("sketch")
+    parent = F.floor(F.col("node") / SKETCHES_PER_MERGE).alias("node")
+    leaves = ranking.select("rank", F.spark_partition_id().alias("node"))
+    root = leaves.groupBy(parent).agg(sketch).groupBy(parent).agg(merged).agg(merged)
+    root = root.withColumn("n_ranks", F.kll_sketch_get_n_double("sketch")).where("n_ranks > 0")
+    ranks = F.kll_sketch_get_quantile_double("sketch", F.lit([n / 1000 for n in per_mille]))
+    cuts = F.inline(F.arrays_zip(F.lit(list(per_mille)), ranks)).alias("per_mille", "rank")
+    return root.select(cuts, "n_ranks")

@@ -59,6 +59,17 @@ def test_quantiles_hold_their_positions(spark, data_dir):
         assert first - slack <= len(ranks) * per_mille / 1000 <= last + slack
 
 
+def test_quantiles_stay_accurate_through_a_tree_of_merges(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "SKETCHES_PER_MERGE", 3)
+    n_rows = 3_000_000
+    ranking = spark.range(0, n_rows, 1, 20).selectExpr(f"double(id * 7919 % {n_rows}) AS rank")
+    found = sketches.rank_quantiles(ranking).collect()
+    assert [row.n_ranks for row in found] == [n_rows] * len(sketches.QUANTILES_PER_MILLE)
+    assert all(abs(row.rank / n_rows - row.per_mille / 1000) < 0.0005 for row in found)
+    assert sketches.rank_quantiles(ranking.where("rank < 0")).collect() == []
+    assert sketches.rank_quantiles(ranking.limit(0)).collect() == []
+
+
 def test_walks_approach_the_settled_ranks(spark, data_dir):
     lists = plain.table_lists(data_dir)
     exact = plain.settled_ranks(lists)

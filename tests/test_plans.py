@@ -74,3 +74,12 @@ def test_heavy_targets_are_found_from_sketches_that_many_tasks_merge(spark, tabl
     plan = plan_of(estimates.heavy_link_targets(spark, tables))
     assert "partial_approx_top_k" in plan.rpartition("Exchange")[2]
     assert "SinglePartition" not in plan
+
+
+def test_quantile_sketches_are_merged_twice_before_one_task_gets_them(spark, tables):
+    plan = plan_of(estimates.approx_rank_quantiles(spark, tables))
+    assert re.findall(r"Exchange (\w+).*\n.*functions=\[partial_(\w+)", plan) == [
+        ("SinglePartition", "kll_merge_agg_double"),
+        ("hashpartitioning", "kll_merge_agg_double"),
+        ("hashpartitioning", "kll_sketch_agg_double"),
+    ]
