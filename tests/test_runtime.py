@@ -18,6 +18,7 @@ from linkloom.runtime.workspace import (
     loop_partitions,
     shared_root,
 )
+from tests.support.faults import lose_executor
 from tests.support.plain import by_title, frame, link_graph, settled_ranks
 
 
@@ -87,12 +88,7 @@ def test_a_loop_survives_losing_all_cached_blocks_and_shuffle_files(spark, work,
 
     def cut_and_lose_everything(state, **measures):
         saved = cut(state, **measures)
-        environment = spark._jvm.org.apache.spark.SparkEnv.get()
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        blocks = environment.blockManager().master()
-        losses.append(sum(status.rddBlocks().size() for status in blocks.getStorageStatus()))
-        for number in list(spark.sparkContext._jsc.getPersistentRDDs().keySet()):
-            blocks.removeRdd(number, True)
+        losses.append(lose_executor(spark))
         return saved
 
     monkeypatch.setattr(work, "cut", cut_and_lose_everything)
