@@ -36,7 +36,7 @@ from linkloom.llm.batches import Layout, id_and_bytes, ship_library, slices
 from linkloom.llm.perfect_hash import PerfectHash, hash_keys
 from linkloom.llm.tokens import Vocabulary
 from linkloom.runtime import files
-from linkloom.runtime.skew import lookup
+from linkloom.runtime.skew import Salts, lookup
 from linkloom.runtime.workspace import Workspace, shuffle_partitions
 
 SLOT = np.dtype([("fingerprint", "<u8"), ("offset", "<i8"), ("shard", "<i4"), ("n_tokens", "<i4")])
@@ -119,7 +119,8 @@ class TokenStore:
         """Read the documents with the given ``doc_id`` and, if there is that column, ``copy``.
 
         Each key that the store holds gives a row with ``start`` (the ids of all documents before
-        it), ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit). Other keys give no row.
+        it), ``n_tokens`` and ``ids`` (little-endian unsigned 32-bit). Other keys give no row. A key
+        that is asked for several times is read once, so no part of the index is crowded by it.
         """
         spark = keys.sparkSession
         ship_library(spark)
@@ -142,6 +143,7 @@ class TokenStore:
         copy = F.coalesce("copy", F.lit(0)) if "copy" in keys.columns else F.lit(0)
         return (
             keys.select(F.col("doc_id").cast("long"), copy.cast("long").alias("copy"))
+            .distinct()
             .withColumn("part", _part_column(len(self.index_parts)))
             .groupBy("part")
             .applyInArrow(probe, places.spark)
@@ -191,6 +193,16 @@ class TokenStore:
             )
 
 
+def _in_id_ranges(docs: DataFrame, work: Workspace) -> DataFrame:
+    """Sort the texts into even ranges of ``doc_id``. A crowd of identical rows spans several."""
+    rows, order = id_and_bytes(docs), ["doc_id", F.xxhash64("text")]
+    if Salts.find(rows.select("doc_id"), "doc_id").counts:
+        # Only their numbers tell such rows apart, and these must be the same in every pass.
+        rows = work.save(rows.withColumn("number", F.monotonically_increasing_id()))
+        order.append("number")
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
 def _write_shards(docs: DataFrame, vocabulary: Vocabulary, folder: str, id_type: str) -> DataFrame:
     """Stream each range of documents into a shard, and report where each document went."""
     layout = Layout(f"doc_id long, file string, row long, {PLACE_SCHEMA}")
@@ -215,9 +227,7 @@ def _write_shards(docs: DataFrame, vocabulary: Vocabulary, folder: str, id_type:
                 )
                 n_rows, n_ids = n_rows + len(part), n_ids + len(ids)
 
-    order = "doc_id", F.xxhash64("text")
-    ordered = id_and_bytes(docs).repartitionByRange(*order).sortWithinPartitions(*order)
-    return ordered.mapInArrow(write, layout.spark)
+    return docs.mapInArrow(write, layout.spark)
 
 
 def _with_copy_numbers(entries: DataFrame, first_rows: np.ndarray) -> DataFrame:
@@ -268,7 +278,7 @@ def write_token_store(
         raise FileExistsError(folder)
     ship_library(spark)
     folder, id_type = files.qualified(spark, folder), "<u2" if vocabulary.n_ids <= 2**16 else "<u4"
-    written = work.save(_write_shards(docs, vocabulary, folder, id_type))
+    written = work.save(_write_shards(_in_id_ranges(docs, work), vocabulary, folder, id_type))
     totals = written.groupBy("shard", "file").agg(F.count("*"), F.sum("n_tokens"))
     by_shard = {shard: rest for shard, *rest in totals.collect()}
     shards = [by_shard.get(shard, (None, 0, 0)) for shard in range(max(by_shard, default=0) + 1)]

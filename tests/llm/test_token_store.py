@@ -75,6 +75,18 @@ def test_documents_come_back_in_order_and_by_key(spark, work, as_if_large, tmp_p
     assert [row.doc_id for row in some.collect()] == [7]
 
 
+def test_a_crowd_of_identical_rows_spans_several_shards(spark, work, as_if_large, tmp_path):
+    rows = [(1, "first"), *[(5, "the same")] * 400, (9, "last")]
+    vocabulary, encode = Vocabulary.load(spark, WORD_FILE, 2), plain_encoder(WORD_FILE, 2)
+    store = write_token_store(documents(spark, rows), vocabulary, str(tmp_path / "crowd"), work)
+    shards = [np.fromfile(tmp_path / "crowd" / name, "<u2") for name in store.shards if name]
+    assert np.concatenate(shards).tolist() == [token for _, text in rows for token in encode(text)]
+    assert max(map(len, shards)) < sum(map(len, shards)) / 2
+    assert store.get(5, 399).tolist() == encode("the same")
+    asked_often = store.fetch(frame(spark, [(5,)] * 400, "doc_id long"))
+    assert [row[:2] for row in asked_often.collect()] == [(5, 0)]
+
+
 def test_ids_beyond_16_bits_are_stored_whole(spark, work, tmp_path):
     vocabulary = Vocabulary.load(spark, WORD_FILE, 70_000)
     store = write_token_store(documents(spark, [(1, "")]), vocabulary, str(tmp_path / "wide"), work)
