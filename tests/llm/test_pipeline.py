@@ -3,7 +3,9 @@
 import numpy as np
 
 import corpus_pipeline
+from linkloom import Workspace
 from tests.llm.corpora import edited, plain_encoder, prose
+from tests.support.faults import lose_executor
 from tests.support.plain import frame
 
 SCHEMA = "doc_id long, text string, lang string, n_chars long, score string, before string"
@@ -52,5 +54,24 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, work, t
         assert np.frombuffer(ids, "<u4").tolist() == encode(row.text)
 
 
+def test_the_pipeline_survives_losing_its_executor_after_every_table(spark, tmp_path, monkeypatch):
+    save = Workspace.save
+
+    def save_and_lose_everything(work, rows, **measures):
+        saved = save(work, rows, **measures)
+        lose_executor(spark)
+        return saved
+
+    clean, item = {n: prose(150, n) for n in range(8)}, prose(25, "item")
+    texts = clean | {20: clean[0], 21: edited(clean[1], 1, 21), 22: f"{prose(90, 22)} {item}"}
+    folder = write_folder(spark, tmp_path, [(*row, "aa") for row in texts.items()], [(1, item)])
+    monkeypatch.setattr(Workspace, "save", save_and_lose_everything)
+    pieces = corpus_pipeline.run(spark, folder)
+    lose_executor(spark)
+    found = sorted((row.doc_id, np.frombuffer(row.ids, "<u4").tolist()) for row in pieces.collect())
+    encode = plain_encoder("word_bpe_49k.json", 0)
+    assert found == [(doc_id, encode(text)) for doc_id, text in clean.items()]
+
+
 def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], [])).collect() == []
