@@ -75,10 +75,11 @@ def sequences_needed(pieces: np.ndarray, gaps: np.ndarray) -> int:
     return needed
 
 
-def _counts_by_size(state: DataFrame, capacity: int) -> np.ndarray:
+def _counts_by_size(state: DataFrame, capacity: int, work: Workspace) -> np.ndarray:
     """The counts of pieces and of gaps by size. At most two rows per size are collected."""
     counts = np.zeros((2, capacity + 1), np.int64)
-    for is_gap, size, n in state.groupBy(F.col("piece_id").isNull(), "size").count().collect():
+    by_size = work.adopt(state).groupBy(F.col("piece_id").isNull(), "size").count()
+    for is_gap, size, n in by_size.collect():
         counts[int(is_gap), size] = n
     return counts
 
@@ -141,7 +142,7 @@ def _band_floor(largest: int, capacity: int) -> int:
 def _placements(queue: DataFrame, capacity: int, work: Workspace) -> Iterator[DataFrame]:
     """Run rounds until no piece waits. Each places at least the largest, and mostly its band."""
     state, n_sequences, ceiling = queue.limit(0), 0, capacity
-    queued, gaps = _counts_by_size(queue, capacity)
+    queued, gaps = _counts_by_size(queue, capacity, work)
     pieces = np.zeros_like(queued)
     while (sizes := np.flatnonzero(queued + pieces)).size:
         floor = _band_floor(int(sizes[-1]), capacity)
@@ -162,15 +163,16 @@ def _placements(queue: DataFrame, capacity: int, work: Workspace) -> Iterator[Da
         work.release(blocks)
         yield settled.where(F.col("offset").isNotNull()).drop("size")
         state = settled.where(F.col("offset").isNull()).select(*STATE)
-        pieces, gaps = _counts_by_size(state, capacity)
+        pieces, gaps = _counts_by_size(state, capacity, work)
 
 
 def pack_pieces(pieces: DataFrame, work: Workspace, capacity: int = CAPACITY) -> DataFrame:
     """Add to each row with a ``length`` its ``sequence_id``, and its ``offset`` in that sequence.
 
     Sequences are filled without holes from 0 to at most ``capacity``. Only lengths take part in the
-    rounds; the other columns are joined back at the end. Equal lengths are served in input order.
-    A length that is null, below 1 or above ``capacity`` raises ValueError.
+    rounds, whose partitions therefore follow the number of pieces and not the size of the corpus.
+    The other columns are joined back at the end. Equal lengths are served in input order. A length
+    that is null, below 1 or above ``capacity`` raises ValueError.
     """
     length, carried = F.col("length"), pieces.drop("sequence_id", "offset")
     piece_id = F.monotonically_increasing_id().alias("piece_id")
@@ -181,7 +183,8 @@ def pack_pieces(pieces: DataFrame, work: Workspace, capacity: int = CAPACITY) ->
     nothing = F.lit(None).cast("long")
     queue = numbered.select("piece_id", nothing, length.cast("int")).toDF(*STATE)
     no_places = queue.select("piece_id", "sequence_id", nothing.alias("offset")).limit(0)
-    places = reduce(DataFrame.union, _placements(queue, capacity, work), no_places)
+    with work.looping(work.count(numbered)):
+        places = reduce(DataFrame.union, _placements(queue, capacity, work), no_places)
     return numbered.join(places, "piece_id").select("row.*", "sequence_id", "offset")
 
 

@@ -3,9 +3,16 @@
 import pytest
 
 from linkloom.llm import blocks
+from linkloom.runtime import workspace
 
 
 @pytest.fixture
 def many_blocks(monkeypatch):
     """Deal even a tiny corpus into several blocks, so that facts must cross between them."""
     monkeypatch.setattr(blocks, "block_count", lambda n_bytes, cores: 5)
+
+
+@pytest.fixture
+def small_partitions(monkeypatch):
+    """Give loops one partition per thousand rows, so that small inputs span several."""
+    monkeypatch.setattr(workspace, "FULL_PARTITION_ROWS", 1000)

@@ -7,8 +7,11 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from linkloom.llm import packing
 from linkloom.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, sequences_needed
 from linkloom.llm.tokens import Vocabulary
+from linkloom.runtime.ordering import BLOCK, sorted_blocks
+from linkloom.runtime.workspace import PARTITIONS_SETTING, session_settings
 from tests.llm.corpora import awkward_rows, documents, in_any_order, plain_encoder
 from tests.support.plain import frame
 
@@ -31,7 +34,7 @@ def sequential_best_fit(lengths, capacity):
     return len(gaps)
 
 
-def test_packing_is_as_tight_as_sequential_best_fit(spark, work, as_if_large):
+def test_packing_is_as_tight_as_sequential_best_fit(spark, work, as_if_large, small_partitions):
     chance = random.Random(0)
     lengths = [min(int(chance.lognormvariate(6.3, 1)) + 1, 2048) for _ in range(2000)]
     lengths += [1] * 1500 + [700] * 500
@@ -42,6 +45,23 @@ def test_packing_is_as_tight_as_sequential_best_fit(spark, work, as_if_large):
     assert count_sequences(placed, 2048) <= 1.01 * sequential_best_fit(lengths, 2048)
 
 
+def test_rounds_are_partitioned_by_the_number_of_pieces(
+    spark, work, as_if_large, small_partitions, monkeypatch
+):
+    n_blocks = []
+
+    def recording(*arguments):
+        blocks = sorted_blocks(*arguments)
+        n_blocks.append(len({row[BLOCK] for row in blocks.collect()}))
+        return blocks
+
+    monkeypatch.setattr(packing, "sorted_blocks", recording)
+    with session_settings(spark, {PARTITIONS_SETTING: "200"}):
+        placed = pack_pieces(frame(spark, [(50,)] * 3000, "length int"), work, capacity=100)
+    assert set(n_blocks) == {3}
+    assert count_sequences(placed.collect(), 100) == 1500
+
+
 def test_a_piece_takes_the_tightest_gap_and_a_rival_the_next(spark, work):
     pieces = frame(spark, [(60,), (75,), (78,), (90,), (21,), (21,)], "length int")
     placed = pack_pieces(pieces, work, capacity=100).collect()
