@@ -13,12 +13,19 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
     """For every ``doc_id`` in two columns of linked ids, the least id that it is connected with.
 
     Large-star and small-star steps (Kiveris et al., 2014) flatten each component into a star
-    around its ``component_id``. They never add links, and take a logarithmic number of rounds.
+    around its ``component_id``. They never add links, and take a logarithmic number of rounds,
+    whose partitions follow the number of links.
     """
     one, other = links.columns
-    child, parent, least = F.col("child"), F.col("parent"), F.col("least")
     ends = F.greatest(one, other).alias("child"), F.least(one, other).alias("parent")
-    edges = work.save(links.select(*ends).where(child != parent).distinct())
+    edges = work.save(links.select(*ends).where("child != parent").distinct())
+    with work.looping(2 * work.count(edges)):
+        return _stars(edges, work)
+
+
+def _stars(edges: DataFrame, work: Workspace) -> DataFrame:
+    """Flatten saved, distinct edges, each from a ``child`` to a smaller ``parent``."""
+    child, parent, least = F.col("child"), F.col("parent"), F.col("least")
     while True:
         sides = edges.select(F.explode(F.array(child, parent)).alias("doc_id"), parent)
         nodes = sides.groupBy("doc_id").agg(F.min(parent).alias("least"), F.count("*").alias("n"))
