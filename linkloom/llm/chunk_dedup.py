@@ -13,11 +13,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from linkloom.llm.arrays import bounds_of, mix, run_bounds, sliding
+from linkloom.llm.arrays import bounds_of, mix, sliding
 from linkloom.llm.blocks import Arrays, Block, Blocks, Census, Grouping, Spans
-from linkloom.llm.words import WHITESPACE, hash_all
+from linkloom.llm.words import WHITESPACE
 
+MAX_RADII = 6
 GEAR_BITS = 16
 GEAR = mix(np.arange(256)).astype(np.uint16)
 # A cut after white space beats any other, and a cut inside a character never wins.
@@ -37,10 +39,12 @@ def gear_hashes(data: np.ndarray) -> np.ndarray:
 
 
 def chunk_bounds(text: bytes, radius: int) -> list[int]:
-    """Cut a text wherever the gear hash is higher than anywhere else within ``radius`` bytes.
+    """Cut a text wherever the gear hash is as high as anywhere else within ``radius`` bytes.
 
-    Chunks are longer than ``radius`` and about twice that on average. Unlike a bit mask with a
-    minimum size, the rule has no memory, so two texts agree again right after a difference.
+    Chunks have about twice ``radius`` bytes. Only where maxima tie, in text with a short period,
+    are they as short as that period. One of over MAX_RADII radii is cut again at its best score.
+    Unlike a bit mask with a minimum size, the rule has no memory, so two texts agree again right
+    after a difference.
     """
     if len(text) <= 2 * radius + 1:
         return [0, len(text)] if text else [0]
@@ -48,24 +52,38 @@ def chunk_bounds(text: bytes, radius: int) -> list[int]:
     scores = (_AFTER.take(data[:-1]) | gear_hashes(data[:-1])) * (data[1:] & 0xC0 != 0x80)
     nearby = sliding(np.maximum, scores, radius)
     rivals = np.maximum(nearby[: -radius - 1], nearby[radius + 1 :])
-    cuts = np.flatnonzero(scores[radius:-radius] > rivals) + (radius + 1)
-    return [0, *cuts.tolist(), len(text)]
-
-
-def _chunks(block: Block, radius: int) -> tuple[np.ndarray, np.ndarray, Grouping]:
-    """The bounds and rows of a block's chunks, and the chunks grouped by digest."""
-    chunks = [
-        text[start:end]
-        for text in block.texts.to_pylist()
-        for start, end in itertools.pairwise(chunk_bounds(text, radius))
-    ]
-    bounds = bounds_of(np.fromiter(map(len, chunks), np.int64, len(chunks)))
-    return bounds, block.row_at(bounds[:-1]), Grouping(hash_all(chunks))
+    cuts = np.flatnonzero(scores[radius:-radius] >= rivals) + (radius + 1)
+    bounds = [0, *cuts[scores[cuts - 1] > 0].tolist(), len(text)]
+    limit, pieces = MAX_RADII * radius, itertools.pairwise(bounds)
+    while long := [(start, end) for start, end in pieces if end - start > limit]:
+        pieces = []
+        for start, end in long:
+            cut = start + radius + 1 + int(scores[start + radius : end - radius - 1].argmax())
+            bounds.append(cut)
+            pieces += (start, cut), (cut, end)
+    return sorted(bounds)
+
+
+def _chunks(block: Block, radius: int, min_bytes: int) -> tuple[np.ndarray, np.ndarray, Grouping]:
+    """The starts and ends of a block's chunks, and the chunks grouped by digest.
+
+    A single period would match any short run of it, so it is widened to ``min_bytes``.
+    """
+    sizes = [np.diff(chunk_bounds(text, radius)) for text in block.texts.to_pylist()]
+    bounds = bounds_of(np.concatenate([np.empty(0, np.int64), *sizes]))
+    starts, ends = bounds[:-1].copy(), bounds[1:].copy()
+    short = np.flatnonzero(ends - starts <= min(radius, min_bytes))
+    rows = block.row_at(starts[short])
+    ends[short] = np.minimum(starts[short] + min_bytes, block.bounds[rows + 1])
+    starts[short] = np.maximum(ends[short] - min_bytes, block.bounds[rows])
+    data = block.data.tobytes()
+    chunks = (data[start:end] for start, end in zip(memoryview(starts), memoryview(ends)))
+    return starts, ends, Grouping(np.fromiter(map(xxh3_64_intdigest, chunks), np.uint64))
 
 
-def _report(radius: int, block: Block) -> tuple[np.ndarray, Arrays]:
-    _, rows, digests = _chunks(block, radius)
-    return digests.keys, {"owner": digests.reduce(np.minimum, block.ids[rows])}
+def _report(radius: int, min_bytes: int, block: Block) -> tuple[np.ndarray, Arrays]:
+    starts, _, digests = _chunks(block, radius, min_bytes)
+    return digests.keys, {"owner": digests.reduce(np.minimum, block.ids[block.row_at(starts)])}
 
 
 def _judge(digests: Grouping, facts: Arrays) -> tuple[np.ndarray, Arrays]:
@@ -74,14 +92,13 @@ def _judge(digests: Grouping, facts: Arrays) -> tuple[np.ndarray, Arrays]:
 
 
 def _repeats(census: Census, radius: int, min_bytes: int, block: Block, notes: pa.Table) -> Spans:
-    bounds, rows, digests = _chunks(block, radius)
-    owners = digests.expand(digests.reduce(np.minimum, block.ids[rows]))
+    starts, ends, digests = _chunks(block, radius, min_bytes)
+    ids = block.ids[block.row_at(starts)]
+    owners = digests.expand(digests.reduce(np.minimum, ids))
     owned_elsewhere, answers = census.answers_for(digests, notes)
     owners[owned_elsewhere] = answers["owner"]
-    repeated = owners < block.ids[rows]
-    runs = run_bounds(rows, repeated)
-    starts, ends = bounds[runs[:-1]], bounds[runs[1:]]
-    chosen = repeated[runs[:-1]] & (ends - starts >= min_bytes)
+    starts, ends = block.merge(starts[owners < ids], ends[owners < ids])
+    chosen = ends - starts >= min_bytes
     return starts[chosen], ends[chosen]
 
 
@@ -100,6 +117,6 @@ def remove_repeated_chunks(docs: DataFrame, radius: int = 14, min_bytes: int = 1
         raise ValueError("radius must be positive")
     blocks = Blocks.of(docs)
     census = Census(blocks.count, {"owner": np.int64}, {"owner": np.int64}, coarse=False)
-    notes = census.take(blocks, partial(_report, radius), _judge)
+    notes = census.take(blocks, partial(_report, radius, min_bytes), _judge)
     shortened = blocks.cut(notes, partial(_repeats, census, radius, min_bytes))
     return shortened.withColumn("text", F.col("text").cast("string"))

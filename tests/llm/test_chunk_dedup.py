@@ -3,6 +3,7 @@
 import itertools
 
 import numpy as np
+import pytest
 
 from linkloom.llm.blocks import Blocks
 from linkloom.llm.chunk_dedup import GEAR, chunk_bounds, gear_hashes, remove_repeated_chunks
@@ -59,6 +60,33 @@ def test_repeated_passages_go_and_everything_else_stays(spark, many_blocks):
     assert removed[400] == len(hosts[0][1])
 
 
+def test_no_chunk_is_longer_than_six_radii():
+    assert max(map(len, chunks(prose(30_000, 1).replace(" ", "")))) <= 6 * 14
+
+
+def shared_bytes(text, earlier):
+    """By plain search, the offsets of a text within 100 bytes that an earlier text has too."""
+    text, earlier = text.encode(), earlier.encode()
+    starts = [at for at in range(len(text) - 99) if text[at : at + 100] in earlier]
+    return {at for start in starts for at in range(start, start + 100)}
+
+
+def removed_bytes(spark, texts):
+    rows = sorted(remove_repeated_chunks(documents(spark, list(enumerate(texts)))).collect())
+    return [{at for span in row.removed for at in range(*span)} for row in rows]
+
+
+@pytest.mark.parametrize("unit", ["the ", "=", "語", "buy it now "])
+def test_a_shared_run_of_one_word_goes_but_not_for_a_short_run(spark, many_blocks, unit):
+    counts = [80 // len(unit.encode()), 230, 200]
+    texts = [f"{prose(30, n)} {unit * k}{prose(30, -n - 1)}" for n, k in enumerate(counts)]
+    short, first, second = removed_bytes(spark, texts)
+    shared = shared_bytes(texts[2], texts[1])
+    assert not short and not first
+    assert second <= shared
+    assert len(shared - second) <= 44
+
+
 def test_a_crowd_of_identical_rows_is_spread_over_all_blocks(spark, many_blocks, as_if_large):
     text = prose(60, 1)
     docs = documents(spark, [(1, text), *[(None, text)] * 300])
