@@ -7,7 +7,8 @@ wherever it stands, and an insertion disturbs only the chunks next to it.
 from __future__ import annotations
 
 import itertools
-from functools import partial
+from array import array
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from linkloom.llm.arrays import bounds_of, mix, sliding
+from linkloom.llm.arrays import bounds_of, mix, run_bounds, sliding, unpack
+from linkloom.llm.batches import Layout
 from linkloom.llm.blocks import Arrays, Block, Blocks, Census, Grouping, Spans
 from linkloom.llm.words import WHITESPACE
 
@@ -24,6 +26,15 @@ GEAR_BITS = 16
 GEAR = mix(np.arange(256)).astype(np.uint16)
 # A cut after white space beats any other, and a cut inside a character never wins.
 _AFTER = np.where(np.isin(np.arange(256), list(WHITESPACE)), 2, 1).astype(np.uint32) << GEAR_BITS
+# Where so many bytes on each side of a short run differ from the owner's, no text needs to travel.
+FLANK = 8
+# A longer stretch without white space is not kept in one piece.
+LONGEST_WORD = 48
+
+REPORTED = {"owner": np.int64, "place": np.uint32, "before": np.uint8, "after": np.uint8}
+ANSWERED = REPORTED | {"home": np.int32}
+MESSAGE = "block int, source long, size long, runs binary, sure binary"
+SURROUNDINGS = "before binary, after binary"
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
@@ -64,51 +75,183 @@ def chunk_bounds(text: bytes, radius: int) -> list[int]:
     return sorted(bounds)
 
 
-def _chunks(block: Block, radius: int, min_bytes: int) -> tuple[np.ndarray, np.ndarray, Grouping]:
-    """The starts and ends of a block's chunks, and the chunks grouped by digest.
-
-    A single period would match any short run of it, so it is widened to ``min_bytes``.
-    """
-    sizes = [np.diff(chunk_bounds(text, radius)) for text in block.texts.to_pylist()]
-    bounds = bounds_of(np.concatenate([np.empty(0, np.int64), *sizes]))
-    starts, ends = bounds[:-1].copy(), bounds[1:].copy()
-    short = np.flatnonzero(ends - starts <= min(radius, min_bytes))
-    rows = block.row_at(starts[short])
-    ends[short] = np.minimum(starts[short] + min_bytes, block.bounds[rows + 1])
-    starts[short] = np.maximum(ends[short] - min_bytes, block.bounds[rows])
-    data = block.data.tobytes()
-    chunks = (data[start:end] for start, end in zip(memoryview(starts), memoryview(ends)))
-    return starts, ends, Grouping(np.fromiter(map(xxh3_64_intdigest, chunks), np.uint64))
+def _flanks(block: Block, starts: np.ndarray) -> np.ndarray:
+    """A one-byte hash of the FLANK bytes from each start, which may lie just outside the block."""
+    data = np.pad(block.data, FLANK)
+    eights = np.ndarray(len(data) - FLANK + 1, "<u8", data, strides=(1,))
+    return mix(eights[starts + FLANK]).astype(np.uint8)
 
 
-def _report(radius: int, min_bytes: int, block: Block) -> tuple[np.ndarray, Arrays]:
-    starts, _, digests = _chunks(block, radius, min_bytes)
-    return digests.keys, {"owner": digests.reduce(np.minimum, block.ids[block.row_at(starts)])}
+def _of_owners(digests: Grouping, facts: Arrays) -> Arrays:
+    """Per digest, the facts of its first occurrence in the document with the least id."""
+    owner = facts["owner"]
+    owns = digests.expand(digests.reduce(np.minimum, owner)) == owner
+    first = digests.reduce(np.minimum, np.where(owns, np.arange(len(owner)), len(owner)))
+    return {name: values[first] for name, values in facts.items()}
 
 
 def _judge(digests: Grouping, facts: Arrays) -> tuple[np.ndarray, Arrays]:
-    owner = digests.reduce(np.minimum, facts["owner"])
-    return digests.expand(owner) < facts["owner"], {"owner": owner}
+    answers = _of_owners(digests, facts | {"home": facts["block"]})
+    return digests.expand(answers["owner"]) < facts["owner"], answers
+
+
+def _n_equal(one: bytes, other: bytes) -> int:
+    """The length of the common prefix."""
+    size = min(len(one), len(other))
+    difference = int.from_bytes(one[:size], "big") ^ int.from_bytes(other[:size], "big")
+    return size - (difference.bit_length() + 7) // 8
+
+
+def _clean_cut(text: bytes, places: range) -> int:
+    """The first of some places that splits no word, or else the first that splits no character."""
+    for at in places:
+        if at in (0, len(text)) or text[at - 1] in WHITESPACE or text[at] in WHITESPACE:
+            return at
+    return next((at for at in places if text[at] & 0xC0 != 0x80), places[-1])
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The steps of one search, as tasks run them."""
+
+    radius: int
+    min_bytes: int
+    census: Census
+
+    @property
+    def _reach(self) -> int:
+        """How far to compare around a run. A longer match holds another chunk, which goes on."""
+        return max(self.min_bytes, 2 * (MAX_RADII + 1) * self.radius + GEAR_BITS)
+
+    def _periodic_windows(self, block: Block, bounds: np.ndarray) -> np.ndarray:
+        """The starts of windows of ``min_bytes`` that cover each periodic stretch in every phase.
+
+        Maxima tie only some way into a stretch, so its true ends are found by comparing bytes.
+        """
+        sizes, rows, data = np.diff(bounds), block.row_at(bounds[:-1]), block.data.tobytes()
+        runs, found = run_bounds(rows, sizes), [np.empty(0, np.int64)]
+        for run in np.flatnonzero(sizes[runs[:-1]] <= min(self.radius, self.min_bytes)).tolist():
+            period, row = int(sizes[runs[run]]), rows[runs[run]]
+            start, end = bounds[runs[run : run + 2]].tolist()
+            behind = data[max(start - self._reach, block.bounds[row]) : start + period][::-1]
+            ahead = data[end - period : min(end + self._reach, block.bounds[row + 1])]
+            first = start - _n_equal(behind, behind[period:])
+            last = end + _n_equal(ahead, ahead[period:]) - self.min_bytes
+            if first <= last:
+                tiles = [*range(first, last, self.min_bytes // period * period), last - period + 1]
+                found.append(np.add.outer(tiles, range(period)).clip(first, last).ravel())
+        return np.concatenate(found)
+
+    def _chunks(self, block: Block) -> tuple[Spans, Grouping, Arrays]:
+        """The spans of a block's chunks, the chunks grouped by digest, and their facts.
+
+        A single period would match any short run of it, so it is widened to ``min_bytes``.
+        """
+        sizes = [np.diff(chunk_bounds(text, self.radius)) for text in block.texts.to_pylist()]
+        bounds = bounds_of(np.concatenate([np.empty(0, np.int64), *sizes]))
+        starts, ends = bounds[:-1].copy(), bounds[1:].copy()
+        short = np.flatnonzero(ends - starts <= min(self.radius, self.min_bytes))
+        rows = block.row_at(starts[short])
+        ends[short] = np.minimum(starts[short] + self.min_bytes, block.bounds[rows + 1])
+        starts[short] = np.maximum(ends[short] - self.min_bytes, block.bounds[rows])
+        windows = self._periodic_windows(block, bounds)
+        starts, ends = np.append(starts, windows), np.append(ends, windows + self.min_bytes)
+        data = block.data.tobytes()
+        chunks = (data[start:end] for start, end in zip(memoryview(starts), memoryview(ends)))
+        digests = Grouping(np.fromiter(map(xxh3_64_intdigest, chunks), np.uint64))
+        facts = {
+            "owner": block.ids[block.row_at(starts)],
+            "place": starts,
+            "before": _flanks(block, starts - FLANK),
+            "after": _flanks(block, ends),
+        }
+        return (starts, ends), digests, facts
+
+    def report(self, block: Block) -> tuple[np.ndarray, Arrays]:
+        _, digests, facts = self._chunks(block)
+        return digests.keys, _of_owners(digests, facts)
+
+    def ask(self, block: Block, notes: pa.Table) -> dict:
+        """Ask the owners' blocks for the bytes around each run of chunks that could be long enough.
+
+        A question is put once, however many copies it is for. In a last row, the block tells itself
+        where those copies are, and which spans go in any case.
+        """
+        (starts, ends), digests, own = self._chunks(block)
+        first = {name: digests.expand(values) for name, values in _of_owners(digests, own).items()}
+        first["home"] = np.full(len(starts), block.number)
+        owned_elsewhere, answers = self.census.answers_for(digests, notes)
+        for name, values in answers.items():
+            first[name][owned_elsewhere] = values
+        repeated = np.flatnonzero(first["owner"] < own["owner"])
+        sure = np.column_stack(block.merge(starts[repeated], ends[repeated]))
+        sure = sure[sure[:, 1] - sure[:, 0] >= self.min_bytes]
+
+        # A run is a stretch of chunks that follow one another in their owner too.
+        sources = first["home"] << 32 | first["place"]
+        jumps = np.cumsum((starts > np.roll(ends, 1)) | (starts < np.roll(starts, 1)))
+        steady = block.row_at(starts), jumps, first["owner"], sources - starts
+        runs = run_bounds(repeated - np.arange(len(repeated)), *(x[repeated] for x in steady))
+        heads, tails = repeated[runs[:-1]], repeated[runs[1:] - 1]
+        sizes = ends[tails] - starts[heads]
+        hopeful = sizes + 2 * FLANK > self.min_bytes
+        hopeful |= first["before"][heads] == own["before"][heads]
+        hopeful |= first["after"][tails] == own["after"][tails]
+        runs = np.column_stack([sources[heads], sizes, starts[heads]])[hopeful]
+        sources, sizes = np.unique(runs[:, :2], axis=0).T
+        return {
+            "block": np.append(sources >> 32, block.number),
+            "asker": np.full(len(sources) + 1, block.number),
+            "source": np.append(sources, 0),
+            "size": np.append(sizes, 0),
+            "runs": [b""] * len(sources) + [runs.tobytes()],
+            "sure": [b""] * len(sources) + [sure.tobytes()],
+        }
+
+    def answer(self, block: Block, questions: pa.Table) -> dict:
+        """Return each question to its asker, with the owner's bytes before and after the run."""
+        sizes = questions["size"].to_numpy()
+        starts, reach = questions["source"].to_numpy() % 2**32, self._reach * (sizes > 0)
+        ends, data = starts + sizes, block.data.tobytes()
+        lows = np.maximum(starts - reach, block.bounds[block.row_at(starts)])
+        highs = np.minimum(ends + reach, block.bounds[np.searchsorted(block.bounds, ends)])
+        return {name: questions[name] for name in ("source", "size", "runs", "sure")} | {
+            "block": questions["asker"],
+            "before": [data[low:start] for low, start in zip(lows.tolist(), starts.tolist())],
+            "after": [data[end:high] for end, high in zip(ends.tolist(), highs.tolist())],
+        }
 
+    def repeats(self, block: Block, answers: pa.Table) -> Spans:
+        """The spans to remove: runs grown to the true ends of their match, cut back to words."""
+        columns = (answers[name].to_pylist() for name in ("source", "size", "before", "after"))
+        around = {(source, size): sides for source, size, *sides in zip(*columns)}
+        runs = unpack(answers["runs"], np.int64)[0].reshape(-1, 3)
+        texts, origins = block.texts.to_pylist(), block.bounds.tolist()
+        spans = array("q", unpack(answers["sure"])[0].tobytes())
+        for source, size, start, row in zip(*map(memoryview, (*runs.T, block.row_at(runs[:, 2])))):
+            (before, after), text, at = around[source, size], texts[row], start - origins[row]
+            n_before = _n_equal(before[::-1], text[max(0, at - len(before)) : at][::-1])
+            n_after = _n_equal(after, text[at + size : at + size + len(after)])
+            if n_before + size + n_after >= self.min_bytes:
+                spans.extend((start - n_before, start + size + n_after))
 
-def _repeats(census: Census, radius: int, min_bytes: int, block: Block, notes: pa.Table) -> Spans:
-    starts, ends, digests = _chunks(block, radius, min_bytes)
-    ids = block.ids[block.row_at(starts)]
-    owners = digests.expand(digests.reduce(np.minimum, ids))
-    owned_elsewhere, answers = census.answers_for(digests, notes)
-    owners[owned_elsewhere] = answers["owner"]
-    starts, ends = block.merge(starts[owners < ids], ends[owners < ids])
-    chosen = ends - starts >= min_bytes
-    return starts[chosen], ends[chosen]
+        starts, ends = block.merge(*np.array(spans, np.int64).reshape(-1, 2).T)
+        for span, row in enumerate(block.row_at(starts).tolist()):
+            places = range(starts[span] - origins[row], ends[span] - origins[row] + 1)
+            starts[span] = origins[row] + _clean_cut(texts[row], places[:LONGEST_WORD])
+            ends[span] = origins[row] + _clean_cut(texts[row], places[::-1][:LONGEST_WORD])
+        return starts[starts < ends], ends[starts < ends]
 
 
 def remove_repeated_chunks(docs: DataFrame, radius: int = 14, min_bytes: int = 100) -> DataFrame:
-    """Cut out of each text the chunks that a document with a smaller ``doc_id`` also has.
+    """Cut out of each text the passages that a document with a smaller ``doc_id`` also has.
 
-    Chunks are compared by a 64-bit digest. Only runs of such chunks with at least ``min_bytes``
-    bytes go, so common phrases stay. Cuts fall between words where there are any, and never inside
-    a character. The result has the input's columns with the shortened ``text``, and ``n_bytes``
-    (before), ``n_removed`` and ``removed``, the list of byte spans in the original.
+    Chunks are compared by a 64-bit digest, and the least ``doc_id`` that holds one is its owner.
+    Each run of repeated chunks is extended, byte by byte, as far as it agrees with its owner. It
+    goes if it then has at least ``min_bytes`` bytes, so common phrases stay. A passage too short to
+    hold one whole chunk is not noticed. Cuts fall between words where there are any, and never
+    inside a character. The result has the input's columns with the shortened ``text``, and
+    ``n_bytes`` (before), ``n_removed`` and ``removed``, the list of byte spans in the original.
 
     Rows that share a ``doc_id`` take nothing from each other, and repeats within one text stay. A
     null ``doc_id`` counts as the greatest. A null text comes back empty.
@@ -116,7 +259,10 @@ def remove_repeated_chunks(docs: DataFrame, radius: int = 14, min_bytes: int = 1
     if radius < 1:
         raise ValueError("radius must be positive")
     blocks = Blocks.of(docs)
-    census = Census(blocks.count, {"owner": np.int64}, {"owner": np.int64}, coarse=False)
-    notes = census.take(blocks, partial(_report, radius, min_bytes), _judge)
-    shortened = blocks.cut(notes, partial(_repeats, census, radius, min_bytes))
+    census = Census(blocks.count, REPORTED, ANSWERED, coarse=False)
+    search = _Search(radius, min_bytes, census)
+    owners = census.take(blocks, search.report, _judge)
+    questions = blocks.apply(owners, search.ask, Layout(f"{MESSAGE}, asker int"))
+    answers = blocks.apply(questions, search.answer, Layout(f"{MESSAGE}, {SURROUNDINGS}"))
+    shortened = blocks.cut(answers, search.repeats)
     return shortened.withColumn("text", F.col("text").cast("string"))

@@ -1,6 +1,7 @@
 """Content-defined chunks, and the removal of repeated ones."""
 
 import itertools
+import re
 
 import numpy as np
 import pytest
@@ -35,14 +36,25 @@ def test_text_without_spaces_is_cut_between_characters():
     assert len([piece.decode() for piece in pieces]) > 50
 
 
-def brute_force(rows):
+def plain_spans(rows):
+    """By plain search, each row with its whole words in 100 bytes that a smaller id has too."""
     owners = {}
-    ranked = sorted(rows, key=lambda row: 2**63 if row[0] is None else row[0])
-    for doc_id, text in ranked:
-        runs = itertools.groupby(chunks(text), lambda c: owners.setdefault(c, doc_id) != doc_id)
-        runs = [(repeated, b"".join(run)) for repeated, run in runs]
-        kept = b"".join(run for repeated, run in runs if not repeated or len(run) < 100)
-        yield doc_id, kept.decode(), len((text or "").encode()) - len(kept)
+    for doc_id, text in sorted(rows, key=lambda row: 2**63 if row[0] is None else row[0]):
+        data = (text or "").encode()
+        shared = bytearray(len(data))
+        for at in range(len(data) - 99):
+            if owners.setdefault(data[at : at + 100], doc_id) != doc_id:
+                shared[at : at + 100] = b"x" * 100
+        for word in re.finditer(rb"\S+", data):
+            if not all(shared[word.start() : word.end()]):
+                shared[word.start() : word.end()] = bytes(len(word[0]))
+        yield doc_id, data, shared
+
+
+def brute_force(rows):
+    for doc_id, data, shared in plain_spans(rows):
+        kept = bytes(byte for byte, goes in zip(data, shared) if not goes)
+        yield doc_id, kept.decode(), len(data) - len(kept)
 
 
 def test_repeated_passages_go_and_everything_else_stays(spark, many_blocks):
@@ -56,7 +68,7 @@ def test_repeated_passages_go_and_everything_else_stays(spark, many_blocks):
 
     removed = {row.doc_id: row.n_removed for row in result}
     assert not any(removed[n] for n in [*range(100), 401, 9100, 9101])
-    assert all(0.5 < removed[n] / len(passages[n % 100]) < 1.05 for n in range(100, 300))
+    assert all(1 <= removed[n] / len(passages[n % 100]) < 1.05 for n in range(100, 300))
     assert removed[400] == len(hosts[0][1])
 
 
@@ -84,7 +96,21 @@ def test_a_shared_run_of_one_word_goes_but_not_for_a_short_run(spark, many_block
     shared = shared_bytes(texts[2], texts[1])
     assert not short and not first
     assert second <= shared
-    assert len(shared - second) <= 44
+    assert len(shared - second) <= 8
+
+
+def test_a_passage_is_measured_and_removed_to_its_true_ends(spark, many_blocks):
+    passages = [prose(40, f"passage {n}")[: 90 if n < 20 else 130] for n in range(40)]
+    rows = [(n, f"{prose(20, n)} {n} {passages[n % 40]} {n} {prose(9, -n - 1)}") for n in range(80)]
+    result = remove_repeated_chunks(documents(spark, rows)).select("doc_id", "text", "n_removed")
+    found = result.collect()
+    assert in_any_order(found) == in_any_order(brute_force(rows))
+    assert {row.doc_id for row in found if row.n_removed} == set(range(60, 80))
+
+
+def test_an_earlier_run_that_is_only_just_long_enough_counts(spark, many_blocks):
+    texts = [f"1 {'The ' * 25}1", f"2 {'The ' * 200}2"]
+    assert removed_bytes(spark, texts) == [set(), shared_bytes(texts[1], texts[0])]
 
 
 def test_a_crowd_of_identical_rows_is_spread_over_all_blocks(spark, many_blocks, as_if_large):
