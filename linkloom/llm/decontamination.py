@@ -1,9 +1,10 @@
 """Finding benchmark items in documents, also where a few of their words were changed.
 
 Items fall into classes of similar length. For each class, a window of that length starts at every
-word of a document, and is hashed by random walks. A window that shares a key with an item is
-checked by exact edit distance. Windows with more words or word pairs foreign to the benchmark
-than the allowed edits could explain are skipped, which loses nothing.
+word of a document, and is hashed by random walks. Documents and items are also read backwards, so
+that an item is found by either of its ends. A window that shares a key with an item is checked by
+exact edit distance. Windows with more words or word pairs foreign to the benchmark than the allowed
+edits could explain are skipped, which loses nothing.
 """
 
 from __future__ import annotations
@@ -85,6 +86,18 @@ class _SizeClass:
             found.append(np.unique(items * len(symbols) + np.repeat(part[hits % len(part)], sizes)))
         return np.concatenate(found)
 
+    def candidates(
+        self, symbols: np.ndarray, bounds: np.ndarray, foreign: list[np.ndarray]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The items that collide with a window in either direction, and the word it begins at."""
+        n_words, size = len(symbols), (self.width, self.max_edits)
+        windows = _plausible_windows(foreign, bounds, *size)
+        items, firsts = np.divmod(self.collisions(symbols, *windows), max(1, n_words))
+        mirrored = [counts[-1] - counts[::-1] for counts in foreign]
+        windows = _plausible_windows(mirrored, n_words - bounds[::-1], *size)
+        others, lasts = np.divmod(self.collisions(symbols[::-1].copy(), *windows), max(1, n_words))
+        return np.append(items, others), np.append(firsts, n_words - 1 - lasts)
+
 
 def _cells(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The filter cells of all words and of all pairs of neighbours."""
@@ -118,7 +131,7 @@ class BenchmarkIndex:
     def _item(self, item: int) -> list[int]:
         return self._symbols[self._bounds[item] : self._bounds[item + 1]].tolist()
 
-    def _disguised(self, item: int, rng: np.random.Generator) -> list[int]:
+    def _scattered(self, item: int, rng: np.random.Generator) -> list[int]:
         """An item with all the edits that it is allowed, between foreign words."""
         words = self._item(item)
         n_edits = self._tolerance.edits(len(words))
@@ -128,24 +141,57 @@ class BenchmarkIndex:
             words[at : at + (kind != 0)] = [word] if kind != 1 else []
         return [foreign[0], *words, foreign[1]]
 
+    def _clustered(self, item: int, rng: np.random.Generator) -> list[int]:
+        """An item with as long a stretch inserted, deleted or replaced as it is allowed."""
+        words, kind = self._item(item), rng.integers(3)
+        n_edits = self._tolerance.edits(len(words))
+        foreign = rng.integers(2**64, size=n_edits * (kind != 1), dtype=np.uint64).tolist()
+        at = rng.integers(len(words) - n_edits + 1)
+        return [*words[:at], *foreign, *words[at + n_edits * (kind != 0) :]]
+
+    def _clipped(self, item: int, rng: np.random.Generator) -> list[int]:
+        """An item that loses all the words it may to the start and the end of a text."""
+        words = self._item(item)
+        n_edits = self._tolerance.edits(len(words))
+        return words[rng.integers(n_edits + 1) :][: len(words) - n_edits]
+
+    def _keys(self, members: np.ndarray, width: int, hasher: WalkHasher) -> np.ndarray:
+        """The members' keys, read from each end, and from half of the allowed edits further in.
+
+        No window can begin outside its text, so the inner keys find what is cut off on both sides.
+        """
+        lengths, keys = self._lengths[members], []
+        forwards = self._symbols, self._bounds[members]
+        backwards = self._symbols[::-1].copy(), len(self._symbols) - self._bounds[members + 1]
+        for symbols, firsts in forwards, backwards:
+            for starts in firsts, firsts + self._tolerance.edits(lengths) // 2:
+                ends = np.minimum(starts + width, firsts + lengths)
+                keys.append(hasher.keys(symbols, starts, ends).ravel())
+        return np.concatenate(keys)
+
+    def _recall(self, table: _SizeClass, planted: np.ndarray, trials: list[np.ndarray]) -> float:
+        """The share of the trials that collide with the item planted in them."""
+        symbols, bounds = np.concatenate(trials), bounds_of(list(map(len, trials)))
+        item, word = table.candidates(symbols, bounds, self._foreign(symbols))
+        trial = owners(bounds)[word]
+        return len(np.unique(trial[planted[trial] == item])) / len(trials)
+
     def _calibrated(self, members: np.ndarray, rng: np.random.Generator) -> _SizeClass:
-        """Double the repetitions until enough of some randomly edited members are found."""
+        """Double the repetitions until enough edited members are found, for each kind of edit."""
         width = int(self._lengths[members].min())
         max_edits = int(self._tolerance.edits(self._lengths[members].max()))
         planted = rng.choice(members, RECALL_TRIALS)
-        trials = [np.array(self._disguised(item, rng), np.uint64) for item in planted]
-        symbols, bounds = np.concatenate(trials), bounds_of(list(map(len, trials)))
-        windows = _plausible_windows(self._foreign(symbols), bounds, width, max_edits)
-        starts = self._bounds[members]
+        kinds = [
+            [np.array(disguise(item, rng), np.uint64) for item in planted]
+            for disguise in (self._scattered, self._clustered, self._clipped)
+        ]
         for n_repetitions in REPETITIONS:
             hasher = WalkHasher.random(width, n_repetitions, rng)
-            keys = hasher.keys(self._symbols, starts, starts + width).ravel()
+            keys = self._keys(members, width, hasher)
             order = np.argsort(keys)
             items = members[order % len(members)].astype(np.int32)
             table = _SizeClass(width, max_edits, hasher, keys[order], items)
-            item, start = np.divmod(table.collisions(symbols, *windows), len(symbols))
-            trial = owners(bounds)[start]
-            recall = len(np.unique(trial[planted[trial] == item])) / RECALL_TRIALS
+            recall = min(self._recall(table, planted, trials) for trials in kinds)
             if recall >= self._tolerance.recall:
                 break
         else:
@@ -162,12 +208,11 @@ class BenchmarkIndex:
         """Each text and item that collide, with a range of words that would hold the whole item."""
         foreign = self._foreign(symbols)
         for table in self._classes:
-            windows = _plausible_windows(foreign, bounds, table.width, table.max_edits)
-            item, start = np.divmod(table.collisions(symbols, *windows), max(1, len(symbols)))
-            text = np.searchsorted(bounds, start, "right") - 1
-            reach = self._lengths[item] + table.max_edits
-            low = np.maximum(start - reach, bounds[text])
-            high = np.minimum(start + table.width + reach, bounds[text + 1])
+            item, word = table.candidates(symbols, bounds, foreign)
+            text = np.searchsorted(bounds, word, "right") - 1
+            reach = self._lengths[item] + table.max_edits + table.width
+            low = np.maximum(word - reach, bounds[text])
+            high = np.minimum(word + reach, bounds[text + 1])
             # Ranges are moved apart by item and by text, so that only those of one pair merge.
             stride = len(symbols) + len(bounds)
             low, high = merge_spans(item * stride + text + low, item * stride + text + high)

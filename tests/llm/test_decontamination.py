@@ -63,6 +63,17 @@ def test_recall_against_brute_force_is_high_and_every_find_is_exact():
     assert index.recall >= 0.98
 
 
+@pytest.mark.parametrize(
+    "lost", [range(8), range(11), range(48, 59), range(4, 15), [*range(5), *range(53, 59)]]
+)
+def test_items_that_lack_a_stretch_are_found_at_the_edges_of_a_text(lost):
+    items = [prose(59, f"item {n}") for n in range(200)]
+    index = BenchmarkIndex(pa.table({"item_id": range(200), "text": items}), Tolerance())
+    texts = [" ".join(np.delete(item.split(), lost)) for item in items]
+    found = enumerate(index.search(pa.array(texts))["leaks"])
+    assert sum([leak[:2] for leak in leaks] == [(n, len(lost))] for n, leaks in found) >= 196
+
+
 def test_leaks_are_found_through_formatting_and_across_benchmark_blocks(spark, work):
     one, other = prose(20, "one item", "bb"), prose(60, "twice")
     benchmark = [(1, one), (1, one), (None, other), (3, None), (4, ""), (5, "x"), (6, prose(90, 6))]
