@@ -21,10 +21,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.arrays import GOLDEN, bounds_of, merge_spans, owners, ranges, top_bits
+from linkloom.llm.arrays import (
+    GOLDEN,
+    bounds_of,
+    merge_spans,
+    owners,
+    ranges,
+    run_sums,
+    top_bits,
+    unpack,
+)
 from linkloom.llm.batches import Columns, annotate, text_bytes
 from linkloom.llm.cgk import WalkHasher, closest_end
-from linkloom.llm.words import split_terms
+from linkloom.llm.words import Words, split_terms
 from linkloom.runtime.workspace import Workspace
 
 CLASS_GROWTH = 1.25
@@ -45,13 +54,16 @@ class Tolerance:
 
     An item of n words may differ by ``edit_percent`` of n inserted, deleted or replaced words.
     Unchanged items are always found; ``recall`` applies to those with the most edits allowed. Items
-    under ``min_words`` words are too short to tell a leak from chance, and are not looked for.
+    under ``min_words`` words must occur unchanged. If they also have under ``min_chars`` letters
+    and digits, a leak cannot be told from chance, and they are left out with a warning. In scripts
+    without spaces, each character counts as a word.
     """
 
     edit_percent: int = 20
     recall: float = 0.98
     min_words: int = 5
     seed: int = 0
+    min_chars: int = 5
 
     def __post_init__(self) -> None:
         if not (0 <= self.edit_percent < 50 and 0 < self.recall <= 1 and self.min_words > 0):
@@ -59,7 +71,7 @@ class Tolerance:
 
     def edits(self, n_words):
         """The edits allowed for items of the given length."""
-        return n_words * self.edit_percent // 100
+        return n_words * self.edit_percent // 100 * (n_words >= self.min_words)
 
 
 @dataclass(frozen=True)
@@ -105,19 +117,28 @@ def _cells(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return top_bits(symbols, FILTER_BITS), top_bits(pairs, FILTER_BITS)
 
 
+def _n_chars(words: Words) -> np.ndarray:
+    """The number of characters in the words of each text."""
+    letters, entries = unpack(words.vocabulary)
+    return run_sums(run_sums(letters & 0xC0 != 0x80, entries)[words.codes], words.bounds)
+
+
 class BenchmarkIndex:
     """The hash tables for one block of items, with as many repetitions as the recall takes."""
 
     def __init__(self, items: pa.Table, tolerance: Tolerance) -> None:
         items = items.sort_by([("item_id", "ascending"), ("text", "ascending")])
-        words = split_terms(items["text"])
+        words = split_terms(items["text"], letters_apart=True)
         self._tolerance, self._ids = tolerance, items["item_id"].to_pylist()
         self._symbols, self._bounds = words.hashes(), words.bounds
         self._lengths = np.diff(words.bounds)
         self._familiar = np.unique(np.concatenate(_cells(self._symbols))).astype(np.int32)
         self._classes: list[_SizeClass] = []
         rng = np.random.default_rng(tolerance.seed)
-        waiting = np.flatnonzero(self._lengths >= tolerance.min_words)
+        telling = (self._lengths >= tolerance.min_words) | (_n_chars(words) >= tolerance.min_chars)
+        if n_left_out := np.count_nonzero(self._lengths[~telling]):
+            warnings.warn(f"{n_left_out} items are too short to be looked for", stacklevel=2)
+        waiting = np.flatnonzero(telling & (self._lengths > 0))
         while len(waiting):
             short = self._lengths[waiting] <= CLASS_GROWTH * self._lengths[waiting].min()
             self._classes.append(self._calibrated(waiting[short], rng))
@@ -231,7 +252,7 @@ class BenchmarkIndex:
 
     def search(self, texts: pa.Array) -> Columns:
         """The column ``leaks``: for each text, the closest occurrence of each item in it."""
-        words = split_terms(texts)
+        words = split_terms(texts, letters_apart=True)
         symbols, occurrences = words.hashes(), defaultdict(list)
         for text, item, low, high in self._suspects(symbols, words.bounds):
             if verified := self._verified(item, symbols[low:high].tolist()):

@@ -13,6 +13,25 @@ from linkloom.llm.arrays import bounds_of, byte_strings, pack, unpack
 
 WHITESPACE = b" \t\n\v\f\r"
 PUNCTUATION = string.punctuation.encode()
+# Half-open ranges of code points: Thai and Lao, Tibetan, Burmese, Khmer, kana and Han.
+UNSPACED_LETTERS = (
+    (0x0E00, 0x10A0),
+    (0x1780, 0x1800),
+    (0x3005, 0x3130),
+    (0x31F0, 0xA000),
+    (0xF900, 0xFB00),
+    (0xFF66, 0xFFA0),
+    (0x20000, 0x40000),
+)
+WIDE_PUNCTUATION = (
+    (0x3000, 0x3005),
+    (0x3008, 0x3021),
+    (0x30FB, 0x30FC),
+    (0xFF01, 0xFF10),
+    (0xFF1A, 0xFF21),
+    (0xFF3B, 0xFF41),
+    (0xFF5B, 0xFF66),
+)
 
 
 @dataclass(frozen=True)
@@ -40,12 +59,16 @@ def hash_all(values: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, values), np.uint64, len(values))
 
 
-def _split(joined: bytes, text_bounds: np.ndarray, separators: bytes) -> Words:
+def _split(
+    joined: bytes, text_bounds: np.ndarray, separators: bytes, breaks: np.ndarray | None = None
+) -> Words:
     in_word = bytes(value not in separators for value in range(256))
     inside = np.frombuffer(joined.translate(in_word), bool)
     continues = np.zeros(len(inside) + 1, bool)
     continues[1:-1] = inside[1:] & inside[:-1]
     continues[text_bounds] = False
+    if breaks is not None:
+        continues[breaks] = False
     starts = np.flatnonzero(inside & ~continues[:-1])
     ends = np.flatnonzero(inside & ~continues[1:]) + 1
     letters = np.frombuffer(joined.translate(None, separators), np.uint8)
@@ -71,10 +94,30 @@ def _without_typography(data: np.ndarray) -> bytes:
     return data[:-2].tobytes()
 
 
-def split_terms(texts: pa.Array) -> Words:
-    """Split at white space and punctuation, and fold case, so that formatting does not matter."""
+def _letters_apart(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes with WIDE_PUNCTUATION blanked, and the offsets around all UNSPACED_LETTERS."""
+    starts = np.flatnonzero(data[:-2] >= 0xE0)
+    lead, *rest = (data.take(starts + at, mode="clip").astype(np.int32) for at in range(4))
+    codes = (lead & 0x0F) << 12 | (rest[0] & 0x3F) << 6 | rest[1] & 0x3F
+    codes = np.where(lead >= 0xF0, codes << 6 | rest[2] & 0x3F, codes)
+    ends = np.minimum(starts + 3 + (lead >= 0xF0), len(data))
+    letters, marks = (
+        np.searchsorted(np.ravel(table), codes, "right") % 2 == 1
+        for table in (UNSPACED_LETTERS, WIDE_PUNCTUATION)
+    )
+    data = data.copy()
+    data[np.add.outer(starts[marks], range(3))] = ord(" ")
+    return data, np.append(starts[letters], ends[letters])
+
+
+def split_terms(texts: pa.Array, letters_apart: bool = False) -> Words:
+    """Split at white space and punctuation, and fold case, so that formatting does not matter.
+
+    With ``letters_apart``, each character of a script that is written without spaces is a word.
+    """
     data, bounds = unpack(texts)
-    words = _split(_without_typography(data).lower(), bounds, WHITESPACE + PUNCTUATION)
+    data, breaks = _letters_apart(data) if letters_apart else (data, None)
+    words = _split(_without_typography(data).lower(), bounds, WHITESPACE + PUNCTUATION, breaks)
     folded = [
         term if term.isascii() else term.decode(errors="replace").casefold().encode()
         for term in byte_strings(words.vocabulary)

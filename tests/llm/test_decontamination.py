@@ -74,6 +74,22 @@ def test_items_that_lack_a_stretch_are_found_at_the_edges_of_a_text(lost):
     assert sum([leak[:2] for leak in leaks] == [(n, len(lost))] for n, leaks in found) >= 196
 
 
+def test_items_of_few_words_and_items_without_spaces_are_found():
+    unspaced = "山の上の小さな𠮷村には、青い猫が何匹住んでいますか"
+    items = ["purple quartz lantern", "Kalominurate", unspaced, "no"]
+    with pytest.warns(UserWarning, match="1 items are too short"):
+        index = BenchmarkIndex(pa.table({"item_id": range(4), "text": items}), Tolerance())
+    cases = {
+        "a Purple, quartz lantern!": [(0, 0, 2, 24)],
+        "no purple glass lantern": [],
+        "kalominurate": [(1, 0, 0, 12)],
+        "kalominurates": [],
+        f"問題{unspaced}答え": [(2, 0, 6, 6 + len(unspaced.encode()))],
+        unspaced.replace("猫", "犬").replace("、", "！"): [(2, 1, 0, len(unspaced.encode()))],
+    }
+    assert index.search(pa.array(list(cases)))["leaks"] == list(cases.values())
+
+
 def test_leaks_are_found_through_formatting_and_across_benchmark_blocks(spark, work):
     one, other = prose(20, "one item", "bb"), prose(60, "twice")
     benchmark = [(1, one), (1, one), (None, other), (3, None), (4, ""), (5, "x"), (6, prose(90, 6))]
