@@ -8,13 +8,13 @@ with a weight are stored.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.arrays import (
@@ -42,7 +42,6 @@ STEM_BYTES = range(4, 11)
 FREQUENT_EVERY = 200
 FILTER_BITS = 22
 MIN_TOXIC_EXAMPLES = 2
-MAX_CANDIDATES = 2**19
 # The 0.1% point of the chi-squared distribution with one degree of freedom.
 MIN_EVIDENCE = 10.83
 
@@ -115,51 +114,40 @@ class ToxicityModel:
         return logistic(self.intercept + np.bincount(text, weights, len(texts)))
 
 
-def _document_counts(examples: DataFrame, extract: Callable) -> DataFrame:
-    """In how many texts (``n``) each ``feature`` occurs that ``extract`` finds."""
-    layout = Layout("feature long, n long")
+def _document_counts(examples: DataFrame) -> DataFrame:
+    """In how many ``toxic`` and how many ``clean`` texts each ``feature`` occurs."""
+    layout = Layout("feature long, toxic long, clean long")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
-            features, counts = np.unique(extract(texts)[1], return_counts=True)
-            yield layout.batch(feature=features.view(np.int64), n=counts)
+        for rows in (batch[part] for batch in batches for part in slices(batch["text"])):
+            text, hashes = all_features(rows["text"])
+            features, codes, counts = np.unique(hashes, return_inverse=True, return_counts=True)
+            toxic = np.bincount(codes[rows["label"].to_numpy()[text] == 1], minlength=len(features))
+            yield layout.batch(feature=features.view(np.int64), toxic=toxic, clean=counts - toxic)
 
-    partial_counts = examples.select("text").mapInArrow(count, layout.spark)
-    return partial_counts.groupBy("feature").agg(F.sum("n").alias("n"))
+    partial_counts = examples.select("text", "label").mapInArrow(count, layout.spark)
+    totals = (F.sum(name).alias(name) for name in ("toxic", "clean"))
+    return partial_counts.groupBy("feature").agg(*totals)
 
 
-def _collected(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    table = counts.toArrow()
-    features = table["feature"].to_numpy().view(np.uint64)
-    order = np.argsort(features)
-    return features[order], table["n"].to_numpy()[order]
-
-
-def _evidence(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+def _evidence(toxic: Column, clean: Column, n_toxic: int, n_clean: int) -> Column:
     """The G statistic for a feature being commoner in toxic texts; 0 if it is not."""
 
-    def log_likelihood(hits: np.ndarray, n: int) -> np.ndarray:
-        return sum(k * np.log(np.maximum(k, 1) / max(n, 1)) for k in (hits, n - hits))
+    def log_likelihood(hits: Column, n: int) -> Column:
+        return sum(k * F.log(F.greatest(k, F.lit(1)) / max(n, 1)) for k in (hits, n - hits))
 
     apart = log_likelihood(toxic, n_toxic) + log_likelihood(clean, n_clean)
     gain = 2 * (apart - log_likelihood(toxic + clean, n_toxic + n_clean))
-    return np.where(toxic * n_clean > clean * n_toxic, gain, 0)
+    return F.when(toxic * n_clean > clean * n_toxic, gain).otherwise(0.0)
 
 
 def _admitted_features(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -> np.ndarray:
     """The features that toxic examples have notably often. Only these enter the learner."""
-    is_toxic = F.col("label") == 1
-    recurring = _document_counts(examples.where(is_toxic), all_features)
-    recurring = recurring.where(F.col("n") >= MIN_TOXIC_EXAMPLES).orderBy(F.desc("n"), "feature")
-    candidates, toxic = _collected(recurring.limit(MAX_CANDIDATES))
-    seen, counts = _collected(
-        _document_counts(examples.where(~is_toxic), partial(known_features, candidates))
-    )
-    clean = np.zeros_like(toxic)
-    clean[np.searchsorted(candidates, seen)] = counts
-    evidence = _evidence(toxic, clean, n_toxic, n_clean)
-    best = np.argsort(-evidence, kind="stable")[:limit]
-    return np.sort(candidates[best[evidence[best] >= MIN_EVIDENCE]])
+    toxic, clean = F.col("toxic"), F.col("clean")
+    recurring = _document_counts(examples).where(toxic >= MIN_TOXIC_EXAMPLES)
+    tested = recurring.select("feature", _evidence(toxic, clean, n_toxic, n_clean).alias("g"))
+    best = tested.where(F.col("g") >= MIN_EVIDENCE).orderBy(F.desc("g"), "feature").limit(limit)
+    return np.sort(best.toArrow()["feature"].to_numpy().view(np.uint64))
 
 
 def _encoded(admitted: np.ndarray, texts: pa.Array) -> Columns:

@@ -4,7 +4,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from linkloom.llm import toxicity
 from linkloom.llm.arrays import bounds_of
+from linkloom.llm.batches import ship_library
 from linkloom.llm.ftrl import Ftrl
 from linkloom.llm.toxicity import all_features, fit_toxicity_model, known_features, score_toxicity
 from tests.llm.corpora import ODD_TEXTS, awkward_rows, documents, prose
@@ -56,6 +58,18 @@ def test_stems_and_skip_grams_are_learned_and_found_anywhere(spark, work):
         assert 0 <= row.score <= 1
 
 
+def test_a_rare_insult_is_admitted_among_very_many_commoner_features(spark):
+    ordinary = prose(160_000, 1)
+    assert len(all_features(pa.array([ordinary]))[1]) > 600_000
+    toxic = [f"{ordinary} {n}" for n in range(3)] + ["wug 3", "wug 4"]
+    clean = [f"{ordinary} {n}" for n in range(5, 11)] + [f"note {n}" for n in range(11, 111)]
+    rows = [(text, int(n < len(toxic))) for n, text in enumerate(toxic + clean)]
+    examples = frame(spark, rows, "text string, label int")
+    ship_library(spark)
+    admitted = toxicity._admitted_features(examples, len(toxic), len(clean), limit=1)
+    assert admitted.tolist() == all_features(pa.array(["wug"]))[1].tolist()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "wug"), (2, None)]])
 def test_without_labels_nothing_is_predicted(spark, work, rows):
     docs = documents(spark, rows)
