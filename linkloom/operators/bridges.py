@@ -9,6 +9,7 @@ from statistics import NormalDist
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from linkloom.operators.components import weak_components
 from linkloom.operators.edges import SimpleGraph, reversed_edges, with_both_ends
 from linkloom.operators.traversal import layered, least_values, sums_along
 from linkloom.runtime.frames import empty_frame
@@ -166,6 +167,13 @@ def _spread(n_pivots: int) -> Column:
     return F.sqrt(F.greatest(variance, F.lit(0.0)))
 
 
+def _starts(pivots: DataFrame, n_done: int, n_new: int) -> DataFrame:
+    """The next pivots by ``position``, each with the number of its ``search``."""
+    search = F.col("position") - n_done - 1
+    chosen = pivots.where(search.between(0, n_new - 1))
+    return chosen.select(F.col("id").alias("src"), search.cast("int").alias("search"))
+
+
 def bridge_pages(
     graph: SimpleGraph,
     work: Workspace,
@@ -178,40 +186,59 @@ def bridge_pages(
 
     ``approx_paths`` counts every ordered pair of connected pages once, split evenly over its
     shortest paths. ``path_share`` divides that by the number of such pairs, and ``share_error``
-    is the half-width of its confidence interval, which for most pages is far below ``error``.
-
-    Paths are counted from and to randomly chosen pivots (Brandes, 2001). Each search credits a
-    page by how far along the path it lies, so a pivot's neighbours are not overrated (Geisberger,
-    Sanders and Schultes, 2008). After ``first_pivots``, more are drawn until, by the normal
-    approximation, even the page whose credits vary most has its share within ``error`` with the
-    given ``confidence``. With an ``error`` of 0 every page is a pivot, and the result is exact.
+    is the half-width of its confidence interval. For a page that no search crossed, it is the share
+    that so many pivots could have missed, unless the 0 is certain.
+
+    Paths are counted from and to pivots (Brandes, 2001). Each search credits a page by how far
+    along the path it lies, so a pivot's neighbours are not overrated (Geisberger, Sanders and
+    Schultes, 2008). In an island that fits into the first batch of searches, every page is a pivot.
+    Elsewhere ``first_pivots`` are drawn at random, and then more until, by the normal approximation
+    and with the given ``confidence``, even the page whose credits vary most is off by at most
+    ``error`` times the leading share. With an ``error`` of 0 the result is exact.
     """
-    pivots = with_position(graph.pages, [F.xxhash64(F.lit(seed), "title"), "title"], work)
+    islands = weak_components(graph, work)
+    small = F.col("n_pages") <= min(first_pivots, SEARCHES_PER_BATCH)
+    pages = work.save(graph.pages.join(islands, "title"), n_large=F.count_if(~small))
+    n_large = work.measure(pages, "n_large") or 0
+    pivots = pages.where(~small).select("id", "title")
+    pivots = with_position(pivots, [F.xxhash64(F.lit(seed), "title"), "title"], work)
+    islanders = pages.where(small & (F.col("n_pages") > 1))
+    islanders = work.save(with_position(islanders, ["id"], work, within=["component"]))
     routes = layered([graph.edges, reversed_edges(graph.edges)], "src", "dst")
-    totals = empty_frame(work.spark, "id BIGINT, credit DOUBLE, square DOUBLE")
+    exact = totals = empty_frame(work.spark, "id BIGINT, credit DOUBLE, square DOUBLE")
     margin = NormalDist().inv_cdf((1 + confidence) / 2)
-    n_pivots, n_reached, n_wanted = 0, 0, first_pivots if error else graph.n_pages
+    n_pivots, n_reached, n_exact, n_wanted = 0, 0, 0, first_pivots if error else n_large
     with work.looping(2 * (graph.n_edges + FIRST_PIVOTS * graph.n_pages)):
         edges = KeyedRows.partition(routes, "src", 2 * graph.n_edges, work)
         back_edges = KeyedRows.partition(reversed_edges(routes), "src", 2 * graph.n_edges, work)
-        while (n_new := min(n_wanted, graph.n_pages, n_pivots + SEARCHES_PER_BATCH) - n_pivots) > 0:
-            search = F.col("position") - n_pivots - 1
-            starts = pivots.where(search.between(0, n_new - 1))
-            starts = starts.select(F.col("id").alias("src"), search.cast("int").alias("search"))
+        if work.count(islanders):
+            # Searches in different islands never meet, so they can share a number.
+            starts = _starts(islanders, 0, SEARCHES_PER_BATCH)
+            exact, n_exact = _run_batch(exact, edges, back_edges, starts, work)
+        while (n_new := min(n_wanted, n_large, n_pivots + SEARCHES_PER_BATCH) - n_pivots) > 0:
+            starts = _starts(pivots, n_pivots, n_new)
             totals, n_more = _run_batch(totals, edges, back_edges, starts, work)
             n_pivots, n_reached = n_pivots + n_new, n_reached + n_more
-            if error and n_reached:
-                widest = totals.agg(F.max(_spread(n_pivots))).first()[0]
-                n_wanted = math.ceil((margin * widest / (n_reached / 2 / n_pivots) / error) ** 2)
+            widest, leading = totals.agg(F.max(_spread(n_pivots)), F.max("credit")).first()
+            if error and leading:
+                n_draws = (margin * widest / (leading / n_pivots) / error) ** 2
+                n_wanted = math.ceil(n_draws / (1 + n_draws / n_large))
                 # A batch costs its steps however small it is, so one that is needed gets a reserve.
                 n_wanted += n_wanted // 4 if n_wanted > n_pivots else 0
 
-    credit, n_pairs = F.col("credit"), max(n_reached / 2, 1)
-    doubt = margin * math.sqrt(n_pivots * (1 - n_pivots / max(graph.n_pages, 1)))
-    pages = graph.pages.join(totals, "id", "left").fillna(0.0)
+    weight = n_large / max(n_pivots, 1)
+    n_pairs = max((n_reached * weight + n_exact) / 2, 1)
+    doubt = margin * weight * math.sqrt(n_pivots * (1 - n_pivots / max(n_large, 1)))
+    missable = 1 - (1 - confidence) ** (1 / max(n_pivots, 1)) if n_pivots < n_large else 0.0
+    passable = graph.edges.select("src").intersect(graph.edges.select("dst")).toDF("id")
+    pages = pages.join(passable.withColumn("passable", F.lit(True)), "id", "left")
+    pages = pages.join(exact.selectExpr("id", "credit AS exact"), "id", "left")
+    paths = F.col("credit") * weight + F.col("exact")
+    unseen = F.when(~small & F.col("passable") & (F.col("credit") == 0), missable)
+    pages = pages.join(totals, "id", "left").fillna(0.0)
     return pages.select(
         "title",
-        (credit * (graph.n_pages / max(n_pivots, 1))).alias("approx_paths"),
-        (credit / n_pairs).alias("path_share"),
-        (_spread(n_pivots) * (doubt / n_pairs)).alias("share_error"),
+        paths.alias("approx_paths"),
+        (paths / n_pairs).alias("path_share"),
+        unseen.otherwise(_spread(n_pivots) * (doubt / n_pairs)).alias("share_error"),
     )

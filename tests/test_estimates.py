@@ -161,3 +161,22 @@ def test_a_few_pivots_find_the_page_between_two_subjects(work):
     shares = by_title(found, "path_share")
     assert max(shares, key=shares.get) == "Bridge"
     assert shares["Bridge"] == pytest.approx(2 * 40 * 40 / (81 * 80), rel=0.1)
+
+
+def test_small_islands_are_exact_and_a_missed_page_is_not_called_exact(work):
+    edges = {"Hub": set(), "A": {"B"}, "B": {"C"}, "C": set(), "X": {"Y"}, "Y": {"Z"}, "Z": set()}
+    for n in range(60):
+        edges |= {f"Far{n}": {f"Near{n}"}, f"Near{n}": {"Hub"}}
+    found = bridges.bridge_pages(numbered_graph(work, edges), work, error=5, first_pivots=8)
+    rows = {row.title: row for row in found.collect()}
+    assert [(rows[title].approx_paths, rows[title].share_error) for title in "BY"] == [(1, 0)] * 2
+    assert any(rows[f"Near{n}"].approx_paths == 0 for n in range(60))
+    assert all(rows[f"Near{n}"].share_error > rows[f"Far{n}"].share_error == 0 for n in range(60))
+
+
+def test_the_error_is_relative_to_the_leading_share(work):
+    edges = {"Hub": set()}
+    for n in range(120):
+        edges |= {f"Far{n}": {f"Near{n}"}, f"Near{n}": {"Hub"}}
+    shares = by_title(bridges.bridge_pages(numbered_graph(work, edges), work), "path_share")
+    assert [shares[f"Near{n}"] for n in range(120)] == pytest.approx([1 / 360] * 120, rel=0.05)
