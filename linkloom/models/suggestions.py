@@ -7,6 +7,9 @@ neighbours (Zhou, Lü and Zhang, 2009). The suggested page gets a bonus if it li
 Hubs are not expanded into pairs. Each list of neighbours, and the list of all pages, is read in
 order of appeal and only as deep as it takes to prove that nobody further down could win (Fagin,
 Lotem and Naor, 2003). Scores are added as whole numbers, so the order cannot break a tie.
+
+Lists travel to their readers as arrays. Pairs are formed, scored and sifted in the reader's task,
+so only the few that may still win are ever shuffled or written.
 """
 
 from __future__ import annotations
@@ -14,19 +17,13 @@ from __future__ import annotations
 from dataclasses import dataclass, replace
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.operators.edges import (
-    SimpleGraph,
-    both_ways,
-    neighbour_pairs,
-    with_both_ends,
-    with_count,
-)
+from linkloom.operators.edges import SimpleGraph, with_both_ends, with_count
 from linkloom.runtime.ordering import top_per_group, with_position
 from linkloom.runtime.skew import lookup, many_to_many
-from linkloom.runtime.workspace import Workspace
+from linkloom.runtime.workspace import PROMPT_CLEANUP, Workspace, loop_partitions
 
 LINK_BACK_BONUS = 0.15
 MIN_EDGES_TO_HIDE = 5
@@ -35,7 +32,14 @@ ONE = 2**32
 # Added to the score of a pair that is linked already, which keeps it below 0.
 LINKED = -(2**62)
 
+# The middle page that stands for the list of all pages.
+EVERYONE = -1
+ENTRIES_PER_ROW = 64
+# A page that reads more entries than this has them split by target, over several tasks.
+ENTRIES_PER_SHARD = 250_000
+
 PAIR = ["src", "dst"]
+ENTRY = ["dst", "appeal", "unread"]
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,7 @@ class _Search:
 
     ``pages`` have an ``appeal`` and a ``position`` by it. ``lists`` has a row for each neighbour
     ``id`` of each ``middle`` page: its ``position`` there, and the list's ``width`` and ``weight``.
+    ``direct`` is what the edges between the two add to the score of ``middle`` for that neighbour.
     """
 
     graph: SimpleGraph
@@ -58,7 +63,9 @@ class _Search:
         appeal = F.floor(ONE * F.sqrt(F.col("in_pages") / graph.n_pages)).alias("appeal")
         order = [F.desc("appeal"), "id"]
         pages = work.save(with_position(cited.select("id", appeal), order, work))
-        members = both_ways(neighbour_pairs(graph, work)).toDF("middle", "id")
+        ties = graph.edges.select("dst", "src", F.lit(LINKED)).toDF("middle", "id", "direct")
+        ties = ties.union(graph.edges.select(*PAIR, F.lit(int(LINK_BACK_BONUS * ONE))))
+        members = work.save(ties.groupBy("middle", "id").agg(F.sum("direct").alias("direct")))
         widths = members.groupBy("middle").agg(F.count("*").alias("width"))
         lists = lookup(members, pages.drop("position"), "id")
         lists = with_position(lists, order, work, within=["middle"])
@@ -70,67 +77,133 @@ class _Search:
         order = [F.desc("score"), "dst"]
         return top_per_group(pairs.select(*PAIR, "score"), ["src"], order, self.k)
 
-    def _seen(self, waiting: DataFrame, depth: int) -> DataFrame:
-        """The unlinked pairs that the heads of the lists show, with the ``score`` known so far."""
-        edges, is_head = self.graph.edges, F.col("position") <= depth
-        entries = self.lists.select(F.col("id").alias("src"), "middle", "weight")
-        heads = self.lists.where(is_head).select("middle", F.col("id").alias("dst"))
-        walks = many_to_many(lookup(entries, waiting, "src", "semi"), heads, "middle")
-        position = F.explode(F.sequence(F.lit(1), F.lit(min(depth, self.graph.n_pages))))
-        offered = waiting.select("src", position.alias("n")).select("src", F.col("n").cast("long"))
-        popular = lookup(offered.toDF("src", "position"), self.pages.where(is_head), "position")
-        direct = edges.select(*PAIR, F.lit(LINKED))
-        direct = direct.union(edges.select("dst", "src", F.lit(int(LINK_BACK_BONUS * ONE))))
-        hints = (
-            walks.select(*PAIR, "weight")
-            .union(popular.select("src", "id", F.lit(0)))
-            .union(lookup(direct, waiting, "src", "semi"))
+    def _margins(self, depth: int) -> DataFrame:
+        """The pages with the ``n_entries`` they read, and the most that tails could add to a score.
+
+        That is ``slack`` for the page that gets a suggestion, and ``unread`` for the suggested one.
+        """
+        sums = self.lists.groupBy("id").agg(
+            F.sum(F.when(F.col("width") > depth, F.col("weight"))).alias("slack"),
+            F.sum(F.when(F.col("position") > depth, F.col("weight"))).alias("unread"),
+            F.sum(F.least("width", F.lit(depth))).alias("n_entries"),
+        )
+        pages = self.pages.join(sums, "id", "left").fillna(0)
+        n_entries = F.col("n_entries") + min(depth, self.graph.n_pages)
+        return self.work.save(pages.withColumn("n_entries", n_entries))
+
+    def _readers(self, waiting: DataFrame, margins: DataFrame, depth: int) -> DataFrame:
+        """The ``waiting`` pages, each with a ``floor`` that k pairs reach by appeal alone."""
+        popular = self.work.save(self.pages.where(F.col("position") <= depth))
+        taken = lookup(self.graph.edges, popular.selectExpr("id AS dst"), "dst", "semi")
+        readers = with_count(margins.join(waiting.toDF("id"), "id"), taken.select("src"), "n_taken")
+        readers = readers.select(
+            F.col("id").alias("src"),
+            "slack",
+            "n_entries",
+            F.ceil(F.col("n_entries") / ENTRIES_PER_SHARD).alias("n_shards"),
+            (F.col("n_taken") + self.k + 1).alias("position"),
+        )
+        floors = popular.selectExpr("position", "appeal AS floor")
+        readers = lookup(readers, floors, "position", "left").drop("position").fillna(0)
+        return self.work.save(readers, n_entries=F.sum("n_entries"))
+
+    def _heads(self, readers: DataFrame, margins: DataFrame, depth: int) -> DataFrame:
+        """For each reader, the heads of its lists as ENTRY arrays. These name their middle too."""
+        work, is_head = self.work, F.col("position") <= depth
+        readings = self.lists.selectExpr("id AS src", "middle", "weight", "direct")
+        readings = readings.union(readers.select("src", F.lit(EVERYONE), F.lit(0), F.lit(0)))
+        readings = lookup(readings, readers.drop("n_entries"), "src")
+        entries = (
+            self.lists.select("middle", "id", "position")
+            .union(self.pages.select(F.lit(EVERYONE), "id", "position"))
+            .union(self.pages.selectExpr("id AS middle", "id", "0"))
+            .where(is_head)
+        )
+        if work.count(readers) < self.graph.n_pages:
+            readings = work.save(readings)
+            wanted = work.save(readings.select("middle").distinct())
+            entries = work.save(lookup(entries, wanted, "middle", "semi"))
+        entries = lookup(entries, margins.select("id", "appeal", "unread"), "id")
+        entries = entries.selectExpr(
+            "middle", f"position div {ENTRIES_PER_ROW} AS row", "id AS dst", "appeal", "unread"
+        )
+        rows = self._spread(entries, work.count(self.lists), "middle", "row")
+        rows = rows.groupBy("middle", "row").agg(*(F.collect_list(n).alias(n) for n in ENTRY))
+        return many_to_many(readings, work.save(rows), "middle")
+
+    def _spread(self, rows: DataFrame, n_entries: int, *keys: str) -> DataFrame:
+        cores = self.work.spark.sparkContext.defaultParallelism
+        return rows.repartition(loop_partitions(n_entries, cores), *keys)
+
+    def _sifted(self, pairs: DataFrame, *group: str) -> DataFrame:
+        """Each group's first k pairs by the ``score`` known so far, and all that may pass them."""
+        ranked = Window.partitionBy(*group).orderBy(F.desc("score"), "dst")
+        ranked = ranked.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        leads = F.row_number().over(ranked) <= self.k
+        may_pass = F.col("reach") > F.nth_value("score", self.k).over(ranked)
+        return pairs.withColumn("stays", leads | may_pass).where("stays").drop("stays")
+
+    def _contenders(self, readers: DataFrame, heads: DataFrame) -> DataFrame:
+        """The unlinked pairs that may win, with the ``score`` known and the most they can reach."""
+        is_split, slot = F.col("n_shards") > 1, F.col("slot")
+        heads = heads.withColumn(
+            "slot", F.explode_outer(F.when(is_split, F.sequence(F.lit(0), F.size("dst") - 1)))
+        )
+        pieces = {n: F.when(is_split, F.array(F.col(n)[slot])).otherwise(F.col(n)) for n in ENTRY}
+        shard = F.when(is_split, F.pmod(F.xxhash64(F.col("dst")[slot]), "n_shards")).otherwise(0)
+        heads = heads.withColumns({**pieces, "shard": shard})
+        heads = self._spread(heads, self.work.measure(readers, "n_entries") or 0, "src", "shard")
+
+        walks = heads.drop("slot").select("*", F.posexplode("dst").alias("slot", "target"))
+        weight = F.when(F.col("target") == F.col("middle"), F.col("direct"))
+        pairs = walks.where("src != target").groupBy("src", "shard", F.col("target").alias("dst"))
+        pairs = pairs.agg(
+            (F.sum(F.coalesce(weight, "weight")) + F.max(F.col("appeal")[slot])).alias("score"),
+            F.max(F.least("slack", F.col("unread")[slot])).alias("open"),
+            F.max("floor").alias("floor"),
         )
-        pairs = hints.where("src != dst").groupBy(*PAIR).agg(F.sum("weight").alias("score"))
-        unread = self.lists.where(~is_head).groupBy("id").agg(F.sum("weight").alias("unread"))
-        targets = self.pages.join(unread, "id", "left").select("id", "appeal", "unread").fillna(0)
-        targets = self.work.save(targets.withColumnRenamed("id", "dst"))
-        pairs = lookup(pairs.where("score >= 0"), targets, "dst", save_in=self.work)
-        return self.work.save(pairs.selectExpr(*PAIR, "score + appeal AS score", "unread"))
+        pairs = pairs.withColumn("reach", F.col("score") + F.col("open")).where("reach >= floor")
+        pairs = self._sifted(self._sifted(pairs, "src", "shard"), "src")
+        return self.work.save(pairs.select(*PAIR, "score", "reach"))
 
     def read_to(self, waiting: DataFrame, depth: int) -> tuple[DataFrame, DataFrame]:
         """The best pairs of the ``waiting`` pages for which this depth suffices, and the others.
 
-        A page's ``slack`` is the most that the unread tails of its lists could add to any score.
+        A contender is looked up in the long lists of its reader. The other way round, a page in
+        many tails would have them all listed again for each of the many pages that it might suit.
         """
         work, is_last = self.work, F.col("place") == self.k
-        long_lists = self.lists.where(F.col("width") > depth).withColumnRenamed("id", "src")
-        slacks = work.save(long_lists.groupBy("src").agg(F.sum("weight").alias("slack")))
-        seen = self._seen(waiting, depth)
-        leading = work.save(self._best(seen))
-        bars = leading.where(is_last).select("src", F.col("score").alias("bar")).join(slacks, "src")
-        rivals = lookup(seen, bars, "src").where("score + least(slack, unread) > bar")
-        contenders = leading.drop("place").union(rivals.select(*PAIR, "score"))
-        contenders = work.save(contenders.distinct())
-
-        tails = self.lists.where(F.col("position") > depth).select("id", "middle", "weight")
-        missed = many_to_many(contenders, tails.withColumnRenamed("id", "dst"), "dst")
-        missed = missed.join(long_lists, ["src", "middle"], "semi").select(*PAIR, "weight")
-        exact = contenders.union(missed).groupBy(*PAIR).agg(F.sum("score").alias("score"))
-        best = work.save(self._best(exact))
+        margins = self._margins(depth)
+        readers = self._readers(waiting, margins, depth)
+        contenders = self._contenders(readers, self._heads(readers, margins, depth))
+
+        long_lists = self.lists.where(F.col("width") > depth).selectExpr("id AS src", "middle")
+        tails = self.lists.where(F.col("position") > depth).withColumnRenamed("id", "dst")
+        asked = many_to_many(contenders.where("reach > score").select(*PAIR), long_lists, "src")
+        missed = asked.join(tails, ["dst", "middle"]).select(*PAIR, "weight")
+        exact = contenders.drop("reach").union(missed)
+        exact = self._spread(exact, work.count(contenders), "src")
+        best = work.save(self._best(exact.groupBy(*PAIR).agg(F.sum("score").alias("score"))))
+        work.release(margins, contenders)
 
         unseen = self.pages.where(F.col("position") == depth + 1).first()
         if unseen is None:
             return best, waiting.limit(0)
-        lasts = best.where(is_last).join(slacks, "src", "left").fillna(0)
+        lasts = best.where(is_last).join(readers, "src")
         proven = lasts.where(F.col("score") >= F.col("slack") + unseen["appeal"])
         waiting = work.save(waiting.join(proven, "src", "anti"))
         return best.join(waiting, "src", "anti"), waiting
 
 
 def _suggested_pairs(graph: SimpleGraph, k: int, work: Workspace) -> DataFrame:
-    search, found = _Search.prepare(graph, k, work), []
-    waiting, depth = graph.pages.select(F.col("id").alias("src")), FIRST_DEPTH
-    while not found or work.count(waiting):
-        proven, waiting = search.read_to(waiting, depth)
-        found.append(proven)
-        depth *= DEEPENING
-    return work.save(reduce(DataFrame.union, found).withColumn("score", F.col("score") / ONE))
+    with work.configured(PROMPT_CLEANUP):
+        search, found = _Search.prepare(graph, k, work), []
+        waiting, depth = graph.pages.select(F.col("id").alias("src")), FIRST_DEPTH
+        while not found or work.count(waiting):
+            proven, waiting = search.read_to(waiting, depth)
+            found.append(proven)
+            depth *= DEEPENING
+        return work.save(reduce(DataFrame.union, found).withColumn("score", F.col("score") / ONE))
 
 
 def _titled(pairs: DataFrame, graph: SimpleGraph, work: Workspace) -> DataFrame:
