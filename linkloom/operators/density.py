@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,12 +19,18 @@ from linkloom.operators.edges import (
 )
 from linkloom.operators.traversal import least_values, messaging, receiver, repeat_while_active
 from linkloom.runtime.skew import KeyedRows, lookup
-from linkloom.runtime.workspace import Workspace
+from linkloom.runtime.workspace import MIN_PARTITION_ROWS, PROMPT_CLEANUP, Workspace
 
 TIGHTENING_STEPS = 6
 WATCHED_LEVELS = 4
-# Drops that outlast this many bursts are crawling along chains.
+# Drops that outlast this many bursts may be crawling along chains.
 BURSTS_BEFORE_UNRAVELLING = 3
+# Unravelling shuffles all edges many times, and a burst shuffles none. So a larger graph first gets
+# about as many more bursts as would cost the same.
+ROWS_PER_EXTRA_BURST = 150_000
+MAX_EXTRA_BURSTS = 128
+# Once this share of all pages carries changes from step to step, they are entered in the ledger.
+FILING_SHARE = 0.06
 
 
 def count_triangles(pages: DataFrame, pairs: DataFrame, work: Workspace) -> DataFrame:
@@ -70,7 +78,7 @@ def _tighten_bounds(edges: DataFrame, bounds: DataFrame, n_rows: int, work: Work
     downwards = Window.partitionBy("id").orderBy(bound.desc())
     support = F.sum("count").over(downwards.rowsBetween(Window.unboundedPreceding, 0))
     lowered = F.max(F.least(bound, "support")).alias("bound")
-    with work.looping(n_rows):
+    with work.looping(n_rows, PROMPT_CLEANUP):
         routes = KeyedRows.partition(edges.withColumnRenamed("src", "id"), "id", n_rows, work)
         for _ in range(TIGHTENING_STEPS):
             histogram = routes.join(bounds).groupBy(receiver(), bound).count()
@@ -83,26 +91,51 @@ def _follow_drops(edges: DataFrame, bounds: DataFrame, n_rows: int, work: Worksp
 
     A page counts its supporters at the ``top`` level it starts from and at the next few below. If
     it falls through them all, it stops just beneath, which is still an upper bound.
+
+    A core that only just fails crumbles over hundreds of steps, a few pages at a time. So counts
+    rest in a cached ledger, and a step shuffles only the changes that are not yet filed there.
     """
     own, bound, told, top = (F.col(name) for name in ("own", "bound", "told", "top"))
-    supports = {f"support_{depth}": depth for depth in range(WATCHED_LEVELS)}
-    sums = [F.max(F.when(own, top)).alias("top"), F.max(F.when(own, bound)).alias("told")]
-    for name, depth in supports.items():
-        level = F.col("dst_bound") - depth
-        news = (bound >= level).cast("long") - (told >= level).cast("long")
-        sums.append(F.sum(F.when(own, F.col(name)).otherwise(news)).alias(name))
-    lost = sum((F.col(name) < top - depth).cast("long") for name, depth in supports.items())
-    results = {"bound": top - lost, "active": top - lost < told}
     heard, zero = own | F.col("active"), F.lit(0).cast("long")
-
-    with messaging(lookup(edges, at_end(bounds, "dst"), "dst"), bounds, n_rows, work) as routes:
-
-        def step(state: DataFrame) -> DataFrame:
-            inbox = routes.join(state).where(heard)
-            return inbox.groupBy(receiver()).agg(*sums).withColumns(results)
-
-        start = {"top": bound, "told": zero, "active": F.lit(True), **dict.fromkeys(supports, zero)}
-        return repeat_while_active(bounds.withColumns(start), step, work, BURSTS_BEFORE_UNRAVELLING)
+    sums, supports, unchanged = [F.max(F.when(own, bound)).alias("told")], {}, {}
+    for depth in range(WATCHED_LEVELS):
+        level, support, change = F.col("dst_bound") - depth, f"support_{depth}", f"change_{depth}"
+        news = (bound >= level).cast("long") - (told >= level).cast("long")
+        sums.append(F.sum(F.when(own, F.col(change)).otherwise(news)).alias(change))
+        supports[support], unchanged[change] = F.col(support) + F.coalesce(change, zero), zero
+    lost = sum((count < top - depth).cast("long") for depth, count in enumerate(supports.values()))
+    before, after = F.coalesce(told, "filed"), top - lost
+    results = [before.alias("told"), after.alias("bound"), (after < before).alias("active")]
+    current = F.coalesce(bound, "filed")
+    n_bursts = BURSTS_BEFORE_UNRAVELLING + min(n_rows // ROWS_PER_EXTRA_BURST, MAX_EXTRA_BURSTS)
+    n_carried = max(FILING_SHARE * work.count(bounds), MIN_PARTITION_ROWS)
+
+    edges = lookup(edges, at_end(bounds, "dst"), "dst")
+    with messaging(edges, bounds, n_rows, work, PROMPT_CLEANUP) as routes:
+
+        def step(ledger: KeyedRows, state: DataFrame) -> DataFrame:
+            changes = routes.join(state).where(heard).groupBy(receiver()).agg(*sums)
+            return ledger.join(changes).select("id", *unchanged, *results)
+
+        filed = bounds.toDF("id", "top").withColumns(dict.fromkeys(supports, zero) | {"filed": top})
+        ledger = KeyedRows.of_aggregate(filed.repartition("id"), "id", work)
+        state, latest = bounds.withColumns({"told": zero, "active": F.lit(True), **unchanged}), None
+        for _ in range(n_bursts):
+            state = repeat_while_active(state, partial(step, ledger), work, pause_after=1)
+            work.release(latest)
+            latest = state
+            if not work.measure(state, "active"):
+                break
+            if work.count(state) > n_carried:
+                entered = ledger.join(state, "left").withColumns({**supports, "filed": current})
+                earlier, filed = filed, work.save(entered.select(filed.columns))
+                work.release(ledger.rows, earlier)
+                ledger = KeyedRows.of_aggregate(filed.repartition("id"), "id", work)
+                state = state.where("active").withColumns(unchanged)
+        pages = ledger.join(state, "left").select("id", "top", current.alias("bound"), "active")
+        pages = work.save(pages, active=F.count_if("active"))
+    work.release(latest, filed)
+    return pages
 
 
 def _unravel(edges: DataFrame, bounds: DataFrame, work: Workspace) -> DataFrame:
