@@ -2,18 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.numbers import uniform_hash
 from linkloom.operators.edges import SimpleGraph, both_ways, endpoints, neighbour_pairs, with_count
-from linkloom.operators.traversal import messaging, receiver
-from linkloom.runtime.workspace import Workspace
+from linkloom.runtime.skew import KeyedRows, lookup
+from linkloom.runtime.workspace import Workspace, loop_partitions
 
 DIMENSIONS = 32
 SMOOTHING_STEPS = 4
 # A neighbour counts by its degree to this power, which keeps hubs from pulling all pages together.
 DEGREE_EXPONENT = -0.25
+# For sizing parts, this many numbers of a vector weigh about as much as one plain row.
+NUMBERS_PER_ROW = 8
+MIN_HUB_DEGREE = 32
+
+
+def _mailing_lists(edges: DataFrame, degrees: DataFrame, n_parts: int) -> DataFrame:
+    """For each page ``id`` and ``part``, the ``receivers`` that add up its vector there.
+
+    A page adds up what it hears in its own part. For a hub, each part adds up the vectors that are
+    at home in it instead, which spares copies and burdens no single task.
+    """
+    hubs = degrees.where(F.col("degree") >= max(MIN_HUB_DEGREE, 2 * n_parts))
+    hubs = hubs.selectExpr("id AS dst", "true AS is_hub")
+    loops = degrees.selectExpr("id AS src", "id AS dst", "false AS is_hub")
+    routes = lookup(edges, hubs, "dst", "left").unionByName(loops)
+    host = F.when(F.col("is_hub"), F.col("src")).otherwise(F.col("dst"))
+    part = F.pmod(F.hash(host), F.lit(n_parts)).alias("part")
+    routes = routes.select(F.col("src").alias("id"), part, "dst").repartition("id", "part")
+    return routes.groupBy("id", "part").agg(F.collect_list("dst").alias("receivers"))
+
+
+def _in_transit(numbers: list[Column]) -> Column:
+    return F.array(*(number.cast("float") for number in numbers)).alias("vector")
 
 
 def page_embeddings(
@@ -22,7 +45,10 @@ def page_embeddings(
     """Each page's ``degree`` and ``embedding``: of length one, or all zero for an isolated page.
 
     Pages start at random directions and repeatedly turn towards their neighbours, so pages with
-    similar surroundings end up close. Each dimension is a column, summed before the shuffle.
+    similar surroundings end up close.
+
+    The pages are split into a few large parts, and a vector travels once to each part that needs
+    it, not once per edge. It travels in single precision and is added up in double precision.
     """
     pairs = neighbour_pairs(graph, work)
     names = [f"x{axis}" for axis in range(dimensions)]
@@ -33,16 +59,33 @@ def page_embeddings(
     }
     euclidean = F.sqrt(sum(F.col(name) * F.col(name) for name in names))
     pull = F.pow(F.greatest(degree, F.lit(1)), DEGREE_EXPONENT) / euclidean
-    sums = [F.sum(F.col(name) * F.col("pull")).alias(name) for name in names]
-    n_neighbours = (F.count("*") - 1).alias("degree")
-
-    n_rows = 2 * work.count(pairs) + dimensions * graph.n_pages
-    with messaging(both_ways(pairs), graph.pages, n_rows, work) as routes:
-        state = with_count(graph.pages.select("id"), endpoints(pairs), "degree").withColumns(random)
-        for _ in range(SMOOTHING_STEPS):
-            heard = routes.join(state.withColumn("pull", pull))
-            state = heard.groupBy(receiver()).agg(n_neighbours, *sums)
+    pulling = _in_transit([F.col(name) * F.col("pull") for name in names])
+    subtotal = _in_transit([F.col(name) for name in names])
+    sums = [F.sum(F.col("vector")[axis]).alias(name) for axis, name in enumerate(names)]
+    n_heard, n_neighbours = F.count("*").alias("n"), (F.sum("n") - 1).alias("degree")
+
+    degrees = work.save(with_count(graph.pages.select("id"), endpoints(pairs), "degree"))
+    n_rows = dimensions * graph.n_pages // NUMBERS_PER_ROW
+    n_parts = loop_partitions(n_rows, work.spark.sparkContext.defaultParallelism)
+
+    def weighted(copies: DataFrame) -> DataFrame:
+        return copies.withColumn("pull", pull).select("part", "receivers", pulling)
+
+    def added_up(copies: DataFrame) -> DataFrame:
+        heard = copies.select("part", F.explode("receivers").alias("id"), "vector")
+        subtotals = heard.groupBy("part", "id").agg(n_heard, *sums).select("id", "n", subtotal)
+        return subtotals.repartition("id").groupBy("id").agg(n_neighbours, *sums)
+
+    with work.looping(2 * work.count(pairs) + n_rows):
+        lists = _mailing_lists(work.adopt(both_ways(pairs)), degrees, n_parts)
+        lists = KeyedRows.of_aggregate(lists.repartition("id"), "id", work)
+        # The first vectors follow from the ids, so they are drawn where they are needed.
+        starts = lists.join(degrees).repartitionById(n_parts, "part")
+        state = added_up(weighted(starts.withColumns(random)))
+        for _ in range(SMOOTHING_STEPS - 1):
+            state = added_up(weighted(lists.join(state)).repartitionById(n_parts, "part"))
         unit = F.array(*(F.when(degree > 0, F.col(name) / length).otherwise(0.0) for name in names))
         measured = state.withColumn("length", euclidean)
-        vectors = work.cut(measured.select("id", degree, unit.alias("embedding")))
-    return graph.pages.join(vectors, "id").drop("id")
+        vectors = measured.select("id", degree, unit.alias("embedding"))
+        titled = vectors.join(graph.pages.hint("shuffle_hash"), "id")
+        return work.cut(titled.select("title", "degree", "embedding"))
