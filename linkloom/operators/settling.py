@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.flow import DAMPING, ITERATIONS_PER_CUT, RESET, Flow, Score
-from linkloom.operators.rank import merged_pages
+from linkloom.operators.numbering import NumberedGraph
+from linkloom.operators.rank import merge_duplicate_pages, project_ranks
 from linkloom.runtime.skew import KeyedRows
 from linkloom.runtime.workspace import Workspace
 
@@ -28,7 +29,7 @@ def _first_iteration(pages: KeyedRows, start: DataFrame | None, work: Workspace)
     """Each page's ``rank`` after one iteration, and the change as ``pending``."""
     if start is None:
         return pages.rows.select("title", F.lit(RESET).alias("rank"), F.lit(RESET).alias("pending"))
-    begun = pages.join(start.select("title", "rank"), "left").fillna(0.0, ["rank"])
+    begun = pages.join(start, "left").fillna(0.0, ["rank"])
     flow = Flow(pages, [Score()], work)
     moved = flow.receive(begun.select("title", F.col("rank").alias("before")), flow.send(begun))
     return moved.select("title", "rank", (F.col("rank") - F.col("before")).alias("pending"))
@@ -49,28 +50,39 @@ def rank_converged(
     * RESET``. Settled parts of the graph thus fall silent, and after a few edits most never speak.
     The limit is what an input of RESET per page adds up to, and the error is what the changes held
     back would add up to. So when all are silent, no page is off by ``tolerance`` times its rank.
+    Between two checkpoints, pages that neither speak nor hear rest in a cache and are not shuffled.
     """
     pending, own = F.col("pending"), F.col("slot") == 0
     sending = F.abs(pending) > tolerance * RESET
     share = F.try_divide(pending * DAMPING, F.size("links")).alias("share")
     routed = ["rank", F.when(~sending, pending).otherwise(0.0).alias("held"), share]
-    received = F.sum(F.when(own, 0.0).otherwise(F.col("share")))
+    sums = [
+        F.sum(F.when(own, 0.0).otherwise(F.col("share"))).alias("received"),
+        F.max(F.when(own, F.col("rank"))).alias("own_rank"),
+        F.max(F.when(own, F.col("held"))).alias("own_pending"),
+    ]
     results = [
-        (F.max(F.when(own, F.col(kept))) + received).alias(name)
-        for kept, name in (("rank", "rank"), ("held", "pending"))
+        (F.coalesce(f"own_{name}", name) + F.coalesce("received", F.lit(0.0))).alias(name)
+        for name in ("rank", "pending")
     ]
     slots = own_and_linked(sending)
 
-    with merged_pages(graph, work) as pages:
-        state, done, earlier = _first_iteration(pages, start, work), 1, None
+    numbering = NumberedGraph.save(merge_duplicate_pages(graph.dropna(subset="title")), work)
+    start = None if start is None else numbering.numbered(project_ranks(start))
+    with work.looping(numbering.size):
+        pages = KeyedRows.of_aggregate(numbering.lists(work), "title", work)
+        state, done, earlier = _first_iteration(pages, start, work), 1, []
         while True:
-            state = work.cut(pages.join(state).drop("links"), unsettled=F.count_if(sending))
-            work.release(earlier)
-            unsettled, earlier = work.measure(state, "unsettled"), state
+            state = work.cut(state, unsettled=F.count_if(sending))
+            work.release(*earlier)
+            unsettled = work.measure(state, "unsettled")
             if not unsettled:
-                return state.drop("pending"), done
+                return project_ranks(numbering.titled(state)), done
             if done >= max_iterations:
                 raise NotConvergedError(f"{unsettled} ranks still change after {done} iterations")
-            for _ in range(min(ITERATIONS_PER_CUT, max_iterations - done)):
-                state = pages.join(state).select(slots, *routed).groupBy("title").agg(*results)
+            resting = KeyedRows.of_aggregate(state.repartition("title"), "title", work)
+            earlier, state = [resting.rows, state], resting.rows.where(sending)
+            for n_left in reversed(range(min(ITERATIONS_PER_CUT, max_iterations - done))):
+                heard = pages.join(state).select(slots, *routed).groupBy("title").agg(*sums)
+                state = resting.join(heard, "inner" if n_left else "left").select("title", *results)
                 done += 1

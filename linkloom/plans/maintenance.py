@@ -61,7 +61,7 @@ def merge_feed(graph: StoredGraph, feed: DataFrame, n_batches: int) -> None:
 def store_settled_ranks(graph: DataFrame, path: str, tolerance: float = RERANK_TOLERANCE) -> None:
     """Rank a graph until it settles and store the ranks as a table."""
     with Workspace(graph.sparkSession) as work:
-        ranking, _ = rank_converged(work.save(graph), work, tolerance=tolerance)
+        ranking, _ = rank_converged(graph, work, tolerance=tolerance)
         write_table(ranking, path)
 
 
@@ -75,7 +75,7 @@ def update_settled_ranks(
     spark = graph.sparkSession
     stored = spark.read.schema("title STRING, rank DOUBLE").parquet(path)
     with Workspace(spark) as work:
-        ranking, iterations = rank_converged(work.save(graph), work, stored, tolerance)
+        ranking, iterations = rank_converged(graph, work, stored, tolerance)
         known = stored.select("title", F.lit(False).alias("is_new"))
         updated = ranking.join(known, "title", "left").fillna(True, ["is_new"])
         return replace_table(updated.withColumn("rounds", F.lit(iterations)), path)
