@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from linkloom.functions import markup
 from linkloom.operators.extract import nonempty_lines
 from linkloom.operators.flow import DAMPING, ITERATIONS, RESET, Flow, Score, check_iterations
+from linkloom.operators.numbering import NumberedGraph
 from linkloom.runtime.frames import over_all_cores
 from linkloom.runtime.skew import KeyedRows
 from linkloom.runtime.workspace import Workspace
@@ -121,10 +122,24 @@ def rank_dump(lines: DataFrame, work: Workspace) -> DataFrame:
 
 
 def rank_afresh(graph: DataFrame, work: Workspace, keep_links: bool = False) -> DataFrame:
-    """The standard ranking of a graph, with every row starting at one over their number."""
-    graph = work.save(graph.select("title", "links"), size=graph_size())
-    state = work.note(init_ranks(graph, work.count(graph)), size=work.measure(graph, "size"))
-    return pagerank(state, work, keep_links=keep_links)
+    """The standard ranking of a graph, with every row starting at one over their number.
+
+    The iterations shuffle numbers instead of titles, unless rows share a title: which of those is
+    kept depends on how their links are spelled.
+    """
+    numbering = NumberedGraph.save(graph, work)
+
+    def start(rows: DataFrame) -> DataFrame:
+        return work.note(init_ranks(rows, numbering.n_pages), size=numbering.size)
+
+    def store(ranking: DataFrame) -> DataFrame:
+        state = numbering.titled(ranking.hint("shuffle_hash"))
+        return work.save(state if keep_links else state.drop("links"))
+
+    if not numbering.has_unique_titles():
+        return pagerank(start(numbering.pages.drop("id")), work, keep_links=keep_links)
+    with work.looping(numbering.size):
+        return pagerank(start(work.hold(numbering.lists(work))), work, store=store)
 
 
 def rank_versions(versions: DataFrame, graphs: Mapping[str, Column], work: Workspace) -> DataFrame:
