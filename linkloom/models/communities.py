@@ -24,6 +24,8 @@ SWEEPS_PER_LEVEL = 5
 # If all nodes moved at once, neighbours would swap communities for ever.
 MOVING_SHARE = 0.7
 MIN_LEVEL_GAIN = 0.05
+# A node of a greater degree hears too much for one task.
+HUB_DEGREE = 10_000
 
 
 def _move_nodes(
@@ -32,25 +34,35 @@ def _move_nodes(
     """Let nodes repeatedly join the neighbouring ``community`` that adds most modularity.
 
     A community's ``volume`` is the sum of its members' degrees. ``draw`` is the random state that
-    picks the nodes allowed to move in a sweep.
+    picks the nodes allowed to move in a sweep, and only those hear from their neighbours.
+
+    A node's messages go straight to the task that chooses for it, in one shuffle. Only those for
+    hubs are first summed per community, by many tasks.
     """
     own, community, degree = F.col("own"), F.col("community"), F.col("degree")
     per_option = [
         F.coalesce(F.sum("weight"), F.lit(0)).alias("weight"),
         F.max(own).alias("own"),
-        F.max(F.when(own, degree).otherwise(F.col("dst_degree"))).alias("degree"),
+        F.max(degree).alias("degree"),
         F.max("volume").alias("volume"),
         F.max("draw").alias("draw"),
     ]
     other_members = F.col("volume") - F.when(own, degree).otherwise(0)
     gain = F.col("weight") - other_members / total_degree * degree
-    allowed = own | (uniform_hash(F.col("draw"), F.col("id")) < MOVING_SHARE)
+    allowed = own | (uniform_hash(F.col("draw"), F.col("dst")) < MOVING_SHARE)
     per_node = [
         F.max_by(community, F.struct(gain, own, F.xxhash64(community))).alias("community"),
         F.max(degree).alias("degree"),
         F.xxhash64(F.max("draw")).alias("draw"),
     ]
 
+    own_degree = F.when(own, degree).otherwise(F.col("dst_degree")).alias("degree")
+    message = [receiver(), community, "volume", own_degree, "weight", own, "draw"]
+    has_hubs = not nodes.where(degree > HUB_DEGREE).isEmpty()
+
+    def chosen(inbox: DataFrame) -> DataFrame:
+        return inbox.groupBy("id", community).agg(*per_option).groupBy("id").agg(*per_node)
+
     edges = lookup(both_ways(pairs), at_end(nodes, "dst"), "dst")
     alone = {"community": F.col("id"), "volume": degree, "draw": F.lit(seed).cast("long")}
     told, state = nodes.withColumns(alone), None
@@ -59,8 +71,11 @@ def _move_nodes(
             if state is not None:
                 volumes = state.groupBy(community).agg(F.sum(degree).alias("volume"))
                 told = lookup(state, volumes, "community", save_in=work)
-            options = routes.join(told).groupBy(receiver(), community).agg(*per_option)
-            earlier, state = state, work.cut(options.where(allowed).groupBy("id").agg(*per_node))
+            inbox = routes.join(told).where(allowed).select(*message)
+            moved = chosen(inbox.where(degree <= HUB_DEGREE).repartition("id"))
+            if has_hubs:
+                moved = moved.union(chosen(inbox.where(degree > HUB_DEGREE)))
+            earlier, state = state, work.cut(moved)
             work.release(earlier)
     return work.save(state.drop("draw"))
 
