@@ -13,16 +13,17 @@ def test_a_batch_in_parts_is_exact_and_stores_one_row_per_page(
     edges["Hub"] = set(edges)
     monkeypatch.setattr(bridges, "VALUES_PER_CORE", 1)
     monkeypatch.setattr("linkloom.runtime.workspace.MIN_PARTITION_ROWS", 150)
-    parts, run_batch = [], bridges._run_batch
+    parts, traffic, run_batch = [], [], bridges._run_batch
 
     def recording(totals, routes, back_routes, pivots, work):
         assert routes.hubs.counts and back_routes.hubs.counts
         parts.append(pivots.count())
+        traffic.append(watch())
         return run_batch(totals, routes, back_routes, pivots, work)
 
     monkeypatch.setattr(bridges, "_run_batch", recording)
-    graph, traffic = plain.numbered_graph(work, edges), watch()
+    graph = plain.numbered_graph(work, edges)
     found = bridges.bridge_pages(graph, work, error=0, first_pivots=8)
     paths, _ = plain.betweenness_by_accumulation(edges)
     assert plain.by_title(found, "approx_paths") == pytest.approx({t: paths[t] for t in edges})
-    assert parts == [12, 13] and max(traffic.rows) <= 2 * graph.n_pages
+    assert parts == [12, 13] and max(traffic[0].rows) <= 2 * graph.n_pages
