Stop reserving disk per state store in stream_trending_targets

Symptom: stream_trending_targets took hundreds of MB of local disk for a crawl of 0.1 MB.
Evidence: It reached 0.31 GB on 12,000 rows and was stopped in its second batch. RocksDB preallocates its files, and each partition of each stateful operator opens a store.
Fix: Turn off RocksDB's preallocation for the streaming jobs. What they store is unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1077 -> 989 s, shuffle 1.79 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 9908 -> 6485 s, shuffle 15.61 -> 15.60 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 5.28 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1150 -> 818 s, shuffle 1.62 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -18,6 +18,8 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Every partition of every operator is a store, and each would reserve megabytes in advance.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 

@@ -1,6 +1,7 @@
 """Streaming jobs must end in the same state however their input arrives and wherever they fail."""
 
 import datetime
+from pathlib import Path
 
 import pytest
 
@@ -160,6 +161,21 @@ def test_the_links_touched_per_batch_do_not_grow_with_history(spark, tmp_path):
     assert tuples_of(job.result(), "n_new") == [(40,)]
 
 
+def test_state_stores_reserve_no_disk_in_advance(spark, replay, monkeypatch):
+    local_folder, update = Path(spark.sparkContext._temp_dir).parent, TrendingTargets.update
+    older, reserved = set(local_folder.glob("StateStoreId*")), []
+
+    def measuring(job, compared, batch_id):
+        update(job, compared, batch_id)
+        if not reserved:
+            for store in set(local_folder.glob("StateStoreId*")) - older:
+                reserved.extend(file.stat().st_blocks * 512 for file in store.rglob("MANIFEST-*"))
+
+    monkeypatch.setattr(TrendingTargets, "update", measuring)
+    replay(TrendingTargets, "crawl_links", SIGHTINGS[:1])
+    assert 0 < max(reserved) < 2**20
+
+
 def test_the_published_ranking_is_that_of_the_final_graph(replay, dump):
     final = [("A", ["B", "D"], 1 / 3), ("B", ["A"], 1 / 3), ("D", [], 1 / 3)]
     ranking = replay(RankRefresh, "page_changes", EDITS, dump)
