Look each link up once per state store in stream_trending_targets

Symptom: stream_trending_targets spent most of its CPU in its two stateful stages, and more with each restart.
Evidence: On 1.2 million rows it took 1975 JVM CPU seconds a GB. RocksDB read every key again before writing it, also when replaying its log, only to count rows for progress reports.
Fix: Turn that count off. Results and checkpoints are unchanged, but progress reports no longer give the total number of state rows.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1077 -> 989 s, shuffle 1.79 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 9908 -> 6485 s, shuffle 15.61 -> 15.60 GB, spill 0.00 -> 0.00 GB, read 5.21 -> 5.28 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1150 -> 818 s, shuffle 1.62 -> 1.62 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -20,6 +20,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Every partition of every operator is a store, and each would reserve megabytes in advance.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    # Counting a store's rows for progress reports costs a lookup before every write and replay.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 

@@ -37,6 +37,14 @@ SIGHTINGS = [
     [(1, "s", "Hub", 1, at(30)), (2, "t", "Hub", 1, at(31)), (3, None, "Hub", 1, at(0))],
     [(1, "s", "Hub", 1, at(30)), (4, "s", "Hub", 1, at(23)), (5, "u", "u", 1, at(50))],
 ]
+# Copies within and across batches, missing ends, ids and times, and a link that moves back twice.
+ODD_SIGHTINGS = [
+    [(1, "s", "Hub", 1, at(50)), (1, "s", "Hub", 1, at(50)), (2, "t", "Hub", None, None)],
+    [(3, "s", "Hub", 1, at(30)), (4, "", "Hub", 1, at(0)), (5, "s", None, 1, at(0))],
+    [(1, "s", "Hub", 1, at(50)), (6, "s", "Hub", 1, at(2)), (7, "s", "", 1, at(0))],
+    [(None, "s", "hub", 1, at(25)), (None, "t", "hub", 1, at(26))],
+    [],
+]
 
 
 @pytest.fixture
@@ -93,6 +101,13 @@ def test_a_late_sighting_moves_its_link_to_an_earlier_date(replay):
     assert tuples_of(replay(TrendingTargets, "crawl_links", SIGHTINGS)) == TRENDS
 
 
+def test_odd_sightings_count_on_their_first_date(replay):
+    assert tuples_of(replay(TrendingTargets, "crawl_links", ODD_SIGHTINGS)) == [
+        (datetime.date(2024, 3, 4), "Hub", 1, 1),
+        (datetime.date(2024, 3, 5), "hub", 1, 2),
+    ]
+
+
 def test_a_failure_just_before_a_batch_is_complete_loses_nothing(spark, tmp_path, monkeypatch):
     inbox, store = str(tmp_path / "inbox"), str(tmp_path / "store")
     for batch in SIGHTINGS:
@@ -161,6 +176,16 @@ def test_the_links_touched_per_batch_do_not_grow_with_history(spark, tmp_path):
     assert tuples_of(job.result(), "n_new") == [(40,)]
 
 
+def test_a_new_link_is_looked_up_once_per_state_store(spark, tmp_path):
+    inbox, job = str(tmp_path / "inbox"), TrendingTargets(spark, str(tmp_path / "store"))
+    rows = [(n, f"s{n}", "Hub", 1, at(1)) for n in range(10)]
+    frame(spark, rows, SCHEMAS["crawl_links"]).write.parquet(inbox)
+    query = job.start(watch_table(spark, inbox, "crawl_links"))
+    query.awaitTermination()
+    operators = query.recentProgress[0].stateOperators
+    assert max(operator.customMetrics["rocksdbGetCount"] for operator in operators) == len(rows)
+
+
 def test_state_stores_reserve_no_disk_in_advance(spark, replay, monkeypatch):
     local_folder, update = Path(spark.sparkContext._temp_dir).parent, TrendingTargets.update
     older, reserved = set(local_folder.glob("StateStoreId*")), []
