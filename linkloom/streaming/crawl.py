Send a sighting's time once in stream_inlink_counts

Symptom: stream_inlink_counts shuffled 165 MB for a crawl of 22 MB.
Evidence: Each row becomes a sighting and a referrer, and both carried seen_at through the state shuffle (32 MB a batch) and into the partial counts (17 to 19 MB a batch).
Fix: Leave seen_at off the referrer. Rows with the same link_id are copies, so the sightings already give each target's first and last time. State keys are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1017 -> 835 s, shuffle 1.99 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.66 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 38 -> 38 MB; at 6 GB of input CPU 4639 -> 3320 s, shuffle 11.72 -> 10.93 GB, spill 0.00 -> 0.00 GB, read 3.87 -> 3.87 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 134 -> 134 MB; with hot keys, at 1 GB of input CPU 1106 -> 912 s, shuffle 1.80 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 38 -> 38 MB.

@@ -35,6 +35,8 @@ class InlinkCounts(StreamJob):
     Every row states two facts: that a sighting exists, and that a source links to the target. The
     stream's state lets each fact through once, so the counts can simply be added up. That state is
     keyed by fact, not by target, and so a hub is spread over all partitions.
+
+    Rows with the same ``link_id`` are copies, so the sightings alone give the first and last time.
     """
 
     def __init__(self, spark: SparkSession, store: str) -> None:
@@ -48,7 +50,8 @@ class InlinkCounts(StreamJob):
             "target",
             F.when(is_sighting, F.col("link_id")).alias("link_id"),
             F.when(~is_sighting, F.col("source")).alias("source"),
-            "seen_at",
+            # Rows without an id are no copies, yet only one per target would pass as a sighting.
+            F.when(is_sighting | F.col("link_id").isNull(), F.col("seen_at")).alias("seen_at"),
         )
         new_facts = facts.dropDuplicates(["target", "link_id", "source"])
         return new_facts.writeStream.foreachBatch(self.update)

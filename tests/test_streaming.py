@@ -94,6 +94,25 @@ def test_sightings_and_referrers_count_once(replay):
     ]
 
 
+def test_odd_sightings_keep_their_counts_and_times(replay):
+    assert tuples_of(replay(InlinkCounts, "crawl_links", ODD_SIGHTINGS)) == [
+        ("Hub", 4, 2, at(2), at(50)),
+        ("hub", 0, 2, at(25), at(26)),
+    ]
+
+
+def test_the_time_of_a_sighting_is_sent_once(replay, monkeypatch):
+    facts = []
+
+    def recording(job, new_facts, batch_id):
+        facts.extend(new_facts.collect())
+
+    monkeypatch.setattr(InlinkCounts, "update", recording)
+    replay(InlinkCounts, "crawl_links", SIGHTINGS[:1])
+    assert {fact.source for fact in facts} == {"s", "t", None}
+    assert {fact.link_id for fact in facts if fact.seen_at} == {1, 2}
+
+
 TRENDS = [(datetime.date(2024, 3, day), "Hub", 1, 1) for day in (4, 5)]
 
 
