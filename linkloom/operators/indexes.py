@@ -88,7 +88,8 @@ def mutual_links(pages: DataFrame) -> DataFrame:
     """
     title, target = F.col("title"), F.col("target")
     pair = F.least(title, target).alias("title_a"), F.greatest(title, target).alias("title_b")
-    counts = slot_rows(pages.select("title", "links")).groupBy(*pair).agg(
+    slots = slot_rows(pages.select("title", "links")).where(title != target)
+    counts = slots.groupBy(*pair).agg(
         F.count_if(title < target).alias("links_ab"), F.count_if(title > target).alias("links_ba")
     )
     return counts.where((F.col("links_ab") > 0) & (F.col("links_ba") > 0))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.operators import extract, rank
 from linkloom.operators.flow import Flow, Score
 from linkloom.plans.saved_graph import rank_link_table
-from linkloom.queries import dump, estimates
+from linkloom.queries import dump, estimates, structure
 from linkloom.queries.inputs import table_state
 from linkloom.runtime.ordering import top_per_group
 from linkloom.runtime.workspace import Workspace
@@ -63,6 +63,12 @@ def test_an_iteration_adds_one_shuffle_of_partial_sums(spark, work, tables):
     assert plan.count("Exchange") == 6 + 5
 
 
+def test_self_links_are_dropped_before_pairs_are_shuffled(spark, tables):
+    plan = plan_of(structure.mutual_links(spark, tables))
+    assert re.search(r"Exchange .*Filter [^\n]*NOT \(title#\d+ = target#\d+\)", plan, re.DOTALL)
+    assert plan.count("Exchange") == 2
+
+
 def test_top_lists_are_cut_before_they_are_gathered(spark, tables):
     ranking = rank.project_ranks(table_state(spark, tables))
     assert "TakeOrderedAndProject" in plan_of(rank.top_ranks(ranking))

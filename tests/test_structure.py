@@ -193,3 +193,14 @@ def test_a_hub_has_all_its_backlinks_in_order(spark, work, as_if_large):
     assert sorted(index.collect()) == [
         ("Hub", n + 1, titles[500 * n : 500 * (n + 1)], 1201) for n in range(3)
     ]
+
+
+def test_mutual_links_count_repeats_and_skip_odd_slots(spark):
+    lists = {
+        "A": ["B", "A", None, "B", "", "C", "b", "Missing"],
+        "B": ["B", "B", "A"],
+        "C": [],
+        None: ["A", None],
+    }
+    pairs = indexes.mutual_links(link_graph(spark, lists))
+    assert [tuple(row) for row in pairs.collect()] == [("A", "B", 2, 1)]
